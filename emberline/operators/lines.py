@@ -1,0 +1,252 @@
+"""Checking and typing the lines of CSV files whose headers all differ, in one scan.
+
+Each file's header becomes a layout that says where its columns stand. The layouts are joined to
+the lines by broadcast, so a line is parsed where it was read, however large its file is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from emberline.functions.numbers import parse_bigint, parse_double
+from emberline.functions.shapes import computed_once
+from emberline.functions.text import csv_fields
+from emberline.session import local_frame
+from emberline.sources.deliveries import TraceFile
+from emberline.trace import (
+    DECLARED_COLUMNS,
+    EXPECTED_TABLES,
+    INVOCATIONS,
+    MINUTES_PER_DAY,
+    Family,
+    column_type,
+    minute_of_column,
+)
+
+TOO_MANY_FIELDS, BAD_NUMBER = "too_many_fields", "bad_number"
+REJECT_COLUMNS = ("line_id", "file_id", "reason", "column_name", "bad_value", "line_text")
+
+_LINES_PER_RUN = 4096
+_LAYOUT = """file_id bigint, width int, minute_positions array<int>,
+    declared_positions array<int>, extra_positions map<string, int>,
+    named array<struct<position: int, type: string>>, names string"""
+
+
+def _layout(file: TraceFile) -> tuple:
+    minutes, named = {}, {}
+    for position, name in enumerate(file.columns):
+        minute = minute_of_column(name)
+        if minute and minute not in minutes:
+            minutes[minute] = position
+        else:
+            named[name] = position
+    return (
+        file.file_id,
+        len(file.columns),
+        [minutes.get(m) for m in range(1, MINUTES_PER_DAY + 1)] if minutes else None,
+        [named.get(name) for name in DECLARED_COLUMNS],
+        [(name, position) for name, position in named.items() if name not in DECLARED_COLUMNS],
+        [(position, column_type(name)) for name, position in named.items()],
+        "\n".join(file.columns),
+    )
+
+
+def _with_fields(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """The non-empty lines of `files`, with their layouts and `fields`."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Parsing costs far more than moving a line, so input with too few splits is spread first.
+    if lines.rdd.getNumPartitions() < cores // 2:
+        lines = lines.repartition(cores, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
+    return (
+        lines.where(F.col("line_text") != "")
+        .join(F.broadcast(local_frame(spark, map(_layout, files), _LAYOUT)), "file_id")
+        .withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
+    )
+
+
+def _field(position: Column) -> Column:
+    return F.get("fields", position)
+
+
+def _first_unfit_position() -> Column:
+    def no_integer(text: Column) -> Column:
+        return (text != "") & parse_bigint(text).isNull()
+
+    def is_unfit(column: Column) -> Column:
+        text = _field(column["position"])
+        no_double = (text != "") & parse_double(text).isNull()
+        return F.when(column["type"] == "bigint", no_integer(text)).otherwise(
+            (column["type"] == "double") & no_double
+        )
+
+    # The minute fields are searched only if the line has non-integers beyond its named fields.
+    named = F.col("named.position")
+    in_line = F.size(F.filter(F.array_remove("fields", "0"), no_integer))
+    in_named = F.size(F.filter(named, lambda position: no_integer(_field(position))))
+    minutes = F.array_except(F.sequence(F.lit(0), F.size("fields") - 1), named)
+    unfit_minutes = F.filter(minutes, lambda position: no_integer(_field(position)))
+    return F.least(
+        F.array_min(F.filter("named", is_unfit)["position"]),
+        F.when(in_line > in_named, F.array_min(unfit_minutes)),
+    )
+
+
+def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """One row for each non-empty line of `files`, either typed or with a `reason` against it.
+
+    A typed row has the declared columns, the minute `counts` as one array, and the text of all
+    other columns in the map `extras`. Empty and absent fields are null. A rejected row keeps its
+    `line_text`, and names the leftmost bad column and its value.
+    """
+    too_long = F.size("fields") > F.col("width")
+    reason = F.when(too_long, TOO_MANY_FIELDS).when(F.col("unfit").isNotNull(), BAD_NUMBER)
+
+    def loaded(value: str, name: str) -> Column:
+        return F.expr(f"IF(reason IS NULL, {value}, NULL) AS `{name}`")
+
+    declared = (
+        loaded(f"CAST(nullif(get(fields, declared_positions[{index}]), '') AS {kind})", name)
+        for index, (name, kind) in enumerate(DECLARED_COLUMNS.items())
+    )
+    extras = "transform_values(extra_positions, (name, at) -> nullif(get(fields, at), ''))"
+    counts = F.transform("minute_positions", lambda position: parse_bigint(_field(position)))
+    return (
+        _with_fields(lines, files)
+        .withColumn("unfit", computed_once(F.when(~too_long, _first_unfit_position())))
+        .withColumn("reason", reason)
+        .select(
+            "file_id",
+            "line_id",
+            *declared,
+            F.when(F.col("reason").isNull(), counts).alias("counts"),
+            loaded(extras, "extras"),
+            "reason",
+            F.when(F.col("unfit") >= 0, F.get(F.split("names", "\n"), "unfit")).alias("column_name"),
+            _field(F.col("unfit")).alias("bad_value"),
+            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        )
+    )
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def with_file_facts(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """Add the `family`, `day` and `delivered_at` of each row's file; the first two may be null."""
+    facts = local_frame(
+        parsed.sparkSession,
+        ((f.file_id, f.family and f.family.name, f.day, f.delivered_at) for f in files),
+        "file_id bigint, family string, day int, delivered_at string",
+    ).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    return parsed.join(F.broadcast(facts), "file_id")
+
+
+def named_column(name: str) -> Column:
+    """A column of typed rows by its normalised header name, declared or passed through."""
+    if name in DECLARED_COLUMNS:
+        return F.col(name)
+    return F.try_element_at("extras", F.lit(name)).cast(column_type(name)).alias(name)
+
+
+def family_columns(family: Family, files: Sequence[TraceFile]) -> list[Column]:
+    """The family's own columns, then any others that its files have, then the minute counts."""
+    names = dict.fromkeys(family.columns)
+    for file in files:
+        if file.family is family:
+            names |= dict.fromkeys(name for name in file.columns if not minute_of_column(name))
+    return [*map(named_column, names), *([F.col("counts")] if family is INVOCATIONS else [])]
+
+
+def file_totals(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """Control totals for each of `files`, even without lines, to reconcile with its sender.
+
+    `n_values` counts the non-null fields loaded, and `number_sum` adds up the numeric ones.
+    """
+    numeric = [f"`{name}`" for name, kind in DECLARED_COLUMNS.items() if kind != "string"]
+    declared = ", ".join(f"`{name}` IS NOT NULL" for name in DECLARED_COLUMNS)
+    extra_minutes = "map_values(map_filter(extras, (name, text) -> array_contains(numeric, name)))"
+
+    def total(values: str) -> str:
+        return f"nvl(reduce({values}, 0D, (sum, value) -> sum + nvl(double(value), 0)), 0)"
+
+    n_values = (
+        f"size(array_remove(array({declared}), false))"
+        " + nvl(array_size(array_compact(map_values(extras))), 0)"
+        " + nvl(array_size(counts) - array_size(filter(non_zero, n -> n IS NULL)), 0)"
+    )
+    number_sum = " + ".join(map(total, (f"array({', '.join(numeric)})", "non_zero", "twins")))
+    twins = sorted({n for f in files for n, _ in _layout(f)[4] if column_type(n) != "string"})
+    totals = (
+        parsed.withColumn("non_zero", F.array_remove("counts", 0))
+        .withColumn("numeric", F.lit(twins).cast("array<string>"))
+        .withColumn("twins", F.expr(extra_minutes))
+        .groupBy("file_id")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("n_rows"),
+            F.count("reason").alias("n_rejected"),
+            F.sum(F.expr(n_values)).alias("n_values"),
+            F.sum(F.expr(number_sum)).alias("number_sum"),
+        )
+    )
+    listed = ((file.file_id, file.table_name) for file in files)
+    names = local_frame(parsed.sparkSession, listed, "file_id bigint, table_name string")
+    return names.join(F.broadcast(totals), "file_id", "left").fillna(0)
+
+
+def table_inventory(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """Every table that `files` make or that the trace should have: loaded, empty or missing."""
+    tables = {name: [] for name in EXPECTED_TABLES}
+    for file in files:
+        tables.setdefault(file.table_name, []).append(file)
+    listed = []
+    for name, own in tables.items():
+        family, day = EXPECTED_TABLES.get(name, (None, None))
+        n_columns = len({column for file in own for column in file.columns}) if own else None
+        listed.append((name, family and family.name, day, n_columns))
+
+    sizes = file_totals(parsed, files).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
+    status = F.when(F.col("n_rows") > 0, "loaded").when(F.col("n_rows") == 0, "empty")
+    schema = "table_name string, family string, day int, n_columns int"
+    return (
+        local_frame(parsed.sparkSession, listed, schema)
+        .join(F.broadcast(sizes), "table_name", "left")
+        .withColumn("status", status.otherwise("missing"))
+        .select("table_name", "family", "day", "status", "n_columns", "n_rows")
+    )
+
+
+def infer_schemas(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """For each column of each file, the narrowest type that fits all its values, whatever its name."""
+    types = ("empty", "bigint", "double", "string")
+    text = F.col("text")
+    narrowest = (
+        F.when(parse_bigint(text).isNotNull(), types.index("bigint"))
+        .when(parse_double(text).isNotNull(), types.index("double"))
+        .otherwise(types.index("string"))
+    )
+    seen = (
+        _with_fields(lines, files)
+        .where(F.size("fields") <= F.col("width"))
+        .select("file_id", F.posexplode("fields").alias("index", "text"))
+        .where(text != "")
+        .groupBy("file_id", (F.col("index") + 1).alias("position"))
+        .agg(F.max(narrowest).alias("type"), F.count("*").alias("n_values"))
+    )
+    headers = local_frame(
+        lines.sparkSession,
+        ((file.file_id, file.columns) for file in files),
+        "file_id bigint, names array<string>",
+    )
+    return (
+        headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
+        .withColumn("position", F.col("index") + 1)
+        .join(seen, ["file_id", "position"], "left")
+        .fillna(0)
+        .withColumn("inferred_type", F.lit(list(types))[F.col("type")])
+        .select("file_id", "position", "column_name", "inferred_type", "n_values")
+    )
