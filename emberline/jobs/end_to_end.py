@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.jobs.ingest import TraceStore, ingest
+from emberline.jobs.ingest import ingest
 from emberline.jobs.series import combine_series
 from emberline.jobs.training import DEFAULTS, Balance, train_in_chunks
 from emberline.ml.boosting import Settings
@@ -15,6 +15,7 @@ from emberline.ml.trees import BoostedTrees
 from emberline.operators.features import feature_matrix
 from emberline.operators.sampling import stratified_split
 from emberline.session import checkpoint
+from emberline.sources.dataset import Dataset
 from emberline.sources.deliveries import Deliveries
 from emberline.sources.table import Table
 from emberline.trace import INVOCATIONS
@@ -25,18 +26,18 @@ MIN_CLASS_SIZE = 2
 
 
 def files_to_model(
-    spark: SparkSession, deliveries: Deliveries, folder: str, settings: Settings = DEFAULTS
+    deliveries: Deliveries, output: Dataset, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load, combine and train, into `store`, `series` and `model` under `folder`.
+    """Load, combine and train, leaving a store, a series and a model in `output`.
 
     Each stage reads what the one before it stored, and notes which version it read. A stage whose
     input has not changed since is skipped. The result has each function's features, label, `split`
     and `probability`; the last two are null if a class is too small to train on.
     """
-    store = TraceStore(spark, f"{folder}/store")
+    spark, store = output.spark, output.store
     ingest(deliveries, store)
 
-    combined = Table(spark, f"{folder}/series")
+    combined = Table(spark, output.path("minute_series"))
     if combined.notes.get("store_version") == store.table.version:
         series = combined.read()
     else:
@@ -49,7 +50,7 @@ def files_to_model(
         unknown = {"split": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")}
         return matrix.withColumns(unknown)
 
-    model = Table(spark, f"{folder}/model")
+    model = Table(spark, output.path("model_trees"))
     is_current = model.notes.get("series_version") == combined.version
     if is_current and Settings(**model.notes["settings"]) == settings:
         rows = stratified_split(matrix, seed=settings.seed)

@@ -3,113 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import astuple
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import lines as csv_lines
-from emberline.session import checkpoint, local_frame
+from emberline.session import checkpoint
+from emberline.sources import lines as csv_lines
 from emberline.sources.deliveries import Deliveries, TraceFile, from_folder
+from emberline.sources.store import TraceStore
 from emberline.sources.table import Table
-from emberline.trace import DURATIONS, FUNCTION_DAY, Family, minute_of_column
+from emberline.trace import DURATIONS, FUNCTION_DAY, Family
 
 log = logging.getLogger(__name__)
 
 # A stop loses the work on at most this many files.
 FILES_PER_COMMIT = 64
 
-_QUARANTINE, _OTHER = "quarantine", "other"
-
-
-class TraceStore:
-    """Typed rows by family, day and file, with the rejected lines in a quarantine beside them.
-
-    Both are partitions of one table. So a line is parsed once, and a file's rows, its rejects and
-    the note that it was loaded all appear in the same commit.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = Table(spark, path)
-
-    @property
-    def files(self) -> list[TraceFile]:
-        return [TraceFile(*fields) for fields in self.table.notes.get("files", ())]
-
-    def add(
-        self,
-        lines: DataFrame,
-        files: Sequence[TraceFile],
-        instead_of: Collection[TraceFile] = (),
-        **notes,
-    ) -> None:
-        """Parse and store lines of `files`, and in the same commit drop the files `instead_of`."""
-        parsed = csv_lines.with_file_facts(csv_lines.parse_lines(lines, files), files)
-        is_loaded = F.col("reason").isNull()
-        places = {
-            "family": F.when(is_loaded, F.coalesce("family", F.lit(_OTHER))).otherwise(_QUARANTINE),
-            "day": F.when(is_loaded, F.col("day")),
-            "file": F.when(is_loaded, F.col("file_id")),
-        }
-        dropped = {str(file.file_id) for file in instead_of}
-        self.table.replace(
-            parsed.withColumns(places).drop("delivered_at"),
-            list(places),
-            keep=lambda partition: partition["file"] not in dropped,
-            files=[astuple(file) for file in sorted({*self.files, *files} - {*instead_of})],
-            **notes,
-        )
-
-    def _rows(self) -> DataFrame:
-        if self.table.exists:
-            return self.table.read()
-        nothing = local_frame(self.spark, [], "line_id bigint, file_id bigint, line_text string")
-        return csv_lines.with_file_facts(csv_lines.parse_lines(nothing, []), [])
-
-    def read(self, family: Family, day: int | None = None) -> DataFrame:
-        """A family's rows of all days, or of one, with any columns that its files added."""
-        rows = self._rows().where(F.col("family") == family.name)
-        if day is not None:
-            rows = rows.where(F.col("day") == day)
-        return rows.select("day", *csv_lines.family_columns(family, self.files))
-
-    def read_table(self, table_name: str) -> DataFrame:
-        """The rows of the files with this name, which need not belong to a family."""
-        own = [file for file in self.files if file.table_name == table_name]
-        if not own:
-            raise KeyError(f"No table {table_name!r} is stored at {self.table.path}.")
-        names = dict.fromkeys(name for file in own for name in file.columns)
-        columns = [csv_lines.named_column(name) for name in names if not minute_of_column(name)]
-        counts = ["counts"] if len(columns) < len(names) else []
-        rows = self._rows().where(F.col("file").isin([file.file_id for file in own]))
-        return rows.select(*columns, *counts)
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines of every file ever loaded, with their whole text and the reason."""
-        return csv_lines.rejected_lines(self._rows().where(F.col("family") == _QUARANTINE))
-
-    def inventory(self) -> DataFrame:
-        return csv_lines.table_inventory(self._rows(), self.files)
-
-    def file_totals(self) -> DataFrame:
-        """Control totals of each stored file, with the number of deliveries it has replaced."""
-        replaced = Counter(name for name, _ in self.table.notes.get("replaced", ()))
-        counts = ((file.file_id, replaced[file.table_name]) for file in self.files)
-        n_replaced = local_frame(self.spark, counts, "file_id bigint, n_replaced bigint")
-        return csv_lines.file_totals(self._rows(), self.files).join(n_replaced, "file_id")
-
-    def table_totals(self) -> DataFrame:
-        sums = ("n_rows", "n_rejected", "n_values", "number_sum")
-        return (
-            csv_lines.file_totals(self._rows(), self.files)
-            .groupBy("table_name")
-            .agg(F.count("*").alias("n_files"), *(F.sum(name).alias(name) for name in sums))
-        )
-
 
 def ingest(deliveries: Deliveries, store: TraceStore) -> None:
     """Append every file that the store has not seen. Files of one name add up."""
@@ -121,7 +32,7 @@ def ingest(deliveries: Deliveries, store: TraceStore) -> None:
 
 
 def reload_days(deliveries: Deliveries, store: TraceStore) -> None:
-    """Let each table that gets a new delivery hold only its newest one, in whatever order they come.
+    """Let each table that gets a new delivery hold only its newest, in whatever order they come.
 
     Other tables are not touched, and an outdated delivery is noted without being read.
     """

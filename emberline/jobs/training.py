@@ -283,7 +283,8 @@ def train_call_forecast(
     )
     model = boost(examples, settings, loss=squared_loss).model
     errors = forecast_calls(holdout.validation, model).agg(
-        *(F.sqrt(F.avg(miss(f"{f}_calls") ** 2)).alias(f"{f}_error") for f in ("naive", "predicted"))
+        F.sqrt(F.avg(miss("naive_calls") ** 2)).alias("naive_error"),
+        F.sqrt(F.avg(miss("predicted_calls") ** 2)).alias("predicted_error"),
     )
     report = errors.first().asDict()
     stored = _save(series.sparkSession, model, model_path, settings, report)

@@ -47,7 +47,7 @@ class Settings:
     row_share: float = 0.8
     max_trees: int = 100
     patience: int = PATIENCE
-    max_bins: int = 255
+    max_bins: int = 64
     trees_per_step: int = 25
     seed: int = SEED
 

@@ -24,7 +24,8 @@ class Term(NamedTuple):
     coefficient: float = 0.0
 
     def scaled(self) -> Column:
-        return (F.log1p(self.feature) - self.mean) / self.deviation if self.deviation else F.lit(0.0)
+        centred = F.log1p(self.feature) - self.mean
+        return centred / self.deviation if self.deviation else F.lit(0.0)
 
 
 @dataclass(frozen=True)

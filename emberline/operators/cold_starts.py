@@ -73,33 +73,31 @@ def function_idle_gaps(series: DataFrame) -> DataFrame:
     """Median, p99, longest and most frequent wait between each function's busy minutes."""
     n = F.size("gaps").cast("bigint")
 
+    def gap_at(position: Column) -> Column:
+        return F.get("gaps", (position - 1).cast("int"))
+
     def percentile(percent: int) -> Column:
-        return F.get("gaps", (nearest_rank(n, percent) - 1).cast("int"))
-
-    # Equal gaps stand together once sorted, and fewer than 201 different ones fit into 14 days.
-    lengths = F.array_distinct("gaps")
-    run_starts = F.transform(lengths, lambda gap: F.array_position("gaps", gap))
-    run_ends = F.array_append(F.slice("run_starts", 2, F.size("run_starts")), n + 1)
-    runs = F.zip_with(
-        "run_starts",
-        run_ends,
-        lambda start, end: F.struct(
-            (start - end).alias("minus_count"), F.get("gaps", (start - 1).cast("int")).alias("gap")
-        ),
-    )
+        return gap_at(n + 1 - nearest_rank(n, percent))
+
+    def run(start: Column, end: Column) -> Column:
+        return F.struct((end - start).alias("length"), start.alias("start"))
+
+    # Longest first, the runs of equal gaps are found in no more steps than the gaps have minutes.
+    starts = F.transform(F.array_distinct("gaps"), lambda gap: F.array_position("gaps", gap))
+    ends = F.array_append(F.slice("starts", 2, F.size("starts")), n + 1)
     return (
         _gaps(series)
-        .withColumn("gaps", F.sort_array("gaps"))
-        .withColumn("run_starts", run_starts)
-        .withColumn("usual", F.array_min(runs))
+        .withColumn("gaps", F.sort_array("gaps", asc=False))
+        .withColumn("starts", starts)
+        .withColumn("usual", F.array_max(F.zip_with("starts", ends, run)))
         .select(
             "hashfunction",
             n.alias("n_gaps"),
             percentile(50).alias("median_gap"),
             percentile(99).alias("p99_gap"),
             percentile(100).alias("max_gap"),
-            F.col("usual.gap").alias("usual_gap"),
-            F.try_divide(-F.col("usual.minus_count"), n).alias("regularity"),
+            gap_at(F.col("usual.start")).alias("usual_gap"),
+            F.try_divide("usual.length", n).alias("regularity"),
         )
     )
 
@@ -192,40 +190,34 @@ def warm_sessions(
 ) -> DataFrame:
     """The stretches in which a function stays warm, merged with its `earlier` sessions.
 
-    A session keeps its distinct `minutes`, so that later rows can extend it, join it to another
-    or repeat one of its minutes. The result has the same columns as `earlier`.
+    A session keeps its `slots`, short spans with their calls and a bit set of their busy minutes,
+    so that later rows can extend it, join it to another or repeat one of its minutes.
     """
+    minute = F.col("global_minute")
+    slot = {"first": minute, "last": minute, "busy": bitsets.singleton(minute)}
+    rows = series.withColumns(slot).select("hashfunction", *slot, "invocations").dropna()
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select("hashfunction", F.inline("slots")))
+
     # No two minutes of a slot lie more than `keep_alive` apart, so a slot is never split.
     width = min(keep_alive + 1, bitsets.CAPACITY)
-    slot_minutes = F.sequence((F.col("slot") - 1) * width + 1, F.col("slot") * width)
-    pieces = (
-        series.where(F.col("hashfunction").isNotNull())
-        .groupBy("hashfunction", period_of(F.col("global_minute"), width).alias("slot"))
+    in_order = Window.partitionBy("hashfunction").orderBy("first")
+    wait = F.col("first") - F.lag("last").over(in_order)
+    return (
+        rows.groupBy("hashfunction", period_of(F.col("first"), width))
         .agg(
-            F.bit_or(bitsets.singleton(F.col("global_minute"))).alias("busy"),
-            F.sum("invocations").alias("calls"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.bit_or("busy").alias("busy"),
+            F.sum("invocations").alias("invocations"),
         )
-        .select(
-            "hashfunction",
-            F.filter(slot_minutes, lambda m: bitsets.contains(F.col("busy"), m)).alias("minutes"),
-            "calls",
-        )
-    )
-    if earlier is not None:
-        pieces = pieces.unionByName(earlier.select(*pieces.columns))
-
-    in_order = Window.partitionBy("hashfunction").orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reach.isNull() | (F.col("start") - reach > keep_alive)
-    return (
-        pieces.withColumns({"start": F.array_min("minutes"), "end": F.array_max("minutes")})
-        .withColumn("opening", F.when(opens, F.col("start")))
+        .withColumn("opening", F.when(wait.isNull() | (wait > keep_alive), F.col("first")))
         .withColumn("start_minute", F.max("opening").over(in_order))
         .groupBy("hashfunction", "start_minute")
         .agg(
-            F.max("end").alias("end_minute"),
-            F.array_distinct(F.flatten(F.collect_list("minutes"))).alias("minutes"),
-            F.sum("calls").alias("calls"),
+            F.max("last").alias("end_minute"),
+            F.sum(F.bit_count("busy")).cast("int").alias("busy_minutes"),
+            F.sum("invocations").alias("calls"),
+            F.collect_list(F.struct(*slot, "invocations")).alias("slots"),
         )
-        .withColumn("busy_minutes", F.size("minutes"))
     )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import bitsets
 from emberline.functions.grid import hour_of_day, trace_hour_of
 from emberline.functions.numbers import sum_where
+from emberline.functions.shapes import computed_once
 from emberline.functions.text import short_id
 from emberline.operators.memory import daily_memory_use
-from emberline.operators.minutes import busy_cells, cells, minute_blocks, row_blocks
+from emberline.operators.minutes import busy_cells, cells, dense_counts, sparse_rows
 from emberline.operators.ranking import top_per_group
 from emberline.session import checkpoint, stage
-from emberline.sources.dataset import ROW_ID
 from emberline.trace import (
     FUNCTION_DAY,
     HOURS_PER_DAY,
@@ -30,16 +33,9 @@ def fleet_demand(invocations: DataFrame, day: int | None = None, n_rows: int = 2
     """
     days = invocations.where(F.col("day").between(day or 1, day or TRACE_DAYS))
     by_ids = [F.asc_nulls_last("hashapp"), F.asc_nulls_last("hashfunction")]
-
-    # The ids alone settle which rows can be chosen, so the wide rows of the rest are never sorted.
-    first_ids = top_per_group(days.select(*FUNCTION_DAY), ["day"], by_ids, n_rows)
-    first_ids = first_ids.select(F.struct(*FUNCTION_DAY).alias("ids"))
-    in_order = F.sort_array(F.collect_list(F.struct("first_minute", "counts")))
     candidates = (
-        row_blocks(days, *FUNCTION_DAY)
-        .join(F.broadcast(first_ids), F.struct(*FUNCTION_DAY) == F.col("ids"), "left_semi")
-        .groupBy(ROW_ID, *FUNCTION_DAY)
-        .agg(F.flatten(in_order["counts"]).alias("counts"))
+        sparse_rows(days.where(_up_to_last_ids(days, by_ids, n_rows)), *FUNCTION_DAY)
+        .withColumn("counts", computed_once(dense_counts()))
         .withColumn("by_counts", F.transform("counts", lambda n: F.struct(n.isNull(), n)))
     )
     chosen = top_per_group(candidates, ["day"], [*by_ids, "by_counts"], n_rows)
@@ -55,6 +51,26 @@ def fleet_demand(invocations: DataFrame, day: int | None = None, n_rows: int = 2
     )
 
 
+def _up_to_last_ids(days: DataFrame, by_ids: list[Column], n_rows: int) -> Column:
+    """A filter for the rows whose ids are among each day's first `n_rows`, found from ids alone.
+
+    It reaches the Parquet reader, which skips the counts of all row groups without such a row.
+    """
+    first = top_per_group(days.select(*FUNCTION_DAY), ["day"], by_ids, n_rows).collect()
+    last_of_day = {row.day: row for row in sorted(first, key=lambda row: row.rank)}
+
+    def up_to(name: str, last: str | None, if_equal: Column) -> Column:
+        before = F.col(name).isNotNull() if last is None else F.col(name) < last
+        return before | (F.col(name).eqNullSafe(last) & if_equal)
+
+    bounds = (
+        (F.col("day") == day)
+        & up_to("hashapp", row.hashapp, up_to("hashfunction", row.hashfunction, F.lit(True)))
+        for day, row in last_of_day.items()
+    )
+    return reduce(operator.or_, bounds, F.lit(False))
+
+
 def fleet_minute_demand(invocations: DataFrame, last_minute: int = TRACE_MINUTES) -> DataFrame:
     """Calls, busy functions and busy apps in every minute, with the calls of the past hour."""
     busy = stage(busy_cells(invocations, "hashapp", "hashfunction").drop("day", "minute"))
@@ -112,10 +128,8 @@ def app_demand_peaks(invocations: DataFrame) -> DataFrame:
 
 def trigger_hourly_profile(invocations: DataFrame) -> DataFrame:
     """Each trigger type's calls in each hour of the day, and their share of trigger and hour."""
-    # Minute 1 is kept whatever its count, so that a trigger without any call still appears.
     hourly = checkpoint(
-        cells(minute_blocks(invocations, "trigger"))
-        .where((F.col("calls") > 0) | (F.col("minute") == 1))
+        cells(invocations, "trigger")
         .groupBy(
             F.coalesce("trigger", F.lit("unknown")).alias("trigger"),
             hour_of_day(F.col("minute")).alias("hour"),

@@ -82,7 +82,8 @@ def feature_drift(matrix: DataFrame, requests: DataFrame) -> DataFrame:
     """
 
     def values(rows: DataFrame, is_request: bool) -> DataFrame:
-        return rows.select(melt(FEATURES, "feature", "value"), F.lit(is_request).alias("is_request"))
+        source = F.lit(is_request).alias("is_request")
+        return rows.select(melt(FEATURES, "feature", "value"), source)
 
     histogram = (
         values(matrix, False)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from emberline.functions.numbers import sum_where
 from emberline.functions.text import short_id
 from emberline.operators.joins import skew_join
-from emberline.operators.minutes import cells, row_blocks
+from emberline.operators.minutes import sparse_rows
 from emberline.operators.ranking import exact_percentile, running_totals, top_per_group
 from emberline.session import checkpoint
-from emberline.sources.dataset import ROW_ID
 from emberline.trace import FUNCTION_DAY, TRACE_DAYS
 
 TAIL = "percentile_average_99"
@@ -61,16 +60,18 @@ def latency_outliers(durations: DataFrame, day: int | None = None, k: int = 10)
 
 def demand_latency_join(invocations: DataFrame, durations: DataFrame) -> DataFrame:
     """Each called day row's demand beside every duration row of its day and function."""
+    total = F.aggregate("busy", F.lit(0).cast("bigint"), lambda a, b: a + b)
     demand = (
-        cells(row_blocks(invocations, *FUNCTION_DAY, "trigger").dropna(subset=FUNCTION_DAY))
-        .where(F.col("calls") > 0)
-        .groupBy(ROW_ID, *FUNCTION_DAY, "trigger")
-        .agg(
-            F.sum("calls").alias("calls"),
-            F.count("*").cast("int").alias("busy_minutes"),
-            F.max("calls").alias("peak_calls"),
+        sparse_rows(invocations, *FUNCTION_DAY, "trigger")
+        .withColumn("busy", F.filter("counts.calls", lambda calls: calls > 0))
+        .where(F.size("busy") > 0)
+        .select(
+            *FUNCTION_DAY,
+            "trigger",
+            total.alias("calls"),
+            F.size("busy").alias("busy_minutes"),
+            F.array_max("busy").alias("peak_calls"),
         )
-        .drop(ROW_ID)
     )
     return skew_join(checkpoint(demand), latencies(durations), FUNCTION_DAY, both_sides=True)
 

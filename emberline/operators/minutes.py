@@ -1,11 +1,12 @@
 """Getting at the 1,440 minute counts of a day row.
 
-Day rows come in two layouts: wide, with columns named `minute_N` or `N`, and packed, with one
-`counts` array, as the trace store keeps them. Everything here takes either.
+Day rows come in two layouts, and everything here takes either. Wide rows have a column per minute,
+named `minute_N` or `N`. Sparse rows, as the trace store keeps them, have one array `counts` with
+the `minute` and `calls` of each count that is not 0, in order; an unknown count is null.
 
-Wide rows are read as four blocks of columns, each with its own pruned scan. The code that Spark
-generates for all 1,440 columns at once is too large to run well; the blocks share one much
-smaller piece of code, and each task holds a quarter of the column buffers.
+Wide rows are read as eight blocks of columns, each with its own pruned scan. The code that Spark
+generates for 1,440 columns at once is too large to run well. The blocks share one small piece of
+code, which reads a count in about a third of the time.
 """
 
 from __future__ import annotations
@@ -17,20 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import global_minute
-from emberline.sources.dataset import ROW_ID
-from emberline.trace import MINUTES_PER_DAY, minute_of_column
+from emberline.trace import MINUTES_PER_DAY, ROW_ID, minute_of_column
 
-BLOCK_MINUTES = 360
+BLOCK_MINUTES = 180
 
 
-def minute_columns(invocations: DataFrame) -> dict[int, str]:
-    """The quoted name of each minute's column; empty for packed rows."""
+def _minute_columns(invocations: DataFrame) -> dict[int, str]:
+    """The quoted name of each minute's column; empty for sparse rows."""
     names = invocations.columns
     found = {minute: f"`{name}`" for name in names if (minute := minute_of_column(name))}
-    if "counts" in names:
-        return {}
-    if not found:
-        raise ValueError("Day rows need a `counts` array, or columns named minute_N or N.")
+    if not found and "counts" not in names:
+        raise ValueError("Day rows need columns named minute_N or N, or a `counts` array.")
     return found
 
 
@@ -40,50 +38,81 @@ def other_columns(invocations: DataFrame) -> list[str]:
     return [name for name in names if name not in ("counts", ROW_ID) and not minute_of_column(name)]
 
 
-def minute_blocks(invocations: DataFrame, *columns: str, width: int = BLOCK_MINUTES) -> DataFrame:
-    """`columns`, `first_minute` and the `counts` from that minute on; null for an absent column."""
-    kept = [f"`{name}`" for name in columns]
-    found = minute_columns(invocations)
-    if not found:
-        return invocations.selectExpr(*kept, "1 AS first_minute", "counts")
+def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int = BLOCK_MINUTES) -> DataFrame:
+    """The `kept` expressions of wide rows, with every `minute` and its `calls`."""
+    found = _minute_columns(invocations)
 
     def block(first: int) -> DataFrame:
-        counts = ", ".join(found.get(m, "NULL") for m in range(first, first + width))
+        counts = ", ".join(found.get(minute, "NULL") for minute in range(first, first + width))
+        # As a plain number, `first` would be compiled in, and each block would get its own code.
         return invocations.selectExpr(
-            *kept, f"{first} AS first_minute", f"CAST(array({counts}) AS array<bigint>) AS counts"
+            *kept, f"array({first}) AS _first", f"CAST(array({counts}) AS array<bigint>) AS _counts"
         )
 
-    return reduce(DataFrame.union, map(block, range(1, MINUTES_PER_DAY + 1, width)))
-
+    return (
+        reduce(DataFrame.union, map(block, range(1, MINUTES_PER_DAY + 1, width)))
+        .select("*", F.posexplode_outer("_counts").alias("minute", "calls"))
+        .withColumn("minute", F.col("_first")[0] + F.col("minute"))
+        .drop("_first", "_counts")
+    )
 
-def row_blocks(invocations: DataFrame, *columns: str) -> DataFrame:
-    """`minute_blocks` with a `ROW_ID` that tells repeated rows apart."""
-    if ROW_ID in invocations.columns:
-        return minute_blocks(invocations, ROW_ID, *columns)
-    whole_rows = minute_blocks(invocations, *columns, width=MINUTES_PER_DAY)
-    return whole_rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
 
+def cells(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, `minute` and `calls` for each count that is not 0, and for some that are.
 
-def cells(blocks: DataFrame) -> DataFrame:
-    """One row for each count in `blocks`, whatever its value, as `minute` and `calls`."""
-    return (
-        blocks.select("*", F.posexplode_outer("counts").alias("minute", "calls"))
-        .withColumn("minute", F.col("first_minute") + F.col("minute"))
-        .drop("first_minute", "counts")
-    )
+    Every day row gives at least one cell, so a row without calls is not lost.
+    """
+    kept = [f"`{name}`" for name in columns]
+    if _minute_columns(invocations):
+        return _unpivot(invocations, kept).where("NOT calls <=> 0 OR minute = 1")
+    return invocations.selectExpr(*kept, "inline_outer(counts)").fillna({"minute": 1})
 
 
 def busy_cells(invocations: DataFrame, *columns: str) -> DataFrame:
     """`day`, `columns`, `minute`, `calls` and `global_minute` for every count above 0."""
+    busy = cells(invocations, "day", *columns).where(F.col("calls") > 0)
+    return busy.withColumn("global_minute", global_minute(F.col("day"), F.col("minute")))
+
+
+def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and sparse `counts` of each day row, repeated rows included.
+
+    Wide rows can be read in blocks only if they have a `ROW_ID` to bring those together again.
+    """
+    kept = [f"`{name}`" for name in columns]
+    if not _minute_columns(invocations):
+        return invocations.selectExpr(*kept, "counts")
+    if ROW_ID in invocations.columns:
+        counts = _unpivot(invocations, [ROW_ID, *kept])
+    else:
+        numbered = [f"monotonically_increasing_id() AS {ROW_ID}", *kept]
+        counts = _unpivot(invocations, numbered, MINUTES_PER_DAY)
+    is_zero = F.col("calls").eqNullSafe(0)
+    listed = F.collect_list(F.when(~is_zero, F.struct("minute", "calls")))
     return (
-        cells(minute_blocks(invocations, "day", *columns))
-        .where(F.col("calls") > 0)
-        .withColumn("global_minute", global_minute(F.col("day"), F.col("minute")))
+        counts.where(~is_zero | (F.col("minute") == 1))
+        .groupBy(ROW_ID, *kept)
+        .agg(F.sort_array(listed).alias("counts"))
+        .drop(ROW_ID)
+    )
+
+
+def dense_counts() -> Column:
+    """Sparse `counts` as an array of all 1,440, zeros included."""
+
+    def zeros_after(index: Column, until: Column) -> Column:
+        since = F.coalesce(F.get("counts", index).minute, F.lit(0))
+        return F.array_repeat(F.lit(0).cast("bigint"), until - since)
+
+    runs = F.transform(
+        "counts", lambda cell, i: F.array_append(zeros_after(i - 1, cell.minute - 1), cell.calls)
     )
+    return F.concat(F.flatten(runs), zeros_after(F.size("counts") - 1, F.lit(MINUTES_PER_DAY)))
 
 
 def sum_of_minutes(invocations: DataFrame, minutes: Sequence[int]) -> Column:
     """The sum of a few minutes' counts, null if any is null. It reads no other minute column."""
-    found = minute_columns(invocations)
-    terms = (found.get(m, "NULL") if found else f"get(counts, {m - 1})" for m in minutes)
-    return F.expr(" + ".join(f"CAST({term} AS bigint)" for term in terms))
+    if found := _minute_columns(invocations):
+        return F.expr(" + ".join(f"bigint({found.get(minute, 'NULL')})" for minute in minutes))
+    chosen = F.filter("counts", lambda cell: cell.minute.isin(*minutes))
+    return F.aggregate(chosen, F.lit(0).cast("bigint"), lambda total, cell: total + cell.calls)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from emberline.functions.numbers import sum_where
-from emberline.operators.minutes import cells, minute_blocks, other_columns, row_blocks
+from emberline.operators.minutes import cells, other_columns, sparse_rows
 from emberline.session import local_frame
-from emberline.sources.dataset import ROW_ID
 from emberline.trace import FUNCTION_DAY
 
 
@@ -46,23 +45,17 @@ def _with_measure_flags(rows: DataFrame) -> DataFrame:
 
 def _sparse_with_measure_flags(invocations: DataFrame) -> DataFrame:
     """Day rows with only the counts that are not 0, which is all it takes to compare them."""
-    columns = other_columns(invocations)
-    calls = F.col("calls")
-    return (
-        cells(row_blocks(invocations, *columns))
-        .where(~calls.eqNullSafe(0) | (F.col("minute") == 1))
-        .groupBy(ROW_ID, *(f"`{name}`" for name in columns))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("minute", calls))).alias("counts"),
-            F.bool_or(calls.isNull()).alias("null_measure"),
-            F.bool_or(calls < 0).alias("negative"),
-        )
-        .drop(ROW_ID)
+    calls = F.col("counts.calls")
+    return sparse_rows(invocations, *other_columns(invocations)).withColumns(
+        {
+            "null_measure": calls.isNull() | F.exists(calls, lambda count: count.isNull()),
+            "negative": F.array_min(calls) < 0,
+        }
     )
 
 
 def _quality(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    is_complete = ~F.col("null_measure") & ~_any_null(rows.columns)
+    is_complete = ~F.col("null_measure") & ~_any_null(rows.drop("negative").columns)
     null_key = _any_null(key)
     return (
         rows.groupBy(*(f"`{column}`" for column in rows.columns))
@@ -98,11 +91,8 @@ def reconcile_call_counts(invocations: DataFrame, durations: DataFrame) -> DataF
 
     The tables are stacked and summed in one shuffle, so repeated keys add up and never multiply.
     """
-    # Minute 1 is kept whatever its count, so that a row without calls still counts as present.
-    called = (
-        cells(minute_blocks(invocations, *FUNCTION_DAY))
-        .where((F.col("calls") > 0) | (F.col("minute") == 1))
-        .select(*FUNCTION_DAY, F.greatest("calls", F.lit(0)).alias("calls"))
+    called = cells(invocations, *FUNCTION_DAY).select(
+        *FUNCTION_DAY, F.greatest("calls", F.lit(0)).alias("calls")
     )
     measured = durations.select(*FUNCTION_DAY, F.coalesce("count", F.lit(0)).alias("runs"))
     status = (

@@ -7,10 +7,14 @@ Beside most queries lies an SQL file that states the same result plainly, for th
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.session import new_folder
 from emberline.sources.table import Table
@@ -20,6 +24,17 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
     return Table(spark, new_folder(spark, purpose))
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by its name."""
+    found = {}
+    for area in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{area.name}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB statement in NAME.sql. In it, `${other}` stands for the result of another file."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")

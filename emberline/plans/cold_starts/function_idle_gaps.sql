@@ -4,5 +4,7 @@ SELECT hashfunction, count(gap) AS n_gaps,
     max(gap) AS max_gap,
     first(gap ORDER BY n_equal DESC, gap) AS usual_gap,
     max(n_equal) / nullif(n_gaps, 0) AS regularity
-FROM (SELECT *, count(gap) OVER (PARTITION BY hashfunction, gap) AS n_equal FROM ${busy_minute_gaps})
+FROM (
+    SELECT *, count(gap) OVER (PARTITION BY hashfunction, gap) AS n_equal FROM ${busy_minute_gaps}
+)
 GROUP BY hashfunction

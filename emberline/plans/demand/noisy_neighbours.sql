@@ -10,7 +10,8 @@ WITH cells AS (
     FROM cells JOIN minutes USING (day, minute)
     GROUP BY ALL
 ), bursts AS (
-    SELECT day, hashapp, max(averageallocatedmb) / nullif(avg(averageallocatedmb), 0) AS burst_factor
+    SELECT day, hashapp,
+        max(averageallocatedmb) / nullif(avg(averageallocatedmb), 0) AS burst_factor
     FROM daily_memory
     WHERE day <= 12
     GROUP BY ALL

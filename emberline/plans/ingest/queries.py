@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import ingest
-from emberline.operators import lines
 from emberline.plans import scratch_table
 from emberline.session import new_folder
+from emberline.sources import lines
 from emberline.sources.dataset import Dataset
+from emberline.sources.store import TraceStore
 from emberline.trace import FUNCTION_DAY, MEMORY
 
 
 def ingest_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into a store, and give each stored table's control totals."""
-    store = ingest.TraceStore(spark, new_folder(spark, "store"))
+    store = TraceStore(spark, new_folder(spark, "store"))
     ingest.ingest(Dataset(spark, data_dir).deliveries(), store)
     return store.table_totals()
 
@@ -54,7 +55,7 @@ def union_memory_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first deliveries, let later ones replace their days, and describe what stays."""
     delivered = Dataset(spark, data_dir).deliveries()
-    store = ingest.TraceStore(spark, new_folder(spark, "store"))
+    store = TraceStore(spark, new_folder(spark, "store"))
     ingest.reload_days(delivered.first_of_each_table(), store)
     ingest.reload_days(delivered, store)
     return store.file_totals().select("table_name", "file_id", "n_replaced", "n_rows", "number_sum")

@@ -13,7 +13,8 @@ WITH expected AS (
     GROUP BY table_name
 )
 SELECT table_name, family, day,
-    CASE WHEN n_rows IS NULL THEN 'missing' WHEN n_rows = 0 THEN 'empty' ELSE 'loaded' END AS status,
+    CASE WHEN n_rows IS NULL THEN 'missing' WHEN n_rows = 0 THEN 'empty' ELSE 'loaded' END
+        AS status,
     n_columns, n_rows
 FROM widths
 JOIN ${ingest_trace_files} USING (table_name)

@@ -7,7 +7,8 @@ WITH scores AS MATERIALIZED (
         (SELECT count(*) FROM scores WHERE label = class AND decision = class) AS hits
     FROM (VALUES ('Not invoked (0)', 0), ('Invoked (1)', 1)) AS named(entry, class)
 ), rates AS (
-    SELECT *, coalesce(hits / nullif(chosen, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(chosen, 0), 0) AS p,
+        coalesce(hits / nullif(support, 0), 0) AS r,
         coalesce(2 * p * r / nullif(p + r, 0), 0) AS f,
         coalesce(support / nullif(sum(support) OVER (), 0), 0) AS share
     FROM classes

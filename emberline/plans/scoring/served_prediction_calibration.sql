@@ -3,7 +3,8 @@ SELECT least(floor(10 * probability), 9)::INT AS bin, count(*) AS n_requests,
     avg((probability - outcome) ** 2) AS brier_score
 FROM (
     SELECT probability,
-        (hashfunction IN (SELECT hashfunction FROM ${identified_rows} WHERE day > 10))::INT AS outcome
+        (hashfunction IN (SELECT hashfunction FROM ${identified_rows} WHERE day > 10))::INT
+            AS outcome
     FROM ${predict_invocations}
     JOIN (SELECT DISTINCT request_id, hashfunction FROM score_requests) USING (request_id)
     WHERE hashfunction IS NOT NULL

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.ingest import TraceStore
 from emberline.operators.requests import VALID
 from emberline.plans import scratch_table
 from emberline.session import new_folder
 from emberline.sources.dataset import Dataset
 from emberline.sources.deliveries import from_tables
+from emberline.sources.store import TraceStore
 from emberline.streaming import requests, series, trace
 
 
@@ -25,14 +25,16 @@ def stream_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sparse_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a stored sparse series as wide day rows arrive."""
-    rows, table = Dataset(spark, data_dir).stream("daily_invocations"), scratch_table(spark, "series")
+    rows = Dataset(spark, data_dir).stream("daily_invocations")
+    table = scratch_table(spark, "series")
     trace.extend_series(rows, table).awaitTermination()
     return table.read()
 
 
 def stream_latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's ten worst tail latencies current as duration rows arrive."""
-    rows, table = Dataset(spark, data_dir).stream("daily_durations"), scratch_table(spark, "tails")
+    rows = Dataset(spark, data_dir).stream("daily_durations")
+    table = scratch_table(spark, "tails")
     trace.track_latency_outliers(rows, table).awaitTermination()
     return table.read()
 
@@ -47,23 +49,26 @@ def stream_cold_start_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every function's features and label current as series rows arrive in any order."""
-    rows, table = Dataset(spark, data_dir).stream("minute_series"), scratch_table(spark, "matrix")
+    rows = Dataset(spark, data_dir).stream("minute_series")
+    table = scratch_table(spark, "matrix")
     series.maintain_features(rows, table).awaitTermination()
     return table.read()
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fleet's hourly calls and busy functions current as series rows arrive."""
-    rows, table = Dataset(spark, data_dir).stream("minute_series"), scratch_table(spark, "hours")
+    rows = Dataset(spark, data_dir).stream("minute_series")
+    table = scratch_table(spark, "hours")
     series.maintain_hourly_demand(rows, table).awaitTermination()
     return table.read().drop("minute_calls")
 
 
 def stream_warm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stretches in which each function stays warm under a ten-minute keep-alive."""
-    rows, table = Dataset(spark, data_dir).stream("minute_series"), scratch_table(spark, "sessions")
+    rows = Dataset(spark, data_dir).stream("minute_series")
+    table = scratch_table(spark, "sessions")
     series.maintain_warm_sessions(rows, table).awaitTermination()
-    return table.read().select("hashfunction", "start_minute", "end_minute", "busy_minutes", "calls")
+    return table.read().drop("slots", "end_day")
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,7 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the prediction service's traffic and share of refusals in sliding one-hour windows."""
-    rows, table = Dataset(spark, data_dir).stream("score_requests"), scratch_table(spark, "health")
+    rows = Dataset(spark, data_dir).stream("score_requests")
+    table = scratch_table(spark, "health")
     requests.monitor_health(rows, table).awaitTermination()
     return table.read()

@@ -24,7 +24,7 @@ def train_invocation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_files_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files, combine them into a series and train on it, as one resumable job."""
     delivered = Dataset(spark, data_dir).deliveries()
-    return end_to_end.files_to_model(spark, delivered, new_folder(spark, "end-to-end"))
+    return end_to_end.files_to_model(delivered, Dataset(spark, new_folder(spark, "end-to-end")))
 
 
 def train_single_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def serve_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = new_folder(spark, "model")
     training.train_at_once(build_feature_matrix(spark, data_dir), model_path)
     answers, rejects = scratch_table(spark, "answers"), scratch_table(spark, "rejects")
-    rows = serving.answer_requests(Dataset(spark, data_dir).requests(), model_path, answers, rejects)
+    requests = Dataset(spark, data_dir).requests()
+    rows = serving.answer_requests(requests, model_path, answers, rejects)
     n_trees = F.lit(answers.notes["n_trees"]).alias("n_trees")
     return rows.select("request_id", "probability", "will_be_invoked", n_trees)
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Minute counts compress about 70 to 1, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Smaller batches keep the buffers of a wide scan within the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "1000",
 }
 
 

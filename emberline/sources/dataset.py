@@ -1,17 +1,17 @@
-"""A folder of input tables, each named NAME.parquet and read with a declared schema."""
+"""A folder of input tables, each read with a declared schema."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources import files
-from emberline.sources.deliveries import Deliveries, from_tables
+from emberline.sources.deliveries import LINES_SCHEMA, Deliveries, from_tables
+from emberline.sources.store import TraceStore
 from emberline.sources.table import read_rows
-from emberline.trace import DURATIONS, INVOCATIONS, MEMORY, MINUTES_PER_DAY, Family
-
-ROW_ID = "row_id"
+from emberline.trace import DURATIONS, INVOCATIONS, MEMORY, MINUTES_PER_DAY, ROW_ID, Family
 
 
 def _day_schema(family: Family, *more: str) -> str:
@@ -21,7 +21,7 @@ def _day_schema(family: Family, *more: str) -> str:
 SCHEMAS = {
     "trace_files": "file_id bigint, file_name string, delivered_at timestamp_ntz,"
     " header_line string",
-    "trace_lines": "line_id bigint, file_id bigint, line_text string",
+    "trace_lines": LINES_SCHEMA,
     "daily_invocations": _day_schema(
         INVOCATIONS, *(f"minute_{m} bigint" for m in range(1, MINUTES_PER_DAY + 1))
     ),
@@ -50,12 +50,22 @@ def read_stream(
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of `SCHEMAS`, each as NAME.parquet in `folder`.
+
+    Where the folder has a trace store, as the end-to-end job leaves one, the three day tables are
+    read from that.
+    """
+
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @cached_property
+    def store(self) -> TraceStore:
+        return TraceStore(self.spark, f"{self.folder}/store")
+
     def read(self, name: str) -> DataFrame:
         return read_rows(self.spark, self.path(name), SCHEMAS[name])
 
@@ -66,23 +76,30 @@ class Dataset:
         return from_tables(self.read("trace_files"), self.read("trace_lines"))
 
     def invocations(self, row_ids: bool = False) -> DataFrame:
-        """The wide day rows. Which minute columns they have is taken from the files.
+        """The day rows. Which minute columns wide rows have is taken from their files.
 
-        `row_ids` adds each row's place in its file. Operators that must tell repeated rows apart
-        can then scan the columns in blocks too, instead of all 1,440 at once.
+        `row_ids` adds each wide row's place in its file. Operators that must tell repeated rows
+        apart can then scan the columns in blocks too, instead of all 1,440 at once.
         """
+        if self.store.table.exists:
+            return self.store.read(INVOCATIONS)
         rows = self.spark.read.parquet(self.path("daily_invocations"))
-        place = f"concat(_metadata.file_path, '#', _metadata.row_index) AS {ROW_ID}"
+        place = f"struct(_metadata.file_path, _metadata.row_index) AS {ROW_ID}"
         return rows.selectExpr("*", place) if row_ids else rows
 
     def durations(self) -> DataFrame:
-        return self.read("daily_durations")
+        return self._day_table(DURATIONS, "daily_durations")
 
     def memory(self) -> DataFrame:
-        return self.read("daily_memory")
+        return self._day_table(MEMORY, "daily_memory")
+
+    def _day_table(self, family: Family, name: str) -> DataFrame:
+        return self.store.read(family) if self.store.table.exists else self.read(name)
 
     def series(self) -> DataFrame:
-        return self.read("minute_series")
+        """The series. One that was combined from day rows counts as having arrived on time."""
+        rows = self.read("minute_series")
+        return rows if "arrival_day" in rows.columns else rows.withColumn("arrival_day", rows.day)
 
     def requests(self) -> DataFrame:
         return self.read("score_requests")

@@ -15,11 +15,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.session import collect_bounded
+from emberline.session import collect_bounded, local_frame
 from emberline.sources import files
-from emberline.trace import EXPECTED_TABLES, Family, normalise_name
+from emberline.trace import EXPECTED_TABLES, Family, minute_of_column, normalise_name
 
 MAX_FILES = 5000
+LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 
 _SUFFIX = ".csv"
 
@@ -49,6 +50,16 @@ class TraceFile:
     def columns(self) -> list[str]:
         return [normalise_name(name) for name in next(csv.reader([self.header_line]))]
 
+    @cached_property
+    def named_positions(self) -> dict[str, int]:
+        """Where the columns other than minutes stand. A minute's second column counts as one."""
+        named, minutes = {}, {None}
+        for position, name in enumerate(self.columns):
+            if (minute := minute_of_column(name)) in minutes:
+                named[name] = position
+            minutes.add(minute)
+        return named
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -116,6 +127,8 @@ def _file_id(entry: files.FileEntry) -> int:
 
 def _read_lines(spark: SparkSession, folder: str, chosen: Sequence[TraceFile]) -> DataFrame:
     """One splittable scan of files with any headers, which yields each line whole."""
+    if not chosen:
+        return local_frame(spark, [], LINES_SCHEMA)
     reader = spark.read.schema("line_text string").options(header=True, sep="\n", quote="")
     lines = reader.csv([files.escape_glob(f"{folder}/{file.file_name}") for file in chosen])
 

@@ -30,108 +30,114 @@ TOO_MANY_FIELDS, BAD_NUMBER = "too_many_fields", "bad_number"
 REJECT_COLUMNS = ("line_id", "file_id", "reason", "column_name", "bad_value", "line_text")
 
 _LINES_PER_RUN = 4096
-_LAYOUT = """file_id bigint, width int, minute_positions array<int>,
-    declared_positions array<int>, extra_positions map<string, int>,
-    named array<struct<position: int, type: string>>, names string"""
+_LAYOUT = """file_id bigint, width int, header string, minute_positions array<int>,
+    minute_at array<int>, named_positions array<int>, named_types array<string>,
+    declared_places array<int>, extra_places map<string, int>"""
 
 
 def _layout(file: TraceFile) -> tuple:
-    minutes, named = {}, {}
-    for position, name in enumerate(file.columns):
-        minute = minute_of_column(name)
-        if minute and minute not in minutes:
-            minutes[minute] = position
-        else:
-            named[name] = position
+    """Positions count a line's fields from 0; places count only the fields that are no minutes."""
+    named = file.named_positions
+    places = {name: place for place, name in enumerate(named)}
+    minute_at = [None if name in named else minute_of_column(name) for name in file.columns]
+    if any(minute_at):
+        # The minutes that a file lacks stand past its last field, where they read as null.
+        minute_at += sorted(set(range(1, MINUTES_PER_DAY + 1)).difference(minute_at))
+    by_minute = sorted((minute, position) for position, minute in enumerate(minute_at) if minute)
     return (
         file.file_id,
         len(file.columns),
-        [minutes.get(m) for m in range(1, MINUTES_PER_DAY + 1)] if minutes else None,
-        [named.get(name) for name in DECLARED_COLUMNS],
-        [(name, position) for name, position in named.items() if name not in DECLARED_COLUMNS],
-        [(position, column_type(name)) for name, position in named.items()],
         "\n".join(file.columns),
+        [position for _, position in by_minute] or None,
+        minute_at,
+        list(named.values()),
+        [column_type(name) for name in named],
+        [places.get(name) for name in DECLARED_COLUMNS],
+        [(name, place) for name, place in places.items() if name not in DECLARED_COLUMNS],
     )
 
 
-def _with_fields(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
-    """The non-empty lines of `files`, with their layouts and `fields`."""
+def _with_layouts(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """The non-empty lines of `files`, each with the layout of its file."""
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     # Parsing costs far more than moving a line, so input with too few splits is spread first.
     if lines.rdd.getNumPartitions() < cores // 2:
         lines = lines.repartition(cores, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
-    return (
-        lines.where(F.col("line_text") != "")
-        .join(F.broadcast(local_frame(spark, map(_layout, files), _LAYOUT)), "file_id")
-        .withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
-    )
+    layouts = local_frame(spark, map(_layout, files), _LAYOUT)
+    return lines.where(F.col("line_text") != "").join(F.broadcast(layouts), "file_id")
 
 
-def _field(position: Column) -> Column:
-    return F.get("fields", position)
+def _reduced(fields: Column) -> Column:
+    """What matters of a line's fields. Most are minutes with a 0, and go no further than here."""
 
+    def text_at(position: Column) -> Column:
+        return F.when(F.get(fields, position) != "", F.get(fields, position))
 
-def _first_unfit_position() -> Column:
-    def no_integer(text: Column) -> Column:
-        return (text != "") & parse_bigint(text).isNull()
+    positions = F.filter("minute_positions", lambda at: ~F.get(fields, at).eqNullSafe("0"))
+    cells = F.transform(positions, lambda at: F.struct(at.alias("at"), text_at(at).alias("text")))
+    return F.struct(
+        (F.size(fields) > F.col("width")).alias("too_long"),
+        F.transform("named_positions", text_at).alias("named"),
+        cells.alias("cells"),
+    )
 
-    def is_unfit(column: Column) -> Column:
-        text = _field(column["position"])
-        no_double = (text != "") & parse_double(text).isNull()
-        return F.when(column["type"] == "bigint", no_integer(text)).otherwise(
-            (column["type"] == "double") & no_double
-        )
 
-    # The minute fields are searched only if the line has non-integers beyond its named fields.
-    named = F.col("named.position")
-    in_line = F.size(F.filter(F.array_remove("fields", "0"), no_integer))
-    in_named = F.size(F.filter(named, lambda position: no_integer(_field(position))))
-    minutes = F.array_except(F.sequence(F.lit(0), F.size("fields") - 1), named)
-    unfit_minutes = F.filter(minutes, lambda position: no_integer(_field(position)))
-    return F.least(
-        F.array_min(F.filter("named", is_unfit)["position"]),
-        F.when(in_line > in_named, F.array_min(unfit_minutes)),
-    )
+def _leftmost_unfit_field() -> Column:
+    def if_unfit(text: Column, place: Column) -> Column:
+        kind = F.col("named_types")[place]
+        is_unfit = (kind == "bigint") & parse_bigint(text).isNull()
+        is_unfit |= (kind == "double") & parse_double(text).isNull()
+        field = F.struct(F.col("named_positions")[place].alias("at"), text.alias("text"))
+        return F.when(text.isNotNull() & is_unfit, field)
+
+    minutes = F.filter("cells", lambda c: c.text.isNotNull() & parse_bigint(c.text).isNull())
+    return F.least(F.array_min(F.transform("named", if_unfit)), F.array_min(minutes))
 
 
 def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
     """One row for each non-empty line of `files`, either typed or with a `reason` against it.
 
-    A typed row has the declared columns, the minute `counts` as one array, and the text of all
-    other columns in the map `extras`. Empty and absent fields are null. A rejected row keeps its
+    A typed row has the declared columns, its minutes as sparse `counts`, and the text of all other
+    columns in the map `extras`. Empty and absent fields are null. A rejected row keeps its
     `line_text`, and names the leftmost bad column and its value.
     """
-    too_long = F.size("fields") > F.col("width")
-    reason = F.when(too_long, TOO_MANY_FIELDS).when(F.col("unfit").isNotNull(), BAD_NUMBER)
-
-    def loaded(value: str, name: str) -> Column:
-        return F.expr(f"IF(reason IS NULL, {value}, NULL) AS `{name}`")
-
+    unfit = F.col("unfit")
+    reason = F.when(F.col("too_long"), TOO_MANY_FIELDS).when(unfit.isNotNull(), BAD_NUMBER)
+    is_loaded = F.col("reason").isNull()
     declared = (
-        loaded(f"CAST(nullif(get(fields, declared_positions[{index}]), '') AS {kind})", name)
+        F.expr(f"IF(reason IS NULL, {kind}(named[declared_places[{index}]]), NULL) AS `{name}`")
         for index, (name, kind) in enumerate(DECLARED_COLUMNS.items())
     )
-    extras = "transform_values(extra_positions, (name, at) -> nullif(get(fields, at), ''))"
-    counts = F.transform("minute_positions", lambda position: parse_bigint(_field(position)))
+
+    def count(cell: Column) -> Column:
+        minute = F.col("minute_at")[cell.at]
+        return F.struct(minute.alias("minute"), parse_bigint(cell.text).alias("calls"))
+
+    extras = F.transform_values("extra_places", lambda name, place: F.col("named")[place])
     return (
-        _with_fields(lines, files)
-        .withColumn("unfit", computed_once(F.when(~too_long, _first_unfit_position())))
+        _with_layouts(lines, files)
+        .select("*", F.inline_outer(F.transform(F.array(csv_fields(F.col("line_text"))), _reduced)))
+        .withColumn("unfit", computed_once(F.when(~F.col("too_long"), _leftmost_unfit_field())))
         .withColumn("reason", reason)
         .select(
             "file_id",
             "line_id",
             *declared,
-            F.when(F.col("reason").isNull(), counts).alias("counts"),
-            loaded(extras, "extras"),
+            F.when(is_loaded, F.filter(F.transform("cells", count), _is_not_zero)).alias("counts"),
+            F.when(is_loaded, extras).alias("extras"),
             "reason",
-            F.when(F.col("unfit") >= 0, F.get(F.split("names", "\n"), "unfit")).alias("column_name"),
-            _field(F.col("unfit")).alias("bad_value"),
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+            F.when(unfit.isNotNull(), F.split("header", "\n")[unfit.at]).alias("column_name"),
+            unfit.text.alias("bad_value"),
+            F.when(~is_loaded, F.col("line_text")).alias("line_text"),
         )
     )
 
 
+def _is_not_zero(cell: Column) -> Column:
+    return ~cell.calls.eqNullSafe(0)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
@@ -167,30 +173,30 @@ def file_totals(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
 
     `n_values` counts the non-null fields loaded, and `number_sum` adds up the numeric ones.
     """
-    numeric = [f"`{name}`" for name, kind in DECLARED_COLUMNS.items() if kind != "string"]
-    declared = ", ".join(f"`{name}` IS NOT NULL" for name in DECLARED_COLUMNS)
-    extra_minutes = "map_values(map_filter(extras, (name, text) -> array_contains(numeric, name)))"
-
-    def total(values: str) -> str:
-        return f"nvl(reduce({values}, 0D, (sum, value) -> sum + nvl(double(value), 0)), 0)"
-
-    n_values = (
-        f"size(array_remove(array({declared}), false))"
-        " + nvl(array_size(array_compact(map_values(extras))), 0)"
-        " + nvl(array_size(counts) - array_size(filter(non_zero, n -> n IS NULL)), 0)"
+    header_names = {name for file in files for name in file.named_positions}
+    names = sorted(header_names.union(DECLARED_COLUMNS))
+    numbers = [name for name in names if column_type(name) != "string"]
+
+    def total(values: Column) -> Column:
+        added = F.aggregate(F.array_compact(values), F.lit(0.0), lambda a, b: a + b)
+        return F.coalesce(added, F.lit(0.0))
+
+    number_sum = total(F.array(*map(named_column, numbers))) + total(F.col("counts.calls"))
+    n_values = " + ".join(
+        [
+            *(f"int(`{name}` IS NOT NULL)" for name in DECLARED_COLUMNS),
+            "nvl(array_size(array_compact(map_values(extras))), 0)",
+            f"nvl({MINUTES_PER_DAY} - array_size(filter(counts.calls, n -> n IS NULL)), 0)",
+        ]
     )
-    number_sum = " + ".join(map(total, (f"array({', '.join(numeric)})", "non_zero", "twins")))
-    twins = sorted({n for f in files for n, _ in _layout(f)[4] if column_type(n) != "string"})
     totals = (
-        parsed.withColumn("non_zero", F.array_remove("counts", 0))
-        .withColumn("numeric", F.lit(twins).cast("array<string>"))
-        .withColumn("twins", F.expr(extra_minutes))
+        parsed.withColumns({"n_values": F.expr(n_values), "number_sum": number_sum})
         .groupBy("file_id")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("n_rows"),
             F.count("reason").alias("n_rejected"),
-            F.sum(F.expr(n_values)).alias("n_values"),
-            F.sum(F.expr(number_sum)).alias("number_sum"),
+            F.sum("n_values").alias("n_values"),
+            F.sum("number_sum").alias("number_sum"),
         )
     )
     listed = ((file.file_id, file.table_name) for file in files)
@@ -221,7 +227,7 @@ def table_inventory(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
 
 
 def infer_schemas(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
-    """For each column of each file, the narrowest type that fits all its values, whatever its name."""
+    """For each column of each file, the narrowest type that fits all its values."""
     types = ("empty", "bigint", "double", "string")
     text = F.col("text")
     narrowest = (
@@ -230,7 +236,8 @@ def infer_schemas(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
         .otherwise(types.index("string"))
     )
     seen = (
-        _with_fields(lines, files)
+        _with_layouts(lines, files)
+        .select("file_id", "width", computed_once(csv_fields(F.col("line_text"))).alias("fields"))
         .where(F.size("fields") <= F.col("width"))
         .select("file_id", F.posexplode("fields").alias("index", "text"))
         .where(text != "")

@@ -92,7 +92,7 @@ class Table:
         self._commit(rows, partition_by, kept, (), notes)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable, **notes) -> None:
-        """Put `rows` in place of the partitions with these `values`, even if it leaves them empty."""
+        """Put `rows` in place of the partitions with these `values`, even if that empties them."""
         replaced = {str(value) for value in values}
         self.replace(rows, [column], lambda partition: partition[column] not in replaced, **notes)
 
@@ -109,6 +109,8 @@ class Table:
         self._commit(rows, (), kept, key, notes)
 
     def _commit(self, rows, partition_by, kept, key, notes) -> None:
+        if not self.exists and files.has_data(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds other data; give the table its own folder.")
         version = self.version + 1
         base = f"{self.path}/data"
         write = f"{_WRITE}={version:08d}-{uuid.uuid4().hex[:8]}"

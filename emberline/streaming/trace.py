@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.jobs.ingest import TraceStore
 from emberline.operators.cold_starts import sampled_demand
 from emberline.operators.joins import skew_join
 from emberline.operators.latency import latencies, tails, worst_tails
 from emberline.operators.series import distinct_days, sparse_series
 from emberline.sources.deliveries import Deliveries
+from emberline.sources.store import TraceStore
 from emberline.sources.table import Table
 from emberline.streaming.runner import Batch, start
 from emberline.trace import FUNCTION_DAY
@@ -28,7 +28,9 @@ def ingest_lines(
     return start(deliveries.lines(deliveries.files), store.table, write, every=every)
 
 
-def extend_series(invocations: DataFrame, series: Table, every: str | None = None) -> StreamingQuery:
+def extend_series(
+    invocations: DataFrame, series: Table, every: str | None = None
+) -> StreamingQuery:
     """Append the busy minutes of arriving day rows to the series, under the day they belong to."""
 
     def write(batch: Batch) -> None:

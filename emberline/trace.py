@@ -6,7 +6,6 @@ global minutes (D-1)*1440+1 to D*1440.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 MINUTES_PER_HOUR = 60
@@ -18,6 +17,9 @@ MEMORY_DAYS = 12
 
 FUNCTION_DAY = ("day", "hashapp", "hashfunction")
 
+# An optional column that tells the rows of a wide table apart, even equal ones.
+ROW_ID = "row_id"
+
 # The inputs of every model, in their fixed order.
 FEATURES = (
     "total_invocations",
@@ -75,7 +77,11 @@ EXPECTED_TABLES = {
     family.table_name(day): (family, day) for family in FAMILIES for day in family.days
 }
 
-_MINUTE_NAME = re.compile(r"(?:minute_)?([1-9][0-9]*)")
+_MINUTE_COLUMNS = {
+    f"{prefix}{minute}": minute
+    for prefix in ("", "minute_")
+    for minute in range(1, MINUTES_PER_DAY + 1)
+}
 
 
 def normalise_name(name: str) -> str:
@@ -85,8 +91,7 @@ def normalise_name(name: str) -> str:
 
 def minute_of_column(name: str) -> int | None:
     """The minute of the day that a column named `17` or `minute_17` counts, else None."""
-    match = _MINUTE_NAME.fullmatch(name)
-    return int(match[1]) if match and int(match[1]) <= MINUTES_PER_DAY else None
+    return _MINUTE_COLUMNS.get(name)
 
 
 def column_type(name: str) -> str:
