@@ -84,12 +84,13 @@ def boost(
     validation: DataFrame | None = None,
     loss: Loss = log_loss,
 ) -> Boosted:
-    """Add up to `max_trees` trees to `start`, learnt from the features, `label` and `weight`.
+    """Add up to `max_trees` trees to `start`, from rows of `hashfunction`, the features, `label`
+    and `weight`.
 
-    With `validation` rows, it stops `patience` trees after the best AUC, keeps the trees up to
-    that best, and returns the AUC after each tree that counted. Inputs are read many times; pass
-    tables or checkpoints.
+    With `validation` rows, which should be a table or a checkpoint, it stops `patience` trees
+    after the best AUC, keeps the trees up to that best, and returns each AUC that counted.
     """
+    rows = _laid_out(rows)
     if validation is None:
         return Boosted(_grow(rows, settings, start, len(start) + settings.max_trees, loss), [])
 
@@ -104,6 +105,17 @@ def boost(
     return Boosted(BoostedTrees(model.trees[: len(start) + best]), aucs[:due])
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """The rows in an arrangement that depends on them alone, so that a seed fixes the samples.
+
+    Every partition sends its own histograms, so their number grows more slowly than the rows.
+    """
+    examples = rows.select("hashfunction", *FEATURES, "label", "weight")
+    n_partitions = math.isqrt(rows.count() // 1000) + 1
+    arranged = examples.repartition(n_partitions, "hashfunction")
+    return checkpoint(arranged.sortWithinPartitions(examples.columns).drop("hashfunction"))
+
+
 def _grow(
     rows: DataFrame, settings: Settings, model: BoostedTrees, size: int, loss: Loss
 ) -> BoostedTrees:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.session import local_frame
+from emberline.session import checkpoint, local_frame
 from emberline.sources.table import Table
 from emberline.trace import FEATURES
 
+_MAX_STEPS = 100
+_PRECISION = 1e-13
+
 
 class Term(NamedTuple):
     """A feature x enters as (ln(1 + x) - mean) / deviation, or as 0 if it never varied."""
@@ -51,14 +54,10 @@ class LogisticModel:
             return None
 
         terms = [Term(name, *found) for name, found in zip(FEATURES, moments)]
-        features = array_to_vector(F.array(*(term.scaled() for term in terms)))
-        # MLlib's penalty is regParam / 2 times the squared coefficients.
-        learner = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
-        )
-        fitted = learner.fit(matrix.select(features.alias("features"), "label"))
-        weighted = (t._replace(coefficient=float(c)) for t, c in zip(terms, fitted.coefficients))
-        return cls(tuple(weighted), fitted.intercept)
+        inputs = F.array(F.lit(1.0), *(term.scaled() for term in terms))
+        examples = checkpoint(matrix.groupBy(inputs.alias("x"), "label").count())
+        intercept, *coefficients = _newton(examples, np.array([0] + [2 * penalty] * len(terms)))
+        return cls(tuple(t._replace(coefficient=c) for t, c in zip(terms, coefficients)), intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
@@ -74,3 +73,36 @@ class LogisticModel:
     def probability(self) -> Column:
         margin = sum((t.coefficient * t.scaled() for t in self.terms), F.lit(self.intercept))
         return 1 / (1 + F.exp(-margin))
+
+
+def _newton(examples: DataFrame, ridge: np.ndarray) -> list[float]:
+    """The optimal weights of the inputs `x`, by Newton's method with one aggregate per step.
+
+    With ten inputs it reaches full precision in about seven passes over the rows, where MLlib's
+    L-BFGS takes about a hundred.
+    """
+    weights, step, best_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), math.inf
+    for _ in range(_MAX_STEPS):
+        margin = " + ".join(f"{weight!r}D * x[{i}]" for i, weight in enumerate(weights.tolist()))
+        means = {
+            "loss": "greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))",
+            "slope": "(p - label) * xi",
+        } | {f"curvature_{j}": f"p * (1 - p) * xi * x[{j}]" for j in range(len(ridge))}
+        by_input = (
+            examples.selectExpr("*", f"{margin} AS margin", "1 / (1 + exp(-margin)) AS p")
+            .select("*", F.posexplode("x").alias("i", "xi"))
+            .groupBy("i")
+            .agg(*(F.expr(f"sum(count * ({m})) / sum(count) AS {n}") for n, m in means.items()))
+        )
+        found = np.array(sorted(by_input.collect()))
+        loss = found[0, 1] + ridge @ weights**2 / 2
+        if loss > best_loss + _PRECISION:
+            step /= 2
+            weights += step
+            continue
+        best_loss = loss
+        step = np.linalg.solve(found[:, 3:] + np.diag(ridge), found[:, 2] + ridge * weights)
+        weights -= step
+        if step @ step < _PRECISION:
+            return weights.tolist()
+    raise ArithmeticError(f"The logistic model did not converge in {_MAX_STEPS} steps.")

@@ -10,7 +10,7 @@ import csv
 import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +52,13 @@ class TraceFile:
 
     @cached_property
     def named_positions(self) -> dict[str, int]:
-        """Where the columns other than minutes stand. A minute's second column counts as one."""
-        named, minutes = {}, {None}
-        for position, name in enumerate(self.columns):
-            if (minute := minute_of_column(name)) in minutes:
-                named[name] = position
-            minutes.add(minute)
-        return named
+        """Where the columns other than minutes stand. Beside a column `7`, `minute_7` is one."""
+        numbered = {minute_of_column(name) for name in self.columns if name.isdigit()}
+        return {
+            name: position
+            for position, name in enumerate(self.columns)
+            if not (minute := minute_of_column(name)) or (minute in numbered and not name.isdigit())
+        }
 
 
 @dataclass(frozen=True)
@@ -126,17 +126,17 @@ def _file_id(entry: files.FileEntry) -> int:
 
 
 def _read_lines(spark: SparkSession, folder: str, chosen: Sequence[TraceFile]) -> DataFrame:
-    """One splittable scan of files with any headers, which yields each line whole."""
-    if not chosen:
-        return local_frame(spark, [], LINES_SCHEMA)
-    reader = spark.read.schema("line_text string").options(header=True, sep="\n", quote="")
-    lines = reader.csv([files.escape_glob(f"{folder}/{file.file_name}") for file in chosen])
-
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    ids = F.create_map(*(F.lit(x) for file in chosen for x in (file.file_name, file.file_id)))
-    # Ids rise through a file: the split's relative place in the upper bits, and the row's place
-    # in its task in the lower 33.
-    split = F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * 2**29)
-    line_id = F.shiftleft(split, 33) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    file_id = ids.cast("map<string, bigint>")[name]
-    return lines.select(line_id.alias("line_id"), file_id.alias("file_id"), "line_text")
+    """The lines below the headers. A large file is read in many splits."""
+    place_in_task = "(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
+    place_of_split = "floor(_metadata.file_block_start / _metadata.file_size * shiftleft(1, 29))"
+
+    # With a scan per file, ids rise through the file and the header alone gets 0.
+    def read(file: TraceFile) -> DataFrame:
+        return spark.read.text(files.escape_glob(f"{folder}/{file.file_name}")).selectExpr(
+            f"shiftleft({place_of_split}, 33) + {place_in_task} AS line_id",
+            f"{file.file_id}L AS file_id",
+            "value AS line_text",
+        )
+
+    nothing = local_frame(spark, [], LINES_SCHEMA)
+    return reduce(DataFrame.union, map(read, chosen), nothing).where("line_id > 0")

@@ -1,7 +1,10 @@
-"""Comparing query results with SQL that DuckDB runs over the same Parquet tables."""
+"""Independent ways to get at a result, and comparisons with them."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,3 +47,15 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     found = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return plan.getvalue()
+
+
+def auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    scores, labels = np.asarray(scores, float), np.asarray(labels)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2

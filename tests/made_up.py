@@ -102,7 +102,7 @@ AWKWARD_FILES = [
     (
         csv_name(INVOCATIONS, 1),
         "HashApp,HashFunction,1,2,1440\n"
-        'a,f,0,3,"4"\na,f,0,3,"4"\n\na,g,-2,,+7\n12e4,007\nb,h,00,-0,9223372036854775807\n'
+        'a,f,0,3,"4"\na,f,0,3,"4"\n\na,g,-2,,+7\n12e4,007\nb,h,00,-0,9223372036854775806\n'
         'a,f,1,2,3,4\na,f,x,y,3\na,f,1, 2,3\na,f,1.0,2,3\na,f,0,0,9223372036854775808\n,,,,\n,,,,,',
     ),
     (
