@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
 from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
 from emberline.operators.sampling import SEED
-from emberline.session import new_folder
+from emberline.session import checkpoint, new_folder
 from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
@@ -84,13 +84,15 @@ def boost(
     validation: DataFrame | None = None,
     loss: Loss = log_loss,
 ) -> Boosted:
-    """Add up to `max_trees` trees to `start`, from rows of `hashfunction`, the features, `label`
-    and `weight`.
+    """Add up to `max_trees` trees to `start`, learnt from a feature matrix with a `weight`.
 
     With `validation` rows, which should be a table or a checkpoint, it stops `patience` trees
     after the best AUC, keeps the trees up to that best, and returns each AUC that counted.
     """
-    rows = _laid_out(rows)
+    n_rows = rows.count()
+    if not n_rows:
+        return Boosted(BoostedTrees((*start.trees, (Node(leaf_value=0.0),))), [])
+    rows = _laid_out(rows, n_rows)
     if validation is None:
         return Boosted(_grow(rows, settings, start, len(start) + settings.max_trees, loss), [])
 
@@ -105,13 +107,13 @@ def boost(
     return Boosted(BoostedTrees(model.trees[: len(start) + best]), aucs[:due])
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows in an arrangement that depends on them alone, so that a seed fixes the samples.
 
     Every partition sends its own histograms, so their number grows more slowly than the rows.
     """
     examples = rows.select("hashfunction", *FEATURES, "label", "weight")
-    n_partitions = math.isqrt(rows.count() // 1000) + 1
+    n_partitions = math.isqrt(n_rows // 1000) + 1
     arranged = examples.repartition(n_partitions, "hashfunction")
     return checkpoint(arranged.sortWithinPartitions(examples.columns).drop("hashfunction"))
 

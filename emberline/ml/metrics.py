@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numbers import ratio_or_zero, sum_where
 from emberline.functions.shapes import melt, one_row_each
 from emberline.ml.trees import BoostedTrees
+from emberline.operators.joins import shuffle_join
 from emberline.operators.ranking import SLICE, in_slices
 from emberline.session import local_frame
 from emberline.trace import FEATURES
@@ -244,7 +245,7 @@ def calibration(answers: DataFrame, called: DataFrame, n_bins: int = 10) -> Data
     error = F.when(F.col("called"), F.col("error_if_called")).otherwise(F.col("error_if_silent"))
     n = F.sum("n")
     return (
-        asked.join(outcomes, "hashfunction", "left")
+        shuffle_join(asked, outcomes, ["hashfunction"], "left")
         .groupBy("bin")
         .agg(
             n.alias("n_requests"),

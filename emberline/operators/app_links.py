@@ -52,7 +52,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         n_edges, n_unsettled = _progress(edges)
         if not n_unsettled:
             return edges
-        join = joins.skew_join if n_edges > joins.ROWS_PER_TASK else DataFrame.join
+        join = joins.skew_join if n_edges > joins.ROWS_PER_TASK else joins.shuffle_join
 
         # Large star: an edge that ends at a node moves on to that node's smallest neighbour.
         onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")

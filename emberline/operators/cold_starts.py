@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberline.functions import bitsets
 from emberline.functions.grid import day_of, period_of
 from emberline.functions.numbers import nearest_rank
-from emberline.operators.joins import skew_join
+from emberline.operators.joins import shuffle_join, skew_join
 from emberline.operators.latency import latencies
 from emberline.operators.minutes import busy_cells, sum_of_minutes
 from emberline.operators.ranking import top, top_per_group
@@ -48,7 +48,7 @@ def cold_start_candidates(
         return top_per_group(rows.where(on_day), FUNCTION_DAY, order, k).drop("rank")
 
     demand = contenders(sampled_demand(invocations, minutes), "sample_invocations")
-    pairs = demand.join(contenders(latencies(durations), slowest, by_mean), list(FUNCTION_DAY))
+    pairs = shuffle_join(demand, contenders(latencies(durations), slowest, by_mean), FUNCTION_DAY)
     order = [slowest, "hashapp", "hashfunction", "sample_invocations", by_mean]
     return top(pairs.drop("day"), order, k)
 
@@ -172,7 +172,7 @@ def cold_start_latency(
         .groupBy(*FUNCTION_DAY)
         .agg(*(F.max(name).alias(name) for name in ("avg_latency", "tail_latency")))
     )
-    return (
+    cold = (
         skew_join(functions, app_wakeups, ["day", "hashapp"])
         .select(
             *FUNCTION_DAY,
@@ -181,8 +181,8 @@ def cold_start_latency(
         )
         .where(F.col("cold_minutes") > 0)
         .withColumn("cold_share", F.col("cold_minutes") / F.col("busy_minutes"))
-        .join(slowest, list(FUNCTION_DAY), "left")
     )
+    return shuffle_join(cold, slowest, FUNCTION_DAY, "left")
 
 
 def warm_sessions(

@@ -13,6 +13,7 @@ from emberline.functions.grid import hour_of_day, trace_hour_of
 from emberline.functions.numbers import sum_where
 from emberline.functions.shapes import computed_once
 from emberline.functions.text import short_id
+from emberline.operators.joins import shuffle_join
 from emberline.operators.memory import daily_memory_use
 from emberline.operators.minutes import busy_cells, cells, dense_counts, sparse_rows
 from emberline.operators.ranking import top_per_group
@@ -176,7 +177,7 @@ def noisy_neighbours(invocations: DataFrame, memory: DataFrame, n_minutes: int =
     )
     peak_calls = sum_where(F.array_contains("peak_minutes", F.col("minute")), "calls")
     bursts = daily_memory_use(memory).select("day", "hashapp", "burst_factor")
-    return (
+    apps = (
         busy.join(F.broadcast(day_peaks), "day")
         .groupBy("day", "hashapp")
         .agg(
@@ -185,5 +186,5 @@ def noisy_neighbours(invocations: DataFrame, memory: DataFrame, n_minutes: int =
             (F.sum("calls") / F.max("fleet_calls")).alias("day_share"),
         )
         .where(F.col("peak_calls") > 0)
-        .join(bursts, ["day", "hashapp"], "left")
     )
+    return shuffle_join(apps, bursts, ["day", "hashapp"], "left")

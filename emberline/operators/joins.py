@@ -1,25 +1,31 @@
-"""Equi-joins that spread a hot key over many tasks.
-
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
-nothing after the join reuses its partitioning. Joins beside aggregates rarely qualify.
-"""
+"""Equi-joins of two sides that both grow with the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.session import local_frame
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
+MAX_SALTS = 10_000
 
-# Bounds the broadcast. A key that is not among the largest 1,024 holds under 0.1% of the rows,
+# Bounds the broadcast. A key that is not among the largest 1,024 makes under 0.1% of the rows,
 # and is joined in one piece.
 MAX_SPLIT_KEYS = 1024
 
-_PARTS = "_parts"
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join that never broadcasts.
+
+    Spark guesses a side's size from its files and the share of columns read. For the ids of a wide
+    day table that guess is over a hundred times too low, and gigabytes would be broadcast.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
 
 
 def skew_join(
@@ -29,44 +35,45 @@ def skew_join(
     how: str = "inner",
     both_sides: bool = False,
 ) -> DataFrame:
-    """The inner or left join on `keys`, with the hot keys of `left` (or of both sides) split up.
+    """An inner or left `shuffle_join` that spreads each hot key over many tasks.
 
     A hot key's rows are dealt out to several salts, and its partners are copied to each of them.
-    Finding hot keys reads the key columns once more, so pass tables or checkpoints.
+    Keys may be hot in `left`, or with `both_sides` in either side or only through their product.
+    Adaptive execution would miss most of these: it goes by input size, and does not split a join
+    next to an aggregate. Finding the keys reads them once more, so pass tables or checkpoints.
     """
     if how not in ("inner", "left") or (both_sides and how != "inner"):
-        raise ValueError("Only the left side of a left join, or an inner join, can be split.")
-    hot_left = _hot_keys(left, keys)
-    hot_right = _hot_keys(right, keys) if both_sides else None
-    salts = []
-    if hot_left is not None:
-        salts.append("_left_salt")
-        left, right = _salt(left, right, hot_left, keys, salts[-1])
-    if hot_right is not None:
-        salts.append("_right_salt")
-        right, left = _salt(right, left, hot_right, keys, salts[-1])
-    return left.join(right, [*keys, *salts], how).drop(*salts)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    sizes = (
-        rows.select(*keys)
-        .dropna()
+        raise ValueError("Only an inner join, or the left side of a left join, can be split.")
+    hot = _hot_keys(left, right if both_sides else None, keys)
+    if hot is None:
+        return shuffle_join(left, right, keys, how)
+
+    def salted(rows: DataFrame, is_split: Column) -> DataFrame:
+        n_salts = F.coalesce("_salts", F.lit(1))
+        # The input partition is hashed as well, so that identical rows are spread too.
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
+        salts = F.when(is_split, F.array(dealt)).otherwise(F.sequence(F.lit(0), n_salts - 1))
+        marked = rows.join(F.broadcast(hot), list(keys), "left")
+        return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
+
+    sides = salted(left, F.col("_split_left")), salted(right, ~F.col("_split_left"))
+    return shuffle_join(*sides, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that make more rows than one task should, and how to split each."""
+    rows = left.select(*keys, F.lit(True).alias("_is_left"))
+    n_left, n_right = F.count_if("_is_left"), F.lit(1)
+    if right is not None:
+        rows, n_right = rows.union(right.select(*keys, F.lit(False))), F.count("*") - n_left
+    n_tasks = n_left / ROWS_PER_TASK * n_right
+    hot = (
+        rows.dropna()
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(_PARTS))
-    )
-    hot = sizes.where(F.col(_PARTS) > 1).orderBy(F.desc(_PARTS)).take(MAX_SPLIT_KEYS)
-    return local_frame(rows.sparkSession, hot, sizes.schema) if hot else None
-
-
-def _salt(
-    rows: DataFrame, partners: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    parts = F.coalesce(_PARTS, F.lit(1))
-    # The input partition is hashed as well, so that identical rows are spread too.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
-    copied = F.explode(F.sequence(F.lit(0), parts - 1))
-    return tuple(
-        side.join(F.broadcast(hot), list(keys), "left").withColumn(salt, value).drop(_PARTS)
-        for side, value in ((rows, dealt), (partners, copied))
+        .agg(n_tasks.alias("_salts"), (n_left >= n_right).alias("_split_left"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .withColumn("_salts", F.ceil(F.least("_salts", F.lit(MAX_SALTS))))
     )
+    found = hot.take(MAX_SPLIT_KEYS)
+    return local_frame(left.sparkSession, found, hot.schema) if found else None

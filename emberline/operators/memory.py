@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import short_id
+from emberline.operators.joins import shuffle_join
 from emberline.operators.latency import compute_seconds, is_measured
 from emberline.operators.minutes import busy_cells
 from emberline.operators.ranking import top, top_per_group
@@ -101,7 +102,7 @@ def app_memory_efficiency(
 def reclaimable_app_memory(scores: DataFrame, memory: DataFrame, cutoff_day: int) -> DataFrame:
     """The apps in which no scored function is expected to be called, with the memory they hold."""
     held = readings(memory, cutoff_day).groupBy("hashapp").agg(F.avg(READING).alias("avg_mem"))
-    return (
+    silent = (
         scores.groupBy("hashapp")
         .agg(
             F.count("*").alias("n_functions"),
@@ -111,5 +112,5 @@ def reclaimable_app_memory(scores: DataFrame, memory: DataFrame, cutoff_day: int
         )
         .where(~F.col("is_needed"))
         .drop("is_needed")
-        .join(held, "hashapp", "left")
     )
+    return shuffle_join(silent, held, ["hashapp"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import nearest_rank
+from emberline.operators.joins import shuffle_join
 from emberline.session import checkpoint
 
 SLICE = "_slice"
@@ -66,7 +67,8 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     so_far = {f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(within_slice) for w in weights}
-    return sliced.join(offsets, slice_of_group).withColumns(so_far).drop(SLICE)
+    # The join and the window share one shuffle.
+    return shuffle_join(sliced, offsets, slice_of_group).withColumns(so_far).drop(SLICE)
 
 
 def exact_percentile(value: str, weight: str, percent: int) -> Column:

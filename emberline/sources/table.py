@@ -100,13 +100,17 @@ class Table:
         """Insert or replace rows by `key`, which must be unique within `rows`.
 
         Only the changed rows are written, and `read` takes each key's newest. Every so often the
-        table is rewritten in one piece, so that no key has more than a few stored rows.
+        table is compacted, so that no key has more than a few stored rows.
         """
-        kept = self.folders
-        if len(kept) >= UPSERTS_BEFORE_REWRITE:
-            self._commit(self.read(), (), [], key, {})
-            kept = self.folders
-        self._commit(rows, (), kept, key, notes)
+        if len(self.folders) >= UPSERTS_BEFORE_REWRITE:
+            self.compact()
+        self._commit(rows, (), self.folders, key, notes)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder per partition, in place of many small appends."""
+        partition_by = self._state["partition_by"]
+        rows = self.read().hint("rebalance", *partition_by)
+        self._commit(rows, partition_by, [], self._state["key"], {})
 
     def _commit(self, rows, partition_by, kept, key, notes) -> None:
         if not self.exists and files.has_data(self.spark, self.path):
@@ -119,6 +123,7 @@ class Table:
         state = {
             "version": version,
             "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
             "key": key,
             "folders": kept + files.matching(self.spark, base, pattern),
             "notes": self.notes | notes,

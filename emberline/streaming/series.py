@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emberline.functions.grid import day_of, trace_hour_of
 from emberline.operators.cold_starts import KEEP_ALIVE_MINUTES, warm_sessions
 from emberline.operators.features import feature_matrix
+from emberline.operators.joins import shuffle_join
 from emberline.operators.series import distinct_days
 from emberline.sources.table import Table
 from emberline.streaming.runner import Batch, start, start_upserts
@@ -40,7 +41,7 @@ def maintain_hourly_demand(
             fresh = batch.rows.select(*pair).dropna().distinct()
             if counted.exists:
                 seen = counted.read().where(F.col("day").isin(distinct_days(batch.rows)))
-                fresh = fresh.join(seen, pair, "left_anti")
+                fresh = shuffle_join(fresh, seen, pair, "left_anti")
             numbered = fresh.withColumn("batch", F.lit(batch.number))
             counted.append(numbered, ["batch", "day"], **batch.note)
 

@@ -72,7 +72,7 @@ def test_rejected_lines_keep_their_text(spark, store):
 
 
 def test_a_folder_loads_like_the_same_files_in_tables(spark, store, inbox):
-    files = dict(AWKWARD_FILES) | {"a+b [1] 100%.csv": "\ufeffHashApp,Count\r\na,1\r\nHashApp,Count"}
+    files = dict(AWKWARD_FILES) | {"a+b [1] 5%.csv": "\ufeffHashApp,Count\r\na,1\r\nHashApp,Count"}
     for name, text in files.items():
         (inbox / name).write_bytes((text or "").encode())
     plain = [(n, t and t.lstrip("\ufeff").replace("\r", "")) for n, t in files.items()]

@@ -67,9 +67,9 @@ def test_running_totals_cut_a_hot_group_into_slices(large):
 def test_a_salted_join_equals_a_plain_one(large, monkeypatch, how, both_sides):
     monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 2)
     left = large.range(90).selectExpr("IF(id < 40, 0, nullif(id % 9, 8)) AS k", "id % 2 AS a")
-    right = large.range(30).selectExpr("IF(id < 12, 0, nullif(id % 5, 4)) AS k", "id AS b")
+    right = large.range(60).selectExpr("IF(id < 24, id % 2, nullif(id % 5, 4)) AS k", "id AS b")
     salted = joins.skew_join(left, right, ["k"], how, both_sides)
-    assert "_left_salt" in physical_plan(salted)
+    assert "_salt" in physical_plan(salted)
     assert rows(salted) == rows(left.join(right, "k", how))
 
 
@@ -107,6 +107,11 @@ def test_cold_start_candidates_read_one_day_and_four_minutes(spark, data_dir):
     assert plan.count("EqualTo(day,4)") == 2
 
 
+def test_ids_of_the_wide_table_are_never_broadcast(spark, data_dir):
+    for name in ("cold_start_candidates", "demand_latency_join", "cold_start_latency"):
+        assert "Broadcast" not in physical_plan(QUERIES[name](spark, data_dir))
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, data_dir):
     plan = physical_plan(QUERIES["latency_outliers"](spark, data_dir))
     assert "row_number(), 10, Partial" in plan

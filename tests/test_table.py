@@ -53,6 +53,14 @@ def test_upserts_keep_the_newest_row_and_stay_compact(table, make, monkeypatch):
     assert len(table().folders) <= 3
 
 
+def test_compacting_keeps_rows_and_notes(table, make):
+    for n in range(3):
+        table().append(make((1, "a"), (2, "b")), ["day"], step=n)
+    before = rows(table().read())
+    table().compact()
+    assert (rows(table().read()), table().notes, len(table().folders)) == (before, {"step": 2}, 2)
+
+
 def test_a_stopped_write_changes_nothing(table, make, stop_at_commit):
     table().replace(make((1, "a")), step=1)
     stop_at_commit()
