@@ -8,10 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.jobs import end_to_end, features, ingest, serving, training
 from emberline.jobs.series import combine_series
 from emberline.ml.boosting import Settings
+from emberline.operators import file_reports
 from emberline.operators.features import feature_matrix
 from emberline.plans import all_queries
 from emberline.session import build_session
@@ -38,7 +40,15 @@ def _ingest(data: Dataset, args: Arguments) -> DataFrame:
 
 def _inventory(data: Dataset, args: Arguments) -> DataFrame:
     """List the stored tables, and the days that are missing or empty."""
-    return data.store.inventory().orderBy("table_name")
+    return file_reports.table_inventory(data.store.rows(), data.store.files).orderBy("table_name")
+
+
+def _schema(data: Dataset, args: Arguments) -> DataFrame:
+    """List the columns of a stored table with their types."""
+    files = [file for file in data.store.files if file.table_name == args.table_name]
+    rows = data.store.rows().where(F.col("file_id").isin([file.file_id for file in files]))
+    by_minute = F.col("column_name").try_cast("int")
+    return file_reports.table_schemas(rows, files).orderBy(by_minute, "column_name")
 
 
 def _quarantine(data: Dataset, args: Arguments) -> DataFrame:
@@ -152,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         command(job, shows_rows=False)
     for job in (_predict, _score, _inventory, _quarantine):
         command(job)
+    command(_schema).add_argument("table_name")
 
     stream = command(_stream, shows_rows=False)
     stream.add_argument("name", choices=["store", *_STREAMS])

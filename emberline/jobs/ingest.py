@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.file_reports import table_totals
 from emberline.session import checkpoint
 from emberline.sources import lines as csv_lines
 from emberline.sources.deliveries import Deliveries, TraceFile, from_folder
@@ -42,15 +43,12 @@ def reload_days(deliveries: Deliveries, store: TraceStore) -> None:
         newest = {file.table_name: file for file in rivals}.values()
         outdated = [file for file in rivals if file not in newest]
         fresh = [file for file in offered if file in newest]
-        replaced = [*store.table.notes.get("replaced", ())]
-        replaced += [(file.table_name, file.file_id) for file in outdated]
-        store.add(deliveries.lines(fresh), fresh, instead_of=outdated, replaced=replaced)
+        store.add(deliveries.lines(fresh), fresh, instead_of=outdated)
         log.info("Loaded %d files in place of %d.", len(fresh), len(outdated))
 
 
 def _unseen(deliveries: Deliveries, store: TraceStore) -> list[TraceFile]:
-    seen = {file.file_id for file in store.files}
-    seen.update(file_id for _, file_id in store.table.notes.get("replaced", ()))
+    seen = {file.file_id for file in store.files}.union(store.replaced)
     return sorted(file for file in deliveries.files if file.file_id not in seen)
 
 
@@ -64,13 +62,12 @@ def ingest_folder(
     store = TraceStore(spark, store_path)
     deliveries = from_folder(spark, folder)
     (reload_days if replace and deliveries.files else ingest)(deliveries, store)
-    return store.table_totals()
+    return table_totals(store.rows(), store.files)
 
 
 def quarantine_lines(deliveries: Deliveries, quarantine: Table) -> DataFrame:
     """Check files without loading them, and store the lines that need repair."""
-    parsed = csv_lines.parse_lines(deliveries.lines(deliveries.files), deliveries.files)
-    quarantine.replace(csv_lines.rejected_lines(parsed))
+    quarantine.replace(csv_lines.rejected_lines(csv_lines.parse_deliveries(deliveries)))
     return quarantine.read()
 
 

@@ -8,11 +8,12 @@ calls with more memory is ordinary, while more memory alone may not be.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.latency import TAIL, is_measured
@@ -21,6 +22,7 @@ from emberline.operators.minutes import busy_cells
 from emberline.session import checkpoint, local_frame
 
 MEASURES = ("calls", "peak_calls", "mean_ms", "p99_ms", "avg_mem")
+_COUNTS = ("calls", "peak_calls")
 
 # An app needs a measure on this many days before a departure from it means anything.
 MIN_DAYS = 4
@@ -58,28 +60,34 @@ def app_days(invocations: DataFrame, durations: DataFrame, memory: DataFrame) ->
 def with_deviations(days: DataFrame) -> DataFrame:
     """Add `deviations`: for each measure, how many of the app's usual spreads the day is off."""
     app = Window.partitionBy("hashapp")
-    shifts = {
-        f"{m}_shift": F.when(
-            F.count(m).over(app) >= MIN_DAYS, F.log1p(m) - F.median(F.log1p(m)).over(app)
-        )
-        for m in MEASURES
-    }
-    shifted = checkpoint(days.withColumns(shifts))
-    fleet_days = shifted.groupBy("day").agg(
-        *(F.percentile_approx(shift, 0.5).alias(f"{shift}_of_fleet") for shift in shifts),
-        *(F.avg(F.abs(shift)).alias(f"{shift}_usual") for shift in shifts),
+
+    def usual(measure: str) -> Column:
+        return F.when(F.count(measure).over(app) >= MIN_DAYS, F.median(measure).over(app))
+
+    def shift(index: int) -> Column:
+        return F.log1p(MEASURES[index]) - F.log1p(F.col("usual")[index])
+
+    def each(expression: Callable[[int], Column]) -> Column:
+        return F.array(*map(expression, range(len(MEASURES))))
+
+    compared = checkpoint(days.withColumn("usual", F.array(*map(usual, MEASURES))))
+    fleet_days = compared.groupBy("day").agg(
+        each(lambda i: F.percentile_approx(shift(i), 0.5)).alias("fleet_shift"),
+        each(lambda i: F.avg(F.abs(shift(i)))).alias("fleet_spread"),
     )
 
-    def deviation(shift: str):
-        own = F.col(shift) - F.col(f"{shift}_of_fleet")
+    def deviation(index: int) -> Column:
+        own = shift(index) - F.col("fleet_shift")[index]
         # The day itself is left out of its spread; one wild day must not excuse itself.
         other_days = F.sum(F.abs(own)).over(app) - F.abs(own)
-        blended = other_days + PRIOR_DAYS * F.col(f"{shift}_usual")
+        blended = other_days + PRIOR_DAYS * F.col("fleet_spread")[index]
         spread = blended / (F.count(own).over(app) - 1 + PRIOR_DAYS) / _MEAN_DEVIATION
-        return own / F.greatest(spread, F.lit(MIN_SPREAD))
+        # A small count varies by chance alone, by about its square root.
+        chance = 1 / F.sqrt(1 + F.col("usual")[index]) if MEASURES[index] in _COUNTS else F.lit(0)
+        return own / F.greatest(spread, chance, F.lit(MIN_SPREAD))
 
-    deviations = F.array(*map(deviation, shifts)).alias("deviations")
-    return shifted.join(F.broadcast(fleet_days), "day").select(*days.columns, deviations)
+    deviations = each(deviation).alias("deviations")
+    return compared.join(F.broadcast(fleet_days), "day").select(*compared.columns, deviations)
 
 
 @dataclass(frozen=True)
@@ -102,7 +110,7 @@ class UsualBehaviour:
         return local_frame(spark, rows, "measure_a string, measure_b string, correlation double")
 
     def judge(self, days: DataFrame, threshold: float = 4.0) -> DataFrame:
-        """Add `score`, `is_unusual` and the `main_measure`, the one that is furthest off.
+        """Add `score`, `is_unusual`, the `main_measure` that is furthest off and its `usual_value`.
 
         The score is in standard normal units, so days with different measures compare. It is null
         for an app with too few days, which is never unusual.
@@ -113,18 +121,20 @@ class UsualBehaviour:
         terms = (f"nvl(weights[{k}] * deviations[{i}] * deviations[{j}], 0)" for k, (i, j) in pairs)
         # Wilson and Hilferty (1931): the cube root of a chi-squared value is close to normal.
         variance = 2 / (9 * n)
-        score = (F.cbrt(F.expr(" + ".join(terms)) / n) - 1 + variance) / F.sqrt(variance)
+        root = F.cbrt(F.expr(" + ".join(terms)) / n)
+        score = F.when(n > 0, (root - 1 + variance) / F.sqrt(variance))
         sizes = F.transform("deviations", lambda deviation: F.abs(deviation))
         furthest = F.array_position(sizes, F.array_max(sizes)).cast("int")
         return (
             days.withColumn("known", known)
             .join(F.broadcast(self._weights(days.sparkSession)), "known")
             .select(
-                *days.drop("deviations").columns,
-                F.when(n > 0, score).alias("score"),
+                *days.drop("usual", "deviations").columns,
+                score.alias("score"),
+                F.coalesce(score > threshold, F.lit(False)).alias("is_unusual"),
                 F.element_at(F.lit(list(MEASURES)), furthest).alias("main_measure"),
+                F.element_at("usual", furthest).alias("usual_value"),
             )
-            .withColumn("is_unusual", F.coalesce(F.col("score") > threshold, F.lit(False)))
         )
 
     def _weights(self, spark: SparkSession) -> DataFrame:

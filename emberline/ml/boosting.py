@@ -13,6 +13,7 @@ Rows stay on the executors throughout. Margins are recomputed from the trees, so
 from __future__ import annotations
 
 import heapq
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,19 +22,16 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
 from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
 from emberline.operators.sampling import SEED
-from emberline.session import checkpoint, new_folder
+from emberline.session import checkpoint
 from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
-_SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double,
-    impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
     Every partition sends its own histograms, so their number grows more slowly than the rows.
     """
     examples = rows.select("hashfunction", *FEATURES, "label", "weight")
-    n_partitions = math.isqrt(n_rows // 1000) + 1
+    n_partitions = math.isqrt(n_rows // 2500) + 1
     arranged = examples.repartition(n_partitions, "hashfunction")
     return checkpoint(arranged.sortWithinPartitions(examples.columns).drop("hashfunction"))
 
@@ -146,43 +144,39 @@ def _grow(
         finally:
             examples.unpersist()
         grown = (
-            _as_tree(nodes, rate * (1 - rate) ** number, settings.max_leaves)
-            for number, nodes in enumerate(_nodes_of(rows.sparkSession, forest))
+            _as_tree(root, rate * (1 - rate) ** number, settings.max_leaves)
+            for number, root in enumerate(_roots(rows.sparkSession, forest))
         )
         model = BoostedTrees((*model.trees, *grown))
     return model
 
 
-def _nodes_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict[int, Row]]:
-    """Each tree's nodes by id. PySpark shows gains and inner values only in a saved model."""
-    folder = f"{new_folder(spark, 'forest')}/model"
-    forest.save(folder)
-    trees = [{} for _ in range(forest.getNumTrees)]
-    for tree, node in spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").collect():
-        trees[tree][node.id] = node
-    return trees
+def _roots(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict]:
+    """Each tree as nested nodes. Only the JVM side of a model shows gains and inner values."""
+    mapper = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
+    return json.loads(mapper.writeValueAsString([t.rootNode() for t in forest._java_obj.trees()]))
 
 
-def _as_tree(nodes: dict[int, Row], scale: float, max_leaves: int) -> Tree:
+def _as_tree(root: dict, scale: float, max_leaves: int) -> Tree:
     """Keep the most gainful splits, from the root down, until there are `max_leaves` leaves."""
     tree, splittable = [], []
 
-    def add_leaf(node: Row) -> int:
-        weight = node.impurityStats[0]
-        if node.leftChild >= 0:
-            heapq.heappush(splittable, (-node.gain * weight, len(tree), node))
-        tree.append(Node(leaf_value=scale * node.prediction if weight > 0 else 0.0))
+    def add_leaf(node: dict) -> int:
+        weight = node["impurityStats"]["stats"][0]
+        if "split" in node:
+            heapq.heappush(splittable, (-node["gain"] * weight, len(tree), node))
+        tree.append(Node(leaf_value=scale * node["prediction"] if weight > 0 else 0.0))
         return len(tree) - 1
 
-    add_leaf(nodes[0])
+    add_leaf(root)
     while splittable and len(tree) < 2 * max_leaves - 1:
         loss, position, node = heapq.heappop(splittable)
         tree[position] = Node(
-            feature=FEATURES[node.split.featureIndex],
-            threshold=double_threshold(node.split.leftCategoriesOrThreshold[0]),
+            feature=FEATURES[node["split"]["featureIndex"]],
+            threshold=double_threshold(node["split"]["threshold"]),
             gain=-loss,
-            left_node=add_leaf(nodes[node.leftChild]),
-            right_node=add_leaf(nodes[node.rightChild]),
+            left_node=add_leaf(node["leftChild"]),
+            right_node=add_leaf(node["rightChild"]),
         )
     return tuple(tree)
 

@@ -13,7 +13,7 @@ from emberline.functions.shapes import melt, one_row_each
 from emberline.ml.trees import BoostedTrees
 from emberline.operators.joins import shuffle_join
 from emberline.operators.ranking import SLICE, in_slices
-from emberline.session import local_frame
+from emberline.session import checkpoint, local_frame
 from emberline.trace import FEATURES
 
 CLASS_NAMES = ("Not invoked (0)", "Invoked (1)")
@@ -171,6 +171,20 @@ def classification_report(scores: DataFrame) -> DataFrame:
     )
 
 
+def quality_by(scores: DataFrame, segment: str) -> DataFrame:
+    """The rate of calls, mean probability, hit rates and AUC within each value of `segment`."""
+    scores = checkpoint(scores.select(segment, "label", "probability", "will_be_invoked"))
+    actual, chosen = F.col("label") == 1, F.col("will_be_invoked")
+    rates = _hit_rates(F.count_if(actual & chosen), F.count_if(chosen), F.count_if(actual))
+    totals = scores.groupBy(segment).agg(
+        F.count("*").alias("n_functions"),
+        F.avg("label").alias("positive_rate"),
+        F.avg("probability").alias("mean_probability"),
+        *(rate.alias(name) for name, rate in rates.items()),
+    )
+    return totals.join(roc_auc_by(scores, segment).select(segment, "auc"), segment)
+
+
 def threshold_sweep(scores: DataFrame) -> DataFrame:
     """The confusion counts and rates at every threshold from 0 to 100 percent."""
     # Each row counts once, at the highest threshold that it passes.

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from emberline.functions import bitsets
 from emberline.functions.grid import day_of, period_of
 from emberline.functions.numbers import nearest_rank
+from emberline.functions.shapes import computed_once
+from emberline.operators.features import STANDARD_PERIOD
 from emberline.operators.joins import shuffle_join, skew_join
 from emberline.operators.latency import latencies
 from emberline.operators.minutes import busy_cells, sum_of_minutes
 from emberline.operators.ranking import top, top_per_group
 from emberline.session import checkpoint, local_frame
-from emberline.trace import FUNCTION_DAY, TRACE_MINUTES
+from emberline.trace import FUNCTION_DAY, MINUTES_PER_DAY, TRACE_MINUTES
 
 SAMPLED_MINUTES = (1, 2, 720, 1440)
 KEEP_ALIVE_MINUTES = 10
@@ -54,18 +56,14 @@ def cold_start_candidates(
 
 
 def _gaps(series: DataFrame) -> DataFrame:
-    """Each function's `last_minute` and the `gaps` between its distinct minutes."""
+    """Each function's distinct `minutes`, in order, and the `gaps` between them."""
     n_gaps = F.size("minutes") - 1
     later, earlier = F.slice("minutes", 2, n_gaps), F.slice("minutes", 1, n_gaps)
     return (
         series.where(F.col("hashfunction").isNotNull())
         .groupBy("hashfunction")
         .agg(F.sort_array(F.collect_set("global_minute")).alias("minutes"))
-        .select(
-            "hashfunction",
-            F.array_max("minutes").alias("last_minute"),
-            F.zip_with(later, earlier, lambda a, b: a - b).alias("gaps"),
-        )
+        .withColumn("gaps", F.zip_with(later, earlier, lambda a, b: a - b))
     )
 
 
@@ -113,7 +111,7 @@ def keep_alive_tradeoff(
     per_function = (
         _gaps(series)
         .select(
-            "last_minute",
+            F.array_max("minutes").alias("last_minute"),
             (F.size("gaps") + 1).alias("busy"),
             F.array_remove("gaps", 1).alias("waits"),
         )
@@ -141,6 +139,56 @@ def keep_alive_tradeoff(
     )
 
 
+def learned_keep_alive(
+    series: DataFrame,
+    cutoff_day: int = STANDARD_PERIOD.cutoff_day,
+    min_gaps: int = 5,
+    max_warm_minutes: int = 120,
+    fixed: int = KEEP_ALIVE_MINUTES,
+) -> DataFrame:
+    """A warm window for each function, learnt from its history and tried on its later gaps.
+
+    The function is kept warm from `warm_from` to `warm_until` minutes after a call: from the 5th to
+    the 99th percentile of its gaps, for `max_warm_minutes` at most. One that runs on a schedule is
+    thus loaded only just before it is due. With fewer than `min_gaps` gaps it gets the `fixed`
+    keep-alive, whose cold starts and idle minutes stand beside its own for comparison.
+    """
+    n_minutes = F.size(F.filter("minutes", lambda minute: minute <= cutoff_day * MINUTES_PER_DAY))
+    n = F.col("n_known")
+
+    def percentile(percent: int) -> Column:
+        return F.get("known", (nearest_rank(n, percent) - 1).cast("int"))
+
+    def outcome(prefix: str, first: Column, last: Column) -> list[Column]:
+        def add_idle(idle: Column, gap: Column) -> Column:
+            return idle + F.greatest(F.least(gap - 1, last) - first + 1, F.lit(0))
+
+        missed = F.filter("later", lambda gap: (gap > 1) & ~gap.between(first, last))
+        return [
+            F.size(missed).alias(f"{prefix}cold_starts"),
+            F.aggregate("later", F.lit(0), add_idle).alias(f"{prefix}idle_minutes"),
+        ]
+
+    until = F.least(percentile(99), percentile(5) + (max_warm_minutes - 1))
+    return (
+        _gaps(series)
+        .withColumn("n_known", computed_once(n_minutes - 1))
+        .where(n >= 0)
+        .withColumn("known", F.sort_array(F.slice("gaps", 1, n)))
+        .withColumn("later", F.slice("gaps", n + 1, F.size("gaps")))
+        .withColumn("warm_from", F.when(n >= min_gaps, percentile(5)).otherwise(1))
+        .withColumn("warm_until", F.when(n >= min_gaps, until).otherwise(fixed))
+        .select(
+            "hashfunction",
+            "warm_from",
+            "warm_until",
+            F.size("later").alias("busy_minutes"),
+            *outcome("", F.col("warm_from"), F.col("warm_until")),
+            *outcome("fixed_", F.lit(1), F.lit(fixed)),
+        )
+    )
+
+
 def cold_start_latency(
     invocations: DataFrame, durations: DataFrame, keep_alive: int = KEEP_ALIVE_MINUTES
 ) -> DataFrame:

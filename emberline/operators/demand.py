@@ -13,7 +13,8 @@ from emberline.functions.grid import hour_of_day, trace_hour_of
 from emberline.functions.numbers import sum_where
 from emberline.functions.shapes import computed_once
 from emberline.functions.text import short_id
-from emberline.operators.joins import shuffle_join
+from emberline.operators.joins import shuffle_join, skew_join
+from emberline.operators.latency import compute_seconds, is_measured
 from emberline.operators.memory import daily_memory_use
 from emberline.operators.minutes import busy_cells, cells, dense_counts, sparse_rows
 from emberline.operators.ranking import top_per_group
@@ -127,6 +128,37 @@ def app_demand_peaks(invocations: DataFrame) -> DataFrame:
     )
 
 
+def app_concurrency(invocations: DataFrame, durations: DataFrame) -> DataFrame:
+    """How many runs each app has in progress at once, at its peak and in its mean busy minute.
+
+    By Little's law that is a minute's calls times their function's mean run time on that day.
+    `measured_share` is the share of the app's calls for which such a run time is known.
+    """
+    run_times = (
+        durations.where(is_measured())
+        .groupBy(*FUNCTION_DAY)
+        .agg((F.sum(compute_seconds()) / F.sum("count") / 60).alias("run_minutes"))
+    )
+    # Rows are joined while they are still one per day, and only then spread over their minutes.
+    days = checkpoint(sparse_rows(invocations, *FUNCTION_DAY).where("hashapp IS NOT NULL"))
+    calls, run_minutes = F.col("calls"), F.col("run_minutes")
+    return (
+        busy_cells(skew_join(days, run_times, FUNCTION_DAY, "left"), "hashapp", "run_minutes")
+        .groupBy("hashapp", "global_minute")
+        .agg(
+            F.sum(calls * run_minutes).alias("running"),
+            F.sum(calls).alias("called"),
+            sum_where(run_minutes.isNotNull(), calls).alias("measured"),
+        )
+        .groupBy("hashapp")
+        .agg(
+            F.max("running").alias("peak_concurrency"),
+            F.avg("running").alias("mean_concurrency"),
+            (F.sum("measured") / F.sum("called")).alias("measured_share"),
+        )
+    )
+
+
 def trigger_hourly_profile(invocations: DataFrame) -> DataFrame:
     """Each trigger type's calls in each hour of the day, and their share of trigger and hour."""
     hourly = checkpoint(

@@ -113,3 +113,29 @@ def feature_drift(matrix: DataFrame, requests: DataFrame) -> DataFrame:
     )
     names = local_frame(matrix.sparkSession, zip(FEATURES), "feature string")
     return names.join(F.broadcast(drift), "feature", "left").fillna(0, ["n_training", "n_requests"])
+
+
+def feature_mismatch(matrix: DataFrame, requests: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per feature, how often a request sends another value than its function has in the matrix.
+
+    Values within `tolerance` of the stored one, as a share of it, count as equal.
+    """
+    sent = checkpoint(requests.select("hashfunction", *FEATURES))
+    stored = matrix.select("hashfunction", F.struct(*FEATURES).alias("stored"))
+    pairs = (
+        {"feature": F.lit(name), "sent": F.col(name), "own": F.col("stored")[name].cast("double")}
+        for name in FEATURES
+    )
+    n_lower = F.count_if(F.col("sent") < F.col("own") * (1 - tolerance))
+    n_higher = F.count_if(F.col("sent") > F.col("own") * (1 + tolerance))
+    return (
+        skew_join(sent, stored, ["hashfunction"])
+        .select(one_row_each(*pairs))
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("n_compared"),
+            n_lower.alias("n_lower"),
+            n_higher.alias("n_higher"),
+            ((n_lower + n_higher) / F.count("*")).alias("mismatch_rate"),
+        )
+    )

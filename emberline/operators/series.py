@@ -87,6 +87,18 @@ def series_stats(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
     )
 
 
+def arrival_completeness(series: DataFrame) -> DataFrame:
+    """Each day's rows and calls by the days they took to arrive, and the share known by then."""
+    day = day_of(F.col("global_minute"))
+    by_delay = Window.partitionBy("day").orderBy("delay_days")
+    known = F.sum("calls").over(by_delay) / F.sum("calls").over(Window.partitionBy("day"))
+    return (
+        series.groupBy(day.alias("day"), (F.col("arrival_day") - day).alias("delay_days"))
+        .agg(F.count("*").alias("n_rows"), F.sum("invocations").alias("calls"))
+        .withColumn("share_known", known)
+    )
+
+
 def function_daily_activity(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
     """A calendar per function from its first day on, quiet days included."""
     minute = F.col("global_minute")

@@ -24,6 +24,11 @@ def keep_alive_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_starts.keep_alive_tradeoff(Dataset(spark, data_dir).series())
 
 
+def learned_keep_alive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warm window per function from days 1 to 10, against a fixed keep-alive on later days."""
+    return cold_starts.learned_keep_alive(Dataset(spark, data_dir).series())
+
+
 def cold_start_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's likely cold starts per day, from its app's idle gaps, beside its latency."""
     data = Dataset(spark, data_dir)

@@ -23,6 +23,12 @@ def app_demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.app_demand_peaks(Dataset(spark, data_dir).invocations())
 
 
+def app_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs each app has in progress at once, to size its pool of instances."""
+    data = Dataset(spark, data_dir)
+    return demand.app_concurrency(data.invocations(row_ids=True), data.durations())
+
+
 def trigger_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each trigger type's calls are spread over the hours of the day."""
     return demand.trigger_hourly_profile(Dataset(spark, data_dir).invocations())

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import ingest
+from emberline.operators import file_reports
 from emberline.plans import scratch_table
-from emberline.session import new_folder
-from emberline.sources import lines
+from emberline.session import local_frame, new_folder
 from emberline.sources.dataset import Dataset
+from emberline.sources.lines import parse_deliveries
 from emberline.sources.store import TraceStore
 from emberline.trace import FUNCTION_DAY, MEMORY
 
@@ -17,20 +20,25 @@ def ingest_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into a store, and give each stored table's control totals."""
     store = TraceStore(spark, new_folder(spark, "store"))
     ingest.ingest(Dataset(spark, data_dir).deliveries(), store)
-    return store.table_totals()
+    return file_reports.table_totals(store.rows(), store.files)
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that the files make, with their sizes, and the days that are missing or empty."""
     delivered = Dataset(spark, data_dir).deliveries()
-    parsed = lines.parse_lines(delivered.lines(delivered.files), delivered.files)
-    return lines.table_inventory(parsed, delivered.files)
+    return file_reports.table_inventory(parse_deliveries(delivered), delivered.files)
+
+
+def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's columns with their declared types, and how many rows have a value in them."""
+    delivered = Dataset(spark, data_dir).deliveries()
+    return file_reports.table_schemas(parse_deliveries(delivered), delivered.files)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's columns with the type that their values imply, to spot polluted columns."""
     delivered = Dataset(spark, data_dir).deliveries()
-    return lines.infer_schemas(delivered.lines(delivered.files), delivered.files)
+    return file_reports.infer_schemas(delivered.lines(delivered.files), delivered.files)
 
 
 def quarantine_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,21 @@ def reload_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TraceStore(spark, new_folder(spark, "store"))
     ingest.reload_days(delivered.first_of_each_table(), store)
     ingest.reload_days(delivered, store)
-    return store.file_totals().select("table_name", "file_id", "n_replaced", "n_rows", "number_sum")
+
+    counts = Counter(store.replaced.values()).items()
+    replaced = local_frame(spark, counts, "table_name string, n_replaced bigint")
+    return (
+        file_reports.file_totals(store.rows(), store.files)
+        .join(replaced, "table_name", "left")
+        .fillna(0)
+        .select("table_name", "file_id", "n_replaced", "n_rows", "number_sum")
+    )
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file that was delivered again adds, withdraws and corrects, before applying it."""
+    repeated = Dataset(spark, data_dir).deliveries().of_redelivered_tables()
+    return file_reports.redelivery_changes(parse_deliveries(repeated), repeated.files)
 
 
 def upsert_duration_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.jobs import serving
 from emberline.ml import metrics
 from emberline.ml.trees import BoostedTrees
-from emberline.operators.distributions import feature_drift
+from emberline.operators.distributions import feature_drift, feature_mismatch
 from emberline.operators.features import STANDARD_PERIOD
 from emberline.operators.requests import VALID, valid_requests
 from emberline.plans import scratch_table
@@ -63,6 +63,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_scores(spark, data_dir))
 
 
+def model_quality_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's quality by number of active days, where its overall AUC can hide weak spots."""
+    return metrics.quality_by(_scores(spark, data_dir), "days_active")
+
+
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model's AUC develops with every 25 trees."""
     return metrics.validation_curve(build_feature_matrix(spark, data_dir), _model(spark, data_dir))
@@ -95,3 +100,9 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the features in valid requests have drifted from those in the training matrix."""
     requests = valid_requests(Dataset(spark, data_dir).requests())
     return feature_drift(build_feature_matrix(spark, data_dir), requests)
+
+
+def request_feature_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often callers send other features for a function than the series gives it."""
+    requests = valid_requests(Dataset(spark, data_dir).requests())
+    return feature_mismatch(build_feature_matrix(spark, data_dir), requests)

@@ -1,10 +1,7 @@
-WITH asked AS (
-    UNPIVOT (SELECT * FROM ${validate_score_requests} WHERE status = 'valid')
-    ON COLUMNS(* EXCLUDE (request_id, status, bad_field)) INTO NAME feature VALUE value
-), pooled AS (
+WITH pooled AS (
     SELECT feature, value, true AS is_training FROM ${feature_values}
     UNION ALL
-    SELECT feature, value, false FROM asked
+    SELECT feature, value, false FROM ${valid_request_values}
 ), placed AS (
     SELECT *,
         count_if(is_training) OVER up_to / nullif(count_if(is_training) OVER whole, 0)

@@ -33,6 +33,11 @@ def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_stats(Dataset(spark, data_dir).series())
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's calls is known after each delay, to choose when to build features."""
+    return series.arrival_completeness(Dataset(spark, data_dir).series())
+
+
 def function_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free calendar per function, with its calls, active days so far and days idle."""
     return series.function_daily_activity(Dataset(spark, data_dir).series())

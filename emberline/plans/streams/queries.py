@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.file_reports import file_totals
 from emberline.operators.requests import VALID
 from emberline.plans import scratch_table
 from emberline.session import new_folder
@@ -20,7 +21,8 @@ def stream_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = from_tables(data.read("trace_files"), data.stream("trace_lines"))
     store = TraceStore(spark, new_folder(spark, "store"))
     trace.ingest_lines(delivered, store).awaitTermination()
-    return store.file_totals().select("file_id", "table_name", "n_rows", "n_rejected", "number_sum")
+    totals = file_totals(store.rows(), store.files)
+    return totals.select("file_id", "table_name", "n_rows", "n_rejected", "number_sum")
 
 
 def stream_sparse_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal input with too few splits out to all cores, before work that costs more than moving it.
+
+    Input of any real size has enough splits, and is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores // 2:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small; fails rather than fetch a large one."""
     found = rows.limit(limit + 1).collect()

@@ -72,8 +72,19 @@ class Deliveries:
         return Deliveries([file for file in self.files if file.family is family], self.lines)
 
     def first_of_each_table(self) -> Deliveries:
-        oldest = {file.table_name: file for file in sorted(self.files, reverse=True)}
-        return Deliveries(sorted(oldest.values()), self.lines)
+        return Deliveries([own[0] for own in by_table(self.files).values()], self.lines)
+
+    def of_redelivered_tables(self) -> Deliveries:
+        repeated = [file for own in by_table(self.files).values() if len(own) > 1 for file in own]
+        return Deliveries(repeated, self.lines)
+
+
+def by_table(delivered: Iterable[TraceFile]) -> dict[str, list[TraceFile]]:
+    """The files of each table, oldest first."""
+    tables = {}
+    for file in sorted(delivered):
+        tables.setdefault(file.table_name, []).append(file)
+    return tables
 
 
 def _loadable(found: Iterable[tuple]) -> list[TraceFile]:

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from emberline.functions.numbers import parse_bigint, parse_double
 from emberline.functions.shapes import computed_once
 from emberline.functions.text import csv_fields
-from emberline.session import local_frame
-from emberline.sources.deliveries import TraceFile
+from emberline.session import local_frame, spread
+from emberline.sources.deliveries import Deliveries, TraceFile
 from emberline.trace import (
     DECLARED_COLUMNS,
-    EXPECTED_TABLES,
     INVOCATIONS,
     MINUTES_PER_DAY,
     Family,
@@ -57,14 +56,11 @@ def _layout(file: TraceFile) -> tuple:
     )
 
 
-def _with_layouts(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+def with_layouts(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
     """The non-empty lines of `files`, each with the layout of its file."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # Parsing costs far more than moving a line, so input with too few splits is spread first.
-    if lines.rdd.getNumPartitions() < cores // 2:
-        lines = lines.repartition(cores, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
-    layouts = local_frame(spark, map(_layout, files), _LAYOUT)
+    # Runs of consecutive lines stay together, so that a small file is stored in one piece.
+    lines = spread(lines, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
+    layouts = local_frame(lines.sparkSession, map(_layout, files), _LAYOUT)
     return lines.where(F.col("line_text") != "").join(F.broadcast(layouts), "file_id")
 
 
@@ -116,7 +112,7 @@ def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
 
     extras = F.transform_values("extra_places", lambda name, place: F.col("named")[place])
     return (
-        _with_layouts(lines, files)
+        with_layouts(lines, files)
         .select("*", F.inline_outer(F.transform(F.array(csv_fields(F.col("line_text"))), _reduced)))
         .withColumn("unfit", computed_once(F.when(~F.col("too_long"), _leftmost_unfit_field())))
         .withColumn("reason", reason)
@@ -134,6 +130,10 @@ def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
     )
 
 
+def parse_deliveries(deliveries: Deliveries) -> DataFrame:
+    return parse_lines(deliveries.lines(deliveries.files), deliveries.files)
+
+
 def _is_not_zero(cell: Column) -> Column:
     return ~cell.calls.eqNullSafe(0)
 
@@ -166,94 +166,3 @@ def family_columns(family: Family, files: Sequence[TraceFile]) -> list[Column]:
         if file.family is family:
             names |= dict.fromkeys(name for name in file.columns if not minute_of_column(name))
     return [*map(named_column, names), *([F.col("counts")] if family is INVOCATIONS else [])]
-
-
-def file_totals(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
-    """Control totals for each of `files`, even without lines, to reconcile with its sender.
-
-    `n_values` counts the non-null fields loaded, and `number_sum` adds up the numeric ones.
-    """
-    header_names = {name for file in files for name in file.named_positions}
-    names = sorted(header_names.union(DECLARED_COLUMNS))
-    numbers = [name for name in names if column_type(name) != "string"]
-
-    def total(values: Column) -> Column:
-        added = F.aggregate(F.array_compact(values), F.lit(0.0), lambda a, b: a + b)
-        return F.coalesce(added, F.lit(0.0))
-
-    number_sum = total(F.array(*map(named_column, numbers))) + total(F.col("counts.calls"))
-    n_values = " + ".join(
-        [
-            *(f"int(`{name}` IS NOT NULL)" for name in DECLARED_COLUMNS),
-            "nvl(array_size(array_compact(map_values(extras))), 0)",
-            f"nvl({MINUTES_PER_DAY} - array_size(filter(counts.calls, n -> n IS NULL)), 0)",
-        ]
-    )
-    totals = (
-        parsed.withColumns({"n_values": F.expr(n_values), "number_sum": number_sum})
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("n_rows"),
-            F.count("reason").alias("n_rejected"),
-            F.sum("n_values").alias("n_values"),
-            F.sum("number_sum").alias("number_sum"),
-        )
-    )
-    listed = ((file.file_id, file.table_name) for file in files)
-    names = local_frame(parsed.sparkSession, listed, "file_id bigint, table_name string")
-    return names.join(F.broadcast(totals), "file_id", "left").fillna(0)
-
-
-def table_inventory(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
-    """Every table that `files` make or that the trace should have: loaded, empty or missing."""
-    tables = {name: [] for name in EXPECTED_TABLES}
-    for file in files:
-        tables.setdefault(file.table_name, []).append(file)
-    listed = []
-    for name, own in tables.items():
-        family, day = EXPECTED_TABLES.get(name, (None, None))
-        n_columns = len({column for file in own for column in file.columns}) if own else None
-        listed.append((name, family and family.name, day, n_columns))
-
-    sizes = file_totals(parsed, files).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
-    status = F.when(F.col("n_rows") > 0, "loaded").when(F.col("n_rows") == 0, "empty")
-    schema = "table_name string, family string, day int, n_columns int"
-    return (
-        local_frame(parsed.sparkSession, listed, schema)
-        .join(F.broadcast(sizes), "table_name", "left")
-        .withColumn("status", status.otherwise("missing"))
-        .select("table_name", "family", "day", "status", "n_columns", "n_rows")
-    )
-
-
-def infer_schemas(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
-    """For each column of each file, the narrowest type that fits all its values."""
-    types = ("empty", "bigint", "double", "string")
-    text = F.col("text")
-    narrowest = (
-        F.when(parse_bigint(text).isNotNull(), types.index("bigint"))
-        .when(parse_double(text).isNotNull(), types.index("double"))
-        .otherwise(types.index("string"))
-    )
-    seen = (
-        _with_layouts(lines, files)
-        .select("file_id", "width", computed_once(csv_fields(F.col("line_text"))).alias("fields"))
-        .where(F.size("fields") <= F.col("width"))
-        .select("file_id", F.posexplode("fields").alias("index", "text"))
-        .where(text != "")
-        .groupBy("file_id", (F.col("index") + 1).alias("position"))
-        .agg(F.max(narrowest).alias("type"), F.count("*").alias("n_values"))
-    )
-    headers = local_frame(
-        lines.sparkSession,
-        ((file.file_id, file.columns) for file in files),
-        "file_id bigint, names array<string>",
-    )
-    return (
-        headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
-        .withColumn("position", F.col("index") + 1)
-        .join(seen, ["file_id", "position"], "left")
-        .fillna(0)
-        .withColumn("inferred_type", F.lit(list(types))[F.col("type")])
-        .select("file_id", "position", "column_name", "inferred_type", "n_values")
-    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import astuple
 
@@ -33,6 +32,11 @@ class TraceStore:
     def files(self) -> list[TraceFile]:
         return [TraceFile(*fields) for fields in self.table.notes.get("files", ())]
 
+    @property
+    def replaced(self) -> dict[int, str]:
+        """The table of each file that a newer delivery has replaced, by file id."""
+        return dict(self.table.notes.get("replaced", ()))
+
     def add(
         self,
         lines: DataFrame,
@@ -54,10 +58,12 @@ class TraceStore:
             list(places),
             keep=lambda partition: partition["file"] not in dropped,
             files=[astuple(file) for file in sorted({*self.files, *files} - {*instead_of})],
+            replaced=[*self.replaced.items(), *((f.file_id, f.table_name) for f in instead_of)],
             **notes,
         )
 
-    def _rows(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """Everything stored, as `parse_lines` gave it."""
         if self.table.exists:
             return self.table.read()
         nothing = local_frame(self.spark, [], LINES_SCHEMA)
@@ -65,7 +71,7 @@ class TraceStore:
 
     def read(self, family: Family, day: int | None = None) -> DataFrame:
         """A family's rows of all days, or of one, with any columns that its files added."""
-        rows = self._rows().where(F.col("family") == family.name)
+        rows = self.rows().where(F.col("family") == family.name)
         if day is not None:
             rows = rows.where(F.col("day") == day)
         return rows.select("day", *csv_lines.family_columns(family, self.files))
@@ -78,27 +84,9 @@ class TraceStore:
         names = dict.fromkeys(name for file in own for name in file.columns)
         columns = [csv_lines.named_column(name) for name in names if not minute_of_column(name)]
         counts = ["counts"] if len(columns) < len(names) else []
-        rows = self._rows().where(F.col("file").isin([file.file_id for file in own]))
+        rows = self.rows().where(F.col("file").isin([file.file_id for file in own]))
         return rows.select(*columns, *counts)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of every file ever loaded, with their whole text and the reason."""
-        return csv_lines.rejected_lines(self._rows().where(F.col("family") == _QUARANTINE))
-
-    def inventory(self) -> DataFrame:
-        return csv_lines.table_inventory(self._rows(), self.files)
-
-    def file_totals(self) -> DataFrame:
-        """Control totals of each stored file, with the number of deliveries it has replaced."""
-        replaced = Counter(name for name, _ in self.table.notes.get("replaced", ()))
-        counts = ((file.file_id, replaced[file.table_name]) for file in self.files)
-        n_replaced = local_frame(self.spark, counts, "file_id bigint, n_replaced bigint")
-        return csv_lines.file_totals(self._rows(), self.files).join(n_replaced, "file_id")
-
-    def table_totals(self) -> DataFrame:
-        sums = ("n_rows", "n_rejected", "n_values", "number_sum")
-        return (
-            csv_lines.file_totals(self._rows(), self.files)
-            .groupBy("table_name")
-            .agg(F.count("*").alias("n_files"), *(F.sum(name).alias(name) for name in sums))
-        )
+        return csv_lines.rejected_lines(self.rows().where(F.col("family") == _QUARANTINE))

@@ -78,6 +78,7 @@ def test_the_command_line_from_files_to_answers(spark, inbox, tmp_path, capsys):
 
     assert INVOCATIONS.table_name(12) in run("ingest", inbox)
     assert "missing" in run("inventory")
+    assert "percentile_average_99|     double" in run("schema", DURATIONS.table_name(1))
     assert "app,f,bad,0" in run("quarantine")
     run("query", "latency_outliers", "--day", "2", "--output", data.path("outliers"))
     assert rows(spark.read.parquet(data.path("outliers"))) == [(2, 1, "applicat", 1, 20)]

@@ -8,6 +8,7 @@ from itertools import permutations
 import pytest
 
 from emberline.jobs import ingest
+from emberline.operators.file_reports import table_inventory, table_totals
 from emberline.sources.deliveries import Deliveries, from_folder
 from emberline.sources.store import TraceStore
 from emberline.trace import DURATIONS, INVOCATIONS, MEMORY
@@ -76,10 +77,11 @@ def test_a_folder_loads_like_the_same_files_in_tables(spark, store, inbox):
     for name, text in files.items():
         (inbox / name).write_bytes((text or "").encode())
     plain = [(n, t and t.lstrip("\ufeff").replace("\r", "")) for n, t in files.items()]
-    ingest.ingest(deliveries(spark, plain), store("from-tables"))
+    from_tables = store("from-tables")
+    ingest.ingest(deliveries(spark, plain), from_tables)
 
     totals = ingest.ingest_folder(spark, str(inbox), store().table.path)
-    assert_same_rows(totals, store("from-tables").table_totals())
+    assert_same_rows(totals, table_totals(from_tables.rows(), from_tables.files))
 
 
 def test_line_ids_rise_through_a_file_that_is_read_in_splits(spark, inbox):
@@ -97,7 +99,7 @@ def test_without_files_nothing_is_written(spark, store, inbox, caplog, replace):
     assert ingest.ingest_folder(spark, str(inbox), store().table.path, replace).count() == 0
     assert "no CSV files" in caplog.text
     assert not os.path.exists(store().table.path)
-    assert set(rows(store().inventory(), "status")) == {("missing",)}
+    assert set(rows(table_inventory(store().rows(), []), "status")) == {("missing",)}
 
 
 def test_a_restart_loads_each_file_once(spark, store, inbox, stop_at_commit, monkeypatch):
@@ -138,7 +140,7 @@ def test_the_newest_delivery_stays_in_any_order(spark, store, stop_at_commit, or
     for _ in range(2):
         ingest.reload_days(delivered, store())
     assert rows(store().read(MEMORY), "day", "hashapp") == [(1, "new"), (2, "other")]
-    assert rows(store().file_totals(), "file_id", "n_replaced") == [(2, 0), (3, 1)]
+    assert ([file.file_id for file in store().files], list(store().replaced)) == ([2, 3], [1])
     assert other_day[0] in store().table.folders
     assert store().table.version == 2
 
