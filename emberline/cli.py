@@ -26,7 +26,9 @@ Arguments = argparse.Namespace
 
 
 def _output(data: Dataset, name: str) -> Table:
-    return Table(data.spark, data.path(name))
+    table = Table(data.spark, data.path(name))
+    table.require_own_folder()
+    return table
 
 
 def _settings(args: Arguments) -> Settings:
@@ -68,7 +70,7 @@ def _refresh(data: Dataset, args: Arguments) -> None:
 
 def _train(data: Dataset, args: Arguments) -> None:
     """Train on minute_series and save the model as model_trees."""
-    matrix, path = feature_matrix(data.series()), data.path("model_trees")
+    matrix, path = feature_matrix(data.series()), _output(data, "model_trees").path
     if args.continue_from:
         training.continue_model(matrix, args.continue_from, path, _settings(args))
     elif args.at_once:

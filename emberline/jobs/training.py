@@ -86,10 +86,8 @@ def _labelled_holdout(matrix: DataFrame, seed: int) -> tuple[_Holdout, dict]:
 
 
 def _balanced(rows: DataFrame, balance: Balance | None = None) -> DataFrame:
-    """Weight the rarer label by the ratio of the class sizes."""
-    balance = balance or Balance.of(rows)
-    own = F.when(F.col("label") == 1, balance.positives).otherwise(balance.negatives)
-    return rows.withColumn("weight", F.try_divide(F.lit(max(balance)), own))
+    sizes = map(F.lit, balance or Balance.of(rows))
+    return rows.withColumn("weight", sampling.class_weight(*sizes))
 
 
 def _evaluate(model: BoostedTrees, rows: DataFrame) -> dict:

@@ -53,31 +53,41 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = SEED) -> Clust
     fitted = KMeans(k=k, seed=seed, maxIter=100).fit(vectors)
     before, centres = None, [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
-        means, stray_share, outlier = _lloyd_step(profiles, centres, before or centres)
+        means, stray_share, outlier = _lloyd_step(profiles, centres, before)
         if len(means) < k and outlier:
             before, centres = None, [*means, outlier]
         elif len(means) < len(centres):
             before, centres = None, means
         elif before and stray_share <= TOLERATED_STRAYS:
-            members = profiles.withColumn("cluster", _nearest(_distances(before)))
-            distance = F.element_at(_distances(centres), F.col("cluster"))
-            return Clustering(members.withColumn("distance", distance), centres)
+            members = (
+                profiles.withColumn("distances", _distances(before))
+                .withColumn("cluster", _nearest("distances"))
+                .withColumn("distance", F.expr(_distance_to(f"{_points(centres)}[cluster - 1]")))
+            )
+            return Clustering(members.drop("distances"), centres)
         else:
             before, centres = centres, means
 
 
+def _points(centres: Centres) -> str:
+    points = (", ".join(f"{share!r}D" for share in centre) for centre in centres)
+    return f"array({', '.join(f'array({point})' for point in points)})"
+
+
+def _distance_to(centre: str) -> str:
+    return f"reduce(zip_with(profile, {centre}, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+
+
 def _distances(centres: Centres) -> Column:
-    points = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(f"transform(array({points}), centre -> reduce({squares}, 0D, (a, b) -> a + b))")
+    return F.expr(f"transform({_points(centres)}, centre -> {_distance_to('centre')})")
 
 
-def _nearest(distances: Column) -> Column:
+def _nearest(distances: str) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def _lloyd_step(
-    profiles: DataFrame, centres: Centres, before: Centres
+    profiles: DataFrame, centres: Centres, before: Centres | None
 ) -> tuple[Centres, float, list[float] | None]:
     """Assign the profiles to `centres`.
 
@@ -85,11 +95,12 @@ def _lloyd_step(
     they had under `before`, and the remotest profile of a cluster whose members differ, if any.
     """
     distance = F.array_min("distances")
-    has_left = distance < F.element_at("distances", _nearest(_distances(before)))
+    has_left = distance < F.element_at("distances", _nearest("earlier"))
     mean = ", ".join(f"avg(profile[{h}])" for h in range(HOURS_PER_DAY))
     clusters = sorted(
         profiles.withColumn("distances", _distances(centres))
-        .groupBy(_nearest(F.col("distances")).alias("cluster"))
+        .withColumn("earlier", _distances(before) if before else F.col("distances"))
+        .groupBy(_nearest("distances").alias("cluster"))
         .agg(
             F.expr(f"array({mean})").alias("mean"),
             F.count("*").alias("size"),

@@ -53,7 +53,7 @@ def skew_join(
         # The input partition is hashed as well, so that identical rows are spread too.
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
         salts = F.when(is_split, F.array(dealt)).otherwise(F.sequence(F.lit(0), n_salts - 1))
-        marked = rows.join(F.broadcast(hot), list(keys), "left")
+        marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
         return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
 
     sides = salted(left, F.col("_split_left")), salted(right, ~F.col("_split_left"))
@@ -61,15 +61,18 @@ def skew_join(
 
 
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that make more rows than one task should, and how to split each."""
-    rows = left.select(*keys, F.lit(True).alias("_is_left"))
+    """The keys that bring or make more rows than one task should, and how to split each.
+
+    A key that matches nothing, such as a null, still sends all its rows to one task.
+    """
+    key = F.struct(*keys).alias("_key")
+    rows = left.select(key, F.lit(True).alias("_is_left"))
     n_left, n_right = F.count_if("_is_left"), F.lit(1)
     if right is not None:
-        rows, n_right = rows.union(right.select(*keys, F.lit(False))), F.count("*") - n_left
-    n_tasks = n_left / ROWS_PER_TASK * n_right
+        rows, n_right = rows.union(right.select(key, F.lit(False))), F.count("*") - n_left
+    n_tasks = F.greatest(n_left, F.lit(1)) / ROWS_PER_TASK * F.greatest(n_right, F.lit(1))
     hot = (
-        rows.dropna()
-        .groupBy(*keys)
+        rows.groupBy("_key")
         .agg(n_tasks.alias("_salts"), (n_left >= n_right).alias("_split_left"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))

@@ -71,12 +71,17 @@ def training_chunks(matrix: DataFrame, n_chunks: int = 5, seed: int = SEED) -> D
     return numbered.withColumn("chunk", chunk).drop("_place")
 
 
+def class_weight(positives: Column, negatives: Column) -> Column:
+    """1 for a row of the commoner label, and the ratio of the class sizes for the rarer one."""
+    own = F.when(F.col("label") == 1, positives).otherwise(negatives)
+    return F.try_divide(F.greatest(positives, negatives), own)
+
+
 def with_class_weights(chunks: DataFrame) -> DataFrame:
-    """Add the `weight` that gives both labels of a chunk the total weight of its commoner one."""
+    """Add each row's `class_weight` within its chunk, as `weight`."""
     label = F.col("label")
     sizes = chunks.groupBy("chunk").agg(
         F.count_if(label == 1).alias("_positives"), F.count_if(label == 0).alias("_negatives")
     )
-    own = F.when(label == 1, F.col("_positives")).otherwise(F.col("_negatives"))
-    weight = F.greatest("_positives", "_negatives") / own
+    weight = class_weight(F.col("_positives"), F.col("_negatives"))
     return chunks.join(F.broadcast(sizes), "chunk").select(*chunks.columns, weight.alias("weight"))

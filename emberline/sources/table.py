@@ -112,9 +112,12 @@ class Table:
         rows = self.read().hint("rebalance", *partition_by)
         self._commit(rows, partition_by, [], self._state["key"], {})
 
-    def _commit(self, rows, partition_by, kept, key, notes) -> None:
+    def require_own_folder(self) -> None:
         if not self.exists and files.has_data(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other data; give the table its own folder.")
+
+    def _commit(self, rows, partition_by, kept, key, notes) -> None:
+        self.require_own_folder()
         version = self.version + 1
         base = f"{self.path}/data"
         write = f"{_WRITE}={version:08d}-{uuid.uuid4().hex[:8]}"

@@ -73,10 +73,12 @@ def test_a_salted_join_equals_a_plain_one(large, monkeypatch, how, both_sides):
     assert rows(salted) == rows(left.join(right, "k", how))
 
 
-def test_copies_of_one_row_are_joined_by_many_tasks(large):
-    copies = large.range(0, 640, numPartitions=32).selectExpr("int(id < 0) AS k")
-    joined = joins.skew_join(copies, large.range(3).selectExpr("int(id) AS k"), ["k"])
-    assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < 320
+@pytest.mark.parametrize(("key", "how"), [("0", "inner"), ("NULL", "left"), ("7", "left")])
+def test_copies_of_one_row_are_joined_by_many_tasks(large, key, how):
+    copies = large.range(0, 640, numPartitions=32).selectExpr(f"IF(id < 0, 1, {key}) AS k")
+    joined = joins.skew_join(copies, large.range(3).selectExpr("int(id) AS k"), ["k"], how)
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 640 and max(sizes) < 320
 
 
 def test_a_long_chain_and_a_hub_each_form_one_group(spark):
