@@ -28,3 +28,9 @@ def hour_of_day(minute: Column) -> Column:
 
 def global_minute(day: Column, minute_of_day: Column) -> Column:
     return (minute_of_day + (day - 1) * MINUTES_PER_DAY).cast("int")
+
+
+def on_days(chosen: int | None, last_day: int) -> Column:
+    """Whether a row's `day` is within 1 to `last_day`, and is the `chosen` one if any is."""
+    in_range = F.col("day").between(1, last_day)
+    return in_range if chosen is None else in_range & (F.col("day") == chosen)

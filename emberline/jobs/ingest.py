@@ -102,7 +102,7 @@ def upsert_durations(deliveries: Deliveries, durations: Table, keyless: Table) -
         return durations.read()
 
     recency = ("delivered_at", "file_id", "line_id")
-    values = [name for name in DURATIONS.columns if name not in FUNCTION_DAY]
+    values = [*(name for name in DURATIONS.columns if name not in FUNCTION_DAY), "extras"]
     rows = checkpoint(_typed_rows(deliveries, files).select(*FUNCTION_DAY, *recency, *values))
     has_key = F.col("hashapp").isNotNull() & F.col("hashfunction").isNotNull()
     ids = [file.file_id for file in files]
@@ -116,9 +116,10 @@ def upsert_durations(deliveries: Deliveries, durations: Table, keyless: Table) -
     versions = rows.where(has_key).withColumn("n_versions", F.lit(1))
     if durations.exists:
         versions = versions.unionByName(durations.read().where(F.col("day").isin(days)))
+    line = F.max_by(F.struct(*recency, *values), F.struct(*recency))
     newest = (
         versions.groupBy(*FUNCTION_DAY)
-        .agg(F.max(F.struct(*recency, *values)).alias("line"), F.sum("n_versions").alias("n"))
+        .agg(line.alias("line"), F.sum("n_versions").alias("n"))
         .select(*FUNCTION_DAY, "line.*", F.col("n").alias("n_versions"))
     )
     durations.replace_partitions(newest, "day", days, file_ids=merged + ids)

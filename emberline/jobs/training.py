@@ -14,7 +14,7 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.shapes import one_row_each
@@ -102,7 +102,9 @@ def _evaluate(model: BoostedTrees, rows: DataFrame) -> dict:
     return {"n_trees": len(model), **dict(zip(measures, found))}
 
 
-def _save(spark: SparkSession, model: BoostedTrees, path: str, settings: Settings, report, **notes):
+def _save(
+    spark: SparkSession, model: BoostedTrees, path: str, settings: Settings, report: dict, **notes
+) -> BoostedTrees:
     """Save the model, and return it as loaded again: predictions come from what was stored."""
     model.save(spark, path, settings=asdict(settings), report=report, **notes)
     log.info("Saved a model of %d trees at %s: %s", len(model), path, json.dumps(report))
@@ -273,7 +275,7 @@ def train_call_forecast(
     matrix = checkpoint(features_of(totals, "hashfunction", "horizon_calls"))
     holdout = _hold_out(matrix, settings.seed)
 
-    def miss(forecast: str):
+    def miss(forecast: str) -> Column:
         return F.log1p("horizon_calls") - F.log1p(forecast)
 
     examples = forecast_calls(holdout.train, BoostedTrees()).withColumns(

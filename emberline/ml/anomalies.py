@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import stack
 from emberline.operators.latency import TAIL, is_measured
 from emberline.operators.memory import READING, readings
 from emberline.operators.minutes import busy_cells
@@ -43,8 +44,7 @@ def app_days(invocations: DataFrame, durations: DataFrame, memory: DataFrame) ->
     runs = durations.where(is_measured()).select("day", "hashapp", "count", "average", TAIL)
     held = readings(memory).where(F.col(READING) >= 0).select("day", "hashapp", READING)
     return (
-        calls.unionByName(runs, allowMissingColumns=True)
-        .unionByName(held, allowMissingColumns=True)
+        stack(calls, runs, held)
         .where(F.col("hashapp").isNotNull())
         .groupBy("day", "hashapp")
         .agg(

@@ -16,7 +16,10 @@ from emberline.operators.ranking import SLICE, in_slices
 from emberline.session import checkpoint, local_frame
 from emberline.trace import FEATURES
 
+# The labels 0 and 1 as reports name them.
 CLASS_NAMES = ("Not invoked (0)", "Invoked (1)")
+
+# In trees: how often a curve records the AUC, and how long training waits for a better one.
 CURVE_PERIOD = 25
 PATIENCE = 50
 
@@ -187,7 +190,7 @@ def quality_by(scores: DataFrame, segment: str) -> DataFrame:
 
 def threshold_sweep(scores: DataFrame) -> DataFrame:
     """The confusion counts and rates at every threshold from 0 to 100 percent."""
-    # Each row counts once, at the highest threshold that it passes.
+    # Each row counts once, at the highest threshold that it passes. That leaves 101 rows.
     nearest = F.rint(F.col("probability") * 100)
     passed = (nearest - (F.col("probability") < nearest / 100).cast("int")).cast("int")
     counts = label_counts(scores, passed.alias("threshold_pct"))

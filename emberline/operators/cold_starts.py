@@ -23,6 +23,7 @@ from emberline.operators.ranking import top, top_per_group
 from emberline.session import checkpoint, local_frame
 from emberline.trace import FUNCTION_DAY, MINUTES_PER_DAY, TRACE_MINUTES
 
+# The minutes of a day whose calls stand for its demand: its first two, noon and its last.
 SAMPLED_MINUTES = (1, 2, 720, 1440)
 KEEP_ALIVE_MINUTES = 10
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import bitsets
-from emberline.functions.grid import hour_of_day, trace_hour_of
+from emberline.functions.grid import hour_of_day, on_days, trace_hour_of
 from emberline.functions.numbers import sum_where
 from emberline.functions.shapes import computed_once
 from emberline.functions.text import short_id
-from emberline.operators.joins import shuffle_join, skew_join
+from emberline.operators.joins import shuffle_join, skew_join, stack
 from emberline.operators.latency import compute_seconds, is_measured
 from emberline.operators.memory import daily_memory_use
 from emberline.operators.minutes import busy_cells, cells, dense_counts, sparse_rows
@@ -33,7 +33,7 @@ def fleet_demand(invocations: DataFrame, day: int | None = None, n_rows: int = 2
 
     Rows go by app, function and then their counts, nulls last. Nothing is summed.
     """
-    days = invocations.where(F.col("day").between(day or 1, day or TRACE_DAYS))
+    days = invocations.where(on_days(day, TRACE_DAYS))
     by_ids = [F.asc_nulls_last("hashapp"), F.asc_nulls_last("hashfunction")]
     candidates = (
         sparse_rows(days.where(_up_to_last_ids(days, by_ids, n_rows)), *FUNCTION_DAY)
@@ -95,11 +95,15 @@ def fleet_minute_demand(invocations: DataFrame, last_minute: int = TRACE_MINUTES
     calendar = invocations.sparkSession.range(1, last_minute + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("global_minute"), *(F.lit(0).alias(m) for m in measures)
     )
+    # The window runs over the calendar's rows, whose number is fixed.
     past_hour = Window.orderBy(minute).rowsBetween(1 - MINUTES_PER_HOUR, Window.currentRow)
     return (
-        calendar.unionByName(busy.select(minute, "calls"), True)
-        .unionByName(one_per_busy_minute("active_functions", "hashapp", "hashfunction"), True)
-        .unionByName(one_per_busy_minute("active_apps", "hashapp"), True)
+        stack(
+            calendar,
+            busy.select(minute, "calls"),
+            one_per_busy_minute("active_functions", "hashapp", "hashfunction"),
+            one_per_busy_minute("active_apps", "hashapp"),
+        )
         .where(minute.between(1, last_minute))
         .groupBy(minute)
         .agg(*(F.sum(m).alias(m) for m in measures))
@@ -194,6 +198,7 @@ def noisy_neighbours(invocations: DataFrame, memory: DataFrame, n_minutes: int =
     busy = stage(
         busy_cells(invocations, "hashapp").where(F.col("hashapp").isNotNull()).drop("global_minute")
     )
+    # A day has 1,440 rows in this window, and one in the broadcast.
     busiest_first = Window.partitionBy("day").orderBy(F.desc("calls"), "minute")
     is_peak = F.col("place") <= n_minutes
     day_peaks = (

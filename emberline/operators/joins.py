@@ -1,8 +1,9 @@
-"""Equi-joins of two sides that both grow with the data."""
+"""Bringing together tables that all grow with the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ MAX_SALTS = 10_000
 MAX_SPLIT_KEYS = 1024
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, null in the columns that their own table lacks.
+
+    Aggregating this by key takes the place of a join: it combines before the shuffle, so a hot key
+    does no harm, and repeated keys cannot multiply.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def shuffle_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.grid import on_days
 from emberline.functions.numbers import sum_where
 from emberline.functions.text import short_id
 from emberline.operators.joins import skew_join
@@ -50,7 +51,7 @@ def worst_tails(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def latency_outliers(durations: DataFrame, day: int | None = None, k: int = 10) -> DataFrame:
     """The outlier chart: the `k` worst tails of each day, or of `day`, under short app ids."""
-    days = durations.where(F.col("day").between(day or 1, day or TRACE_DAYS))
+    days = durations.where(on_days(day, TRACE_DAYS))
     return (
         worst_tails(tails(days), k)
         .withColumn("hashapp", short_id(F.col("hashapp")))

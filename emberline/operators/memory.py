@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.grid import on_days
 from emberline.functions.text import short_id
-from emberline.operators.joins import shuffle_join
+from emberline.operators.joins import shuffle_join, stack
 from emberline.operators.latency import compute_seconds, is_measured
 from emberline.operators.minutes import busy_cells
 from emberline.operators.ranking import top, top_per_group
@@ -29,7 +30,7 @@ def memory_audit(memory: DataFrame, day: int | None = None, n_rows: int = 50) ->
     """The first `n_rows` readings, by app and size, of each collected day or of `day`."""
     if day is not None and day > MEMORY_DAYS:
         log.warning("Memory data is unavailable for day %d; it ends on day %d.", day, MEMORY_DAYS)
-    days = memory.where(F.col("day").between(day or 1, min(day or MEMORY_DAYS, MEMORY_DAYS)))
+    days = memory.where(on_days(day, MEMORY_DAYS))
     order = [F.asc_nulls_last("hashapp"), F.asc_nulls_last(READING)]
     return top_per_group(days, ["day"], order, n_rows).select(
         "day", short_id(F.col("hashapp")).alias("hashapp"), READING
@@ -75,17 +76,11 @@ def app_memory_burstiness(memory: DataFrame) -> DataFrame:
 def app_memory_efficiency(
     memory: DataFrame, invocations: DataFrame, durations: DataFrame
 ) -> DataFrame:
-    """Each app's mean memory per day beside its calls and compute time.
-
-    The three tables are stacked and summed in one shuffle, so rows cannot multiply.
-    """
+    """Each app's mean memory per day beside its calls and compute time."""
     calls = busy_cells(invocations, "hashapp").select("day", "hashapp", "calls")
     work = durations.where(is_measured()).select("day", "hashapp", compute_seconds().alias("work"))
     return (
-        readings(memory)
-        .select("day", "hashapp", READING)
-        .unionByName(calls, allowMissingColumns=True)
-        .unionByName(work, allowMissingColumns=True)
+        stack(readings(memory).select("day", "hashapp", READING), calls, work)
         .where((F.col("day") <= MEMORY_DAYS) & F.col("hashapp").isNotNull())
         .groupBy("day", "hashapp")
         .agg(

@@ -22,6 +22,8 @@ from emberline.trace import MINUTES_PER_DAY, ROW_ID, minute_of_column
 
 BLOCK_MINUTES = 180
 
+_IS_NOTABLE = "NOT calls <=> 0 OR minute = 1"
+
 
 def _minute_columns(invocations: DataFrame) -> dict[int, str]:
     """The quoted name of each minute's column; empty for sparse rows."""
@@ -57,20 +59,24 @@ def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int = BLOCK_MIN
     )
 
 
+def _cells(invocations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    kept = [f"`{name}`" for name in columns]
+    if _minute_columns(invocations):
+        return _unpivot(invocations, kept)
+    return invocations.selectExpr(*kept, "inline_outer(counts)").fillna({"minute": 1})
+
+
 def cells(invocations: DataFrame, *columns: str) -> DataFrame:
     """`columns`, `minute` and `calls` for each count that is not 0, and for some that are.
 
     Every day row gives at least one cell, so a row without calls is not lost.
     """
-    kept = [f"`{name}`" for name in columns]
-    if _minute_columns(invocations):
-        return _unpivot(invocations, kept).where("NOT calls <=> 0 OR minute = 1")
-    return invocations.selectExpr(*kept, "inline_outer(counts)").fillna({"minute": 1})
+    return _cells(invocations, columns).where(_IS_NOTABLE)
 
 
 def busy_cells(invocations: DataFrame, *columns: str) -> DataFrame:
     """`day`, `columns`, `minute`, `calls` and `global_minute` for every count above 0."""
-    busy = cells(invocations, "day", *columns).where(F.col("calls") > 0)
+    busy = _cells(invocations, ["day", *columns]).where(F.col("calls") > 0)
     return busy.withColumn("global_minute", global_minute(F.col("day"), F.col("minute")))
 
 
@@ -87,10 +93,9 @@ def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
     else:
         numbered = [f"monotonically_increasing_id() AS {ROW_ID}", *kept]
         counts = _unpivot(invocations, numbered, MINUTES_PER_DAY)
-    is_zero = F.col("calls").eqNullSafe(0)
-    listed = F.collect_list(F.when(~is_zero, F.struct("minute", "calls")))
+    listed = F.collect_list(F.when(~F.col("calls").eqNullSafe(0), F.struct("minute", "calls")))
     return (
-        counts.where(~is_zero | (F.col("minute") == 1))
+        counts.where(_IS_NOTABLE)
         .groupBy(ROW_ID, *kept)
         .agg(F.sort_array(listed).alias("counts"))
         .drop(ROW_ID)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from emberline.functions.numbers import sum_where
+from emberline.operators.joins import stack
 from emberline.operators.minutes import cells, other_columns, sparse_rows
 from emberline.session import local_frame
 from emberline.trace import FUNCTION_DAY
@@ -78,19 +78,15 @@ def trace_quality_report(
 ) -> DataFrame:
     """Missing ids, repeated keys and rows, and unusable measures, per table and day."""
     function = ("hashapp", "hashfunction")
-    reports = (
+    return stack(
         _quality("daily_invocations", _sparse_with_measure_flags(invocations), function),
         _quality("daily_durations", _with_measure_flags(durations), function),
         _quality("daily_memory", _with_measure_flags(memory), ["hashapp"]),
     )
-    return reduce(DataFrame.unionByName, reports)
 
 
 def reconcile_call_counts(invocations: DataFrame, durations: DataFrame) -> DataFrame:
-    """Each function's daily calls against the runs that its duration rows measured.
-
-    The tables are stacked and summed in one shuffle, so repeated keys add up and never multiply.
-    """
+    """Each function's daily calls against the runs that its duration rows measured."""
     called = cells(invocations, *FUNCTION_DAY).select(
         *FUNCTION_DAY, F.greatest("calls", F.lit(0)).alias("calls")
     )
@@ -102,7 +98,7 @@ def reconcile_call_counts(invocations: DataFrame, durations: DataFrame) -> DataF
         .otherwise("different")
     )
     return (
-        called.unionByName(measured, allowMissingColumns=True)
+        stack(called, measured)
         .dropna(subset=FUNCTION_DAY)
         .groupBy(*FUNCTION_DAY)
         .agg(F.sum("calls").alias("calls"), F.sum("runs").alias("runs"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import bitsets
@@ -71,10 +71,11 @@ def series_stats(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
+    # From here on there is one row per day.
     so_far = Window.orderBy(day)
     all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def figure(of_day, summed: str):
+    def figure(of_day: Column, summed: str) -> Column:
         return F.when(day == WHOLE_TRACE, F.sum(summed).over(all_days)).otherwise(of_day)
 
     return daily.select(

@@ -20,6 +20,7 @@ from emberline.trace import (
     DECLARED_COLUMNS,
     INVOCATIONS,
     MINUTES_PER_DAY,
+    ROW_ID,
     Family,
     column_type,
     minute_of_column,
@@ -153,10 +154,14 @@ def with_file_facts(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
 
 
 def named_column(name: str) -> Column:
-    """A column of typed rows by its normalised header name, declared or passed through."""
+    """A column of typed rows by its normalised header name, declared or passed through.
+
+    One that is named like a column of the store's own gets an underscore at its end.
+    """
     if name in DECLARED_COLUMNS:
         return F.col(name)
-    return F.try_element_at("extras", F.lit(name)).cast(column_type(name)).alias(name)
+    value = F.try_element_at("extras", F.lit(name)).cast(column_type(name))
+    return value.alias(f"{name}_" if name in ("day", "counts", ROW_ID) else name)
 
 
 def family_columns(family: Family, files: Sequence[TraceFile]) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emberline.functions.grid import day_of, trace_hour_of
 from emberline.operators.cold_starts import KEEP_ALIVE_MINUTES, warm_sessions
 from emberline.operators.features import feature_matrix
-from emberline.operators.joins import shuffle_join
+from emberline.operators.joins import shuffle_join, stack
 from emberline.operators.series import distinct_days
 from emberline.sources.table import Table
 from emberline.streaming.runner import Batch, start, start_upserts
@@ -46,8 +46,9 @@ def maintain_hourly_demand(
             counted.append(numbered, ["batch", "day"], **batch.note)
 
         newly_busy = counted.read().where(F.col("batch") == batch.number)
-        changes = batch.rows.select("trace_hour", "global_minute", "invocations").unionByName(
-            newly_busy.select("trace_hour", F.lit(1).alias("functions")), allowMissingColumns=True
+        changes = stack(
+            batch.rows.select("trace_hour", "global_minute", "invocations"),
+            newly_busy.select("trace_hour", F.lit(1).alias("functions")),
         )
         earlier = hours.read() if hours.exists else None
         hours.upsert(_changed_hours(changes, earlier), ["trace_hour"], **batch.note)
@@ -64,8 +65,8 @@ def _changed_hours(changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
     parts = changes.withColumn("is_changed", F.lit(True))
     if earlier is not None:
         minutes = F.explode("minute_calls").alias("global_minute", "invocations")
-        for part in (minutes, F.col("active_functions").alias("functions")):
-            parts = parts.unionByName(earlier.select("trace_hour", part), allowMissingColumns=True)
+        functions = F.col("active_functions").alias("functions")
+        parts = stack(parts, *(earlier.select("trace_hour", part) for part in (minutes, functions)))
     sums = (F.sum("functions").alias("functions"), F.bool_or("is_changed").alias("is_changed"))
     entry = F.when(F.col("global_minute").isNotNull(), F.struct("global_minute", "invocations"))
     return (

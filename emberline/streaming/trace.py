@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.operators.cold_starts import sampled_demand
-from emberline.operators.joins import skew_join
+from emberline.operators.joins import skew_join, stack
 from emberline.operators.latency import latencies, tails, worst_tails
 from emberline.operators.series import distinct_days, sparse_series
 from emberline.sources.deliveries import Deliveries
@@ -82,4 +82,4 @@ def pair_demand_with_latency(
         found = join(new, known)
         pairs.append(found.union(join(old, new)) if pairs.exists else found, **batch.note)
 
-    return start(demand.unionByName(latency, allowMissingColumns=True), pairs, write, every=every)
+    return start(stack(demand, latency), pairs, write, every=every)

@@ -110,7 +110,7 @@ AWKWARD_FILES = [
         '2,"Host Note",1,HashFunction,Count\n5,"a, ""b""",0,f,1\n5,é ✓,0,f,1e3\nx,n,0,f,y\n0,"",0',
     ),
     (csv_name(INVOCATIONS, 12), "HashFunction,Minute 3,3\nf,1,2\ng,1,oops\nh,,5"),
-    (csv_name(INVOCATIONS, 13), "HashFunction\nf\n "),
+    (csv_name(INVOCATIONS, 13), "HashFunction,Counts\nf,none\n "),
     (csv_name(INVOCATIONS, 2), None),
     (csv_name(INVOCATIONS, 15), "HashFunction,1\nf,1"),
     (
