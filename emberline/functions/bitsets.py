@@ -6,6 +6,8 @@ shuffle of its own, runs in streams, and can be stored and merged again later.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,20 @@ def singleton(member: Column) -> Column:
 
 def contains(members: Column, member: Column) -> Column:
     return members.bitwiseAND(singleton(member)) != 0
+
+
+def below(bound: Column) -> Column:
+    """The members from 0 up to but not including `bound`; none if that is null."""
+    all_from_bound = F.call_function("shiftleft", F.lit(-1).cast("bigint"), bound)
+    return F.when(bound >= CAPACITY, -1).when(bound > 0, F.bitwise_not(all_from_bound)).otherwise(0)
+
+
+def following(members: Column, reach: int) -> Column:
+    """Whatever lies 1 to `reach` above a member."""
+    shifted = (F.shiftleft(members, step) for step in range(1, min(reach + 1, CAPACITY)))
+    return reduce(lambda a, b: a.bitwiseOR(b), shifted, F.lit(0))
+
+
+def greatest(members: Column) -> Column:
+    """The greatest member of a set that is not empty."""
+    return F.length(F.bin(members)) - 1

@@ -26,8 +26,13 @@ def hour_of_day(minute: Column) -> Column:
     return F.pmod(trace_hour_of(minute) - 1, HOURS_PER_DAY)
 
 
-def global_minute(day: Column, minute_of_day: Column) -> Column:
-    return (minute_of_day + (day - 1) * MINUTES_PER_DAY).cast("int")
+def minute_of_day(minute: Column) -> Column:
+    """A global minute's place within its day, 1 to 1,440."""
+    return F.pmod(minute - 1, MINUTES_PER_DAY) + 1
+
+
+def global_minute(day: Column, minute: Column) -> Column:
+    return (minute + (day - 1) * MINUTES_PER_DAY).cast("int")
 
 
 def on_days(chosen: int | None, last_day: int) -> Column:

@@ -45,8 +45,8 @@ def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
     if batch in merged:
         log.info("Batch %r is already part of %s.", batch, totals.path)
         return
-    days = distinct_days(identified(rows))
-    earlier = totals.read().where(F.col("day").isin(days)) if totals.exists else None
+    days = distinct_days(identified(rows)) if totals.exists else []
+    earlier = totals.read().where(F.col("day").isin(days)) if days else None
     totals.replace_partitions(minute_totals(rows, earlier), "day", days, batches=[*merged, batch])
 
 

@@ -17,6 +17,7 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -153,8 +154,13 @@ def _grow(
 
 def _roots(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict]:
     """Each tree as nested nodes. Only the JVM side of a model shows gains and inner values."""
-    mapper = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
-    return json.loads(mapper.writeValueAsString([t.rootNode() for t in forest._java_obj.trees()]))
+    roots = [tree.rootNode() for tree in forest._java_obj.trees()]
+    return json.loads(_json_writer(spark).writeValueAsString(roots))
+
+
+@lru_cache(maxsize=1)
+def _json_writer(spark: SparkSession):
+    return spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
 
 
 def _as_tree(root: dict, scale: float, max_leaves: int) -> Tree:

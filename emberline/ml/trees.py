@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 from typing import NamedTuple
 
@@ -115,6 +116,7 @@ class BoostedTrees:
         return scored.withColumn("will_be_invoked", F.col("probability") >= threshold)
 
 
+@lru_cache(maxsize=MAX_TREES // _TREES_PER_LOOKUP + 1)
 def _exit_lookup(trees: Sequence[Tree]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Tables that find a row's leaf in many trees at once (Lucchese et al., "QuickScorer", 2015).
 

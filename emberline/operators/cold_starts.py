@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions import bitsets
-from emberline.functions.grid import day_of, period_of
+from emberline.functions import bitsets, minute_sets
+from emberline.functions.grid import period_of
 from emberline.functions.numbers import nearest_rank
 from emberline.functions.shapes import computed_once
 from emberline.operators.features import STANDARD_PERIOD
@@ -202,31 +202,28 @@ def cold_start_latency(
         busy_cells(invocations, "hashapp", "hashfunction")
         .dropna(subset=FUNCTION_DAY)
         .groupBy(*FUNCTION_DAY)
-        .agg(F.collect_set("global_minute").alias("minutes"))
+        .agg(minute_sets.collect("minute").alias("busy"), F.max("global_minute").alias("last"))
     )
-
-    def is_cold(minute: Column, index: Column) -> Column:
-        return (index == 0) | (minute - F.get("minutes", index - 1) > keep_alive)
-
-    app_wakeups = (
-        functions.select("hashapp", F.explode("minutes").alias("minute"))
-        .groupBy("hashapp")
-        .agg(F.sort_array(F.collect_set("minute")).alias("minutes"))
-        .select("hashapp", F.explode(F.filter("minutes", is_cold)).alias("minute"))
-        .groupBy("hashapp", day_of(F.col("minute")).alias("day"))
-        .agg(F.collect_list("minute").alias("wakeups"))
+    last_before = F.lag("last").over(Window.partitionBy("hashapp").orderBy("day"))
+    wakeups = minute_sets.after_pauses(F.col("busy"), F.col("last_before"), keep_alive)
+    apps = (
+        functions.groupBy("day", "hashapp")
+        .agg(minute_sets.union("busy").alias("busy"), F.max("last").alias("last"))
+        .withColumn("last_before", last_before - (F.col("day") - 1) * MINUTES_PER_DAY)
+        .select("day", "hashapp", wakeups.alias("wakeups"))
     )
     slowest = (
         latencies(durations)
         .groupBy(*FUNCTION_DAY)
         .agg(*(F.max(name).alias(name) for name in ("avg_latency", "tail_latency")))
     )
+    own_wakeups = minute_sets.intersection(F.col("busy"), F.col("wakeups"))
     cold = (
-        skew_join(functions, app_wakeups, ["day", "hashapp"])
+        skew_join(functions, apps, ["day", "hashapp"])
         .select(
             *FUNCTION_DAY,
-            F.size("minutes").alias("busy_minutes"),
-            F.size(F.array_intersect("minutes", "wakeups")).alias("cold_minutes"),
+            minute_sets.size(F.col("busy")).alias("busy_minutes"),
+            computed_once(minute_sets.size(own_wakeups)).alias("cold_minutes"),
         )
         .where(F.col("cold_minutes") > 0)
         .withColumn("cold_share", F.col("cold_minutes") / F.col("busy_minutes"))

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions import bitsets
-from emberline.functions.grid import hour_of_day, on_days, trace_hour_of
+from emberline.functions import minute_sets
+from emberline.functions.grid import hour_of_day, on_days
 from emberline.functions.numbers import sum_where
 from emberline.functions.shapes import computed_once
 from emberline.functions.text import short_id
@@ -75,21 +75,22 @@ def _up_to_last_ids(days: DataFrame, by_ids: list[Column], n_rows: int) -> Colum
 
 def fleet_minute_demand(invocations: DataFrame, last_minute: int = TRACE_MINUTES) -> DataFrame:
     """Calls, busy functions and busy apps in every minute, with the calls of the past hour."""
-    busy = stage(busy_cells(invocations, "hashapp", "hashfunction").drop("day", "minute"))
     minute = F.col("global_minute")
+    # One scan gives both the calls of each minute and the busy minutes of each function's day.
+    totals = checkpoint(
+        busy_cells(invocations, "hashapp", "hashfunction")
+        .groupingSets([[minute], FUNCTION_DAY], minute, *FUNCTION_DAY)
+        .agg(F.sum("calls").alias("calls"), minute_sets.collect("minute").alias("busy"))
+    )
+    functions = totals.dropna(subset=FUNCTION_DAY)
+    apps = (
+        totals.where(F.col("hashapp").isNotNull())
+        .groupBy("day", "hashapp")
+        .agg(minute_sets.union("busy").alias("busy"))
+    )
 
-    def one_per_busy_minute(name: str, *keys: str) -> DataFrame:
-        # A key's minutes cross the shuffle as one bit set per hour, not as one row each.
-        hour_start = (F.col("hour") - 1) * MINUTES_PER_HOUR + 1
-        minutes = F.explode(F.sequence(hour_start, hour_start + (MINUTES_PER_HOUR - 1)))
-        return (
-            busy.dropna(subset=keys)
-            .groupBy(*keys, trace_hour_of(minute).alias("hour"))
-            .agg(F.bit_or(bitsets.singleton(minute)).alias("minutes"))
-            .select("minutes", minutes.alias("global_minute"))
-            .where(bitsets.contains(F.col("minutes"), minute))
-            .select(minute, F.lit(1).alias(name))
-        )
+    def one_per_busy_minute(days: DataFrame, name: str) -> DataFrame:
+        return minute_sets.one_row_per_minute(days, "busy").withColumn(name, F.lit(1))
 
     measures = ("calls", "active_functions", "active_apps")
     calendar = invocations.sparkSession.range(1, last_minute + 1, numPartitions=1).select(
@@ -100,9 +101,9 @@ def fleet_minute_demand(invocations: DataFrame, last_minute: int = TRACE_MINUTES
     return (
         stack(
             calendar,
-            busy.select(minute, "calls"),
-            one_per_busy_minute("active_functions", "hashapp", "hashfunction"),
-            one_per_busy_minute("active_apps", "hashapp"),
+            totals.select(minute, "calls"),
+            one_per_busy_minute(functions, "active_functions"),
+            one_per_busy_minute(apps, "active_apps"),
         )
         .where(minute.between(1, last_minute))
         .groupBy(minute)

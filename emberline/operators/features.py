@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import bitsets
+from emberline.functions.shapes import one_row_each
 from emberline.operators.minutes import busy_cells
 from emberline.operators.series import identified
 from emberline.trace import FEATURES, MINUTES_PER_DAY
@@ -50,28 +51,28 @@ class Period:
 STANDARD_PERIOD = Period()
 
 
-def _contributions(period: Period, calls: Column, n_rows: Column, peak: Column) -> list[Column]:
-    """What some activity on a `day` adds to each total."""
-    day = F.col("day")
-    history = day.between(period.first_day, period.cutoff_day)
+def _contributions(period: Period, is_known: Column | bool = True) -> dict[str, Column]:
+    """What a series row adds to each total. A row that is not known yet adds no history."""
+    day, calls = F.col("day"), F.col("invocations")
+    history = day.between(period.first_day, period.cutoff_day) & is_known
     horizon = day > period.cutoff_day
     if period.horizon_days is not None:
         horizon &= day <= period.cutoff_day + period.horizon_days
     parts = {
         "total_invocations": (history, calls),
-        "active_minutes": (history, n_rows),
+        "active_minutes": (history, 1),
         "active_days": (history, bitsets.singleton(day)),
-        "max_invocations": (history, peak),
+        "max_invocations": (history, calls),
         "recent_invocations": (history & (day > period.cutoff_day - period.edge_days), calls),
         "early_invocations": (history & (day < period.first_day + period.edge_days), calls),
         "horizon_invocations": (horizon, calls),
     }
-    return [F.when(when, value).otherwise(0).alias(name) for name, (when, value) in parts.items()]
+    return {name: F.when(when, value).otherwise(0) for name, (when, value) in parts.items()}
 
 
 def row_totals(period: Period = STANDARD_PERIOD) -> list[Column]:
     """The totals of a single series row. A repeated minute counts as another active minute."""
-    return _contributions(period, F.col("invocations"), F.lit(1), F.col("invocations"))
+    return [value.alias(name) for name, value in _contributions(period).items()]
 
 
 def merged_totals() -> list[Column]:
@@ -126,30 +127,18 @@ def features_as_known(
 ) -> DataFrame:
     """The matrix at each `cutoff_day`, from only the history that had arrived by then.
 
-    The series is read once and reduced to daily sums before it is copied for each cutoff.
+    The totals of all cutoffs stand side by side in one row per function, so they share one scan
+    and one shuffle.
     """
-    daily = (
-        identified(series)
-        .groupBy("hashfunction", "day", "arrival_day")
-        .agg(
-            F.sum("invocations").alias("calls"),
-            F.count("*").alias("n_rows"),
-            F.max("invocations").alias("peak"),
-        )
-    )
 
-    def at(cutoff_day: int) -> Column:
+    def totals_at(cutoff_day: int) -> dict[str, Column]:
         period = Period(cutoff_day=cutoff_day, horizon_days=horizon_days)
-        parts = _contributions(period, F.col("calls"), F.col("n_rows"), F.col("peak"))
-        return F.struct(F.lit(cutoff_day).alias("cutoff_day"), *parts)
+        parts = _contributions(period, is_known=F.col("arrival_day") <= cutoff_day)
+        totals = {name: _MERGE[name](value) for name, value in parts.items()}
+        return {"cutoff_day": F.lit(cutoff_day), **totals}
 
-    cutoff = F.col("cutoff_day")
-    totals = (
-        daily.select("*", F.inline(F.array(*map(at, sorted(set(cutoff_days))))))
-        .where((F.col("arrival_day") <= cutoff) | (F.col("day") > cutoff))
-        .groupBy(cutoff, "hashfunction")
-        .agg(*merged_totals())
-    )
+    by_cutoff = one_row_each(*map(totals_at, sorted(set(cutoff_days))))
+    totals = identified(series).groupBy("hashfunction").agg(by_cutoff)
     return features_of(totals, "cutoff_day", "hashfunction")
 
 

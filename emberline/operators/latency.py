@@ -11,7 +11,7 @@ from emberline.functions.grid import on_days
 from emberline.functions.numbers import sum_where
 from emberline.functions.text import short_id
 from emberline.operators.joins import skew_join
-from emberline.operators.minutes import sparse_rows
+from emberline.operators.minutes import call_totals
 from emberline.operators.ranking import exact_percentile, running_totals, top_per_group
 from emberline.session import checkpoint
 from emberline.trace import FUNCTION_DAY, TRACE_DAYS
@@ -61,19 +61,7 @@ def latency_outliers(durations: DataFrame, day: int | None = None, k: int = 10)
 
 def demand_latency_join(invocations: DataFrame, durations: DataFrame) -> DataFrame:
     """Each called day row's demand beside every duration row of its day and function."""
-    total = F.aggregate("busy", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    demand = (
-        sparse_rows(invocations, *FUNCTION_DAY, "trigger")
-        .withColumn("busy", F.filter("counts.calls", lambda calls: calls > 0))
-        .where(F.size("busy") > 0)
-        .select(
-            *FUNCTION_DAY,
-            "trigger",
-            total.alias("calls"),
-            F.size("busy").alias("busy_minutes"),
-            F.array_max("busy").alias("peak_calls"),
-        )
-    )
+    demand = call_totals(invocations, *FUNCTION_DAY, "trigger").where(F.col("calls") > 0)
     return skew_join(checkpoint(demand), latencies(durations), FUNCTION_DAY, both_sides=True)
 
 

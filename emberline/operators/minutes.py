@@ -6,7 +6,8 @@ the `minute` and `calls` of each count that is not 0, in order; an unknown count
 
 Wide rows are read as eight blocks of columns, each with its own pruned scan. The code that Spark
 generates for 1,440 columns at once is too large to run well. The blocks share one small piece of
-code, which reads a count in about a third of the time.
+code, which reads a count in about a third of the time. A block of only zeros, which is the usual
+case, is never taken apart into its minutes.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def other_columns(invocations: DataFrame) -> list[str]:
     return [name for name in names if name not in ("counts", ROW_ID) and not minute_of_column(name)]
 
 
-def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int = BLOCK_MINUTES) -> DataFrame:
-    """The `kept` expressions of wide rows, with every `minute` and its `calls`."""
+def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int) -> DataFrame:
+    """The `kept` expressions of wide rows, with `minute` and `calls`. Some zeros are left out."""
     found = _minute_columns(invocations)
 
     def block(first: int) -> DataFrame:
@@ -51,18 +52,20 @@ def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int = BLOCK_MIN
             *kept, f"array({first}) AS _first", f"CAST(array({counts}) AS array<bigint>) AS _counts"
         )
 
+    is_quiet = F.col("_counts") == F.array_repeat(F.lit(0).cast("bigint"), width)
+    counts = F.when(is_quiet, F.array(F.lit(0))).otherwise(F.col("_counts"))
     return (
         reduce(DataFrame.union, map(block, range(1, MINUTES_PER_DAY + 1, width)))
-        .select("*", F.posexplode_outer("_counts").alias("minute", "calls"))
+        .select("*", F.posexplode_outer(counts).alias("minute", "calls"))
         .withColumn("minute", F.col("_first")[0] + F.col("minute"))
         .drop("_first", "_counts")
     )
 
 
-def _cells(invocations: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _cells(invocations: DataFrame, columns: Sequence[str], width: int = BLOCK_MINUTES) -> DataFrame:
     kept = [f"`{name}`" for name in columns]
     if _minute_columns(invocations):
-        return _unpivot(invocations, kept)
+        return _unpivot(invocations, kept, width)
     return invocations.selectExpr(*kept, "inline_outer(counts)").fillna({"minute": 1})
 
 
@@ -80,26 +83,37 @@ def busy_cells(invocations: DataFrame, *columns: str) -> DataFrame:
     return busy.withColumn("global_minute", global_minute(F.col("day"), F.col("minute")))
 
 
-def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
-    """`columns` and sparse `counts` of each day row, repeated rows included.
+def _per_row(invocations: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`columns` of each day row, repeated rows included, with `aggregates` of its `cells`.
 
     Wide rows can be read in blocks only if they have a `ROW_ID` to bring those together again.
     """
     kept = [f"`{name}`" for name in columns]
-    if not _minute_columns(invocations):
-        return invocations.selectExpr(*kept, "counts")
     if ROW_ID in invocations.columns:
-        counts = _unpivot(invocations, [ROW_ID, *kept])
+        found = _cells(invocations, [ROW_ID, *columns])
     else:
-        numbered = [f"monotonically_increasing_id() AS {ROW_ID}", *kept]
-        counts = _unpivot(invocations, numbered, MINUTES_PER_DAY)
-    listed = F.collect_list(F.when(~F.col("calls").eqNullSafe(0), F.struct("minute", "calls")))
-    return (
-        counts.where(_IS_NOTABLE)
-        .groupBy(ROW_ID, *kept)
-        .agg(F.sort_array(listed).alias("counts"))
-        .drop(ROW_ID)
+        numbered = invocations.withColumn(ROW_ID, F.monotonically_increasing_id())
+        found = _cells(numbered, [ROW_ID, *columns], MINUTES_PER_DAY)
+    return found.where(_IS_NOTABLE).groupBy(ROW_ID, *kept).agg(*aggregates).drop(ROW_ID)
+
+
+def call_totals(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of each day row with calls, and its `calls`, `busy_minutes` and `peak_calls`."""
+    busy = F.when(F.col("calls") > 0, F.col("calls"))
+    totals = (
+        F.sum(busy).alias("calls"),
+        F.count(busy).cast("int").alias("busy_minutes"),
+        F.max(busy).alias("peak_calls"),
     )
+    return _per_row(invocations, columns, *totals).where(F.col("busy_minutes") > 0)
+
+
+def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and sparse `counts` of each day row."""
+    if not _minute_columns(invocations):
+        return invocations.select(*(f"`{name}`" for name in columns), "counts")
+    listed = F.collect_list(F.when(~F.col("calls").eqNullSafe(0), F.struct("minute", "calls")))
+    return _per_row(invocations, columns, F.sort_array(listed).alias("counts"))
 
 
 def dense_counts() -> Column:

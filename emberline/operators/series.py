@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions import bitsets
-from emberline.functions.grid import day_of, trace_hour_of
+from emberline.functions import bitsets, minute_sets
+from emberline.functions.grid import day_of, minute_of_day
 from emberline.operators.minutes import busy_cells
 from emberline.operators.ranking import running_totals
 from emberline.session import collect_bounded, local_frame
@@ -35,6 +35,16 @@ def distinct_days(rows: DataFrame, column: str = "day") -> list[int]:
     return sorted(day for (day,) in found)
 
 
+def function_days(series: DataFrame) -> DataFrame:
+    """Each function's `calls` and the set of its `busy` minutes, for every day with any."""
+    return (
+        identified(series)
+        .withColumn("minute", minute_of_day(F.col("global_minute")))
+        .groupBy("hashfunction", "day")
+        .agg(F.sum("invocations").alias("calls"), minute_sets.collect("minute").alias("busy"))
+    )
+
+
 def minute_totals(series: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One row per function and minute, added to `earlier` totals with the same columns."""
     keys, sums = ("hashfunction", "global_minute", "day"), ("invocations", "n_rows", "n_late")
@@ -102,20 +112,9 @@ def arrival_completeness(series: DataFrame) -> DataFrame:
 
 def function_daily_activity(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
     """A calendar per function from its first day on, quiet days included."""
-    minute = F.col("global_minute")
-    hourly = (
-        identified(series)
-        .groupBy("hashfunction", "day", trace_hour_of(minute))
-        .agg(
-            F.sum("invocations").alias("calls"),
-            F.bit_count(F.bit_or(bitsets.singleton(minute))).alias("busy_minutes"),
-        )
-    )
-    # A function now has one row per hour at most, so one more shuffle serves both groupings.
     active_days = (
-        hourly.repartition("hashfunction")
-        .groupBy("hashfunction", "day")
-        .agg(F.sum("calls").alias("calls"), F.sum("busy_minutes").alias("busy_minutes"))
+        function_days(series)
+        .withColumn("busy_minutes", minute_sets.size(F.col("busy")).cast("bigint"))
         .groupBy("hashfunction")
         .agg(F.sort_array(F.collect_list(F.struct("day", "calls", "busy_minutes"))).alias("days"))
     )
@@ -139,6 +138,8 @@ def function_daily_activity(series: DataFrame, last_day: int = TRACE_DAYS) -> Da
 
 def function_retention(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
     """For the functions first seen on each day, how many are called on every later day."""
+    if last_day > bitsets.CAPACITY:
+        raise ValueError(f"Retention can be followed for up to {bitsets.CAPACITY} days.")
     day = F.col("day")
     return (
         identified(series)
@@ -146,7 +147,7 @@ def function_retention(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFra
         .agg(
             F.min(day).alias("first_day"),
             F.max(day).alias("final_day"),
-            F.bit_or(bitsets.singleton(day)).alias("days"),
+            F.bit_or(F.when(day <= last_day, bitsets.singleton(day))).alias("days"),
         )
         .where(F.col("first_day") <= last_day)
         .withColumn("day", F.explode(F.sequence("first_day", F.lit(last_day))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from emberline.operators import cold_starts, demand, latency, memory, minutes, quality
@@ -28,6 +30,8 @@ ON_DAY_ROWS = {
     "series": lambda days, data: sparse_series(days),
     "features": lambda days, data: app_function_features(days),
     "chart": lambda days, data: demand.fleet_demand(days, day=4),
+    "minutes": lambda days, data: demand.fleet_minute_demand(days),
+    "latency": lambda days, data: latency.demand_latency_join(days, data.durations()),
     "triggers": lambda days, data: demand.trigger_hourly_profile(days),
     "samples": lambda days, data: cold_starts.sampled_demand(days),
     "reconcile": lambda days, data: quality.reconcile_call_counts(days, data.durations()),
@@ -96,3 +100,25 @@ def test_a_sibling_keeps_an_app_warm_across_midnight(spark):
     days = day_rows(spark, [(1, "a", "f", {1435: 1}), (2, "a", "g", {5: 1, 16: 1})])
     found = cold_starts.cold_start_latency(days, frame(spark, "daily_durations", "day", []))
     assert rows(found, "hashfunction", "busy_minutes", "cold_minutes") == [("f", 1, 1), ("g", 2, 1)]
+
+
+@pytest.mark.parametrize("keep_alive", [0, 1, 10, 59, 60, 64, 200, 2000])
+def test_cold_minutes_equal_checking_every_minute(spark, keep_alive):
+    rng = random.Random(keep_alive)
+    edges = [1, 2, 59, 60, 61, 64, 65, 120, 121, 1380, 1381, 1439, 1440]
+    busy = {
+        (day, app, function): {*rng.sample(edges, 3), *rng.sample(range(1, 1441), size)}
+        for day in (1, 2, 4, 7)
+        for app, size in (("rare", 0), ("usual", 8), ("busy", 200))
+        for function in "fg"
+    }
+    expected = []
+    for (day, app, function), own in busy.items():
+        of_app = {(d - day) * 1440 + m for (d, a, _), ms in busy.items() if a == app for m in ms}
+        cold = sum(of_app.isdisjoint(range(minute - keep_alive, minute)) for minute in own)
+        expected += [(day, app, function, len(own), cold)] if cold else []
+
+    days = day_rows(spark, [(*key, dict.fromkeys(own, 1)) for key, own in busy.items()] * 2)
+    durations = frame(spark, "daily_durations", "day", [])
+    found = cold_starts.cold_start_latency(days, durations, keep_alive)
+    assert rows(found, *found.columns[:5]) == sorted(expected)
