@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import end_to_end, features, ingest, serving, training
-from emberline.jobs.series import combine_series
+from emberline.jobs.series import combine_series, merge_daily_batches, refresh_function_sketches
 from emberline.ml.boosting import Settings
 from emberline.operators import file_reports
 from emberline.operators.features import feature_matrix
+from emberline.operators.sketches import active_functions_by_range
 from emberline.plans import all_queries
 from emberline.session import build_session
 from emberline.sources.dataset import Dataset
@@ -31,6 +33,13 @@ def _output(data: Dataset, name: str) -> Table:
     return table
 
 
+def _stored(data: Dataset, name: str) -> Table:
+    table = data.store.table if name == "store" else Table(data.spark, data.path(name))
+    if not table.exists:
+        raise FileNotFoundError(f"No job has written a table at {table.path}.")
+    return table
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(args.learning_rate, args.max_leaves, max_trees=args.max_trees)
 
@@ -40,6 +49,12 @@ def _ingest(data: Dataset, args: Arguments) -> DataFrame:
     return ingest.ingest_folder(data.spark, args.csv_folder, data.store.table.path, args.replace)
 
 
+def _correct(data: Dataset, args: Arguments) -> DataFrame:
+    """Merge a folder's duration files by key into corrected_durations, newest line first."""
+    tables = _output(data, "corrected_durations"), _output(data, "keyless_durations")
+    return ingest.upsert_durations(from_folder(data.spark, args.csv_folder), *tables)
+
+
 def _inventory(data: Dataset, args: Arguments) -> DataFrame:
     """List the stored tables, and the days that are missing or empty."""
     return file_reports.table_inventory(data.store.rows(), data.store.files).orderBy("table_name")
@@ -68,11 +83,31 @@ def _refresh(data: Dataset, args: Arguments) -> None:
     features.refresh_totals(data.series(), _output(data, "function_totals"))
 
 
+def _merge(data: Dataset, args: Arguments) -> None:
+    """Add the new daily batches of minute_series, late rows too, to the table minute_totals."""
+    merge_daily_batches(data.series(), _output(data, "minute_totals"))
+
+
+def _backfill(data: Dataset, args: Arguments) -> DataFrame:
+    """Rebuild the features as they stood on some days, in the table cutoff_features."""
+    return features.backfill_features(data.series(), args.days, _output(data, "cutoff_features"))
+
+
+def _sketch(data: Dataset, args: Arguments) -> DataFrame:
+    """Update the table function_sketches, and estimate the functions in each range of days."""
+    daily = refresh_function_sketches(data.series(), _output(data, "function_sketches"))
+    return active_functions_by_range(daily).orderBy("first_day", "last_day")
+
+
 def _train(data: Dataset, args: Arguments) -> None:
     """Train on minute_series and save the model as model_trees."""
     matrix, path = feature_matrix(data.series()), _output(data, "model_trees").path
     if args.continue_from:
         training.continue_model(matrix, args.continue_from, path, _settings(args))
+    elif args.recalibrate:
+        training.recalibrate(matrix, args.recalibrate, path)
+    elif args.tune:
+        training.tune(matrix, path, _output(data, "tuning_predictions"), settings=_settings(args))
     elif args.at_once:
         training.train_at_once(matrix, path, _settings(args))
     else:
@@ -97,6 +132,16 @@ def _score(data: Dataset, args: Arguments) -> DataFrame:
     return serving.score_functions(matrix, data.path("model_trees"), _output(data, "scores"))
 
 
+def _notes(data: Dataset, args: Arguments) -> None:
+    """Print what a job noted with its table, such as the settings and metrics of model_trees."""
+    print(json.dumps(_stored(data, args.table_name).notes, indent=2))
+
+
+def _compact(data: Dataset, args: Arguments) -> None:
+    """Rewrite a table, or the store, in few files. Stop whatever writes to it first."""
+    _stored(data, args.table_name).compact()
+
+
 def _query(data: Dataset, args: Arguments) -> DataFrame:
     """Run a ready-made query."""
     query = all_queries()[args.name]
@@ -109,7 +154,6 @@ def _query(data: Dataset, args: Arguments) -> DataFrame:
 
 # Each stream's job, and what that takes before its output table.
 _STREAMS = {
-    "series": (trace.extend_series, ["daily_invocations"]),
     "latency_outliers": (trace.track_latency_outliers, ["daily_durations"]),
     "cold_start_feed": (trace.pair_demand_with_latency, ["daily_invocations", "daily_durations"]),
     "features": (series.maintain_features, ["minute_series"]),
@@ -126,6 +170,9 @@ def _stream(data: Dataset, args: Arguments) -> None:
     if args.name == "store":
         delivered = from_tables(data.read("trace_files"), data.stream("trace_lines"))
         query = trace.ingest_lines(delivered, data.store, args.every)
+    elif args.name == "series":
+        days = data.stream("daily_invocations")
+        query = trace.extend_series(days, data.path("live_series"), args.every)
     else:
         start, names = _STREAMS[args.name]
         inputs = [data.path(n) if n == "model_trees" else data.stream(n) for n in names]
@@ -149,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load, run, train = command(_ingest), command(_run), command(_train, shows_rows=False)
-    for sub in (load, run):
+    for sub in (load, run, command(_correct)):
         sub.add_argument("csv_folder")
     load.add_argument("--replace", action="store_true", help="let a redelivery replace its day")
     for sub in (run, train):
@@ -159,15 +206,20 @@ def _parser() -> argparse.ArgumentParser:
     how = train.add_mutually_exclusive_group()
     how.add_argument("--at-once", action="store_true", help="use all rows together, not chunks")
     how.add_argument("--continue-from", metavar="MODEL", help="add trees to this stored model")
+    how.add_argument("--recalibrate", metavar="MODEL", help="only rescale this stored model")
+    how.add_argument("--tune", action="store_true", help="keep the best of four rates and sizes")
 
-    for job in (_combine, _refresh):
+    for job in (_combine, _refresh, _merge):
         command(job, shows_rows=False)
-    for job in (_predict, _score, _inventory, _quarantine):
+    for job in (_predict, _score, _sketch, _inventory, _quarantine):
         command(job)
+    command(_backfill).add_argument("days", type=int, nargs="+", metavar="CUTOFF_DAY")
     command(_schema).add_argument("table_name")
+    for job in (_notes, _compact):
+        command(job, shows_rows=False).add_argument("table_name")
 
     stream = command(_stream, shows_rows=False)
-    stream.add_argument("name", choices=["store", *_STREAMS])
+    stream.add_argument("name", choices=["store", "series", *_STREAMS])
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"')
 
     queries = all_queries()

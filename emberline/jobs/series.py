@@ -50,6 +50,12 @@ def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
     totals.replace_partitions(minute_totals(rows, earlier), "day", days, batches=[*merged, batch])
 
 
+def merge_daily_batches(series: DataFrame, totals: Table) -> None:
+    """`merge_series_rows` for each `arrival_day` of `series`, whose rows must all be there."""
+    for day in distinct_days(series, "arrival_day"):
+        merge_series_rows(series.where(F.col("arrival_day") == day), f"day {day}", totals)
+
+
 def refresh_function_sketches(rows: DataFrame, daily: Table) -> DataFrame:
     """Fold series rows into the stored sketch of each day. Rows offered again change nothing."""
     found = sketches.daily_function_sketches(rows)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emberline.functions.shapes import one_row_each
 from emberline.ml import metrics
 from emberline.ml.boosting import Settings, boost, squared_loss
-from emberline.ml.logistic import LogisticModel
+from emberline.ml.logistic import LogisticModel, fit_line
 from emberline.ml.trees import BoostedTrees
 from emberline.operators import sampling
 from emberline.operators.features import (
@@ -163,6 +163,29 @@ def continue_model(
     return Trained(stored.score(rows), report)
 
 
+def recalibrate(
+    matrix: DataFrame, old_path: str, new_path: str, settings: Settings = DEFAULTS
+) -> Trained:
+    """Rescale a stored model so that its probabilities match how often functions are called.
+
+    Class weights and age distort them even where they still rank well. The result is an ordinary
+    model, which is served like any other. Predictions have `old_probability` beside the new one.
+    """
+    old = BoostedTrees.load(matrix.sparkSession, old_path)
+    holdout, report = _labelled_holdout(matrix, settings.seed)
+    slope, intercept = fit_line(holdout.train, old.margin())
+    model = old.rescaled(slope, intercept)
+    errors = holdout.validation.select(
+        *((trees.probability() - F.col("label")) ** 2 for trees in (old, model))
+    )
+    before, after = errors.toDF("old", "new").agg(F.avg("old"), F.avg("new")).first()
+    report |= {"slope": slope, "intercept": intercept}
+    report |= {"brier_score_before": before, "brier_score": after}
+    stored = _save(matrix.sparkSession, model, new_path, settings, report)
+    rows = holdout.rows.withColumn("old_probability", old.probability())
+    return Trained(stored.score(rows), report)
+
+
 def cross_validate(matrix: DataFrame, settings: Settings = DEFAULTS, n_folds: int = 3) -> Trained:
     """Give each function a `probability` from a model that learnt from the other folds only."""
     matrix = checkpoint(matrix)

@@ -33,6 +33,7 @@ from emberline.session import checkpoint
 from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
+_MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -109,10 +110,11 @@ def boost(
 def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows in an arrangement that depends on them alone, so that a seed fixes the samples.
 
-    Every partition sends its own histograms, so their number grows more slowly than the rows.
+    Every partition sends its own histograms, so their number grows more slowly than the rows,
+    until they are as large as one task should hold.
     """
     examples = rows.select("hashfunction", *FEATURES, "label", "weight")
-    n_partitions = math.isqrt(n_rows // 2500) + 1
+    n_partitions = max(math.isqrt(n_rows // 2500), n_rows // _MAX_PARTITION_ROWS) + 1
     arranged = examples.repartition(n_partitions, "hashfunction")
     return checkpoint(arranged.sortWithinPartitions(examples.columns).drop("hashfunction"))
 

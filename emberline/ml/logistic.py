@@ -75,6 +75,18 @@ class LogisticModel:
         return 1 / (1 + F.exp(-margin))
 
 
+def fit_line(rows: DataFrame, score: Column, penalty: float = 1e-4) -> tuple[float, float]:
+    """The slope and intercept that best turn `score` into the log-odds of `label` (Platt, 1999).
+
+    The slight `penalty` keeps both finite where the score separates the labels completely.
+    """
+    examples = checkpoint(
+        rows.select(F.array(score, F.lit(1.0)).alias("x"), "label").groupBy("x", "label").count()
+    )
+    slope, intercept = _newton(examples, np.full(2, 2 * penalty))
+    return slope, intercept
+
+
 def _newton(examples: DataFrame, ridge: np.ndarray) -> list[float]:
     """The optimal weights of the inputs `x`, by Newton's method with one aggregate per step.
 

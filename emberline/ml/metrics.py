@@ -13,6 +13,7 @@ from emberline.functions.shapes import melt, one_row_each
 from emberline.ml.trees import BoostedTrees
 from emberline.operators.joins import shuffle_join
 from emberline.operators.ranking import SLICE, in_slices
+from emberline.operators.sampling import with_strangers
 from emberline.session import checkpoint, local_frame
 from emberline.trace import FEATURES
 
@@ -243,6 +244,27 @@ def feature_importance(trees: DataFrame) -> DataFrame:
     )
 
 
+def permutation_importance(matrix: DataFrame, model: BoostedTrees) -> DataFrame:
+    """The model's `auc` with one feature's values shuffled among the rows, and the `auc_lost`.
+
+    Split gains tell what a model leant on when it was trained. This tells what it needs today.
+    """
+
+    def variant(shuffled: str | None) -> dict[str, Column]:
+        values = {n: F.col("stranger")[n] if n == shuffled else F.col(n) for n in FEATURES}
+        return {"feature": F.lit(shuffled), **values}
+
+    variants = one_row_each(*map(variant, (*FEATURES, None)))
+    scores = model.score(with_strangers(checkpoint(matrix)).select("label", variants))
+    # The window has ten rows, and the one without a shuffled feature comes first.
+    intact = F.first("auc").over(Window.orderBy("feature"))
+    return (
+        roc_auc_by(scores, "feature")
+        .select("feature", "auc", (intact - F.col("auc")).alias("auc_lost"))
+        .where(F.col("feature").isNotNull())
+    )
+
+
 def calibration(answers: DataFrame, called: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per band of `probability`, how often the function asked about was among those `called`."""
     p = F.col("probability")

@@ -78,6 +78,15 @@ class BoostedTrees:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, enumerate(self.trees, start=1), SCHEMAS["model_trees"])
 
+    def rescaled(self, slope: float, intercept: float) -> BoostedTrees:
+        """The model whose margin is `slope` times this one's plus `intercept`."""
+
+        def scaled(node: Node) -> Node:
+            return node if node.feature else Node(leaf_value=slope * node.leaf_value)
+
+        trees = (tuple(map(scaled, tree)) for tree in self.trees)
+        return BoostedTrees((*trees, (Node(leaf_value=intercept),)))
+
     def margins(self, sizes: Sequence[int]) -> Column:
         """An array of a row's margins under the first n trees, for each n in `sizes`."""
         lookups = [_exit_lookup(trees) for trees in batched(self.trees, _TREES_PER_LOOKUP)]

@@ -61,8 +61,8 @@ def latency_outliers(durations: DataFrame, day: int | None = None, k: int = 10)
 
 def demand_latency_join(invocations: DataFrame, durations: DataFrame) -> DataFrame:
     """Each called day row's demand beside every duration row of its day and function."""
-    demand = call_totals(invocations, *FUNCTION_DAY, "trigger").where(F.col("calls") > 0)
-    return skew_join(checkpoint(demand), latencies(durations), FUNCTION_DAY, both_sides=True)
+    demand = checkpoint(call_totals(invocations, *FUNCTION_DAY, "trigger"))
+    return skew_join(demand, latencies(durations), FUNCTION_DAY, both_sides=True)
 
 
 def owner_usage_rollup(durations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import on_days
+from emberline.functions.numbers import sum_where
 from emberline.functions.text import short_id
 from emberline.operators.joins import shuffle_join, stack
 from emberline.operators.latency import compute_seconds, is_measured
@@ -94,6 +95,38 @@ def app_memory_efficiency(
     )
 
 
+def app_memory_limits(
+    memory: DataFrame, cutoff_day: int, headroom: float = 0.25, step_mb: int = 128
+) -> DataFrame:
+    """A memory limit for each app, set from its readings up to `cutoff_day` and tried on the rest.
+
+    The limit is the app's highest 99th percentile plus `headroom`, rounded up to whole steps. A
+    later reading breaches it if its maximum lies above.
+    """
+    is_known = F.col("day") <= cutoff_day
+    steps = F.greatest(F.ceil(F.col("p99_mem") * (1 + headroom) / step_mb), F.lit(1))
+    named = readings(memory).where(F.col("hashapp").isNotNull())
+    limits = (
+        named.where(is_known)
+        .groupBy("hashapp")
+        .agg(F.avg(READING).alias("avg_mem"), F.max(f"{READING}_pct99").alias("p99_mem"))
+        .where(F.col("p99_mem").isNotNull())
+        .withColumn("limit_mb", steps * step_mb)
+        .withColumn("utilisation", F.col("avg_mem") / F.col("limit_mb"))
+    )
+    # However many readings an app has, it brings one row per step of memory to the join.
+    needed = (F.ceil(F.col(f"{READING}_pct100") / step_mb) * step_mb).alias("needed_mb")
+    later = named.where(~is_known).groupBy("hashapp", needed).count()
+    return (
+        shuffle_join(limits, later, ["hashapp"], "left")
+        .groupBy(*limits.columns)
+        .agg(
+            sum_where(F.col("needed_mb").isNotNull(), "count").alias("later_readings"),
+            sum_where(F.col("needed_mb") > F.col("limit_mb"), "count").alias("later_breaches"),
+        )
+    )
+
+
 def reclaimable_app_memory(scores: DataFrame, memory: DataFrame, cutoff_day: int) -> DataFrame:
     """The apps in which no scored function is expected to be called, with the memory they hold."""
     held = readings(memory, cutoff_day).groupBy("hashapp").agg(F.avg(READING).alias("avg_mem"))

@@ -1,4 +1,4 @@
-"""Seeded hold-outs, chunks and folds of exact sizes.
+"""Seeded hold-outs, chunks and folds of exact sizes, and permutations.
 
 Functions are shuffled by a hash of seed and id, so a draw does not depend on the order or the
 partitioning of the rows. The input is read twice; pass a table or a checkpoint.
@@ -13,7 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import shuffle_join
 from emberline.session import collect_bounded, local_frame
+from emberline.trace import FEATURES
 
 SEED = 42
 TRAIN, VALIDATION = "train", "validation"
@@ -71,6 +73,14 @@ def training_chunks(matrix: DataFrame, n_chunks: int = 5, seed: int = SEED) -> D
     return numbered.withColumn("chunk", chunk).drop("_place")
 
 
+def with_strangers(matrix: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add `stranger`: the features of another function, each being lent to exactly one."""
+    numbered, sizes = _shuffle(matrix, F.lit(0), f"strangers {seed}")
+    next_place = ((F.col("_place") + 1) % max(sizes.total(), 1)).alias("_place")
+    lent = numbered.select(next_place, F.struct(*FEATURES).alias("stranger"))
+    return shuffle_join(numbered, lent, ["_place"]).drop("_place")
+
+
 def class_weight(positives: Column, negatives: Column) -> Column:
     """1 for a row of the commoner label, and the ratio of the class sizes for the rarer one."""
     own = F.when(F.col("label") == 1, positives).otherwise(negatives)

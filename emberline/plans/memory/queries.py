@@ -31,6 +31,11 @@ def app_memory_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.app_memory_efficiency(data.memory(), data.invocations(), data.durations())
 
 
+def app_memory_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A memory limit for each app from days 1 to 10, and how often later readings exceed it."""
+    return memory.app_memory_limits(Dataset(spark, data_dir).memory(), STANDARD_PERIOD.cutoff_day)
+
+
 def reclaimable_app_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apps in which the stored model expects no call, with the memory that they would free."""
     data = Dataset(spark, data_dir)

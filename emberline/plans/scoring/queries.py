@@ -83,6 +83,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.feature_importance(Dataset(spark, data_dir).read("model_trees"))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much AUC the model loses on today's functions when each feature in turn is shuffled."""
+    matrix = build_feature_matrix(spark, data_dir)
+    return metrics.permutation_importance(matrix, _model(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each decision threshold would cost in missed and needlessly kept functions."""
     return metrics.threshold_sweep(_scores(spark, data_dir))

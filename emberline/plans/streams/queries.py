@@ -28,9 +28,10 @@ def stream_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sparse_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a stored sparse series as wide day rows arrive."""
     rows = Dataset(spark, data_dir).stream("daily_invocations")
-    table = scratch_table(spark, "series")
-    trace.extend_series(rows, table).awaitTermination()
-    return table.read()
+    path = new_folder(spark, "series")
+    trace.extend_series(rows, path).awaitTermination()
+    schema = "hashfunction string, invocations bigint, global_minute int, day int"
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

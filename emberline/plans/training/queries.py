@@ -43,6 +43,15 @@ def continue_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.predictions.select(*_HELD_OUT, "old_probability", new_probability)
 
 
+def recalibrate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescale the stored model so that its probabilities match how often calls really come."""
+    matrix = build_feature_matrix(spark, data_dir)
+    stored = Dataset(spark, data_dir).path("model_trees")
+    trained = training.recalibrate(matrix, stored, new_folder(spark, "model"))
+    new_probability = F.col("probability").alias("new_probability")
+    return trained.predictions.select(*_HELD_OUT, "old_probability", new_probability)
+
+
 def serve_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then answer the logged requests from the saved copy alone."""
     model_path = new_folder(spark, "model")

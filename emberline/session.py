@@ -18,7 +18,7 @@ from emberline.sources import files
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Noting the Python line of every column expression triples the time to build a plan.
+    # Noting the Python line of a column expression costs several more calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Minute counts compress about 70 to 1, so even a small file is worth splitting.

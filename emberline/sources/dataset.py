@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.sources import files
 from emberline.sources.deliveries import LINES_SCHEMA, Deliveries, from_tables
 from emberline.sources.store import TraceStore
-from emberline.sources.table import read_rows
+from emberline.sources.table import Table, read_rows
 from emberline.trace import DURATIONS, INVOCATIONS, MEMORY, MINUTES_PER_DAY, ROW_ID, Family
 
 
@@ -39,6 +39,8 @@ def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in a folder, or a single such file, as a stream."""
+    if Table(spark, path).exists:
+        raise ValueError(f"{path} is a job's table; a stream reads files as they land in a folder.")
     pattern = files.escape_glob(path)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the path of one file.

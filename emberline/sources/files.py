@@ -44,9 +44,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, if any does."""
+    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file, or a folder of Parquet files."""
-    return is_file(spark, path) or bool(matching(spark, path, "*.parquet"))
+    return is_file(spark, path) or bool(last_matching(spark, path, "*.parquet"))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:

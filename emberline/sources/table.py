@@ -36,8 +36,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._state = {"version": 0, "folders": [], "key": [], "notes": {}}
-        if versions := files.matching(spark, path, "_versions/*.json"):
-            self._state = json.loads(files.first_line(spark, f"{path}/{versions[-1]}"))
+        if newest := files.last_matching(spark, path, "_versions/*.json"):
+            self._state = json.loads(files.first_line(spark, newest))
 
     @property
     def version(self) -> int:

@@ -35,6 +35,11 @@ class Batch:
         return self.number > table.notes.get("last_batch", -1)
 
 
+def trigger(every: str | None) -> dict:
+    """Take what has arrived and end, or with `every`, such as "1 minute", keep running."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def start(
     stream: DataFrame,
     output: Table,
@@ -44,7 +49,6 @@ def start(
 ) -> StreamingQuery:
     """Start calling `write` for each batch that is new to `output`, which it must commit last.
 
-    The query takes what has arrived and ends, or with `every`, such as "1 minute", keeps running.
     Its progress is kept inside `output`, so that neither can be lost or reused without the other.
     """
 
@@ -60,7 +64,7 @@ def start(
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", f"{output.path}/_stream")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**trigger(every))
     )
     with _state_on_disk(stream.sparkSession):
         return writer.start()

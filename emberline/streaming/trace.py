@@ -13,7 +13,7 @@ from emberline.operators.series import distinct_days, sparse_series
 from emberline.sources.deliveries import Deliveries
 from emberline.sources.store import TraceStore
 from emberline.sources.table import Table
-from emberline.streaming.runner import Batch, start
+from emberline.streaming.runner import Batch, start, trigger
 from emberline.trace import FUNCTION_DAY
 
 
@@ -28,15 +28,19 @@ def ingest_lines(
     return start(deliveries.lines(deliveries.files), store.table, write, every=every)
 
 
-def extend_series(
-    invocations: DataFrame, series: Table, every: str | None = None
-) -> StreamingQuery:
-    """Append the busy minutes of arriving day rows to the series, under the day they belong to."""
-
-    def write(batch: Batch) -> None:
-        series.append(batch.rows, ["day"], **batch.note)
+def extend_series(invocations: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append the busy minutes of arriving day rows to a Parquet series, under their own day.
 
-    return start(sparse_series(invocations), series, write, every=every)
+    Spark's file sink stores each batch exactly once, and another stream can follow its folder.
+    """
+    return (
+        sparse_series(invocations)
+        .writeStream.format("parquet")
+        .partitionBy("day")
+        .option("checkpointLocation", f"{path}/_stream")
+        .trigger(**trigger(every))
+        .start(path)
+    )
 
 
 def track_latency_outliers(

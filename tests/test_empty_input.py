@@ -38,6 +38,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
         ("keep_alive_tradeoff", 5, (0, None, 0, 0)),
         ("model_roc_auc", 10, (None, 0, 0)),
         ("owner_usage_rollup", 0, ()),
+        ("permutation_importance", 0, ()),
         ("request_feature_drift", 9, (0, 0, None, None)),
         ("series_stats", 15, (0, 0, 0, 0, 0)),
         ("threshold_sweep", 101, (0,) * 7),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from emberline.jobs.end_to_end import files_to_model
 from emberline.ml.boosting import Settings
 from emberline.plans import plain_sql
 from emberline.plans.training.queries import trace_files_to_model
-from emberline.sources.dataset import Dataset
+from emberline.sources.dataset import Dataset, read_stream
 from emberline.sources.deliveries import from_folder
 from emberline.sources.table import Table
 from emberline.trace import DURATIONS, INVOCATIONS
@@ -91,6 +92,9 @@ def test_the_command_line_from_files_to_answers(spark, inbox, tmp_path, capsys):
     assert "There is no model" in capsys.readouterr().err
 
     run("train", "--at-once", "--max-trees", "2")
+    run("train", "--recalibrate", data.path("model_trees"))
+    report = json.loads(run("notes", "model_trees"))["report"]
+    assert report["brier_score"] < report["brier_score_before"]
     assert "will_be_invoked" in run("score")
     log = [(1, made_up.START, made_up.body()), (2, made_up.START, "{")]
     requests = made_up.frame(spark, "score_requests", "request_id received_at body", log)
@@ -101,3 +105,36 @@ def test_the_command_line_from_files_to_answers(spark, inbox, tmp_path, capsys):
         batch, live = (Table(spark, data.path(n)).read() for n in (name, f"live_{name}"))
         assert batch.count() == 1
         assert_same_rows(live, batch)
+
+
+def test_upkeep_commands_can_be_repeated(spark, tmp_path, capsys):
+    data = Dataset(spark, str(tmp_path))
+    arrived = [("f", 2, 5, 1), ("f", 3, 5, 2), (None, 1, 5, 2)]
+    columns = "hashfunction invocations global_minute arrival_day"
+    series = made_up.frame(spark, "minute_series", columns, arrived)
+    series.write.parquet(data.path("minute_series"))
+    corrections = "HashApp,HashFunction,Average\na,f,1\na,f,2\n,f,3"
+    (tmp_path / made_up.csv_name(DURATIONS, 1)).write_text(corrections)
+
+    def run(*arguments: str) -> None:
+        main([*arguments, "--data", data.folder])
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return rows(Table(spark, data.path(name)).read(), *columns)
+
+    for _ in range(2):
+        run("merge")
+        run("compact", "minute_totals")
+        run("backfill", "1", "2")
+        run("correct", data.folder)
+        run("sketch")
+    assert stored("minute_totals", "invocations", "n_late") == [(5, 1)]
+    assert stored("cutoff_features", "cutoff_day", "total_invocations") == [(1, 2), (2, 5)]
+    assert stored("corrected_durations", "average", "n_versions") == [(2, 2)]
+    assert stored("keyless_durations", "average") == [(3,)]
+
+    with pytest.raises(SystemExit):
+        run("compact", "minute_series")
+    assert "No job has written" in capsys.readouterr().err
+    with pytest.raises(ValueError, match="job's table"):
+        read_stream(spark, data.path("minute_totals"), "hashfunction string")

@@ -18,15 +18,20 @@ from tests.compare import rows
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "data_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def series(spark, data_dir):
-    found = Dataset(spark, data_dir).series().toArrow().to_pandas().dropna()
+def series(spark, folder):
+    found = Dataset(spark, folder).series().toArrow().to_pandas().dropna()
     minute = found.global_minute - 1
     return found.assign(day=minute // 1440 + 1, hour=minute % 1440 // 60)
 
 
-def test_clusters_are_a_k_means_optimum(spark, data_dir, series):
-    found = QUERIES["demand_shape_clusters"](spark, data_dir).toPandas().set_index("hashfunction")
+def test_clusters_are_a_k_means_optimum(spark, folder, series):
+    found = QUERIES["demand_shape_clusters"](spark, folder).toPandas().set_index("hashfunction")
     calls = series.pivot_table("invocations", "hashfunction", "hour", "sum", fill_value=0)
     found, profiles = found.loc[calls.index], calls.div(calls.sum(axis=1), axis=0)
     centres = profiles.groupby(found.cluster).mean()
@@ -80,8 +85,8 @@ def test_few_days_of_a_whole_trace_are_unusual(spark, data_dir):
     assert 0 < judged.is_unusual.mean() < 0.06
 
 
-def test_active_functions_are_estimated_within_five_percent(spark, data_dir, series):
-    estimates = rows(QUERIES["approx_active_functions"](spark, data_dir))
+def test_active_functions_are_estimated_within_five_percent(spark, folder, series):
+    estimates = rows(QUERIES["approx_active_functions"](spark, folder))
     assert len(estimates) == 105
     for first, last, estimate in estimates:
         truth = series.hashfunction[series.day.between(first, last)].nunique()
@@ -95,10 +100,10 @@ def assert_near_percentile(values: np.ndarray, estimate: float, percent: int) ->
     assert last >= math.floor((percent / 100 - 0.002) * len(values))
 
 
-def test_latency_quantiles_are_values_near_their_positions(spark, data_dir):
-    tails = Dataset(spark, data_dir).durations().select("day", "percentile_average_99").dropna()
+def test_latency_quantiles_are_values_near_their_positions(spark, folder):
+    tails = Dataset(spark, folder).durations().select("day", "percentile_average_99").dropna()
     days, values = np.array(rows(tails)).T
-    estimates = rows(QUERIES["approx_latency_quantiles"](spark, data_dir))
+    estimates = rows(QUERIES["approx_latency_quantiles"](spark, folder))
     assert len(estimates) == 6 * (len(set(days)) + 1)
     for day, percent, n_values, estimate in estimates:
         group = values[days == day] if day else values
@@ -106,9 +111,9 @@ def test_latency_quantiles_are_values_near_their_positions(spark, data_dir):
         assert_near_percentile(group, estimate, percent)
 
 
-def test_feature_quantiles_are_values_near_their_positions(spark, data_dir):
-    matrix = QUERIES["build_feature_matrix"](spark, data_dir).toPandas()
-    estimates = rows(QUERIES["approx_feature_quantiles"](spark, data_dir))
+def test_feature_quantiles_are_values_near_their_positions(spark, folder):
+    matrix = QUERIES["build_feature_matrix"](spark, folder).toPandas()
+    estimates = rows(QUERIES["approx_feature_quantiles"](spark, folder))
     assert len(estimates) == 99 * len(FEATURES)
     for feature, percent, estimate in estimates:
         assert_near_percentile(matrix[feature].to_numpy(float), estimate, percent)

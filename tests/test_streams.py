@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberline.operators.features import feature_matrix
 from emberline.plans import plain_sql
 from emberline.plans.streams import queries
-from emberline.sources.dataset import Dataset
+from emberline.sources.dataset import Dataset, read_stream
 from emberline.streaming import series
 from tests import made_up
 from tests.compare import assert_same_rows, rows, run_sql
@@ -20,7 +21,6 @@ from tests.compare import assert_same_rows, rows, run_sql
 # Each stream's inputs, and how many tables it commits to per batch.
 STREAMS = {
     "stream_trace_ingest": (["trace_lines"], 1),
-    "stream_sparse_series": (["daily_invocations"], 1),
     "stream_latency_outliers": (["daily_durations"], 1),
     "stream_cold_start_feed": (["daily_invocations", "daily_durations"], 2),
     "stream_features": (["minute_series"], 1),
@@ -41,6 +41,13 @@ def session(spark):
     return other
 
 
+def deliver_a_third(tables: str, landing: Path, source: str, part: int) -> None:
+    whole = pq.read_table(Path(tables, f"{source}.parquet"))
+    order = random.Random(source).sample(range(len(whole)), len(whole))
+    (landing / f"{source}.parquet").mkdir(exist_ok=True)
+    pq.write_table(whole.take(order[part::3]), landing / f"{source}.parquet/{part}.parquet")
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_restarts_do_not_change_the_result(
     session, awkward_dir, tmp_path, table, stop_at_commit, monkeypatch, name
@@ -55,10 +62,7 @@ def test_batches_and_restarts_do_not_change_the_result(
 
     def deliver_and_run(part: int):
         for source in inputs:
-            whole = pq.read_table(Path(awkward_dir, f"{source}.parquet"))
-            order = random.Random(source).sample(range(len(whole)), len(whole))
-            (landing / f"{source}.parquet").mkdir(exist_ok=True)
-            pq.write_table(whole.take(order[part::3]), landing / f"{source}.parquet/{part}.parquet")
+            deliver_a_third(awkward_dir, landing, source, part)
         return getattr(queries, name)(session, str(landing))
 
     # First it stops just before batch 0 counts, then just after batch 1 does.
@@ -69,6 +73,24 @@ def test_batches_and_restarts_do_not_change_the_result(
     assert_same_rows(deliver_and_run(2), run_sql(plain_sql(name), awkward_dir))
 
 
+def test_the_series_survives_replayed_batches_and_feeds_the_features(
+    session, awkward_dir, tmp_path, table, monkeypatch
+):
+    stored = tmp_path / "series"
+    monkeypatch.setattr(queries, "new_folder", lambda spark, purpose: str(stored))
+    for part in range(3):
+        deliver_a_third(awkward_dir, tmp_path, "daily_invocations", part)
+        result = queries.stream_sparse_series(session, str(tmp_path))
+        # As if the stream had stopped after storing the batch but before noting that it had.
+        for marker in (str(part), f".{part}.crc"):
+            (stored / "_stream" / "commits" / marker).unlink()
+    assert_same_rows(result, run_sql(plain_sql("stream_sparse_series"), awkward_dir))
+
+    following = read_stream(session, str(stored), result.schema.toDDL())
+    series.maintain_features(following, table()).awaitTermination()
+    assert_same_rows(table().read(), feature_matrix(result))
+
+
 def test_a_late_row_joins_two_sessions_and_old_days_stay_untouched(session, tmp_path, table):
     data = Dataset(session, str(tmp_path))
 

@@ -115,6 +115,19 @@ def test_continuing_improves_on_the_stored_model(spark, run, data, matrix, table
         training.continue_model(matrix, table("absent").path, table().path)
 
 
+def test_recalibrating_keeps_the_ranking_and_mends_the_probabilities(run, matrix, table):
+    predictions = with_features(run(queries.recalibrate_stored_model), matrix)
+    train, validation = predictions[predictions.split == "train"], held_out(predictions)
+    assert train.new_probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
+    assert predictions.sort_values("old_probability").new_probability.diff().min() > -1e-12
+
+    errors = validation[["old_probability", "new_probability"]].sub(validation.label, axis=0)
+    before, after = (errors**2).mean()
+    report = table("model").notes["report"]
+    assert (report["brier_score_before"], report["brier_score"]) == pytest.approx((before, after))
+    assert after < before
+
+
 def test_serving_a_fresh_model(run, data, table):
     requests = valid_requests(data.requests())
     answers = run(queries.serve_trained_model).join(requests, "request_id").toPandas()

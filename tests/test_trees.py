@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from emberline.ml import metrics
 from emberline.ml.boosting import Settings, boost, double_threshold
 from emberline.ml.trees import BoostedTrees, Node, Tree
+from emberline.operators.features import feature_matrix
+from emberline.operators.sampling import with_strangers
 from emberline.session import checkpoint, local_frame
+from emberline.sources.dataset import Dataset
 from emberline.trace import FEATURES
 from tests.compare import auc, rows
 from tests.made_up import random_tree
@@ -127,3 +130,21 @@ def test_early_stopping_keeps_earlier_trees_and_the_best_of_its_own(planted):
     assert len(model) - 2 == aucs.index(max(aucs)) + 1 == len(aucs) - SMALL.patience
     scored = model.score(validation).toPandas()
     assert auc(scored.probability, scored.label) == pytest.approx(max(aucs))
+
+
+def test_shuffling_a_feature_costs_what_scoring_the_shuffled_rows_shows(spark, awkward_dir):
+    matrix = checkpoint(feature_matrix(Dataset(spark, awkward_dir).series()))
+    model = BoostedTrees(tuple(random_tree(random.Random(seed), 9) for seed in range(12)))
+    paired = [row.asDict(recursive=True) for row in with_strangers(matrix).collect()]
+    assert sorted(tuple(row["stranger"].values()) for row in paired) == rows(matrix, *FEATURES)
+
+    def auc_of(changed: list[dict]) -> float:
+        margins = [sum(t[leaf_of(t, row)].leaf_value for t in model.trees) for row in changed]
+        return auc(margins, [row["label"] for row in changed])
+
+    found = rows(metrics.permutation_importance(matrix, model))
+    assert [name for name, *_ in found] == sorted(FEATURES)
+    assert any(lost for *_, lost in found)
+    for name, *figures in found:
+        shuffled = auc_of([row | {name: row["stranger"][name]} for row in paired])
+        assert figures == pytest.approx([shuffled, auc_of(paired) - shuffled])
