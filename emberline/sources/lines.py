@@ -109,7 +109,7 @@ def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
 
     def count(cell: Column) -> Column:
         minute = F.col("minute_at")[cell.at]
-        return F.struct(minute.alias("minute"), parse_bigint(cell.text).alias("calls"))
+        return F.struct(minute.alias("minute"), cell.text.try_cast("bigint").alias("calls"))
 
     extras = F.transform_values("extra_places", lambda name, place: F.col("named")[place])
     return (

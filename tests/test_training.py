@@ -20,6 +20,7 @@ from emberline.session import checkpoint
 from emberline.sources.dataset import Dataset
 from emberline.trace import FEATURES
 from tests.compare import auc, rows
+from tests.made_up import frame
 
 QUICK = Settings(max_trees=3)
 
@@ -102,6 +103,18 @@ def test_one_class_is_refused(matrix, table):
     assert not table().exists
 
 
+def test_four_functions_with_odd_rows_are_enough_to_train(spark, table):
+    calls = [("a", 1), ("a", 1), ("a", 15000), ("é", 2), ("é", 20160), ("007", 14400), ("", 5)]
+    calls += [(None, 3), (None, 15000), ("only later", 14401)]
+    columns = "hashfunction global_minute invocations"
+    tiny = feature_matrix(frame(spark, "minute_series", columns, [(*call, 1) for call in calls]))
+    # No leaf may be so small, so every function gets the same answer.
+    predictions = training.train_in_chunks(tiny, table().path, QUICK).predictions.toPandas()
+    assert sorted(predictions.hashfunction) == ["", "007", "a", "é"]
+    assert len(held_out(predictions)) == predictions.probability.nunique() == 1
+    assert 0 < predictions.probability[0] < 1
+
+
 def test_continuing_improves_on_the_stored_model(spark, run, data, matrix, table):
     validation = held_out(with_features(run(queries.continue_stored_model), matrix))
     before = auc(validation.old_probability, validation.label)

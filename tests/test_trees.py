@@ -121,6 +121,12 @@ def test_a_planted_signal_is_learnt_and_ranks_first(spark, planted):
     assert first.feature == "recent_invocations"
 
 
+def test_trees_grown_together_predict_like_trees_grown_in_turn(planted):
+    together, in_turn = (boost(planted, replace(SMALL, trees_per_step=n)).model for n in (6, 1))
+    difference = F.abs(together.probability() - in_turn.probability()).alias("difference")
+    assert planted.select(difference).agg(F.avg("difference")).first()[0] < 0.01
+
+
 def test_early_stopping_keeps_earlier_trees_and_the_best_of_its_own(planted):
     train, validation = planted.where("id % 5 > 0"), planted.where("id % 5 = 0")
     start = boost(train, replace(SMALL, max_trees=2)).model
