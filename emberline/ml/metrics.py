@@ -12,7 +12,7 @@ from emberline.functions.numbers import ratio_or_zero, sum_where
 from emberline.functions.shapes import melt, one_row_each
 from emberline.ml.trees import BoostedTrees
 from emberline.operators.joins import shuffle_join
-from emberline.operators.ranking import SLICE, in_slices
+from emberline.operators.ranking import SLICE, in_slices, task_per_slice
 from emberline.operators.sampling import with_strangers
 from emberline.session import checkpoint, local_frame
 from emberline.trace import FEATURES
@@ -49,7 +49,7 @@ def _auc_of_counts(counts: DataFrame, group: str) -> DataFrame:
     labels = ("positives", "negatives")
     pairs = F.col("positives").cast("double") * F.col("negatives")
     scores = counts.groupBy(group, "score").agg(*(F.sum(c).alias(c) for c in labels))
-    sliced = in_slices(scores, [group], ["score"]).withColumn("wins", pairs / 2)
+    sliced = task_per_slice(in_slices(scores, [group], ["score"])).withColumn("wins", pairs / 2)
     return fold(fold(sliced, [group, SLICE], "score"), [group], SLICE).select(
         group,
         F.try_divide("wins", pairs).alias("auc"),

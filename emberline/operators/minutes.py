@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import global_minute
+from emberline.operators.joins import shuffle_join
 from emberline.trace import MINUTES_PER_DAY, ROW_ID, minute_of_column
 
 BLOCK_MINUTES = 180
@@ -90,11 +91,12 @@ def _per_row(invocations: DataFrame, columns: Sequence[str], *aggregates: Column
     """
     kept = [f"`{name}`" for name in columns]
     if ROW_ID in invocations.columns:
-        found = _cells(invocations, [ROW_ID, *columns])
-    else:
-        numbered = invocations.withColumn(ROW_ID, F.monotonically_increasing_id())
-        found = _cells(numbered, [ROW_ID, *columns], MINUTES_PER_DAY)
-    return found.where(_IS_NOTABLE).groupBy(ROW_ID, *kept).agg(*aggregates).drop(ROW_ID)
+        # The long ids are joined in afterwards, rather than read and shuffled with every block.
+        totals = cells(invocations, ROW_ID).groupBy(ROW_ID).agg(*aggregates)
+        return shuffle_join(invocations.select(ROW_ID, *kept), totals, [ROW_ID]).drop(ROW_ID)
+    numbered = invocations.withColumn(ROW_ID, F.monotonically_increasing_id())
+    found = _cells(numbered, [ROW_ID, *columns], MINUTES_PER_DAY).where(_IS_NOTABLE)
+    return found.groupBy(ROW_ID, *kept).agg(*aggregates).drop(ROW_ID)
 
 
 def call_totals(invocations: DataFrame, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import nearest_rank
-from emberline.operators.joins import shuffle_join
+from emberline.operators.joins import stack
 from emberline.session import checkpoint
 
 SLICE = "_slice"
@@ -37,13 +37,19 @@ def in_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame
     return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(rows: DataFrame) -> DataFrame:
+    """Prepare for a window by `SLICE`. Hashing would give some tasks several slices, many none."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(n_tasks, SLICE)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]
 ) -> DataFrame:
     """Add `W_so_far`, up to and including each row, and the group's `W_total`, for each weight W.
 
-    Each slice is summed by its own task and offset by the totals of the slices before it. `order`
-    must be unique within a group, and group columns must not be null.
+    Each slice is summed by its own task, from an opening row that carries the totals of the slices
+    before it. `order` must be unique within a group.
     """
     # Slice bounds are sampled, so both readers below have to see the same stored cut.
     sliced = checkpoint(in_slices(rows, groups, order))
@@ -51,24 +57,30 @@ def running_totals(
 
     slices = Window.partitionBy(*groups).orderBy(SLICE)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    openings = (
         sliced.groupBy(*slice_of_group)
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
             *slice_of_group,
-            *((F.sum(w).over(slices) - F.col(w)).alias(f"{w}_so_far") for w in weights),
+            F.lit(True).alias("_opening"),
+            *((F.sum(w).over(slices) - F.col(w)).alias(w) for w in weights),
             *(F.sum(w).over(all_slices).alias(f"{w}_total") for w in weights),
         )
     )
 
     within_slice = (
         Window.partitionBy(*slice_of_group)
-        .orderBy(*order)
+        .orderBy(F.asc_nulls_last("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = {f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(within_slice) for w in weights}
-    # The join and the window share one shuffle.
-    return shuffle_join(sliced, offsets, slice_of_group).withColumns(so_far).drop(SLICE)
+    so_far = {f"{w}_so_far": F.sum(w).over(within_slice) for w in weights}
+    totals = {f"{w}_total": F.max(f"{w}_total").over(within_slice) for w in weights}
+    return (
+        task_per_slice(stack(sliced, openings))
+        .withColumns(so_far | totals)
+        .where(F.col("_opening").isNull())
+        .drop(SLICE, "_opening")
+    )
 
 
 def exact_percentile(value: str, weight: str, percent: int) -> Column:

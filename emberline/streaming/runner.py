@@ -16,8 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.sources.table import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only the keys that it changed; whole snapshots follow in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = threading.Lock()
 
 
@@ -87,11 +92,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     No row is ever too late to count, so state is never evicted and would outgrow the heap.
     """
     with _starting:
-        is_unset = spark.conf.get(_STATE_STORE, None) is None
-        if is_unset:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             yield
         finally:
-            if is_unset:
-                spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)

@@ -61,6 +61,8 @@ def test_running_totals_cut_a_hot_group_into_slices(large):
     )
     found = ranking.running_totals(data, ["g"], [F.desc("id")], ["w"])
     assert rows(found, "id", "w_so_far", "w_total") == rows(expected)
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("task")
+    assert max(size for _, size in rows(tasks.agg(F.count("w_so_far")))) < 600
 
 
 @pytest.mark.parametrize(("how", "both_sides"), [("inner", True), ("left", False)])
