@@ -34,6 +34,8 @@ from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
 _MAX_PARTITION_ROWS = 500_000
+# The learning rates of a batch add up to this at most. Further trees would find little left to take.
+_MAX_BATCH_RATE = 1.25
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,11 @@ class Settings:
         if not 0 < self.learning_rate <= 1 or min(self.max_trees, self.trees_per_step) < 1:
             raise ValueError("learning_rate must lie in (0, 1], and tree counts must be positive.")
 
+    @property
+    def batch_size(self) -> int:
+        """`trees_per_step`, or fewer where a high rate needs fresh gradients sooner."""
+        return min(self.trees_per_step, round(_MAX_BATCH_RATE / self.learning_rate))
+
 
 # A loss gives the target and the weight with which a tree's leaf means are Newton steps.
 Loss = Callable[[Column, Column], tuple[Column, Column]]
@@ -99,8 +106,8 @@ def boost(
     model, aucs = start, []
     # No AUC is needed until enough trees have been grown for a stop to be possible.
     while len(aucs) < min(stopping_point(aucs, settings.patience).due, settings.max_trees):
-        steps = math.ceil(stopping_point(aucs, settings.patience).due / settings.trees_per_step)
-        size = len(start) + min(steps * settings.trees_per_step, settings.max_trees)
+        steps = math.ceil(stopping_point(aucs, settings.patience).due / settings.batch_size)
+        size = len(start) + min(steps * settings.batch_size, settings.max_trees)
         model = _grow(rows, settings, model, size, loss)
         aucs += auc_per_tree(validation, model, skip=len(start) + len(aucs))
     best, due = stopping_point(aucs, settings.patience)
@@ -133,7 +140,7 @@ def _grow(
         )
         learner = RandomForestRegressor(
             weightCol="weight",
-            numTrees=min(settings.trees_per_step, size - len(model)),
+            numTrees=min(settings.batch_size, size - len(model)),
             maxDepth=math.ceil(math.log2(settings.max_leaves)),
             maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_rows,

@@ -65,6 +65,10 @@ def test_oversized_models_and_bad_settings_are_refused():
             Settings(**wrong)
 
 
+def test_a_higher_rate_gets_fresh_gradients_sooner():
+    assert [Settings(rate).batch_size for rate in (0.01, 0.05, 0.2, 1)] == [25, 25, 6, 1]
+
+
 @given(st.floats(-1e30, 1e30))
 def test_a_double_threshold_decides_like_narrowing(threshold):
     bound = double_threshold(threshold)
