@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,6 +241,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows = args.run(Dataset(spark, args.data), args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"emberline: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"emberline: There is no table at {error.getMessageParameters()['path']}.\n")
     if rows is not None and args.output:
         rows.write.parquet(args.output)
     elif rows is not None:

@@ -33,8 +33,9 @@ from emberline.session import checkpoint
 from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
+_MAX_DEPTH = math.ceil(math.log2(MAX_LEAVES))
 _MAX_PARTITION_ROWS = 500_000
-# The learning rates of a batch add up to this at most. Further trees would find little left to take.
+# The learning rates of a batch add up to about this. More trees would find little left to take.
 _MAX_BATCH_RATE = 1.25
 
 
@@ -141,7 +142,7 @@ def _grow(
         learner = RandomForestRegressor(
             weightCol="weight",
             numTrees=min(settings.batch_size, size - len(model)),
-            maxDepth=math.ceil(math.log2(settings.max_leaves)),
+            maxDepth=min(settings.max_leaves - 1, _MAX_DEPTH),
             maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(float(settings.feature_share)),

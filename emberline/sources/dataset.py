@@ -1,4 +1,4 @@
-"""A folder of input tables, each read with a declared schema."""
+"""A folder of input tables, read whole or as streams."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.functions.grid import day_of
 from emberline.sources import files
 from emberline.sources.deliveries import LINES_SCHEMA, Deliveries, from_tables
 from emberline.sources.store import TraceStore
@@ -99,9 +101,16 @@ class Dataset:
         return self.store.read(family) if self.store.table.exists else self.read(name)
 
     def series(self) -> DataFrame:
-        """The series. One that was combined from day rows counts as having arrived on time."""
-        rows = self.read("minute_series")
-        return rows if "arrival_day" in rows.columns else rows.withColumn("arrival_day", rows.day)
+        """The series, with whatever number types the tool that wrote it chose.
+
+        One without `arrival_day`, as combined from day rows, counts as having arrived on time.
+        """
+        minute = F.col("global_minute").cast("int")
+        typed = {"invocations": F.col("invocations").cast("bigint"), "global_minute": minute}
+        rows = read_rows(self.spark, self.path("minute_series"))
+        if "arrival_day" not in rows.columns:
+            typed["arrival_day"] = F.col("day") if "day" in rows.columns else day_of(minute)
+        return rows.withColumns(typed)
 
     def requests(self) -> DataFrame:
         return self.read("score_requests")

@@ -136,5 +136,8 @@ def test_upkeep_commands_can_be_repeated(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("compact", "minute_series")
     assert "No job has written" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        run("query", "bursty_apps")
+    assert "There is no table at" in capsys.readouterr().err
     with pytest.raises(ValueError, match="job's table"):
         read_stream(spark, data.path("minute_totals"), "hashfunction string")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from emberline.operators.series import minute_totals
 from emberline.session import local_frame
 from emberline.sources.dataset import Dataset
 from tests import made_up
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, physical_plan, rows
 from tests.conftest import Stopped
 
 
@@ -76,3 +77,16 @@ def test_sketches_take_late_and_repeated_rows(arrivals, table):
     whole = series.refresh_function_sketches(arrivals, table("at-once"))
     estimate = ("day", F.hll_sketch_estimate("sketch"))
     assert rows(merged, *estimate) == rows(whole, *estimate)
+
+
+def test_a_series_written_by_pandas_is_typed_and_counts_as_punctual(spark, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    written = pd.DataFrame({"hashfunction": ["f"], "invocations": [2.0], "global_minute": [1441]})
+    written.to_parquet(data.path("minute_series"))
+    assert data.series().dtypes == made_up.series(spark).dtypes
+    assert rows(data.series()) == [("f", 2, 1441, 2)]
+
+
+def test_a_filter_on_arrival_reaches_the_scan(spark, awkward_dir):
+    latest = Dataset(spark, awkward_dir).series().where("arrival_day = 14 AND global_minute > 9")
+    assert "EqualTo(arrival_day,14), GreaterThan(global_minute,9)" in physical_plan(latest)
