@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators import joins
+from emberline.operators.components import component_roots
 from emberline.session import checkpoint
 
 
@@ -38,41 +39,3 @@ def linked_app_groups(invocations: DataFrame) -> DataFrame:
     return joins.skew_join(apps, sizes, ["group_id"]).select(
         "hashapp", "group_id", "group_size", "n_shared_functions"
     )
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Turn distinct edges from `high` to `low` into one edge from each node to its smallest peer.
-
-    It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number and long chains halve in length
-    with each pass. A node's neighbours are reduced by `min` and never gathered.
-    """
-    while True:
-        edges = checkpoint(edges)
-        n_edges, n_unsettled = _progress(edges)
-        if not n_unsettled:
-            return edges
-        join = joins.skew_join if n_edges > joins.ROWS_PER_TASK else joins.shuffle_join
-
-        # Large star: an edge that ends at a node moves on to that node's smallest neighbour.
-        onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-        edges = checkpoint(
-            join(edges, onward, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
-        )
-        # Small star: a node's smaller neighbours are tied to the smallest of them instead.
-        edges = (
-            join(edges, _smallest_neighbours(edges), ["high"])
-            .selectExpr("IF(low = least, high, low) AS high", "least AS low")
-            .distinct()
-        )
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _progress(edges: DataFrame) -> tuple[int, int]:
-    """The number of edges, and of nodes that are neither a root nor a leaf on a single edge."""
-    ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, leaves)")
-    nodes = ends.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.count("*").alias("ends"))
-    return nodes.selectExpr("sum(leaving)", "count_if(leaving > 0 AND ends > 1)").first()

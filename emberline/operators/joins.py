@@ -8,14 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import local_frame
+from emberline.session import collect_bounded, local_frame
 
 ROWS_PER_TASK = 200_000
-MAX_SALTS = 10_000
+MAX_BROADCAST_BYTES = 32 << 20
 
-# Bounds the broadcast. A key that is not among the largest 1,024 makes under 0.1% of the rows,
-# and is joined in one piece.
-MAX_SPLIT_KEYS = 1024
+# A hot key is broadcast as 17 bytes. Beyond this many, a join fails rather than leave one unsplit.
+MAX_HOT_KEYS = 1_000_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -38,6 +37,17 @@ def shuffle_join(
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that broadcasts `table` if it measures small, and else is a `skew_join`.
+
+    Measuring reads `table` once more, so pass a table or a checkpoint.
+    """
+    (n_bytes,) = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return skew_join(rows, table, keys, "left")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -61,21 +71,30 @@ def skew_join(
     def salted(rows: DataFrame, is_split: Column) -> DataFrame:
         n_salts = F.coalesce("_salts", F.lit(1))
         # The input partition is hashed as well, so that identical rows are spread too.
-        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)), n_salts)
         salts = F.when(is_split, F.array(dealt)).otherwise(F.sequence(F.lit(0), n_salts - 1))
-        marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
-        return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
+        marked = rows.join(F.broadcast(hot), _key_hash(keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", F.explode(salts)).drop(*hot.columns)
 
     sides = salted(left, F.col("_split_left")), salted(right, ~F.col("_split_left"))
     return shuffle_join(*sides, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashed as text, since the two sides may hold a key in integers of different widths."""
+    return F.xxhash64(F.struct(*keys).cast("string"))
+
+
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
     """The keys that bring or make more rows than one task should, and how to split each.
 
     A key that matches nothing, such as a null, still sends all its rows to one task.
     """
-    key = F.struct(*keys).alias("_key")
+    key = _key_hash(keys).alias("_key")
     rows = left.select(key, F.lit(True).alias("_is_left"))
     n_left, n_right = F.count_if("_is_left"), F.lit(1)
     if right is not None:
@@ -83,10 +102,8 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
     n_tasks = F.greatest(n_left, F.lit(1)) / ROWS_PER_TASK * F.greatest(n_right, F.lit(1))
     hot = (
         rows.groupBy("_key")
-        .agg(n_tasks.alias("_salts"), (n_left >= n_right).alias("_split_left"))
+        .agg(F.ceil(n_tasks).alias("_salts"), (n_left >= n_right).alias("_split_left"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .withColumn("_salts", F.ceil(F.least("_salts", F.lit(MAX_SALTS))))
     )
-    found = hot.take(MAX_SPLIT_KEYS)
+    found = collect_bounded(hot, MAX_HOT_KEYS, "hot keys")
     return local_frame(left.sparkSession, found, hot.schema) if found else None

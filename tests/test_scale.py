@@ -66,8 +66,7 @@ def test_running_totals_cut_a_hot_group_into_slices(large):
 
 
 @pytest.mark.parametrize(("how", "both_sides"), [("inner", True), ("left", False)])
-def test_a_salted_join_equals_a_plain_one(large, monkeypatch, how, both_sides):
-    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 2)
+def test_a_salted_join_equals_a_plain_one(large, how, both_sides):
     left = large.range(90).selectExpr("IF(id < 40, 0, nullif(id % 9, 8)) AS k", "id % 2 AS a")
     right = large.range(60).selectExpr("IF(id < 24, id % 2, nullif(id % 5, 4)) AS k", "id AS b")
     salted = joins.skew_join(left, right, ["k"], how, both_sides)
@@ -75,6 +74,23 @@ def test_a_salted_join_equals_a_plain_one(large, monkeypatch, how, both_sides):
     assert rows(salted) == rows(left.join(right, "k", how))
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_an_error(large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    left = large.range(90).selectExpr("id % 3 AS k")
+    with pytest.raises(ValueError, match="hot keys"):
+        joins.skew_join(left, left.distinct(), ["k"])
+
+
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(large, monkeypatch):
+    left = large.range(90).selectExpr("nullif(id % 5, 4) AS k", "id AS `a.b`")
+    right = large.range(3).selectExpr("int(id) AS k", "id * 2 AS b")
+    small = joins.lookup_join(left, right, ["k"])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    big = joins.lookup_join(left, right, ["k"])
+    assert "SortMergeJoin" in physical_plan(big) and "SortMergeJoin" not in physical_plan(small)
+    assert rows(small) == rows(big) == rows(left.join(right, "k", "left"))
+
+
 @pytest.mark.parametrize(("key", "how"), [("0", "inner"), ("NULL", "left"), ("7", "left")])
 def test_copies_of_one_row_are_joined_by_many_tasks(large, key, how):
     copies = large.range(0, 640, numPartitions=32).selectExpr(f"IF(id < 0, 1, {key}) AS k")
