@@ -19,7 +19,7 @@ from emberline.llm.steps import settle, use_small_batches
 
 
 class Kind(NamedTuple):
-    """A match is a candidate if its last group, or else all of it, has `min_length` characters."""
+    """The candidate is the pattern's group, or else the whole match, if it has `min_length`."""
 
     name: str
     role: str
@@ -47,16 +47,16 @@ KINDS = (
     Kind(
         "short_password",
         "password",
-        rf"(?i:password|passwd|pwd|secret|token|api_?key){_IS}{_NO_PLACEHOLDER}",
+        rf"(?i:password|passwd|pwd|secret|token|api_?key){_IS}({_NO_PLACEHOLDER})",
         is_weak=True,
     ),
-    Kind("url_password", "password", r"//[^\s/:@]{1,128}:[^\s/@]{1,256}@", is_weak=True),
+    Kind("url_password", "password", r"//[^\s/:@]{1,128}:([^\s/@]{1,256})@", is_weak=True),
     Kind("opaque", "key", r"[A-Za-z0-9+/]{40,}={0,2}", is_weak=True),
-    Kind("login", "identifier", rf"(?i:{_USER}){_IS}[A-Za-z0-9_.@-]{{2,}}", is_weak=True),
+    Kind("login", "identifier", rf"(?i:{_USER}){_IS}([A-Za-z0-9_.@-]{{2,}})", is_weak=True),
     Kind(
         "endpoint",
         "endpoint",
-        rf"(?i:{_URL}(?:[^\s/@]{{1,400}}@)?|(?:host(?:name)?|server){_IS}){_HOST}",
+        rf"(?i:{_URL}(?:[^\s/@]{{1,400}}@)?|(?:host(?:name)?|server){_IS})({_HOST})",
         is_weak=True,
     ),
 )
@@ -81,9 +81,10 @@ _PART = pa.struct(
 def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     """One row per reported span: `doc_id`, `text_hash`, `kind`, `start`, `end` and its links.
 
-    Offsets count code points, and `end` is exclusive. Two parts are linked if they complement each
-    other, share a scope and are at most `reach` characters apart. `linked_kinds` names the kinds a
-    span is linked to; a span that `is_weak` is reported only if there is one.
+    A span covers a value, not the name that it is assigned to. Offsets count code points, and `end`
+    is exclusive. Two parts are linked if they complement each other, share a scope and are at most
+    `reach` characters apart. `linked_kinds` names the kinds a span is linked to; a span that
+    `is_weak` is reported only if there is one.
 
     Null and empty texts have no spans, and long ones are read whole. Repeated rows are reported
     once. `text_hash` tells apart texts whose ids are equal or null. Other columns are ignored, and
@@ -181,12 +182,13 @@ def _parts_of(text: str) -> list[tuple[int, int, int, int]]:
     parts, seen = [], set()
     for kind_no, (kind, pattern) in enumerate(zip(KINDS, _PATTERNS)):
         for match in pattern.finditer(text):
-            if len(match[pattern.groups]) < kind.min_length:
+            start, end = span = match.span(pattern.groups)
+            if end - start < kind.min_length:
                 continue
-            if kind.is_weak and (match.span() in seen or _is_plain_word(kind, match[0])):
+            if kind.is_weak and (span in seen or _is_plain_word(kind, text[start:end])):
                 continue
-            seen.add(match.span())
-            parts.append((match.start(), kind_no, match.end(), bisect_right(breaks, match.start())))
+            seen.add(span)
+            parts.append((start, kind_no, end, bisect_right(breaks, start)))
     return parts
 
 
