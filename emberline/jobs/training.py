@@ -146,6 +146,23 @@ def train_at_once(matrix: DataFrame, model_path: str, settings: Settings = DEFAU
     return Trained(stored.score(holdout.rows), report)
 
 
+def publish_model(matrix: DataFrame, model_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Learn from every function, and return the trees as stored. One class gives and stores none.
+
+    Leaf values and gains come from all rows, so anyone can check them from the features alone.
+    """
+    spark, matrix = matrix.sparkSession, checkpoint(matrix)
+    balance = Balance.of(matrix)
+    if all(balance):
+        settings = replace(settings, refit_on_all_rows=True)
+        model = boost(_balanced(matrix, balance), settings).model
+        stored = _save(spark, model, model_path, settings, {"n_functions": sum(balance)})
+    else:
+        log.warning("A label is absent; no model was published.")
+        stored = BoostedTrees()
+    return stored.to_frame(spark).withColumn("n_functions", F.lit(sum(balance)).cast("bigint"))
+
+
 def continue_model(
     matrix: DataFrame, old_path: str, new_path: str, settings: Settings = DEFAULTS
 ) -> Trained:

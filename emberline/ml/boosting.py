@@ -1,13 +1,10 @@
 """Gradient boosting that can continue an existing model, with MLlib growing the trees.
 
-MLlib's own boosting cannot start from a model, stop on AUC or limit leaves, and it reads the data
-about eight times for every tree. Here each step has MLlib grow a whole batch of regression trees
-in the same passes, each on its own sample of rows and features, towards the Newton step of the
-loss (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). Every tree then takes
-`learning_rate` of the error that the trees before it in its batch have left. With
-`trees_per_step=1` this is plain Newton boosting.
-
-Rows stay on the executors throughout. Margins are recomputed from the trees, so no lineage grows.
+MLlib's own boosting cannot start from a model, stop on AUC or limit leaves. So each round here has
+MLlib grow one regression tree towards the Newton step of the loss that all earlier trees have left
+(Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000).
+
+Rows stay on the executors throughout, each with its margin, to which a round adds only its tree.
 """
 
 from __future__ import annotations
@@ -15,55 +12,62 @@ from __future__ import annotations
 import heapq
 import json
 import math
-from collections.abc import Callable
+import random
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
-from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
+from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree, leaf_position
 from emberline.operators.sampling import SEED
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
 
 _MIN_CURVATURE = 1e-6
-_MAX_DEPTH = math.ceil(math.log2(MAX_LEAVES))
 _MAX_PARTITION_ROWS = 500_000
-# The learning rates of a batch add up to about this. More trees would find little left to take.
-_MAX_BATCH_RATE = 1.25
+_ROUNDS_PER_CHECKPOINT = 5
+
+# MLlib looks for split points among this many rows squared, which is enough to meet every bin.
+_MLLIB_BINS = 1024
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How trees are grown. `max_trees` and `patience` apply to each call of `boost`."""
+    """How trees are grown. `max_trees` and `patience` apply to each call of `boost`.
+
+    A feature is cut into `max_bins` at the quantiles of about `bin_sample_rows` rows. With
+    `refit_on_all_rows`, the sampled rows only choose a tree's splits, and all rows give its values.
+    """
 
     learning_rate: float = 0.05
     max_leaves: int = 63
+    max_depth: int = 6
     min_leaf_rows: int = 20
     feature_share: float = 0.8
     row_share: float = 0.8
     max_trees: int = 100
     patience: int = PATIENCE
     max_bins: int = 64
-    trees_per_step: int = 25
+    bin_sample_rows: int = 100_000
+    refit_on_all_rows: bool = False
     seed: int = SEED
 
     def __post_init__(self):
         if not 2 <= self.max_leaves <= MAX_LEAVES:
             raise ValueError(f"max_leaves must lie between 2 and {MAX_LEAVES}.")
-        if not 0 < self.learning_rate <= 1 or min(self.max_trees, self.trees_per_step) < 1:
-            raise ValueError("learning_rate must lie in (0, 1], and tree counts must be positive.")
-
-    @property
-    def batch_size(self) -> int:
-        """`trees_per_step`, or fewer where a high rate needs fresh gradients sooner."""
-        return min(self.trees_per_step, round(_MAX_BATCH_RATE / self.learning_rate))
+        if not 0 < self.learning_rate <= 1 or min(self.max_trees, self.max_depth) < 1:
+            raise ValueError("learning_rate must lie in (0, 1], and sizes must be positive.")
+        if not 2 <= self.max_bins <= _MLLIB_BINS:
+            raise ValueError(f"max_bins must lie between 2 and {_MLLIB_BINS}.")
 
 
 # A loss gives the target and the weight with which a tree's leaf means are Newton steps.
@@ -100,72 +104,101 @@ def boost(
     n_rows = rows.count()
     if not n_rows:
         return Boosted(BoostedTrees((*start.trees, (Node(leaf_value=0.0),))), [])
-    rows = _laid_out(rows, n_rows)
+    trees = _rounds(rows, n_rows, settings, start, loss)
     if validation is None:
-        return Boosted(_grow(rows, settings, start, len(start) + settings.max_trees, loss), [])
+        return Boosted(BoostedTrees((*start.trees, *islice(trees, settings.max_trees))), [])
 
     model, aucs = start, []
     # No AUC is needed until enough trees have been grown for a stop to be possible.
-    while len(aucs) < min(stopping_point(aucs, settings.patience).due, settings.max_trees):
-        steps = math.ceil(stopping_point(aucs, settings.patience).due / settings.batch_size)
-        size = len(start) + min(steps * settings.batch_size, settings.max_trees)
-        model = _grow(rows, settings, model, size, loss)
+    while (due := min(stopping_point(aucs, settings.patience).due, settings.max_trees)) > len(aucs):
+        model = BoostedTrees((*model.trees, *islice(trees, due - len(aucs))))
         aucs += auc_per_tree(validation, model, skip=len(start) + len(aucs))
     best, due = stopping_point(aucs, settings.patience)
     return Boosted(BoostedTrees(model.trees[: len(start) + best]), aucs[:due])
 
 
-def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows in an arrangement that depends on them alone, so that a seed fixes the samples.
-
-    Every partition sends its own histograms, so their number grows more slowly than the rows,
-    until they are as large as one task should hold.
-    """
-    examples = rows.select("hashfunction", *FEATURES, "label", "weight")
-    n_partitions = max(math.isqrt(n_rows // 2500), n_rows // _MAX_PARTITION_ROWS) + 1
-    arranged = examples.repartition(n_partitions, "hashfunction")
-    return checkpoint(arranged.sortWithinPartitions(examples.columns).drop("hashfunction"))
-
-
-def _grow(
-    rows: DataFrame, settings: Settings, model: BoostedTrees, size: int, loss: Loss
-) -> BoostedTrees:
-    features = array_to_vector(F.array(*FEATURES).cast("array<float>"))
-    rate = settings.learning_rate
-    while len(model) < size:
-        target, curvature = loss(F.col("label"), model.margin())
-        examples = rows.select(
-            features.alias("features"),
-            target.alias("label"),
-            (F.col("weight") * curvature).alias("weight"),
-        )
-        learner = RandomForestRegressor(
-            weightCol="weight",
-            numTrees=min(settings.batch_size, size - len(model)),
-            maxDepth=min(settings.max_leaves - 1, _MAX_DEPTH),
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            bootstrap=False,
-            seed=hash((settings.seed, len(model))) % 2**31,
-        )
-        try:
-            forest = learner.fit(examples.persist())
-        finally:
-            examples.unpersist()
-        grown = (
-            _as_tree(root, rate * (1 - rate) ** number, settings.max_leaves)
-            for number, root in enumerate(_roots(rows.sparkSession, forest))
-        )
-        model = BoostedTrees((*model.trees, *grown))
-    return model
-
-
-def _roots(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict]:
-    """Each tree as nested nodes. Only the JVM side of a model shows gains and inner values."""
-    roots = [tree.rootNode() for tree in forest._java_obj.trees()]
-    return json.loads(_json_writer(spark).writeValueAsString(roots))
+def is_sampled(settings: Settings, tree_no: int) -> Column:
+    """Whether a tree learns from a row. Only the seed, the tree and the function's id decide."""
+    # In an array, the numbers are not compiled in, and all rounds share their generated code.
+    draw = F.expr(f"xxhash64(array({settings.seed}L, {tree_no}L), hashfunction)")
+    return draw / 2.0**64 + 0.5 <= settings.row_share
+
+
+def _rounds(
+    rows: DataFrame, n_rows: int, settings: Settings, start: BoostedTrees, loss: Loss
+) -> Iterator[Tree]:
+    """Tree after tree, each fitted to the errors of `start` and of all trees before it."""
+    bounds = _bin_bounds(rows, n_rows, settings)
+    bins = [f"{_bin_of(name, bounds[name])} AS {name}_bin" for name in FEATURES]
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = (
+        rows.repartition(max(n_cores, n_rows // _MAX_PARTITION_ROWS), "hashfunction")
+        .sortWithinPartitions("hashfunction")
+        .selectExpr("hashfunction", "label", "weight", *FEATURES, *bins)
+        .withColumn("margin", start.margin())
+    )
+    target, curvature = loss(F.col("label"), F.col("margin"))
+    errors = {"target": target, "curvature": F.col("weight") * curvature}
+    for done in count():
+        if done % _ROUNDS_PER_CHECKPOINT == 0:
+            rows = checkpoint(rows)
+        examples = rows.withColumns(errors)
+        tree = _fit_tree(examples, len(start) + done + 1, bounds, settings)
+        if settings.refit_on_all_rows:
+            tree = _refit(tree, examples, settings.learning_rate)
+        yield tree
+        values = F.expr(f"array({', '.join(f'{node.leaf_value or 0.0!r}D' for node in tree)})")
+        rows = rows.withColumn("margin", F.col("margin") + values[leaf_position(tree)])
+
+
+def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, list[float]]:
+    """Where each feature may be split: between the quantiles of a sample that the ids decide."""
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "hashfunction"), n_rows)
+    shares = ", ".join(f"{share!r}D" for share in np.linspace(0, 1, settings.max_bins).tolist())
+    sample = rows.where(draw < settings.bin_sample_rows)
+    quantiles = sample.selectExpr(*(f"percentile(float({n}), array({shares}))" for n in FEATURES))
+    return {
+        name: [double_threshold((a + b) / 2) for a, b in pairwise(sorted(set(values or ())))]
+        for name, values in zip(FEATURES, quantiles.first())
+    }
+
+
+def _bin_of(feature: str, bounds: list[float], first: int = 0) -> str:
+    """SQL for the number of `bounds` that lie below a feature's value."""
+    if not bounds:
+        return str(first)
+    half = len(bounds) // 2
+    lower = _bin_of(feature, bounds[:half], first)
+    upper = _bin_of(feature, bounds[half + 1 :], first + half + 1)
+    return f"IF({feature} <= {bounds[half]!r}D, {lower}, {upper})"
+
+
+def _fit_tree(
+    examples: DataFrame, tree_no: int, bounds: dict[str, list[float]], settings: Settings
+) -> Tree:
+    n_features = max(1, round(settings.feature_share * len(FEATURES)))
+    features = random.Random(f"{settings.seed} {tree_no}").sample(FEATURES, n_features)
+    bins = F.expr(f"array({', '.join(f'double({name}_bin)' for name in features)})")
+    sample = examples.where(is_sampled(settings, tree_no)).select(
+        array_to_vector(bins).alias("features"), "target", "curvature"
+    )
+    learner = DecisionTreeRegressor(
+        labelCol="target",
+        weightCol="curvature",
+        maxDepth=min(settings.max_leaves - 1, settings.max_depth),
+        maxBins=_MLLIB_BINS,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+    )
+    try:
+        # Only the JVM side of a model shows gains and inner values.
+        root = learner.fit(sample)._java_obj.rootNode()
+    except IllegalArgumentException:
+        if not sample.isEmpty():
+            raise
+        return (Node(leaf_value=0.0),)
+    nodes = json.loads(_json_writer(examples.sparkSession).writeValueAsString(root))
+    return _as_tree(nodes, [(name, bounds[name]) for name in features], settings)
 
 
 @lru_cache(maxsize=1)
@@ -173,7 +206,7 @@ def _json_writer(spark: SparkSession):
     return spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
 
 
-def _as_tree(root: dict, scale: float, max_leaves: int) -> Tree:
+def _as_tree(root: dict, features: list[tuple[str, list[float]]], settings: Settings) -> Tree:
     """Keep the most gainful splits, from the root down, until there are `max_leaves` leaves."""
     tree, splittable = [], []
 
@@ -181,15 +214,17 @@ def _as_tree(root: dict, scale: float, max_leaves: int) -> Tree:
         weight = node["impurityStats"]["stats"][0]
         if "split" in node:
             heapq.heappush(splittable, (-node["gain"] * weight, len(tree), node))
-        tree.append(Node(leaf_value=scale * node["prediction"] if weight > 0 else 0.0))
+        step = node["prediction"] if weight > 0 else 0.0
+        tree.append(Node(leaf_value=settings.learning_rate * step))
         return len(tree) - 1
 
     add_leaf(root)
-    while splittable and len(tree) < 2 * max_leaves - 1:
+    while splittable and len(tree) < 2 * settings.max_leaves - 1:
         loss, position, node = heapq.heappop(splittable)
+        feature, bounds = features[node["split"]["featureIndex"]]
         tree[position] = Node(
-            feature=FEATURES[node["split"]["featureIndex"]],
-            threshold=double_threshold(node["split"]["threshold"]),
+            feature=feature,
+            threshold=bounds[int(node["split"]["threshold"])],
             gain=-loss,
             left_node=add_leaf(node["leftChild"]),
             right_node=add_leaf(node["rightChild"]),
@@ -197,6 +232,28 @@ def _as_tree(root: dict, scale: float, max_leaves: int) -> Tree:
     return tuple(tree)
 
 
+def _refit(tree: Tree, examples: DataFrame, rate: float) -> Tree:
+    """The same splits, with the leaf values and gains that all rows give them."""
+    per_leaf = examples.groupBy(leaf_position(tree)).agg(
+        F.expr("sum(target * curvature)"), F.sum("curvature")
+    )
+    sums = {position: np.array(own) for position, *own in per_leaf.collect()}
+
+    def score(position: int) -> float:
+        gradient, curvature = sums[position].tolist()
+        return gradient**2 / curvature
+
+    nodes = list(tree)
+    for position, node in reversed(list(enumerate(tree))):
+        if node.feature:
+            sums[position] = sums[node.left_node] + sums[node.right_node]
+            gain = score(node.left_node) + score(node.right_node) - score(position)
+            nodes[position] = node._replace(gain=max(gain, 0.0))
+        else:
+            nodes[position] = Node(leaf_value=rate * float(np.divide(*sums[position])))
+    return tuple(nodes)
+
+
 def double_threshold(threshold: float) -> float:
     """The greatest double that is at or below `threshold` once narrowed to 32 bits.
 

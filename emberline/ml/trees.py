@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -89,29 +89,43 @@ class BoostedTrees:
 
     def margins(self, sizes: Sequence[int]) -> Column:
         """An array of a row's margins under the first n trees, for each n in `sizes`."""
-        lookups = [_exit_lookup(trees) for trees in batched(self.trees, _TREES_PER_LOOKUP)]
+        values = [np.array([node.leaf_value or 0.0 for node in tree]) for tree in self.trees]
         last_trees = np.array(sizes) - 1
 
-        # It uses nothing from this package, so executors need only NumPy and Arrow.
-        def evaluate(*features: pa.Array) -> pa.Array:
-            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
-            margin = np.zeros(len(columns[0]))
-            wanted = np.zeros((len(margin), len(last_trees)))
-            position = 0
-            for thresholds, reachable, leaf_values in lookups:
+        def add_up(n_rows: int, exits: Iterator[np.ndarray]) -> np.ndarray:
+            margin, wanted = np.zeros(n_rows), np.zeros((n_rows, len(last_trees)))
+            for position, leaves in enumerate(exits):
+                margin += values[position].take(leaves)
+                wanted[:, last_trees == position] = margin[:, None]
+            return wanted
+
+        return self.from_leaves(add_up, "double")
+
+    def from_leaves(
+        self, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray], item_type: str
+    ) -> Column:
+        """An array for each row, worked out from the leaves that it reaches.
+
+        `combine` gets a number of rows and, tree by tree, the positions of their leaves. It returns
+        a matrix. If it uses nothing from this package, executors need only NumPy and Arrow.
+        """
+        lookups = [_exit_lookup(trees) for trees in batched(self.trees, _TREES_PER_LOOKUP)]
+
+        def exits(columns: list[np.ndarray]):
+            for thresholds, reachable, leaf_positions in lookups:
                 leaves = ~np.uint64(0)
                 for column, bounds, masks in zip(columns, thresholds, reachable):
                     leaves &= masks.take(np.searchsorted(bounds, column), axis=0)
-                leftmost = np.bitwise_count(~leaves & (leaves - 1))
-                for values, exits in zip(leaf_values, leftmost.T):
-                    margin += values.take(exits)
-                    wanted[:, last_trees == position] = margin[:, None]
-                    position += 1
-            offsets = np.arange(len(margin) + 1) * len(last_trees)
-            return pa.ListArray.from_arrays(offsets, wanted.ravel())
+                yield from map(np.take, leaf_positions, np.bitwise_count(~leaves & (leaves - 1)).T)
+
+        def evaluate(*features: pa.Array) -> pa.Array:
+            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+            found = combine(len(columns[0]), exits(columns))
+            offsets = np.arange(len(found) + 1) * found.shape[1]
+            return pa.ListArray.from_arrays(offsets, found.ravel())
 
         features = (F.col(name).cast("double") for name in FEATURES)
-        return F.arrow_udf(evaluate, "array<double>")(*features)
+        return F.arrow_udf(evaluate, f"array<{item_type}>")(*features)
 
     def margin(self) -> Column:
         return self.margins([len(self)])[0] if self.trees else F.lit(0.0)
@@ -125,6 +139,19 @@ class BoostedTrees:
         return scored.withColumn("will_be_invoked", F.col("probability") >= threshold)
 
 
+def leaf_position(tree: Tree) -> Column:
+    """Where a row ends in one tree. For a single tree, plain comparisons are the fastest way."""
+
+    def below(position: int) -> str:
+        node = tree[position]
+        if node.feature is None:
+            return str(position)
+        left, right = below(node.left_node), below(node.right_node)
+        return f"IF({node.feature} <= {node.threshold!r}D, {left}, {right})"
+
+    return F.expr(below(0))
+
+
 @lru_cache(maxsize=MAX_TREES // _TREES_PER_LOOKUP + 1)
 def _exit_lookup(trees: Sequence[Tree]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Tables that find a row's leaf in many trees at once (Lucchese et al., "QuickScorer", 2015).
@@ -133,13 +160,13 @@ def _exit_lookup(trees: Sequence[Tree]) -> tuple[list[np.ndarray], list[np.ndarr
     each gap between its thresholds, a bit mask per tree holds the leaves that are left. The row
     ends in the leftmost leaf that no feature rules out.
     """
-    leaf_values = np.zeros((len(trees), MAX_LEAVES))
+    leaf_positions = np.zeros((len(trees), MAX_LEAVES), int)
     splits = {name: [] for name in FEATURES}
 
     def number_leaves(t: int, position: int, first: int) -> int:
         node = trees[t][position]
         if node.feature is None:
-            leaf_values[t, first] = node.leaf_value
+            leaf_positions[t, first] = position
             return first + 1
         middle = number_leaves(t, node.left_node, first)
         splits[node.feature].append((node.threshold, t, np.uint64(2**middle - 2**first)))
@@ -155,4 +182,4 @@ def _exit_lookup(trees: Sequence[Tree]) -> tuple[list[np.ndarray], list[np.ndarr
             ruled_out[gap, t] = left_leaves
         thresholds.append(np.array([threshold for threshold, _, _ in found], float))
         reachable.append(~np.bitwise_or.accumulate(ruled_out))
-    return thresholds, reachable, leaf_values
+    return thresholds, reachable, leaf_positions

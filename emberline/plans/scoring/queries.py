@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.jobs import serving
 from emberline.ml import metrics
+from emberline.ml.explanations import explain
 from emberline.ml.trees import BoostedTrees
 from emberline.operators.distributions import feature_drift, feature_mismatch
 from emberline.operators.features import STANDARD_PERIOD
@@ -52,6 +53,11 @@ def score_all_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.score_functions(matrix, model_path, scratch_table(spark, "scores"))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each function's score into the contributions of its nine features."""
+    return explain(build_feature_matrix(spark, data_dir), _model(spark, data_dir))
+
+
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's exact AUC, beside that of each feature used alone as a score."""
     matrix = build_feature_matrix(spark, data_dir)

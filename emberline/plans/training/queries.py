@@ -34,6 +34,17 @@ def train_single_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.predictions.select(*_HELD_OUT, "probability", "will_be_invoked")
 
 
+def publish_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost a successor to the stored model on all functions, and list its published trees."""
+    matrix = build_feature_matrix(spark, data_dir)
+    return training.publish_model(matrix, new_folder(spark, "model")).select(
+        "tree_no",
+        "n_functions",
+        F.size(F.array_compact("nodes.leaf_value")).alias("n_leaves"),
+        F.to_json("nodes", {"ignoreNullFields": "false"}).alias("nodes_json"),
+    )
+
+
 def continue_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored model with trees learnt from the current series, keeping its own."""
     matrix = build_feature_matrix(spark, data_dir)

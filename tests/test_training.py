@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from emberline.jobs import training
 from emberline.ml.boosting import Settings
 from emberline.ml.logistic import LogisticModel
-from emberline.ml.trees import BoostedTrees, ModelNotFoundError
+from emberline.ml.trees import BoostedTrees, ModelNotFoundError, Node
 from emberline.operators.features import Period, feature_matrix
 from emberline.operators.requests import valid_requests
 from emberline.operators.sampling import stratified_split
@@ -84,6 +85,36 @@ def test_training_at_once(run, matrix, table):
     assert table("model").notes["report"]["n_trees"] == 100
 
 
+def test_every_published_tree_can_be_audited_from_the_features(spark, run, matrix, table):
+    published = sorted(run(queries.publish_boosted_model).collect())
+    functions = matrix.toPandas()
+    labels = functions.label.to_numpy()
+    weights, margins = np.bincount(labels).max() / np.bincount(labels)[labels], np.zeros(len(labels))
+
+    def audit(tree: list[Node], position: int, reach: np.ndarray, p: np.ndarray) -> float:
+        node = tree[position]
+        gradient, curvature = (weights * [labels - p, p * (1 - p)])[:, reach].sum(axis=1)
+        assert reach.sum() >= 20
+        if node.feature:
+            left = functions[node.feature].to_numpy() <= node.threshold
+            below = audit(tree, node.left_node, reach & left, p)
+            below += audit(tree, node.right_node, reach & ~left, p)
+            assert node.gain == pytest.approx(below - gradient**2 / curvature, abs=1e-8)
+        else:
+            assert node.leaf_value == pytest.approx(0.05 * gradient / curvature, abs=1e-8)
+            margins[reach] += node.leaf_value
+        return gradient**2 / curvature
+
+    trees = [tuple(Node(**node) for node in json.loads(row.nodes_json)) for row in published]
+    for row, tree in zip(published, trees):
+        assert (row.n_functions, 2 * row.n_leaves - 1) == (len(labels), len(tree))
+        audit(tree, 0, np.ones(len(labels), bool), 1 / (1 + np.exp(-margins)))
+    assert [row.tree_no for row in published] == list(range(1, 101))
+    assert auc(margins, labels) > auc(functions.recent_invocations, labels)
+    assert BoostedTrees.load(spark, table("model").path).trees == tuple(trees)
+    assert training.publish_model(matrix.where("label = 1"), table().path).isEmpty()
+
+
 def test_held_out_functions_do_not_shape_the_model(spark, matrix, table):
     is_held_out = F.col("split") == "validation"
     scrambled = stratified_split(matrix).withColumns(

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from emberline.ml import metrics
-from emberline.ml.boosting import Settings, boost, double_threshold
+from emberline.ml.boosting import Settings, boost, double_threshold, is_sampled
 from emberline.ml.trees import BoostedTrees, Node, Tree
 from emberline.operators.features import feature_matrix
 from emberline.operators.sampling import with_strangers
@@ -23,7 +23,7 @@ from emberline.trace import FEATURES
 from tests.compare import auc, rows
 from tests.made_up import random_tree
 
-SMALL = Settings(max_trees=6, trees_per_step=3, patience=3)
+SMALL = Settings(max_trees=6, patience=3)
 
 
 def leaf_of(tree: Tree, row) -> int:
@@ -65,10 +65,6 @@ def test_oversized_models_and_bad_settings_are_refused():
             Settings(**wrong)
 
 
-def test_a_higher_rate_gets_fresh_gradients_sooner():
-    assert [Settings(rate).batch_size for rate in (0.01, 0.05, 0.2, 1)] == [25, 25, 6, 1]
-
-
 @given(st.floats(-1e30, 1e30))
 def test_a_double_threshold_decides_like_narrowing(threshold):
     bound = double_threshold(threshold)
@@ -125,10 +121,35 @@ def test_a_planted_signal_is_learnt_and_ranks_first(spark, planted):
     assert first.feature == "recent_invocations"
 
 
-def test_trees_grown_together_predict_like_trees_grown_in_turn(planted):
-    together, in_turn = (boost(planted, replace(SMALL, trees_per_step=n)).model for n in (6, 1))
-    difference = F.abs(together.probability() - in_turn.probability()).alias("difference")
-    assert planted.select(difference).agg(F.avg("difference")).first()[0] < 0.01
+def test_a_late_tree_fits_what_all_trees_before_it_left_on_its_own_sample(planted):
+    settings = Settings(max_trees=12, max_leaves=4)
+    *earlier, last = boost(planted, settings).model.trees
+    sample = planted.where(is_sampled(settings, 12)).collect()
+    assert len(sample) == pytest.approx(0.8 * planted.count(), rel=0.03)
+
+    sums = {}
+    for row in sample:
+        p = 1 / (1 + math.exp(-sum(tree[leaf_of(tree, row)].leaf_value for tree in earlier)))
+        leaf = leaf_of(last, row)
+        sums[leaf] = sums.get(leaf, 0) + np.array([row.label - p, p * (1 - p)])
+    assert len(sums) == 4
+    for leaf, (gradient, curvature) in sums.items():
+        assert last[leaf].leaf_value == pytest.approx(0.05 * gradient / curvature)
+
+
+def test_samples_vary_by_tree_but_not_by_partitioning(planted):
+    first, second = (rows(planted.where(is_sampled(SMALL, tree_no)), "id") for tree_no in (1, 2))
+    assert rows(planted.repartition(7).where(is_sampled(SMALL, 1)), "id") == first != second
+
+
+def test_the_depth_is_the_callers_choice(planted):
+    def depth(tree: Tree, position: int = 0) -> int:
+        node = tree[position]
+        return node.feature and 1 + max(depth(tree, child) or 0 for child in node[3:5])
+
+    for limit in (2, 9):
+        (tree,) = boost(planted, Settings(max_trees=1, max_depth=limit)).model.trees
+        assert depth(tree) == limit
 
 
 def test_early_stopping_keeps_earlier_trees_and_the_best_of_its_own(planted):
