@@ -146,28 +146,35 @@ def learned_keep_alive(
     min_gaps: int = 5,
     max_warm_minutes: int = 120,
     fixed: int = KEEP_ALIVE_MINUTES,
+    last_minute: int = TRACE_MINUTES,
 ) -> DataFrame:
     """A warm window for each function, learnt from its history and tried on its later gaps.
 
     The function is kept warm from `warm_from` to `warm_until` minutes after a call: from the 5th to
     the 99th percentile of its gaps, for `max_warm_minutes` at most. One that runs on a schedule is
     thus loaded only just before it is due. With fewer than `min_gaps` gaps it gets the `fixed`
-    keep-alive, whose cold starts and idle minutes stand beside its own for comparison.
+    keep-alive, whose cold starts and idle minutes stand beside its own for comparison. Idle minutes
+    are all the warm ones without a call, from the cutoff to `last_minute`.
     """
-    n_minutes = F.size(F.filter("minutes", lambda minute: minute <= cutoff_day * MINUTES_PER_DAY))
+    cutoff = cutoff_day * MINUTES_PER_DAY
+    n_minutes = F.size(F.filter("minutes", lambda minute: minute <= cutoff))
     n = F.col("n_known")
 
     def percentile(percent: int) -> Column:
         return F.get("known", (nearest_rank(n, percent) - 1).cast("int"))
 
     def outcome(prefix: str, first: Column, last: Column) -> list[Column]:
-        def add_idle(idle: Column, gap: Column) -> Column:
-            return idle + F.greatest(F.least(gap - 1, last) - first + 1, F.lit(0))
+        def add_idle(idle: Column, index: Column) -> Column:
+            call, next_call = F.get("minutes", index), F.get("minutes", index + 1)
+            warm_from = F.greatest(call + first, F.lit(cutoff + 1))
+            warm_until = F.least(call + last, next_call - 1, F.lit(last_minute))
+            return idle + F.greatest(warm_until - warm_from + 1, F.lit(0))
 
         missed = F.filter("later", lambda gap: (gap > 1) & ~gap.between(first, last))
+        since_last_known = F.sequence(n, F.size("gaps"))
         return [
             F.size(missed).alias(f"{prefix}cold_starts"),
-            F.aggregate("later", F.lit(0), add_idle).alias(f"{prefix}idle_minutes"),
+            F.aggregate(since_last_known, F.lit(0), add_idle).alias(f"{prefix}idle_minutes"),
         ]
 
     until = F.least(percentile(99), percentile(5) + (max_warm_minutes - 1))

@@ -136,7 +136,8 @@ def app_demand_peaks(invocations: DataFrame) -> DataFrame:
 def app_concurrency(invocations: DataFrame, durations: DataFrame) -> DataFrame:
     """How many runs each app has in progress at once, at its peak and in its mean busy minute.
 
-    By Little's law that is a minute's calls times their function's mean run time on that day.
+    A call is taken to start with its minute and to last its function's mean run time on that day,
+    but no longer than the trace. It counts in each minute by the share of it that it fills.
     `measured_share` is the share of the app's calls for which such a run time is known.
     """
     run_times = (
@@ -147,13 +148,17 @@ def app_concurrency(invocations: DataFrame, durations: DataFrame) -> DataFrame:
     # Rows are joined while they are still one per day, and only then spread over their minutes.
     days = checkpoint(sparse_rows(invocations, *FUNCTION_DAY).where("hashapp IS NOT NULL"))
     calls, run_minutes = F.col("calls"), F.col("run_minutes")
+    # A rounding error must not carry a run of whole minutes into the next one.
+    n_minutes = F.ceil(F.least(F.greatest(run_minutes - 1e-9, F.lit(1)), F.lit(TRACE_MINUTES)))
+    left_to_run, is_start = run_minutes - F.col("elapsed"), F.col("elapsed") == 0
     return (
         busy_cells(skew_join(days, run_times, FUNCTION_DAY, "left"), "hashapp", "run_minutes")
-        .groupBy("hashapp", "global_minute")
+        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), n_minutes - 1)))
+        .groupBy("hashapp", F.col("global_minute") + F.col("elapsed"))
         .agg(
-            F.sum(calls * run_minutes).alias("running"),
-            F.sum(calls).alias("called"),
-            sum_where(run_minutes.isNotNull(), calls).alias("measured"),
+            F.sum(calls * F.when(left_to_run > 1, 1.0).otherwise(left_to_run)).alias("running"),
+            sum_where(is_start, calls).alias("called"),
+            sum_where(is_start & run_minutes.isNotNull(), calls).alias("measured"),
         )
         .groupBy("hashapp")
         .agg(

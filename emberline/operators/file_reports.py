@@ -161,7 +161,7 @@ def redelivery_changes(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFra
     """How many keys each redelivery adds, withdraws, corrects and leaves as they were.
 
     A key is an app and function, either of which may be null. It is corrected if its rows differ
-    from those of the delivery before in a declared column, a minute count or their number.
+    from those of the delivery before in any value, declared or passed through, or in their number.
     """
     spark = parsed.sparkSession
     pairs = [
@@ -172,10 +172,11 @@ def redelivery_changes(parsed: DataFrame, files: Sequence[TraceFile]) -> DataFra
     roles = [(source, new, source == new) for _, new, old in pairs for source in (old, new)]
     sides = local_frame(spark, roles, "file_id bigint, redelivery bigint, is_new boolean")
     old, new = F.col("old"), F.col("new")
+    extras = F.sort_array(F.map_entries(F.map_filter("extras", lambda _, text: text.isNotNull())))
     changes = (
         parsed.where(F.col("reason").isNull())
         .join(F.broadcast(sides), "file_id")
-        .groupBy("redelivery", *DECLARED_COLUMNS, "counts")
+        .groupBy("redelivery", *DECLARED_COLUMNS, "counts", extras)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
         .groupBy("redelivery", "hashapp", "hashfunction")
         .agg(

@@ -101,11 +101,11 @@ def app_memory_limits(
     """A memory limit for each app, set from its readings up to `cutoff_day` and tried on the rest.
 
     The limit is the app's highest 99th percentile plus `headroom`, rounded up to whole steps. A
-    later reading breaches it if its maximum lies above.
+    later reading breaches it if its maximum lies above. A reading counts for each measure it has.
     """
     is_known = F.col("day") <= cutoff_day
     steps = F.greatest(F.ceil(F.col("p99_mem") * (1 + headroom) / step_mb), F.lit(1))
-    named = readings(memory).where(F.col("hashapp").isNotNull())
+    named = memory.where(on_days(None, MEMORY_DAYS) & F.col("hashapp").isNotNull())
     limits = (
         named.where(is_known)
         .groupBy("hashapp")

@@ -11,8 +11,7 @@ WITH pairs AS (
             ORDER BY column_name
         ) AS content
     FROM ${line_fields}
-    WHERE text <> '' AND (column_type <> 'string' OR column_name IN ('hashowner', 'trigger'))
-        AND file_id IN (SELECT unnest([file_id, previous_file_id]) FROM pairs)
+    WHERE text <> '' AND file_id IN (SELECT unnest([file_id, previous_file_id]) FROM pairs)
     GROUP BY line_id
 ), keyed AS (
     SELECT file_id AS source, [named['hashapp'], named['hashfunction']] AS key,

@@ -1,6 +1,6 @@
 WITH readings AS (
     SELECT * FROM daily_memory
-    WHERE day BETWEEN 1 AND 12 AND hashapp IS NOT NULL AND averageallocatedmb IS NOT NULL
+    WHERE day BETWEEN 1 AND 12 AND hashapp IS NOT NULL
 ), limits AS (
     SELECT hashapp, avg(averageallocatedmb) AS avg_mem, max(averageallocatedmb_pct99) AS p99_mem,
         (greatest(ceil(p99_mem * 1.25 / 128), 1) * 128)::BIGINT AS limit_mb
