@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs import end_to_end, features, ingest, serving, training
-from emberline.jobs.series import combine_series, merge_daily_batches, refresh_function_sketches
+from emberline.jobs import day_sql, end_to_end, features, ingest, serving, training
+from emberline.jobs import series as series_jobs
 from emberline.ml.boosting import Settings
 from emberline.operators import file_reports
 from emberline.operators.features import feature_matrix
@@ -21,9 +21,10 @@ from emberline.operators.sketches import active_functions_by_range
 from emberline.plans import all_queries
 from emberline.session import build_session
 from emberline.sources.dataset import Dataset
-from emberline.sources.deliveries import from_folder, from_tables
+from emberline.sources.deliveries import from_folder
 from emberline.sources.table import Table
 from emberline.streaming import requests, series, trace
+from emberline.trace import TRACE_DAYS
 
 Arguments = argparse.Namespace
 
@@ -42,7 +43,8 @@ def _stored(data: Dataset, name: str) -> Table:
 
 
 def _settings(args: Arguments) -> Settings:
-    return Settings(args.learning_rate, args.max_leaves, max_trees=args.max_trees)
+    sizes = {"max_depth": args.max_depth, "max_trees": args.max_trees}
+    return Settings(args.learning_rate, args.max_leaves, **sizes)
 
 
 def _ingest(data: Dataset, args: Arguments) -> DataFrame:
@@ -74,19 +76,42 @@ def _quarantine(data: Dataset, args: Arguments) -> DataFrame:
     return data.store.quarantine()
 
 
+def _sql(data: Dataset, args: Arguments) -> DataFrame:
+    """Answer an SQL query on the store's tables, each named in backticks as its files are."""
+    return day_sql.query_store(data.spark, data.store.table.path, args.statement)
+
+
 def _combine(data: Dataset, args: Arguments) -> None:
     """Turn the day rows into the sparse table minute_series."""
-    combine_series(data.invocations(), _output(data, "minute_series"))
+    output = _output(data, "minute_series")
+    if data.store.table.exists:
+        series_jobs.combine_store(data.store, output, args.last_day)
+    else:
+        series_jobs.combine_series(data.invocations(), output, args.last_day)
 
 
 def _refresh(data: Dataset, args: Arguments) -> None:
-    """Fold the new daily batches of minute_series into the table function_totals."""
-    features.refresh_totals(data.series(), _output(data, "function_totals"))
+    """Fold the new and changed days of minute_series into the table function_totals."""
+    features.refresh_totals(data.series(), _output(data, "function_totals"), data.series_stamps())
 
 
 def _merge(data: Dataset, args: Arguments) -> None:
-    """Add the new daily batches of minute_series, late rows too, to the table minute_totals."""
-    merge_daily_batches(data.series(), _output(data, "minute_totals"))
+    """Fold the new and changed days of minute_series, late rows too, into minute_totals."""
+    totals = _output(data, "minute_totals")
+    series_jobs.merge_daily_batches(data.series(), totals, data.series_stamps())
+
+
+def _propagate(data: Dataset, args: Arguments) -> DataFrame:
+    """Let a folder's files replace their days in the store, minute_series and features."""
+    return end_to_end.files_to_features(from_folder(data.spark, args.csv_folder), data)
+
+
+def _age(data: Dataset, args: Arguments) -> None:
+    """Roll the old days of the table series_spans, a copy of minute_series, up to hours."""
+    spans = _output(data, "series_spans")
+    if args.reload or not spans.exists:
+        series_jobs.store_spans(data.series(), spans)
+    series_jobs.age_days(spans, args.last_day)
 
 
 def _backfill(data: Dataset, args: Arguments) -> DataFrame:
@@ -96,7 +121,8 @@ def _backfill(data: Dataset, args: Arguments) -> DataFrame:
 
 def _sketch(data: Dataset, args: Arguments) -> DataFrame:
     """Update the table function_sketches, and estimate the functions in each range of days."""
-    daily = refresh_function_sketches(data.series(), _output(data, "function_sketches"))
+    sketches = _output(data, "function_sketches")
+    daily = series_jobs.refresh_function_sketches(data.series(), sketches)
     return active_functions_by_range(daily).orderBy("first_day", "last_day")
 
 
@@ -109,6 +135,8 @@ def _train(data: Dataset, args: Arguments) -> None:
         training.recalibrate(matrix, args.recalibrate, path)
     elif args.tune:
         training.tune(matrix, path, _output(data, "tuning_predictions"), settings=_settings(args))
+    elif args.publish:
+        training.publish_model(matrix, path, _settings(args))
     elif args.at_once:
         training.train_at_once(matrix, path, _settings(args))
     else:
@@ -169,8 +197,7 @@ _STREAMS = {
 def _stream(data: Dataset, args: Arguments) -> None:
     """Keep the table live_NAME, or the store, current as files land in the input tables."""
     if args.name == "store":
-        delivered = from_tables(data.read("trace_files"), data.stream("trace_lines"))
-        query = trace.ingest_lines(delivered, data.store, args.every)
+        query = trace.ingest_lines(data, data.store, args.every)
     elif args.name == "series":
         days = data.stream("daily_invocations")
         query = trace.extend_series(days, data.path("live_series"), args.every)
@@ -197,20 +224,27 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load, run, train = command(_ingest), command(_run), command(_train, shows_rows=False)
-    for sub in (load, run, command(_correct)):
+    for sub in (load, run, command(_correct), command(_propagate)):
         sub.add_argument("csv_folder")
     load.add_argument("--replace", action="store_true", help="let a redelivery replace its day")
     for sub in (run, train):
         sub.add_argument("--learning-rate", type=float, default=Settings.learning_rate)
         sub.add_argument("--max-leaves", type=int, default=Settings.max_leaves)
+        sub.add_argument("--max-depth", type=int, default=Settings.max_depth)
         sub.add_argument("--max-trees", type=int, default=Settings.max_trees, help="per chunk")
     how = train.add_mutually_exclusive_group()
     how.add_argument("--at-once", action="store_true", help="use all rows together, not chunks")
     how.add_argument("--continue-from", metavar="MODEL", help="add trees to this stored model")
     how.add_argument("--recalibrate", metavar="MODEL", help="only rescale this stored model")
+    how.add_argument("--publish", action="store_true", help="use every function, no hold-out")
     how.add_argument("--tune", action="store_true", help="keep the best of four rates and sizes")
 
-    for job in (_combine, _refresh, _merge):
+    command(_sql).add_argument("statement")
+    command(_combine, shows_rows=False).add_argument("--last-day", type=int, default=TRACE_DAYS)
+    age = command(_age, shows_rows=False)
+    age.add_argument("last_day", type=int, help="the last day to roll up")
+    age.add_argument("--reload", action="store_true", help="first copy minute_series again")
+    for job in (_refresh, _merge):
         command(job, shows_rows=False)
     for job in (_predict, _score, _sketch, _inventory, _quarantine):
         command(job)

@@ -13,6 +13,11 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def quoted(name: str) -> str:
+    """Any name of a column or table, as SQL and `col` take it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def short_id(identifier: Column) -> Column:
     """The start of an id, for display. Different ids can share it, so never group or join on it."""
     return F.substring(identifier, 1, SHORT_ID_LENGTH)

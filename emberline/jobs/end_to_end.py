@@ -1,4 +1,4 @@
-"""From delivered CSV files to a saved model, in three stages that resume after a stop."""
+"""From delivered CSV files to features or a saved model, in stages that resume after a stop."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.jobs.ingest import ingest
-from emberline.jobs.series import combine_series
+from emberline.jobs.features import follow_series
+from emberline.jobs.ingest import ingest, reload_days
+from emberline.jobs.series import combine_store
 from emberline.jobs.training import DEFAULTS, Balance, train_in_chunks
 from emberline.ml.boosting import Settings
 from emberline.ml.trees import BoostedTrees
@@ -18,13 +19,25 @@ from emberline.session import checkpoint
 from emberline.sources.dataset import Dataset
 from emberline.sources.deliveries import Deliveries
 from emberline.sources.table import Table
-from emberline.trace import INVOCATIONS
 
 log = logging.getLogger(__name__)
 
 MIN_CLASS_SIZE = 2
 
 
+def files_to_features(deliveries: Deliveries, output: Dataset) -> DataFrame:
+    """Let each delivery replace its day in the store, the series and the features of `output`.
+
+    Every stage compares what it was made from with what is there now, and redoes only the days that
+    differ. So deliveries may come in any order or twice, and a stopped run is simply repeated.
+    """
+    reload_days(deliveries, output.store)
+    names = ("minute_series", "function_day_totals", "features")
+    series, day_totals, matrix = (Table(output.spark, output.path(name)) for name in names)
+    rows = combine_store(output.store, series)
+    return follow_series(series, day_totals, matrix) if series.exists else feature_matrix(rows)
+
+
 def files_to_model(
     deliveries: Deliveries, output: Dataset, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,13 +51,7 @@ def files_to_model(
     ingest(deliveries, store)
 
     combined = Table(spark, output.path("minute_series"))
-    if combined.notes.get("store_version") == store.table.version:
-        series = combined.read()
-    else:
-        invocations = store.read(INVOCATIONS)
-        series = combine_series(invocations, combined, store_version=store.table.version)
-
-    matrix = checkpoint(feature_matrix(series))
+    matrix = checkpoint(feature_matrix(combine_store(store, combined)))
     if min(Balance.of(matrix)) < MIN_CLASS_SIZE:
         log.warning("A class has fewer than %d functions; no model was trained.", MIN_CLASS_SIZE)
         unknown = {"split": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")}

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.jobs.days import Stamps, follow_days
 from emberline.operators import features
 from emberline.operators.series import distinct_days, identified
 from emberline.sources.table import Table
@@ -15,28 +16,55 @@ from emberline.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def refresh_totals(series: DataFrame, state: Table) -> DataFrame:
+def refresh_totals(series: DataFrame, state: Table, stamps: Stamps | None = None) -> DataFrame:
     """Merge the batches of `series` that are new into the stored totals per function.
 
     A batch is all rows of one `arrival_day`, and must be offered whole. The filter on new batches
-    reaches the scan, so a series stored by `arrival_day` is never read twice.
+    reaches the scan, so a series stored by `arrival_day` is never read twice. A series whose days
+    can be written again has `stamps`. If a merged day has changed, the totals are made anew, since
+    a maximum cannot be taken back.
     """
-    merged = state.notes.get("arrival_days", [])
+    merged, has_totals = state.notes.get("arrival_days", []), state.exists
+    seen = dict(state.notes.get("source_stamps", ()))
+    if stamps is not None and (stale := [day for day in merged if stamps.get(day) != seen.get(day)]):
+        log.warning("Days %s have changed since they were merged; starting over.", stale)
+        merged, has_totals = [], False
+
     batches = distinct_days(series.where(~F.col("arrival_day").isin(merged)), "arrival_day")
-    if batches or not state.exists:
+    if batches or not has_totals:
         rows = identified(series.where(F.col("arrival_day").isin(batches))).select(
             "hashfunction", *features.row_totals(), F.col("arrival_day").alias("last_arrival_day")
         )
-        if state.exists:
+        if has_totals:
             rows = rows.unionByName(state.read())
         totals = rows.groupBy("hashfunction").agg(
             *features.merged_totals(), F.max("last_arrival_day").alias("last_arrival_day")
         )
-        state.replace(totals, arrival_days=merged + batches)
+        state.replace(totals, arrival_days=merged + batches, source_stamps=[*(stamps or {}).items()])
         log.info("Merged the batches of days %s into %s.", batches, state.path)
     return state.read()
 
 
+def follow_series(series: Table, day_totals: Table, matrix: Table) -> DataFrame:
+    """Keep the feature matrix equal to that of a combined series whose days may be replaced.
+
+    Each function's totals are kept by day, so only the changed days of the series are read.
+    """
+
+    def totals_of(is_changed: Column) -> DataFrame:
+        rows = identified(series.read().where(is_changed))
+        by_day = rows.select("hashfunction", "day", *features.row_totals())
+        return by_day.groupBy("hashfunction", "day").agg(*features.merged_totals())
+
+    stamps = {int(day): stamp for day, stamp in series.stamps("day").items()}
+    days = follow_days(stamps, totals_of, day_totals)
+    if matrix.notes.get("totals_version") != day_totals.version:
+        totals = days.groupBy("hashfunction").agg(*features.merged_totals())
+        rows = features.features_of(totals, "hashfunction")
+        matrix.replace(rows, totals_version=day_totals.version)
+    return matrix.read()
+
+
 def backfill_features(series: DataFrame, cutoff_days: Sequence[int], output: Table) -> DataFrame:
     """Store the matrix as it stood on each of `cutoff_days`. Other cutoffs keep their rows."""
     known = features.features_as_known(series, cutoff_days)

@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from emberline.jobs.days import Stamps, follow_days
 from emberline.jobs.ingest import report_absent_days
 from emberline.operators import sketches
-from emberline.operators.series import distinct_days, identified, minute_totals, sparse_series
+from emberline.operators.series import (
+    distinct_days,
+    hour_spans,
+    identified,
+    minute_spans,
+    minute_totals,
+    sparse_series,
+)
+from emberline.sources.store import TraceStore
 from emberline.sources.table import Table
-from emberline.trace import INVOCATIONS
+from emberline.trace import INVOCATIONS, TRACE_DAYS
 
 log = logging.getLogger(__name__)
 
 
-def combine_series(invocations: DataFrame, output: Table, **notes) -> DataFrame:
-    """Store the day rows of the whole trace as a sparse series by day, replacing an earlier one.
+def combine_series(invocations: DataFrame, output: Table, last_day: int = TRACE_DAYS) -> DataFrame:
+    """Store the rows of days 1 to `last_day` as a sparse series by day, replacing an earlier one.
 
     Days without rows are reported and skipped. If there is no day at all, nothing is written.
     """
-    in_trace = invocations.where(F.col("day").between(1, INVOCATIONS.last_day))
-    days = distinct_days(in_trace)
+    in_trace = invocations.where(F.col("day").between(1, last_day))
+    days = _within_trace(distinct_days(invocations), last_day)
     absent_days = report_absent_days(INVOCATIONS, days)
     series = sparse_series(in_trace)
     if not days:
@@ -30,12 +40,31 @@ def combine_series(invocations: DataFrame, output: Table, **notes) -> DataFrame:
         return series
 
     written = Observation()
-    counted = series.observe(written, F.count("*").alias("rows"))
-    output.replace(counted, ["day"], absent_days=absent_days, **notes)
+    # Rebalancing makes the number of files follow the size of a day, not that of the scan.
+    counted = series.hint("rebalance", "day").observe(written, F.count("*").alias("rows"))
+    output.replace(counted, ["day"], absent_days=absent_days, source_stamps=[])
     log.info("Stored %d series rows at %s.", written.get["rows"], output.path)
     return output.read()
 
 
+def combine_store(store: TraceStore, output: Table, last_day: int = TRACE_DAYS) -> DataFrame:
+    """`combine_series` for a store, which can tell what has changed: only those days are read."""
+    stamps = store.day_stamps(INVOCATIONS)
+    stamps = {day: stamps[day] for day in _within_trace(stamps, last_day)}
+    absent_days = report_absent_days(INVOCATIONS, stamps)
+    series = sparse_series(store.read(INVOCATIONS))
+    if not stamps and not output.exists:
+        log.warning("No day could be read; nothing was written.")
+        return series.limit(0)
+    return follow_days(stamps, series.where, output, absent_days=absent_days)
+
+
+def _within_trace(days: Collection[int], last_day: int) -> list[int]:
+    if outside := sorted(day for day in days if not 1 <= day <= last_day):
+        log.warning("Leaving out days %s, as the series covers days 1 to %d.", outside, last_day)
+    return [day for day in days if day not in outside]
+
+
 def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
     """Add a named batch of series rows to the totals per function and minute, once.
 
@@ -50,12 +79,38 @@ def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
     totals.replace_partitions(minute_totals(rows, earlier), "day", days, batches=[*merged, batch])
 
 
-def merge_daily_batches(series: DataFrame, totals: Table) -> None:
-    """`merge_series_rows` for each `arrival_day` of `series`, whose rows must all be there."""
+def merge_daily_batches(series: DataFrame, totals: Table, stamps: Stamps | None = None) -> None:
+    """`merge_series_rows` for each `arrival_day` of `series`, whose rows must all be there.
+
+    A series whose days can be written again has `stamps`, and its changed days replace their totals.
+    """
+    if stamps is not None:
+        by_day = series.withColumn("day", F.col("arrival_day"))
+        follow_days(stamps, lambda is_changed: minute_totals(by_day.where(is_changed)), totals)
+        return
     for day in distinct_days(series, "arrival_day"):
         merge_series_rows(series.where(F.col("arrival_day") == day), f"day {day}", totals)
 
 
+def store_spans(series: DataFrame, spans: Table) -> None:
+    """Store a series by day as spans of one minute, ready for `age_days`."""
+    spans.replace(minute_spans(series).hint("rebalance", "day"), ["day"])
+
+
+def age_days(spans: Table, last_day: int) -> DataFrame:
+    """Roll the stored minutes of all days up to `last_day` up to hours, and return all rows.
+
+    Later days, and those that already hold only hours, are not rewritten.
+    """
+    days = distinct_days(spans.read().where(F.col("day") <= last_day).where("span_minutes = 1"))
+    if days:
+        n_before = spans.read().count()
+        hours = hour_spans(spans.read().where(F.col("day").isin(days)))
+        spans.replace_partitions(hours.hint("rebalance", "day"), "day", days)
+        log.info("Aged days %s: %d rows have become %d.", days, n_before, spans.read().count())
+    return spans.read()
+
+
 def refresh_function_sketches(rows: DataFrame, daily: Table) -> DataFrame:
     """Fold series rows into the stored sketch of each day. Rows offered again change nothing."""
     found = sketches.daily_function_sketches(rows)

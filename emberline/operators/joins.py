@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.text import quoted
 from emberline.session import collect_bounded, local_frame
 
 ROWS_PER_TASK = 200_000
@@ -81,7 +82,7 @@ def skew_join(
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

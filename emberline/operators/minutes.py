@@ -4,10 +4,10 @@ Day rows come in two layouts, and everything here takes either. Wide rows have a
 named `minute_N` or `N`. Sparse rows, as the trace store keeps them, have one array `counts` with
 the `minute` and `calls` of each count that is not 0, in order; an unknown count is null.
 
-Wide rows are read as eight blocks of columns, each with its own pruned scan. The code that Spark
+Wide rows are unpivoted as eight blocks of columns, each with its own pruned scan. The code that Spark
 generates for 1,440 columns at once is too large to run well. The blocks share one small piece of
 code, which reads a count in about a third of the time. A block of only zeros, which is the usual
-case, is never taken apart into its minutes.
+case, is never taken apart into its minutes. What concerns a whole row is worked out within it.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import global_minute
-from emberline.operators.joins import shuffle_join
-from emberline.trace import MINUTES_PER_DAY, ROW_ID, minute_of_column
+from emberline.functions.shapes import computed_once
+from emberline.trace import MINUTES_PER_DAY, minute_of_column
 
 BLOCK_MINUTES = 180
 
@@ -39,34 +39,44 @@ def _minute_columns(invocations: DataFrame) -> dict[int, str]:
 def other_columns(invocations: DataFrame) -> list[str]:
     """The columns that describe a day row: its day, ids, trigger and anything passed through."""
     names = invocations.columns
-    return [name for name in names if name not in ("counts", ROW_ID) and not minute_of_column(name)]
+    return [name for name in names if name != "counts" and not minute_of_column(name)]
 
 
-def _unpivot(invocations: DataFrame, kept: Sequence[str], width: int) -> DataFrame:
-    """The `kept` expressions of wide rows, with `minute` and `calls`. Some zeros are left out."""
+def _blocks(invocations: DataFrame) -> dict[int, str]:
+    """The counts of each block of wide rows as an SQL array, by the block's first minute."""
     found = _minute_columns(invocations)
 
-    def block(first: int) -> DataFrame:
-        counts = ", ".join(found.get(minute, "NULL") for minute in range(first, first + width))
-        # As a plain number, `first` would be compiled in, and each block would get its own code.
-        return invocations.selectExpr(
-            *kept, f"array({first}) AS _first", f"CAST(array({counts}) AS array<bigint>) AS _counts"
-        )
+    def counts(first: int) -> str:
+        return ", ".join(found.get(minute, "NULL") for minute in range(first, first + BLOCK_MINUTES))
+
+    firsts = range(1, MINUTES_PER_DAY + 1, BLOCK_MINUTES)
+    return {first: f"CAST(array({counts(first)}) AS array<bigint>)" for first in firsts}
+
 
-    is_quiet = F.col("_counts") == F.array_repeat(F.lit(0).cast("bigint"), width)
-    counts = F.when(is_quiet, F.array(F.lit(0))).otherwise(F.col("_counts"))
+def _is_quiet(block: Column) -> Column:
+    return block == F.array_repeat(F.lit(0).cast("bigint"), BLOCK_MINUTES)
+
+
+def _unpivot(invocations: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The `kept` expressions of wide rows, with `minute` and `calls`. Some zeros are left out."""
+    # As a plain number, `first` would be compiled in, and each block would get its own code.
+    blocks = (
+        invocations.selectExpr(*kept, f"array({first}) AS _first", f"{counts} AS _counts")
+        for first, counts in _blocks(invocations).items()
+    )
+    counts = F.when(_is_quiet(F.col("_counts")), F.array(F.lit(0))).otherwise(F.col("_counts"))
     return (
-        reduce(DataFrame.union, map(block, range(1, MINUTES_PER_DAY + 1, width)))
+        reduce(DataFrame.union, blocks)
         .select("*", F.posexplode_outer(counts).alias("minute", "calls"))
         .withColumn("minute", F.col("_first")[0] + F.col("minute"))
         .drop("_first", "_counts")
     )
 
 
-def _cells(invocations: DataFrame, columns: Sequence[str], width: int = BLOCK_MINUTES) -> DataFrame:
+def _cells(invocations: DataFrame, columns: Sequence[str]) -> DataFrame:
     kept = [f"`{name}`" for name in columns]
     if _minute_columns(invocations):
-        return _unpivot(invocations, kept, width)
+        return _unpivot(invocations, kept)
     return invocations.selectExpr(*kept, "inline_outer(counts)").fillna({"minute": 1})
 
 
@@ -84,38 +94,35 @@ def busy_cells(invocations: DataFrame, *columns: str) -> DataFrame:
     return busy.withColumn("global_minute", global_minute(F.col("day"), F.col("minute")))
 
 
-def _per_row(invocations: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`columns` of each day row, repeated rows included, with `aggregates` of its `cells`.
-
-    Wide rows can be read in blocks only if they have a `ROW_ID` to bring those together again.
-    """
+def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and sparse `counts` of each day row."""
     kept = [f"`{name}`" for name in columns]
-    if ROW_ID in invocations.columns:
-        # The long ids are joined in afterwards, rather than read and shuffled with every block.
-        totals = cells(invocations, ROW_ID).groupBy(ROW_ID).agg(*aggregates)
-        return shuffle_join(invocations.select(ROW_ID, *kept), totals, [ROW_ID]).drop(ROW_ID)
-    numbered = invocations.withColumn(ROW_ID, F.monotonically_increasing_id())
-    found = _cells(numbered, [ROW_ID, *columns], MINUTES_PER_DAY).where(_IS_NOTABLE)
-    return found.groupBy(ROW_ID, *kept).agg(*aggregates).drop(ROW_ID)
+    if not _minute_columns(invocations):
+        return invocations.select(*kept, "counts")
 
+    def listed(block: Column, number: Column) -> Column:
+        def cell(calls: Column, index: Column) -> Column:
+            minute = (number * BLOCK_MINUTES + index + 1).alias("minute")
+            return F.when(~calls.eqNullSafe(0), F.struct(minute, calls.alias("calls")))
 
-def call_totals(invocations: DataFrame, *columns: str) -> DataFrame:
-    """`columns` of each day row with calls, and its `calls`, `busy_minutes` and `peak_calls`."""
-    busy = F.when(F.col("calls") > 0, F.col("calls"))
-    totals = (
-        F.sum(busy).alias("calls"),
-        F.count(busy).cast("int").alias("busy_minutes"),
-        F.max(busy).alias("peak_calls"),
-    )
-    return _per_row(invocations, columns, *totals).where(F.col("busy_minutes") > 0)
+        not_zero = F.array_compact(F.transform(block, cell))
+        return F.when(_is_quiet(block), F.array()).otherwise(not_zero)
 
+    blocks = F.expr(f"array({', '.join(_blocks(invocations).values())})")
+    counts = F.flatten(F.transform(blocks, listed))
+    return invocations.select(*kept, computed_once(counts).alias("counts"))
 
-def sparse_rows(invocations: DataFrame, *columns: str) -> DataFrame:
-    """`columns` and sparse `counts` of each day row."""
-    if not _minute_columns(invocations):
-        return invocations.select(*(f"`{name}`" for name in columns), "counts")
-    listed = F.collect_list(F.when(~F.col("calls").eqNullSafe(0), F.struct("minute", "calls")))
-    return _per_row(invocations, columns, F.sort_array(listed).alias("counts"))
+
+def call_totals(invocations: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of each day row with calls, and its `calls`, `busy_minutes` and `peak_calls`."""
+    busy = F.filter("counts.calls", lambda calls: calls > 0)
+    totals = {
+        "calls": F.aggregate(busy, F.lit(0).cast("bigint"), lambda total, calls: total + calls),
+        "busy_minutes": F.array_size(busy),
+        "peak_calls": F.array_max(busy),
+    }
+    rows = sparse_rows(invocations, *columns)
+    return rows.withColumns(totals).drop("counts").where(F.col("busy_minutes") > 0)
 
 
 def dense_counts() -> Column:

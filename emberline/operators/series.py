@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import bitsets, minute_sets
-from emberline.functions.grid import day_of, minute_of_day
+from emberline.functions.grid import day_of, minute_of_day, trace_hour_of
 from emberline.operators.minutes import busy_cells
 from emberline.operators.ranking import running_totals
 from emberline.session import collect_bounded, local_frame
-from emberline.trace import TRACE_DAYS
+from emberline.trace import MAX_DAYS, MINUTES_PER_HOUR, TRACE_DAYS
 
 WHOLE_TRACE = 0
-MAX_DAYS = 100_000
 
 
 def sparse_series(invocations: DataFrame) -> DataFrame:
@@ -57,6 +56,31 @@ def minute_totals(series: DataFrame, earlier: DataFrame | None = None) -> DataFr
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def minute_spans(series: DataFrame) -> DataFrame:
+    """Every series row as a span of one minute, the form that `hour_spans` rolls up."""
+    minute = F.col("global_minute")
+    return series.select(
+        "hashfunction",
+        day_of(minute).alias("day"),
+        minute.alias("start_minute"),
+        F.lit(1).alias("span_minutes"),
+        "invocations",
+        F.lit(1).cast("bigint").alias("n_rows"),
+        F.col("invocations").alias("max_invocations"),
+    )
+
+
+def hour_spans(spans: DataFrame) -> DataFrame:
+    """One span per function and hour. It keeps all that the features and the label are made from."""
+    start = (trace_hour_of(F.col("start_minute")) - 1) * MINUTES_PER_HOUR + 1
+    return spans.groupBy("hashfunction", "day", start.alias("start_minute")).agg(
+        F.lit(MINUTES_PER_HOUR).alias("span_minutes"),
+        F.sum("invocations").alias("invocations"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("max_invocations").alias("max_invocations"),
+    )
+
+
 def series_stats(series: DataFrame, last_day: int = TRACE_DAYS) -> DataFrame:
     """Rows, calls, functions and late rows per day, and as day 0 for the whole series."""
     day, is_named = F.col("day"), F.col("hashfunction").isNotNull()

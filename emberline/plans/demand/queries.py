@@ -10,7 +10,7 @@ from emberline.sources.dataset import Dataset
 
 def fleet_demand(spark: SparkSession, data_dir: str, day: int | None = None) -> DataFrame:
     """The per-minute counts of 20 function rows of each day, or of `day`, for the demand chart."""
-    return demand.fleet_demand(Dataset(spark, data_dir).invocations(row_ids=True), day)
+    return demand.fleet_demand(Dataset(spark, data_dir).invocations(), day)
 
 
 def fleet_minute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def app_demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs each app has in progress at once, to size its pool of instances."""
     data = Dataset(spark, data_dir)
-    return demand.app_concurrency(data.invocations(row_ids=True), data.durations())
+    return demand.app_concurrency(data.invocations(), data.durations())
 
 
 def trigger_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

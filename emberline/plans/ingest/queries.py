@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs import ingest
+from emberline.jobs import day_sql, end_to_end, ingest
 from emberline.operators import file_reports
 from emberline.plans import scratch_table
 from emberline.session import local_frame, new_folder
@@ -57,7 +57,8 @@ def union_memory_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "averageallocatedmb_pct100",
         "host_note",
     )
-    return ingest.read_family(Dataset(spark, data_dir).deliveries(), MEMORY, columns)
+    delivered = Dataset(spark, data_dir).deliveries().of_expected_days()
+    return ingest.read_family(delivered, MEMORY, columns)
 
 
 def reload_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,24 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_duration_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first duration files, then merge the corrected and late ones into them by key."""
-    delivered = Dataset(spark, data_dir).deliveries()
+    delivered = Dataset(spark, data_dir).deliveries().of_expected_days()
     tables = scratch_table(spark, "durations"), scratch_table(spark, "keyless")
     ingest.upsert_durations(delivered.first_of_each_table(), *tables)
     return ingest.upsert_durations(delivered, *tables).select(
         *FUNCTION_DAY, "average", "count", "percentile_average_99", "file_id", "n_versions"
     )
+
+
+def propagate_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build day tables, series and features from the first deliveries, then apply the later ones."""
+    delivered = Dataset(spark, data_dir).deliveries()
+    output = Dataset(spark, new_folder(spark, "redeliveries"))
+    end_to_end.files_to_features(delivered.first_of_each_table(), output)
+    return end_to_end.files_to_features(delivered, output)
+
+
+def sql_on_day_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files, and ask the stored tables by name, in SQL, for demand beside tail latency."""
+    store = TraceStore(spark, new_folder(spark, "store"))
+    ingest.ingest(Dataset(spark, data_dir).deliveries(), store)
+    return day_sql.demand_beside_latency(store)

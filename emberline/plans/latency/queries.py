@@ -16,7 +16,7 @@ def latency_outliers(spark: SparkSession, data_dir: str, day: int | None = None)
 def demand_latency_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's whole-day demand beside its mean and tail latency."""
     data = Dataset(spark, data_dir)
-    return latency.demand_latency_join(data.invocations(row_ids=True), data.durations())
+    return latency.demand_latency_join(data.invocations(), data.durations())
 
 
 def owner_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ids, repeated keys and rows, and unusable measures, in each table and day."""
     data = Dataset(spark, data_dir)
-    invocations = data.invocations(row_ids=True)
+    invocations = data.invocations()
     return quality.trace_quality_report(invocations, data.durations(), data.memory())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.grid import day_of
 from emberline.jobs import series as jobs
 from emberline.operators import series, sketches
+from emberline.operators.features import STANDARD_PERIOD
 from emberline.plans import scratch_table
 from emberline.sources.dataset import Dataset
 
@@ -28,6 +29,13 @@ def merge_late_series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def downsample_aged_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the series by day, and roll the days of its history up to hours."""
+    spans = scratch_table(spark, "spans")
+    jobs.store_spans(Dataset(spark, data_dir).series(), spans)
+    return jobs.age_days(spans, STANDARD_PERIOD.cutoff_day)
+
+
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, calls, functions and late rows of each day, and as day 0 of the whole series."""
     return series.series_stats(Dataset(spark, data_dir).series())

@@ -10,17 +10,14 @@ from emberline.operators.requests import VALID
 from emberline.plans import scratch_table
 from emberline.session import new_folder
 from emberline.sources.dataset import Dataset
-from emberline.sources.deliveries import from_tables
 from emberline.sources.store import TraceStore
 from emberline.streaming import requests, series, trace
 
 
 def stream_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV lines into a store as they arrive, and give each file's control totals."""
-    data = Dataset(spark, data_dir)
-    delivered = from_tables(data.read("trace_files"), data.stream("trace_lines"))
     store = TraceStore(spark, new_folder(spark, "store"))
-    trace.ingest_lines(delivered, store).awaitTermination()
+    trace.ingest_lines(Dataset(spark, data_dir), store).awaitTermination()
     totals = file_totals(store.rows(), store.files)
     return totals.select("file_id", "table_name", "n_rows", "n_rejected", "number_sum")
 

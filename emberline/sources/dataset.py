@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import day_of
+from emberline.session import collect_bounded
 from emberline.sources import files
 from emberline.sources.deliveries import LINES_SCHEMA, Deliveries, from_tables
 from emberline.sources.store import TraceStore
 from emberline.sources.table import Table, read_rows
-from emberline.trace import DURATIONS, INVOCATIONS, MEMORY, MINUTES_PER_DAY, ROW_ID, Family
+from emberline.trace import DURATIONS, INVOCATIONS, MAX_DAYS, MEMORY, MINUTES_PER_DAY, Family
 
 
 def _day_schema(family: Family, *more: str) -> str:
@@ -79,17 +80,11 @@ class Dataset:
     def deliveries(self) -> Deliveries:
         return from_tables(self.read("trace_files"), self.read("trace_lines"))
 
-    def invocations(self, row_ids: bool = False) -> DataFrame:
-        """The day rows. Which minute columns wide rows have is taken from their files.
-
-        `row_ids` adds each wide row's place in its file. Operators that must tell repeated rows
-        apart can then scan the columns in blocks too, instead of all 1,440 at once.
-        """
+    def invocations(self) -> DataFrame:
+        """The day rows. Which minute columns wide rows have is taken from their files."""
         if self.store.table.exists:
             return self.store.read(INVOCATIONS)
-        rows = self.spark.read.parquet(self.path("daily_invocations"))
-        place = f"struct(_metadata.file_path, _metadata.row_index) AS {ROW_ID}"
-        return rows.selectExpr("*", place) if row_ids else rows
+        return self.spark.read.parquet(self.path("daily_invocations"))
 
     def durations(self) -> DataFrame:
         return self._day_table(DURATIONS, "daily_durations")
@@ -112,5 +107,21 @@ class Dataset:
             typed["arrival_day"] = F.col("day") if "day" in rows.columns else day_of(minute)
         return rows.withColumns(typed)
 
+    def series_stamps(self) -> dict[int, list[str]] | None:
+        """For each day of the series, a mark that changes whenever that day is written again.
+
+        A series that has `arrival_day` only gains whole batches, and so has no marks.
+        """
+        table = Table(self.spark, self.path("minute_series"))
+        rows = read_rows(self.spark, table.path)
+        if "arrival_day" in rows.columns:
+            return None
+        if table.exists:
+            return {int(day): stamp for day, stamp in table.stamps("day").items()}
+        # Another tool wrote it, and only the rows can tell what has changed.
+        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)")).cast("string")
+        days = self.series().groupBy("arrival_day").agg(F.array(digest))
+        return dict(collect_bounded(days, MAX_DAYS, "days"))
+
     def requests(self) -> DataFrame:
         return self.read("score_requests")

@@ -15,9 +15,9 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.session import collect_bounded, local_frame
+from emberline.session import collect_bounded, local_frame, new_folder
 from emberline.sources import files
-from emberline.trace import EXPECTED_TABLES, Family, minute_of_column, normalise_name
+from emberline.trace import Family, family_and_day, minute_of_column, normalise_name
 
 MAX_FILES = 5000
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
@@ -40,11 +40,11 @@ class TraceFile:
 
     @property
     def family(self) -> Family | None:
-        return EXPECTED_TABLES.get(self.table_name, (None, None))[0]
+        return family_and_day(self.table_name)[0]
 
     @property
     def day(self) -> int | None:
-        return EXPECTED_TABLES.get(self.table_name, (None, None))[1]
+        return family_and_day(self.table_name)[1]
 
     @cached_property
     def columns(self) -> list[str]:
@@ -71,6 +71,10 @@ class Deliveries:
     def of_family(self, family: Family) -> Deliveries:
         return Deliveries([file for file in self.files if file.family is family], self.lines)
 
+    def of_expected_days(self) -> Deliveries:
+        expected = [file for file in self.files if file.family and file.day in file.family.days]
+        return Deliveries(expected, self.lines)
+
     def first_of_each_table(self) -> Deliveries:
         return Deliveries([own[0] for own in by_table(self.files).values()], self.lines)
 
@@ -96,10 +100,7 @@ def _loadable(found: Iterable[tuple]) -> list[TraceFile]:
 
 
 def from_tables(trace_files: DataFrame, trace_lines: DataFrame) -> Deliveries:
-    """Files that a collector has already split into a table of headers and one of lines.
-
-    The lines may be a stream.
-    """
+    """Files that a collector has already split into a table of headers and one of lines."""
     listed = trace_files.where(F.col("file_name").endswith(_SUFFIX)).select(
         "delivered_at", "file_id", "file_name", "header_line"
     )
@@ -112,16 +113,12 @@ def from_tables(trace_files: DataFrame, trace_lines: DataFrame) -> Deliveries:
 
 
 def from_folder(spark: SparkSession, folder: str) -> Deliveries:
-    """The visible files directly in `folder` whose names end in `.csv`.
+    """The files directly in `folder` whose names end in `.csv`.
 
     A file is known by its name, size and modification time, which counts as its delivery time. So
     a file that is written again under the same name is a new delivery.
     """
-    entries = [
-        entry
-        for entry in files.list_files(spark, folder)
-        if entry.name.endswith(_SUFFIX) and not entry.name.startswith(("_", "."))
-    ]
+    entries = [entry for entry in files.list_files(spark, folder) if entry.name.endswith(_SUFFIX)]
     if len(entries) > MAX_FILES:
         raise ValueError(f"Expected at most {MAX_FILES:,} delivered files in {folder}.")
     found = (
@@ -136,6 +133,16 @@ def _file_id(entry: files.FileEntry) -> int:
     return int.from_bytes(hashlib.sha256(identity.encode()).digest()[:8]) >> 1
 
 
+def _readable_path(spark: SparkSession, folder: str, file: TraceFile) -> str:
+    """Spark's readers pass over names that start with `_` or `.`, so such a file is read as a copy."""
+    path = f"{folder}/{file.file_name}"
+    if not file.file_name.startswith(("_", ".")):
+        return path
+    visible = f"{new_folder(spark, 'delivery')}/{file.file_id}{_SUFFIX}"
+    files.copy(spark, path, visible)
+    return visible
+
+
 def _read_lines(spark: SparkSession, folder: str, chosen: Sequence[TraceFile]) -> DataFrame:
     """The lines below the headers. A large file is read in many splits."""
     place_in_task = "(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
@@ -143,7 +150,7 @@ def _read_lines(spark: SparkSession, folder: str, chosen: Sequence[TraceFile]) -
 
     # With a scan per file, ids rise through the file and the header alone gets 0.
     def read(file: TraceFile) -> DataFrame:
-        return spark.read.text(files.escape_glob(f"{folder}/{file.file_name}")).selectExpr(
+        return spark.read.text(files.escape_glob(_readable_path(spark, folder, file))).selectExpr(
             f"shiftleft({place_of_split}, 33) + {place_in_task} AS line_id",
             f"{file.file_id}L AS file_id",
             "value AS line_text",

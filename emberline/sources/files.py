@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from contextlib import closing
 from datetime import datetime, timedelta
+from functools import lru_cache
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,7 @@ class FileEntry(NamedTuple):
     modified_at: datetime
 
 
+@lru_cache(maxsize=16)
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
@@ -31,6 +35,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
@@ -52,8 +61,8 @@ def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a file, or a folder of Parquet files."""
-    return is_file(spark, path) or bool(last_matching(spark, path, "*.parquet"))
+    """Whether `path` is a file, or a folder of Parquet files or of partitions."""
+    return is_file(spark, path) or bool(last_matching(spark, path, "{*.parquet,*=*}"))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
@@ -91,6 +100,42 @@ def publish(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime.")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    settings = spark._jsc.hadoopConfiguration()
+    tools = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
+def move(spark: SparkSession, folder: str, moves: Mapping[str, str]) -> None:
+    """Rename paths within `folder`. One that another process has just moved is passed over."""
+    system, base = _locate(spark, folder)
+    for names in moves.items():
+        source, target = (base.suffix(f"/{name}") for name in names)
+        system.mkdirs(target.getParent())
+        try:
+            if not system.rename(source, target):
+                raise OSError(f"Cannot move {source} to {target}.")
+        except (OSError, Py4JJavaError):
+            if system.exists(source):
+                raise
+
+
+def set_aside(spark: SparkSession, folder: str, name: str, archive: str) -> None:
+    """Keep a file or subfolder of `folder` in its `archive`, where no file ends in `.parquet`."""
+    system, location = _locate(spark, f"{folder}/{name}")
+    if system.isDirectory(location):
+        listing = system.listFiles(location, True)
+        for file in [listing.next().getPath() for _ in iter(listing.hasNext, False)]:
+            system.rename(file, file.suffix(".old"))
+    move(spark, folder, {name: f"{archive}/{name}.old"})
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. It must be one that this process has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing one is refused."""
     system, location = _locate(spark, path)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import parse_bigint, parse_double
 from emberline.functions.shapes import computed_once
-from emberline.functions.text import csv_fields
-from emberline.session import local_frame, spread
+from emberline.functions.text import csv_fields, quoted
+from emberline.operators.minutes import dense_counts
+from emberline.session import local_frame
 from emberline.sources.deliveries import Deliveries, TraceFile
 from emberline.trace import (
     DECLARED_COLUMNS,
     INVOCATIONS,
     MINUTES_PER_DAY,
-    ROW_ID,
     Family,
     column_type,
     minute_of_column,
@@ -59,8 +59,10 @@ def _layout(file: TraceFile) -> tuple:
 
 def with_layouts(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
     """The non-empty lines of `files`, each with the layout of its file."""
-    # Runs of consecutive lines stay together, so that a small file is stored in one piece.
-    lines = spread(lines, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
+    # Lines compress so well that one split holds far more than a task should parse. They are dealt
+    # out in runs of consecutive lines, so that a small file is stored in one piece.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(n_tasks, "file_id", F.floor(F.col("line_id") / _LINES_PER_RUN))
     layouts = local_frame(lines.sparkSession, map(_layout, files), _LAYOUT)
     return lines.where(F.col("line_text") != "").join(F.broadcast(layouts), "file_id")
 
@@ -161,7 +163,7 @@ def named_column(name: str) -> Column:
     if name in DECLARED_COLUMNS:
         return F.col(name)
     value = F.try_element_at("extras", F.lit(name)).cast(column_type(name))
-    return value.alias(f"{name}_" if name in ("day", "counts", ROW_ID) else name)
+    return value.alias(f"{name}_" if name in ("day", "counts") else name)
 
 
 def family_columns(family: Family, files: Sequence[TraceFile]) -> list[Column]:
@@ -171,3 +173,18 @@ def family_columns(family: Family, files: Sequence[TraceFile]) -> list[Column]:
         if file.family is family:
             names |= dict.fromkeys(name for name in file.columns if not minute_of_column(name))
     return [*map(named_column, names), *([F.col("counts")] if family is INVOCATIONS else [])]
+
+
+def as_delivered(typed: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    """Typed rows with just the columns of their files' headers, one for each minute too."""
+    named = sorted({name for file in files for name in file.named_positions})
+    values = typed.select(
+        *(named_column(name).alias(f"named_{place}") for place, name in enumerate(named)),
+        dense_counts().alias("minutes"),
+    )
+
+    def column(name: str) -> str:
+        source = f"named_{named.index(name)}" if name in named else None
+        return f"{source or f'minutes[{minute_of_column(name) - 1}]'} AS {quoted(name)}"
+
+    return values.selectExpr(*map(column, dict.fromkeys(n for file in files for n in file.columns)))

@@ -8,13 +8,16 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import stack
 from emberline.session import local_frame
 from emberline.sources import lines as csv_lines
 from emberline.sources.deliveries import LINES_SCHEMA, TraceFile
 from emberline.sources.table import Table
-from emberline.trace import Family, minute_of_column
+from emberline.trace import Family
 
-_QUARANTINE, _OTHER = "quarantine", "other"
+_QUARANTINE, _WAITING, _OTHER = "quarantine", "waiting", "other"
+_PLACES = ("family", "day", "file")
+_LINE_COLUMNS = ("line_id", "file_id", "line_text")
 
 
 class TraceStore:
@@ -37,37 +40,52 @@ class TraceStore:
         """The table of each file that a newer delivery has replaced, by file id."""
         return dict(self.table.notes.get("replaced", ()))
 
+    @property
+    def has_waiting_lines(self) -> bool:
+        return _WAITING in self.table.stamps("family")
+
+    def day_stamps(self, family: Family) -> dict[int, list[str]]:
+        """For each stored day of a family, a mark that changes whenever its rows do."""
+        return {int(day): own for day, own in self.table.stamps("day", family=family.name).items()}
+
     def add(
         self,
         lines: DataFrame,
         files: Sequence[TraceFile],
         instead_of: Collection[TraceFile] = (),
-        **notes,
     ) -> None:
         """Parse and store lines of `files`, and in the same commit drop the files `instead_of`."""
-        parsed = csv_lines.with_file_facts(csv_lines.parse_lines(lines, files), files)
-        is_loaded = F.col("reason").isNull()
-        places = {
-            "family": F.when(is_loaded, F.coalesce("family", F.lit(_OTHER))).otherwise(_QUARANTINE),
-            "day": F.when(is_loaded, F.col("day")),
-            "file": F.when(is_loaded, F.col("file_id")),
-        }
         dropped = {str(file.file_id) for file in instead_of}
         self.table.replace(
-            parsed.withColumns(places).drop("delivered_at"),
-            list(places),
+            _placed(lines, files),
+            _PLACES,
             keep=lambda partition: partition["file"] not in dropped,
             files=[astuple(file) for file in sorted({*self.files, *files} - {*instead_of})],
             replaced=[*self.replaced.items(), *((f.file_id, f.table_name) for f in instead_of)],
+        )
+
+    def add_or_hold(self, lines: DataFrame, files: Sequence[TraceFile], **notes) -> None:
+        """Like `add` for lines of any file. Those of a file not yet among `files` wait for it."""
+        lines = lines.select(*_LINE_COLUMNS)
+        retries = self.has_waiting_lines and not {*files} <= {*self.files}
+        if retries:
+            waiting = self.table.read().where(F.col("family") == _WAITING)
+            lines = lines.union(waiting.select(*_LINE_COLUMNS))
+        files = sorted({file.file_id: file for file in (*self.files, *files)}.values())
+        unknown = lines.where(~F.col("file_id").isin([file.file_id for file in files]))
+        self.table.replace(
+            stack(_placed(lines, files), unknown.withColumn("family", F.lit(_WAITING))),
+            _PLACES,
+            keep=lambda partition: not (retries and partition["family"] == _WAITING),
+            files=[astuple(file) for file in files],
             **notes,
         )
 
     def rows(self) -> DataFrame:
-        """Everything stored, as `parse_lines` gave it."""
+        """Every line that was loaded or rejected, as `parse_lines` gave it."""
         if self.table.exists:
-            return self.table.read()
-        nothing = local_frame(self.spark, [], LINES_SCHEMA)
-        return csv_lines.with_file_facts(csv_lines.parse_lines(nothing, []), [])
+            return self.table.read().where(F.col("family") != _WAITING)
+        return _placed(local_frame(self.spark, [], LINES_SCHEMA), [])
 
     def read(self, family: Family, day: int | None = None) -> DataFrame:
         """A family's rows of all days, or of one, with any columns that its files added."""
@@ -77,16 +95,24 @@ class TraceStore:
         return rows.select("day", *csv_lines.family_columns(family, self.files))
 
     def read_table(self, table_name: str) -> DataFrame:
-        """The rows of the files with this name, which need not belong to a family."""
+        """The rows of the files with this name, of a family or not, under their own column names."""
         own = [file for file in self.files if file.table_name == table_name]
         if not own:
             raise KeyError(f"No table {table_name!r} is stored at {self.table.path}.")
-        names = dict.fromkeys(name for file in own for name in file.columns)
-        columns = [csv_lines.named_column(name) for name in names if not minute_of_column(name)]
-        counts = ["counts"] if len(columns) < len(names) else []
         rows = self.rows().where(F.col("file").isin([file.file_id for file in own]))
-        return rows.select(*columns, *counts)
+        return csv_lines.as_delivered(rows, own)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of every file ever loaded, with their whole text and the reason."""
         return csv_lines.rejected_lines(self.rows().where(F.col("family") == _QUARANTINE))
+
+
+def _placed(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
+    parsed = csv_lines.with_file_facts(csv_lines.parse_lines(lines, files), files)
+    is_loaded = F.col("reason").isNull()
+    places = {
+        "family": F.when(is_loaded, F.coalesce("family", F.lit(_OTHER))).otherwise(_QUARANTINE),
+        "day": F.when(is_loaded, F.col("day")),
+        "file": F.when(is_loaded, F.col("file_id")),
+    }
+    return parsed.withColumns(places).drop("delivered_at")

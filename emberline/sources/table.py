@@ -1,15 +1,17 @@
-"""Parquet tables whose changes take effect all at once.
+"""Plain Parquet folders that a job can change without losing or doubling a row.
 
 Spark's overwrite mode deletes before it writes, and its append mode cannot tell whether a stopped
-job had finished. So every write here goes to a new folder, and counts only once a small version
-file names it:
+job had finished. So rows are written aside, count once a small version file names the write, and
+are then moved into place. If a job stops while moving, whoever opens the table next finishes that.
 
-    <table>/data/_write=00000002-1f3a9c0e/day=4/part-....parquet
-    <table>/_versions/00000002.json
+    <table>/day=4/00000002-...-part-....parquet    the current rows, for any Parquet reader
+    <table>/_versions/00000002.json                the newest write, and the job's notes
+    <table>/_staging/, <table>/_retired/           rows not yet in place, and replaced ones
 
-The version file also holds the job's notes, such as the batches merged so far. Rows and notes
-change together, which makes a job safe to repeat. Nothing is ever deleted, so a reader keeps the
-version it opened. A table has one writer at a time.
+Rows and notes, such as the batches merged so far, change together, which makes a job safe to
+repeat. Replaced files are deleted only by the process that wrote them. Older ones are kept in
+`_retired`, under names that no reader takes for data. A table has one writer at a time, and rows
+read from it must be used before they are replaced.
 """
 
 from __future__ import annotations
@@ -24,9 +26,13 @@ from pyspark.sql.types import StructType
 
 from emberline.sources import files
 
-UPSERTS_BEFORE_REWRITE = 16
+# Marks what this process writes. A write's name starts with its version and ends with this.
+RUN = uuid.uuid4().hex[:8]
 
-_WRITE = "_write"
+_ANY_WRITE = "[0-9]" * 8 + "-" + "[0-9a-f]" * 16
+_REMOVED = "_removed"
+
+Partition = dict[str, str]
 
 
 class Table:
@@ -35,9 +41,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._state = {"version": 0, "folders": [], "key": [], "notes": {}}
-        if newest := files.last_matching(spark, path, "_versions/*.json"):
-            self._state = json.loads(files.first_line(spark, newest))
+        self._state = self._newest_state()
+        if self.exists and files.exists(spark, f"{path}/_staging/{self._state['write']}"):
+            self._move_into_place()
 
     @property
     def version(self) -> int:
@@ -53,87 +59,161 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders under `data/` that hold this version. Others may be archived."""
-        return self._state["folders"]
-
-    def read(self) -> DataFrame:
-        """The rows. Filters on partition columns skip whole folders."""
+        """The partitions that hold rows, such as `day=4`. An unpartitioned table has only `.`."""
+        return sorted(self._state["folders"])
+
+    def stamps(self, column: str, **fixed: str) -> dict[str, list[str]]:
+        """For each value of a partition column, a mark that changes whenever its rows do."""
+        found = {}
+        for folder in self.folders:
+            if fixed.items() <= (partition := _partition_of(folder)).items():
+                stamp = f"{folder}@{self._state['folders'][folder]['write']}"
+                found.setdefault(partition[column], []).append(stamp)
+        return found
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows. Filters on partition columns skip whole folders.
+
+        `narrow` may choose rows by their key, before the versions of upserted keys are compared.
+        """
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(self._state["schema"])
-        base = f"{self.path}/data"
-        reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, "string"))
-        paths = [files.escape_glob(f"{base}/{folder}") for folder in self.folders]
-        rows = reader.option("basePath", base).parquet(*paths)
-        if self._state["key"] and len(self.folders) > 1:
-            newest_first = Window.partitionBy(*self._state["key"]).orderBy(F.desc(_WRITE))
-            rows = rows.withColumn(_WRITE, F.row_number().over(newest_first)).where(f"{_WRITE} = 1")
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read(self.folders, narrow)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
-        self.replace(rows, partition_by, keep=lambda partition: True, **notes)
+        self._commit(rows, partition_by, [], (), notes)
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        keep: Callable[[dict[str, str]], bool] = lambda partition: False,
+        keep: Callable[[Partition], bool] = lambda partition: False,
         **notes,
     ) -> None:
         """Put `rows` in place of the stored rows, except for the partitions to `keep`.
 
         `keep` is given a partition's values as text, such as {"day": "4"}.
         """
-        kept = [
-            folder
-            for folder in self.folders
-            if keep(dict(part.split("=", 1) for part in folder.split("/")))
-        ]
-        self._commit(rows, partition_by, kept, (), notes)
+        replaced = [folder for folder in self.folders if not keep(_partition_of(folder))]
+        self._commit(rows, partition_by, replaced, (), notes)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable, **notes) -> None:
         """Put `rows` in place of the partitions with these `values`, even if that empties them."""
         replaced = {str(value) for value in values}
         self.replace(rows, [column], lambda partition: partition[column] not in replaced, **notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
-        """Insert or replace rows by `key`, which must be unique within `rows`.
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
+        **notes,
+    ) -> None:
+        """Insert or replace rows by `key`, and take out those of `removed` that they do not replace.
 
-        Only the changed rows are written, and `read` takes each key's newest. Every so often the
-        table is compacted, so that no key has more than a few stored rows.
+        Only the changes are written, and `read` takes each key's newest; other readers see them all
+        until `compact` has run. Call that every so often, before reading what is to be changed.
         """
-        if len(self.folders) >= UPSERTS_BEFORE_REWRITE:
-            self.compact()
-        self._commit(rows, (), self.folders, key, notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder per partition, in place of many small appends."""
-        partition_by = self._state["partition_by"]
-        rows = self.read().hint("rebalance", *partition_by)
-        self._commit(rows, partition_by, [], self._state["key"], {})
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn(_REMOVED, F.lit(True)), True)
+        self._commit(rows, partition_by, [], key, notes)
+
+    def compact(self, min_writes: int = 2) -> None:
+        """Rewrite in few files each partition that holds the files of at least `min_writes` writes."""
+        due = [name for name, own in self._state["folders"].items() if own["n_writes"] >= min_writes]
+        if due:
+            partition_by = self._state["partition_by"]
+            rows = self._read(due).hint("rebalance", *partition_by)
+            self._commit(rows, partition_by, due, self._state["key"], {})
 
     def require_own_folder(self) -> None:
-        if not self.exists and files.has_data(self.spark, self.path):
+        is_table = self.exists or self._newest_state()["version"]
+        if not is_table and files.has_data(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other data; give the table its own folder.")
 
-    def _commit(self, rows, partition_by, kept, key, notes) -> None:
+    def _newest_state(self) -> dict:
+        if newest := files.last_matching(self.spark, self.path, "_versions/*.json"):
+            return json.loads(files.first_line(self.spark, newest))
+        return {"version": 0, "folders": {}, "key": [], "notes": {}}
+
+    def _read(self, folders, narrow=lambda rows: rows) -> DataFrame:
+        schema, key = StructType.fromJson(self._state["schema"]), self._state["key"]
+        stored = StructType([*schema]).add(_REMOVED, "boolean") if key else schema
+        paths = [files.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
+        if key and paths:
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"), _REMOVED)
+            rows = (
+                narrow(rows.withColumn("_version", F.substring("_metadata.file_name", 1, 8)))
+                .withColumn("_version", F.row_number().over(newest_first))
+                .where(f"_version = 1 AND {_REMOVED} IS NULL")
+            )
+        else:
+            rows = narrow(rows)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _commit(self, rows, partition_by, replaced, key, notes) -> None:
         self.require_own_folder()
-        version = self.version + 1
-        base = f"{self.path}/data"
-        write = f"{_WRITE}={version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{base}/{write}")
-        pattern = "/".join([write, *(f"{column}=*" for column in partition_by)])
+        before, version = self._state, self.version + 1
+        write = f"{version:08d}-{uuid.uuid4().hex[:8]}{RUN}"
+        staging = f"{self.path}/_staging/{write}"
+        rows.write.partitionBy(*partition_by).parquet(staging)
+
+        pattern = "/".join(f"{column}=*" for column in partition_by)
+        folders = {name: own for name, own in before["folders"].items() if name not in replaced}
+        for name in files.matching(self.spark, staging, pattern) if pattern else ["."]:
+            n_writes = folders[name]["n_writes"] if name in folders else 0
+            folders[name] = {"write": write, "n_writes": n_writes + 1}
         state = {
             "version": version,
-            "schema": rows.schema.jsonValue(),
+            "write": write,
+            "schema": rows.drop(_REMOVED).schema.jsonValue(),
             "partition_by": partition_by,
             "key": key,
-            "folders": kept + files.matching(self.spark, base, pattern),
+            "folders": folders,
+            "replaced": replaced,
             "notes": self.notes | notes,
         }
+        if self._newest_state()["version"] != self.version:
+            raise FileExistsError(f"{self.path} was written by another job in the meantime.")
         text = json.dumps(state)
         files.publish(self.spark, f"{self.path}/_versions/{version:08d}.json", text)
         self._state = json.loads(text)
+        self._move_into_place()
+        if version > 1:
+            self._retire(f"_versions/{version - 1:08d}.json", before["write"])
+
+    def _move_into_place(self) -> None:
+        """Make the files agree with the newest version. It may be stopped and done again."""
+        spark, write = self.spark, self._state["write"]
+        for folder in self._state["replaced"]:
+            for name in files.matching(spark, f"{self.path}/{folder}", f"{_ANY_WRITE}-part-*"):
+                if (writer := name[: len(write)]) < write:
+                    self._retire(f"{folder}/{name}", writer)
+
+        parts = "/".join([*(f"{column}=*" for column in self._state["partition_by"]), "part-*"])
+        moves = {}
+        for staged in files.matching(spark, f"{self.path}/_staging/{write}", parts):
+            folder, slash, name = staged.rpartition("/")
+            moves[f"_staging/{write}/{staged}"] = f"{folder}{slash}{write}-{name}"
+        files.move(spark, self.path, moves)
+
+        # Whatever else is staged up to this version was left by a job that stopped.
+        attempts = files.matching(spark, f"{self.path}/_staging", _ANY_WRITE)
+        for attempt in sorted(attempts, key=write.__eq__):
+            if int(attempt[:8]) <= self.version:
+                self._retire(f"_staging/{attempt}", attempt)
+
+    def _retire(self, name: str, writer: str) -> None:
+        if writer.endswith(RUN):
+            files.remove(self.spark, f"{self.path}/{name}")
+        else:
+            files.set_aside(self.spark, self.path, name, "_retired")
+
+
+def _partition_of(folder: str) -> Partition:
+    return dict(part.split("=", 1) for part in folder.split("/") if "=" in part)
 
 
 def read_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

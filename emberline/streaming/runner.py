@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.sources.table import Table
 
+WRITES_BEFORE_COMPACTION = 16
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,6 +77,11 @@ def start(
         return writer.start()
 
 
+def keep_compact(table: Table) -> None:
+    """Merge the files of crowded partitions, in a table that every batch reads or changes."""
+    table.compact(WRITES_BEFORE_COMPACTION)
+
+
 def start_upserts(
     stream: DataFrame,
     output: Table,
@@ -82,7 +89,12 @@ def start_upserts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start upserting the rows that each batch changes in a streaming aggregate."""
-    return start(stream, output, lambda b: output.upsert(b.rows, key, **b.note), "update", every)
+
+    def write(batch: Batch) -> None:
+        keep_compact(output)
+        output.upsert(batch.rows, key, **batch.note)
+
+    return start(stream, output, write, "update", every)
 
 
 @contextmanager

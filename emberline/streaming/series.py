@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.grid import day_of, trace_hour_of
 from emberline.operators.cold_starts import KEEP_ALIVE_MINUTES, warm_sessions
 from emberline.operators.features import feature_matrix
-from emberline.operators.joins import shuffle_join, stack
-from emberline.operators.series import distinct_days
+from emberline.operators.joins import lookup_join, stack
 from emberline.sources.table import Table
-from emberline.streaming.runner import Batch, start, start_upserts
+from emberline.streaming.runner import Batch, keep_compact, start, start_upserts
 
 
 def maintain_features(series: DataFrame, matrix: Table, every: str | None = None) -> StreamingQuery:
@@ -30,34 +27,26 @@ def maintain_hourly_demand(
 ) -> StreamingQuery:
     """Upsert the calls, busiest minute and exact number of busy functions of each touched hour.
 
-    An hour keeps its calls by minute. The functions already counted for it are kept in a table by
-    day, against which a batch is checked after it has been reduced to distinct pairs.
+    An hour keeps its calls by minute. The functions already counted for it are keys in the state
+    store, so a batch looks up only its own pairs, after each task has combined its repeats.
     """
-    counted = Table(hours.spark, f"{hours.path}/_counted")
-    pair = ["day", "trace_hour", "hashfunction"]
 
     def write(batch: Batch) -> None:
-        if batch.is_new_to(counted):
-            fresh = batch.rows.select(*pair).dropna().distinct()
-            if counted.exists:
-                seen = counted.read().where(F.col("day").isin(distinct_days(batch.rows)))
-                fresh = shuffle_join(fresh, seen, pair, "left_anti")
-            numbered = fresh.withColumn("batch", F.lit(batch.number))
-            counted.append(numbered, ["batch", "day"], **batch.note)
-
-        newly_busy = counted.read().where(F.col("batch") == batch.number)
-        changes = stack(
-            batch.rows.select("trace_hour", "global_minute", "invocations"),
-            newly_busy.select("trace_hour", F.lit(1).alias("functions")),
-        )
+        keep_compact(hours)
         earlier = hours.read() if hours.exists else None
-        hours.upsert(_changed_hours(changes, earlier), ["trace_hour"], **batch.note)
-
-    minute = F.col("global_minute")
-    rows = series.select("hashfunction", minute, "invocations").withColumns(
-        {"day": day_of(minute), "trace_hour": trace_hour_of(minute)}
+        hours.upsert(_changed_hours(batch.rows, earlier), ["trace_hour"], **batch.note)
+
+    rows = series.withColumn("trace_hour", trace_hour_of(F.col("global_minute")))
+    # The clock stands still within a batch, also when that is replayed.
+    newly_busy = (
+        rows.where(F.col("hashfunction").isNotNull())
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("trace_hour", "hashfunction")
+        .agg((F.min("seen_at") == F.max("seen_at")).cast("int").alias("functions"))
+        .drop("hashfunction")
     )
-    return start(rows, hours, write, every=every)
+    changes = stack(rows.select("trace_hour", "global_minute", "invocations"), newly_busy)
+    return start(changes, hours, write, "update", every)
 
 
 def _changed_hours(changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -93,21 +82,32 @@ def maintain_warm_sessions(
 ) -> StreamingQuery:
     """Keep the warm sessions, stored by the day on which they end.
 
-    A row can only change sessions that end at most `keep_alive` before it. So a punctual batch
-    rewrites the current day alone, and a late one the days from its own on.
+    A row can only change the sessions of its own function that come within `keep_alive` of it.
+    Those are taken out and written again, merged with the new rows; no other is shuffled or written.
     """
+    key = ["hashfunction", "start_minute", "end_minute"]
+
+    def is_near(minute: Column) -> Column:
+        return minute.between(F.col("start_minute") - keep_alive, F.col("end_minute") + keep_alive)
 
     def write(batch: Batch) -> None:
-        first_day = batch.rows.select(day_of(F.min("global_minute") - keep_alive)).first()[0]
-        first_day = math.inf if first_day is None else first_day
-        earlier = sessions.read().where(F.col("end_day") >= first_day) if sessions.exists else None
-        merged = warm_sessions(batch.rows, earlier, keep_alive)
-        sessions.replace(
-            merged.withColumn("end_day", day_of(F.col("end_minute"))),
-            ["end_day"],
-            keep=lambda partition: int(partition["end_day"]) < first_day,
-            **batch.note,
-        )
+        keep_compact(sessions)
+        minutes = F.collect_set("global_minute").alias("minutes")
+        arrived = batch.rows.groupBy("hashfunction").agg(minutes).persist()
+
+        def touched(stored: DataFrame) -> DataFrame:
+            (first_day,) = arrived.select(day_of(F.min(F.array_min("minutes")) - keep_alive)).first()
+            recent = stored.where(F.col("end_day") >= first_day)
+            return lookup_join(recent, arrived, ["hashfunction"]).where(F.exists("minutes", is_near))
+
+        try:
+            earlier = sessions.read(touched) if sessions.exists else None
+            merged = warm_sessions(batch.rows, earlier, keep_alive)
+            merged = merged.withColumn("end_day", day_of(F.col("end_minute")))
+            outdated = earlier and earlier.select(*key, "end_day")
+            sessions.upsert(merged, key, outdated, ["end_day"], **batch.note)
+        finally:
+            arrived.unpersist()
 
     rows = series.select("hashfunction", "global_minute", "invocations").dropna()
     return start(rows, sessions, write, every=every)

@@ -10,22 +10,27 @@ from emberline.operators.cold_starts import sampled_demand
 from emberline.operators.joins import skew_join, stack
 from emberline.operators.latency import latencies, tails, worst_tails
 from emberline.operators.series import distinct_days, sparse_series
-from emberline.sources.deliveries import Deliveries
+from emberline.sources.dataset import Dataset
 from emberline.sources.store import TraceStore
 from emberline.sources.table import Table
-from emberline.streaming.runner import Batch, start, trigger
+from emberline.streaming.runner import Batch, keep_compact, start, trigger
 from emberline.trace import FUNCTION_DAY
 
 
-def ingest_lines(
-    deliveries: Deliveries, store: TraceStore, every: str | None = None
-) -> StreamingQuery:
-    """Add the lines of known files to the store and its quarantine as they arrive."""
+def ingest_lines(landing: Dataset, store: TraceStore, every: str | None = None) -> StreamingQuery:
+    """Add the lines in `trace_lines` to the store and its quarantine as they arrive.
+
+    Every batch looks `trace_files` up anew. Lines that come before their file's entry wait in the
+    store, and a new entry starts a batch of its own, so the order of arrival does not matter.
+    """
 
     def write(batch: Batch) -> None:
-        store.add(batch.rows, deliveries.files, **batch.note)
+        store.add_or_hold(batch.rows.dropna(), landing.deliveries().files, **batch.note)
 
-    return start(deliveries.lines(deliveries.files), store.table, write, every=every)
+    if store.has_waiting_lines:
+        store.add_or_hold(landing.read("trace_lines").limit(0), landing.deliveries().files)
+    arrivals = stack(landing.stream("trace_lines"), landing.stream("trace_files").select("file_id"))
+    return start(arrivals, store.table, write, every=every)
 
 
 def extend_series(invocations: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -70,8 +75,9 @@ def pair_demand_with_latency(
 
     def write(batch: Batch) -> None:
         if batch.is_new_to(arrivals):
+            keep_compact(arrivals)
             numbered = batch.rows.withColumn("batch", F.lit(batch.number))
-            arrivals.append(numbered, ["batch", "day"], **batch.note)
+            arrivals.append(numbered, ["day"], **batch.note)
         is_new = F.col("batch") == batch.number
         known = arrivals.read()
         known = known.where(F.col("day").isin(distinct_days(known.where(is_new))))

@@ -6,6 +6,7 @@ global minutes (D-1)*1440+1 to D*1440.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 MINUTES_PER_HOUR = 60
@@ -15,10 +16,10 @@ TRACE_DAYS = 14
 TRACE_MINUTES = TRACE_DAYS * MINUTES_PER_DAY
 MEMORY_DAYS = 12
 
-FUNCTION_DAY = ("day", "hashapp", "hashfunction")
+# Lists of days are held in memory; a longer one is an error.
+MAX_DAYS = 100_000
 
-# An optional column that tells the rows of a wide table apart, even equal ones.
-ROW_ID = "row_id"
+FUNCTION_DAY = ("day", "hashapp", "hashfunction")
 
 # The inputs of every model, in their fixed order.
 FEATURES = (
@@ -84,6 +85,15 @@ _MINUTE_COLUMNS = {
 }
 
 
+def family_and_day(table_name: str) -> tuple[Family, int] | tuple[None, None]:
+    """What the name of a table says about it. Any day counts, also one past the expected ones."""
+    if found := re.search(r"[0-9]{2,6}\Z", table_name):
+        for family in FAMILIES:
+            if family.table_name(day := int(found[0])) == table_name:
+                return family, day
+    return None, None
+
+
 def normalise_name(name: str) -> str:
     """A header name as it is stored: lower case, each space an underscore, nothing trimmed."""
     return name.lower().replace(" ", "_")

@@ -49,6 +49,21 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
 
 
+def assert_plain_parquet(path: str, expected: DataFrame) -> None:
+    """Spark and DuckDB, knowing only the path, find exactly these rows there."""
+    assert_same_rows(expected.sparkSession.read.parquet(path).select(expected.columns), expected)
+    assert sorted(expected.sparkSession.read.parquet(path).columns) == sorted(expected.columns)
+    [(n_rows,)] = duckdb.sql(f"SELECT count(*) FROM '{path}/**/*.parquet'").fetchall()
+    assert n_rows == expected.count()
+
+
+def files_of(path: str, partition: str = ".") -> set[Path]:
+    """The Parquet files in a partition of a table, which must have some."""
+    found = set(Path(path, partition).rglob("*.parquet"))
+    assert found
+    return found
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")

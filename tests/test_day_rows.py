@@ -41,7 +41,7 @@ ON_DAY_ROWS = {
 
 @pytest.mark.parametrize("operator", ON_DAY_ROWS.values(), ids=ON_DAY_ROWS)
 def test_sparse_rows_give_what_wide_rows_give(data, sparse, operator):
-    assert_same_rows(operator(sparse, data), operator(data.invocations(row_ids=True), data))
+    assert_same_rows(operator(sparse, data), operator(data.invocations(), data))
 
 
 def test_rows_without_counts_are_refused(data):

@@ -8,11 +8,13 @@ from itertools import permutations
 import pytest
 
 from emberline.jobs import ingest
+from emberline.jobs.day_sql import UnknownTableError, query_store
+from emberline.operators.cold_starts import cold_start_candidates
 from emberline.operators.file_reports import table_inventory, table_totals
 from emberline.sources.deliveries import Deliveries, from_folder
 from emberline.sources.store import TraceStore
 from emberline.trace import DURATIONS, INVOCATIONS, MEMORY
-from tests.compare import assert_same_rows, physical_plan, rows
+from tests.compare import assert_same_rows, files_of, physical_plan, rows
 from tests.conftest import Stopped
 from tests.made_up import AWKWARD_FILES, csv_name, deliveries
 
@@ -49,7 +51,7 @@ def test_rows_are_typed_by_name_and_unknown_columns_pass_through(spark, store):
     assert "PartitionFilters: [isnotnull(family" in physical_plan(second_day)
 
     (other,) = store().read_table("spot check").collect()
-    assert (other.hashapp, other.averageallocatedmb, tuple(other.counts[1])) == ("x", 1.5, (2, 5))
+    assert other.asDict() == {"hashapp": "x", "2": 5, "averageallocatedmb": 1.5}
     with pytest.raises(KeyError):
         store().read_table("absent")
 
@@ -84,6 +86,40 @@ def test_a_folder_loads_like_the_same_files_in_tables(spark, store, inbox):
     assert_same_rows(totals, table_totals(from_tables.rows(), from_tables.files))
 
 
+def test_hidden_names_and_days_past_the_expected_ones_load(spark, store, inbox):
+    for name in ("_x.csv", ".y.csv", csv_name(MEMORY, 15), csv_name(MEMORY, 100)):
+        (inbox / name).write_text(f"HashApp\n{name}")
+    totals = ingest.ingest_folder(spark, str(inbox), store().table.path)
+    assert rows(totals, "n_rows") == [(1,)] * 4
+    assert rows(store().read_table("_x")) == [("_x.csv",)]
+    assert rows(store().read(MEMORY, day=15), "hashapp") == [(csv_name(MEMORY, 15),)]
+    assert rows(store().read(MEMORY), "day") == [(15,), (100,)]
+
+
+def test_sql_on_stored_tables_answers_the_cold_start_question(spark, store):
+    calls = "HashApp,HashFunction,1,2,3,720,1440\na,f,1,0,9,-2,4\na,g,0,0,9,0,0\na,h,1,,0,1,1"
+    times = "HashApp,HashFunction,Average,percentile_Average_99\na,f,1,7\na,g,2,8\na,h,3,9"
+    other = ("Spot Check.csv", "Day,Host Note,7\nMonday,x,0")
+    files = [(csv_name(INVOCATIONS, 4), calls), (csv_name(DURATIONS, 4), times), other]
+    ingest.ingest(deliveries(spark, files), store())
+
+    def ask(sql: str):
+        return query_store(spark, store().table.path, sql)
+
+    answer = ask("""
+        SELECT hashapp, hashfunction, `1` + `2` + `720` + `1440`, average, percentile_average_99
+        FROM `invocations_per_function_md.anon.d04`
+        JOIN `Function_Durations_Percentiles.anon.d04` USING (hashapp, hashfunction)
+        WHERE `1` + `2` + `720` + `1440` > 0""")
+    candidates = cold_start_candidates(store().read(INVOCATIONS), store().read(DURATIONS))
+    assert rows(answer) == rows(candidates.drop("rank")) == [("a", "f", 3, 1, 7)]
+    whole_row = ask("SELECT * FROM `spot check`").first()
+    assert whole_row.asDict() == {"day": "Monday", "host_note": "x", "7": 0}
+    with pytest.raises(UnknownTableError, match="anon.d05"):
+        ask("SELECT * FROM `spot check`, `invocations_per_function_md.anon.d05`")
+    assert not spark.catalog.tableExists("`spot check`")
+
+
 def test_line_ids_rise_through_a_file_that_is_read_in_splits(spark, inbox):
     (inbox / "long.csv").write_text("\n".join(["Count", *map(str, range(3000))]))
     delivered = from_folder(spark.newSession(), str(inbox))
@@ -130,7 +166,7 @@ def test_the_newest_delivery_stays_in_any_order(spark, store, stop_at_commit, or
     delivered = deliveries(spark, [(csv_name(MEMORY, d), f"HashApp\n{app}") for d, app in days])
     ingest.reload_days(only(delivered, 2, order[0]), store())
     before = rows(store().read(MEMORY))
-    other_day = [folder for folder in store().table.folders if "day=2" in folder]
+    other_day = files_of(store().table.path, f"family={MEMORY.name}/day=2")
 
     stop_at_commit()
     with pytest.raises(Stopped):
@@ -141,7 +177,7 @@ def test_the_newest_delivery_stays_in_any_order(spark, store, stop_at_commit, or
         ingest.reload_days(delivered, store())
     assert rows(store().read(MEMORY), "day", "hashapp") == [(1, "new"), (2, "other")]
     assert ([file.file_id for file in store().files], list(store().replaced)) == ([2, 3], [1])
-    assert other_day[0] in store().table.folders
+    assert other_day < files_of(store().table.path)
     assert store().table.version == 2
 
 

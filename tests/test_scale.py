@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from emberline import plans
 from emberline.operators import joins, ranking
 from emberline.operators.app_links import linked_app_groups
+from emberline.operators.minutes import call_totals
 from emberline.operators.series import sparse_series
 from emberline.session import local_frame
 from emberline.sources.dataset import Dataset
 from tests.compare import assert_same_rows, physical_plan, rows, run_sql
+from tests.made_up import day_rows
 
 QUERIES = plans.all_queries()
 
@@ -121,6 +123,12 @@ def test_the_series_needs_no_shuffle_and_the_features_one(spark, data_dir):
         assert shuffles(QUERIES[name](spark, data_dir)) == 1
 
 
+def test_a_day_row_is_totalled_where_it_is_read(spark, data_dir):
+    for days in (day_rows(spark, [(1, "a", "f", {1: 2})]), Dataset(spark, data_dir).invocations()):
+        totals = call_totals(days, "hashapp")
+        assert shuffles(totals) == 0 and "Join" not in physical_plan(totals)
+
+
 def test_cold_start_candidates_read_one_day_and_four_minutes(spark, data_dir):
     plan = physical_plan(QUERIES["cold_start_candidates"](spark, data_dir))
     assert set(re.findall(r"minute_(\d+)", plan)) == {"1", "2", "720", "1440"}

@@ -11,7 +11,7 @@ from emberline.operators.series import minute_totals
 from emberline.session import local_frame
 from emberline.sources.dataset import Dataset
 from tests import made_up
-from tests.compare import assert_same_rows, physical_plan, rows
+from tests.compare import assert_plain_parquet, assert_same_rows, files_of, physical_plan, rows
 from tests.conftest import Stopped
 
 
@@ -29,6 +29,8 @@ def test_combining_finds_digit_columns_and_replaces_the_earlier_series(spark, ta
     assert rows(stored) == [("f", 4, 1441, 2), ("f", 6, 2880, 2)]
     assert table().notes["absent_days"] == [1, *range(3, 15)]
     assert "Stored 2 series rows" in caplog.text
+    assert_plain_parquet(table().path, stored)
+    assert len(files_of(table().path)) == 1
 
 
 def test_combining_no_day_writes_nothing(spark, table):
@@ -41,7 +43,7 @@ def test_late_rows_are_merged_once_and_only_into_their_days(spark, table, stop_a
     punctual = made_up.frame(spark, "minute_series", columns, [("f", 1, 5, 1), ("f", 2, 1441, 2)])
     late = made_up.frame(spark, "minute_series", columns, [("f", 4, 5, 3), ("g", 8, 6, 3)])
     series.merge_series_rows(punctual, "first", table())
-    second_day = table().folders[1]
+    second_day = files_of(table().path, "day=2")
 
     stop_at_commit()
     with pytest.raises(Stopped):
@@ -49,7 +51,7 @@ def test_late_rows_are_merged_once_and_only_into_their_days(spark, table, stop_a
     for _ in range(2):
         series.merge_series_rows(late, "second", table())
     assert_same_rows(table().read(), minute_totals(punctual.union(late)))
-    assert second_day in table().folders
+    assert second_day == files_of(table().path, "day=2")
 
 
 def test_refreshes_in_any_order_equal_one_refresh(arrivals, table, stop_at_commit):
@@ -64,6 +66,21 @@ def test_refreshes_in_any_order_equal_one_refresh(arrivals, table, stop_at_commi
     assert table().version == 3
 
 
+def test_ageing_day_by_day_equals_ageing_at_once(arrivals, table, stop_at_commit):
+    for name in ("table", "at-once"):
+        series.store_spans(arrivals, table(name))
+    later_day = files_of(table().path, "day=11")
+    series.age_days(table(), 2)
+    stop_at_commit(after=True)
+    with pytest.raises(Stopped):
+        series.age_days(table(), 10)
+    aged = series.age_days(table(), 10)
+
+    assert_same_rows(aged, series.age_days(table("at-once"), 10))
+    assert_plain_parquet(table().path, aged)
+    assert (table().version, files_of(table().path, "day=11")) == (3, later_day)
+
+
 def test_rebuilding_a_cutoff_leaves_the_others(arrivals, table):
     before = features.backfill_features(arrivals, [6, 7], table())
     after = features.backfill_features(arrivals.where("hashfunction = 'hot'"), [7], table())
@@ -86,6 +103,10 @@ def test_a_series_written_by_pandas_is_typed_and_counts_as_punctual(spark, tmp_p
     assert data.series().dtypes == made_up.series(spark).dtypes
     assert rows(data.series()) == [("f", 2, 1441, 2)]
 
+    stamps = data.series_stamps()
+    written.assign(invocations=3.0).to_parquet(data.path("minute_series"))
+    assert list(stamps) == [2] and data.series_stamps() != stamps
+
 
 def test_a_filter_on_arrival_reaches_the_scan(spark, awkward_dir):
     latest = Dataset(spark, awkward_dir).series().where("arrival_day = 14 AND global_minute > 9")

@@ -14,9 +14,10 @@ from emberline.operators.features import feature_matrix
 from emberline.plans import plain_sql
 from emberline.plans.streams import queries
 from emberline.sources.dataset import Dataset, read_stream
-from emberline.streaming import series
+from emberline.streaming import runner, series, trace
+from emberline.trace import MEMORY
 from tests import made_up
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.compare import assert_same_rows, files_of, rows, run_sql
 
 # Each stream's inputs, and how many tables it commits to per batch.
 STREAMS = {
@@ -24,7 +25,7 @@ STREAMS = {
     "stream_latency_outliers": (["daily_durations"], 1),
     "stream_cold_start_feed": (["daily_invocations", "daily_durations"], 2),
     "stream_features": (["minute_series"], 1),
-    "stream_hourly_demand": (["minute_series"], 2),
+    "stream_hourly_demand": (["minute_series"], 1),
     "stream_warm_sessions": (["minute_series"], 1),
     "stream_scoring": (["score_requests"], 2),
     "stream_latest_predictions": (["score_requests"], 1),
@@ -102,10 +103,85 @@ def test_a_late_row_joins_two_sessions_and_old_days_stay_untouched(session, tmp_
 
     apart = [(5, 5, 1, 1), (2875, 2875, 1, 1), (2895, 2895, 1, 1)]
     assert arrive(5, 2875, 2895) == apart
-    first_day = table().folders[0]
+    first_day = files_of(table().path, "end_day=1")
     assert arrive() == apart
     assert arrive(2885, 2895, 2906) == [(5, 5, 1, 1), (2875, 2895, 3, 4), (2906, 2906, 1, 1)]
-    assert first_day in table().folders
+    assert first_day == files_of(table().path, "end_day=1")
+
+
+def test_one_late_row_writes_only_the_session_that_it_changes(session, tmp_path, table):
+    data = Dataset(session, str(tmp_path))
+
+    def arrive(**functions: list[tuple]) -> set[Path]:
+        made_up.series(session, **functions).write.mode("append").parquet(data.path("minute_series"))
+        series.maintain_warm_sessions(data.stream("minute_series"), table()).awaitTermination()
+        return files_of(table().path)
+
+    before = arrive(f=[(5, 1), (100, 1), (3000, 1)], g=[(5, 1), (3000, 1)])
+    after = arrive(f=[(7, 1)])
+    written = [row for file in after - before for row in pq.read_table(file).to_pylist()]
+    assert before < after
+    assert sorted((row["hashfunction"], row["end_minute"]) for row in written) == [("f", 5), ("f", 7)]
+    assert rows(table().read().where("hashfunction = 'f'"), "end_minute") == [(7,), (100,), (3000,)]
+
+
+def test_files_stay_few_over_many_batches(session, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(runner, "WRITES_BEFORE_COMPACTION", 2)
+    data = Dataset(session, str(tmp_path))
+    inputs = {
+        "minute_series": made_up.series(session, f=[(1, 1)]),
+        "daily_invocations": made_up.day_rows(session, [(1, "a", "f", {1: 1})]),
+        "daily_durations": made_up.frame(
+            session, "daily_durations", "day hashapp hashfunction", [(1, "a", "f")]
+        ),
+    }
+    for name, arrived in [*inputs.items()] * 5:
+        arrived.write.mode("append").parquet(data.path(name))
+    minutes, *feeds = (
+        read_stream(session, data.path(name), arrived.schema.toDDL(), files_per_batch=1)
+        for name, arrived in inputs.items()
+    )
+    series.maintain_hourly_demand(minutes, table("hours")).awaitTermination()
+    trace.pair_demand_with_latency(*feeds, table("pairs")).awaitTermination()
+
+    assert rows(table("hours").read(), "calls", "active_functions") == [(5, 1)]
+    assert table("pairs").read().count() == 25
+    for name in ("hours", "pairs/_arrivals"):
+        assert len(table(name).folders) == 1 and len(files_of(table(name).path)) <= 3
+
+
+def test_a_file_registered_while_the_stream_runs_is_stored_exactly_once(session, tmp_path):
+    data = Dataset(session, str(tmp_path))
+    files = [(made_up.csv_name(MEMORY, day), f"HashApp\napp{day}") for day in (1, 2, 3, 4)]
+    tables = made_up.delivery_tables(files)
+
+    def land(name: str, *numbers: int) -> None:
+        Path(data.path(name)).mkdir(exist_ok=True)
+        for number in numbers:
+            draft = tmp_path / "draft.parquet"
+            pq.write_table(made_up.arrow_table(name, [tables[name][number - 1]]), draft)
+            draft.rename(f"{data.path(name)}/{number}.parquet")
+
+    def stored_days() -> list[int]:
+        return [day for (day,) in rows(Dataset(session, data.folder).memory(), "day")]
+
+    land("trace_files", 1)
+    land("trace_lines", 1, 3, 4)
+    query = trace.ingest_lines(data, data.store, every="0 seconds")
+    try:
+        query.processAllAvailable()
+        land("trace_files", 2)
+        land("trace_lines", 2)
+        query.processAllAvailable()
+        assert stored_days() == [1, 2]
+        land("trace_files", 3)
+        query.processAllAvailable()
+        assert stored_days() == [1, 2, 3]
+    finally:
+        query.stop()
+    land("trace_files", 4)
+    trace.ingest_lines(data, Dataset(session, data.folder).store).awaitTermination()
+    assert stored_days() == [1, 2, 3, 4]
 
 
 def test_a_running_stream_labels_a_function_whose_horizon_comes_first(session, tmp_path, table):

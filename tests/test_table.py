@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.session import checkpoint, collect_bounded, local_frame, shared_folder, stage
+from emberline.sources import files
 from emberline.sources import table as tables
-from tests.compare import physical_plan, rows
+from tests.compare import assert_plain_parquet, files_of, physical_plan, rows
 from tests.conftest import Stopped
 
 
@@ -20,18 +23,17 @@ def test_append_and_replace(table, make):
     assert rows(table().read()) == [(1, "a"), (1, "b"), (None, "c")]
     assert table().notes == {"source": "first"}
 
-    opened_before = table().read()
     table().replace(make((2, "d")), ["day"])
     assert rows(table().read()) == [(2, "d")]
-    assert opened_before.count() == 3
+    assert_plain_parquet(table().path, make((2, "d")))
 
 
 def test_replacing_partitions_leaves_the_others_files_alone(table, make):
     table().append(make((1, "a"), (2, "b"), (3, "c")), ["day"])
-    first_day = table().folders[0]
+    first_day = files_of(table().path, "day=1")
     table().replace_partitions(make((2, "new")), "day", [2, 3])
     assert rows(table().read()) == [(1, "a"), (2, "new")]
-    assert table().folders[0] == first_day
+    assert files_of(table().path, "day=1") == first_day
 
 
 def test_a_day_filter_prunes_folders(table, make):
@@ -45,12 +47,14 @@ def test_an_empty_table_keeps_its_columns(table, make):
     assert table().read().count() == 0
 
 
-def test_upserts_keep_the_newest_row_and_stay_compact(table, make, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 3)
-    for n in range(5):
+def test_upserts_keep_the_newest_row_until_it_is_removed(table, make):
+    for n in range(3):
         table().upsert(make((None, f"v{n}"), (n, "own")), ["day"])
-    assert rows(table().read()) == [*((n, "own") for n in range(5)), (None, "v4")]
-    assert len(table().folders) <= 3
+    table().upsert(make((1, "again")), ["day"], removed=make((0, ""), (1, "")).select("day"))
+    current = [(1, "again"), (2, "own"), (None, "v2")]
+    assert rows(table().read()) == current
+    table().compact()
+    assert_plain_parquet(table().path, make(*current))
 
 
 def test_compacting_keeps_rows_and_notes(table, make):
@@ -59,6 +63,8 @@ def test_compacting_keeps_rows_and_notes(table, make):
     before = rows(table().read())
     table().compact()
     assert (rows(table().read()), table().notes, len(table().folders)) == (before, {"step": 2}, 2)
+    assert len(files_of(table().path)) == 2
+    assert len(list(Path(table().path).glob("_versions/*.json"))) == 1
 
 
 def test_a_stopped_write_changes_nothing(table, make, stop_at_commit):
@@ -69,9 +75,29 @@ def test_a_stopped_write_changes_nothing(table, make, stop_at_commit):
     assert (rows(table().read()), table().notes) == ([(1, "a")], {"step": 1})
 
 
+def test_a_later_run_finishes_a_stopped_write_and_deletes_nothing_of_others(
+    table, make, stop_at_commit, monkeypatch
+):
+    table().replace(make((1, "old"), (2, "old")), ["day"])
+    foreign = Path(table().path, "day=2", "_notes.txt")
+    foreign.write_text("not the table's")
+    for name, after in (("abandoned", False), ("new", True)):
+        stop_at_commit(after=after)
+        with pytest.raises(Stopped):
+            table().replace(make((1, name), (3, name)), ["day"])
+
+    monkeypatch.setattr(tables, "RUN", "0" * 8)
+    monkeypatch.setattr(files, "remove", lambda spark, path: pytest.fail(f"{path} was removed"))
+    assert rows(table().read()) == [(1, "new"), (3, "new")]
+    assert_plain_parquet(table().path, table().read())
+    assert len(list(Path(table().path, "_retired").rglob("*.parquet.old"))) == 4
+    assert foreign.exists()
+
+
 def test_the_second_of_two_writers_fails(table, make):
     first, second = table(), table()
     first.append(make((1, "a")))
+    first.append(make())
     with pytest.raises(FileExistsError, match="another job"):
         second.append(make((2, "b")))
     assert rows(table().read()) == [(1, "a")]
