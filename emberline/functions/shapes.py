@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` worked out once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def one_row_each(*rows: dict[str, Column]) -> Column:
     """Turn one input row into the given output rows, each a mapping of names to values."""
     structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberline.functions.shapes import let
+
 SHORT_ID_LENGTH = 8
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -49,4 +51,4 @@ def json_object(text: Column, names: Sequence[str]) -> Column:
     def only_object(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1)[names[0]] == seal), F.get(items, 0))
 
-    return F.transform(F.array(parsed), only_object)[0]
+    return let(parsed, only_object)

@@ -30,7 +30,7 @@ TOO_MANY_FIELDS, BAD_NUMBER = "too_many_fields", "bad_number"
 REJECT_COLUMNS = ("line_id", "file_id", "reason", "column_name", "bad_value", "line_text")
 
 _LINES_PER_RUN = 4096
-_LAYOUT = """file_id bigint, width int, header string, minute_positions array<int>,
+_LAYOUT = """file_id bigint, width int, minute_positions array<int>,
     minute_at array<int>, named_positions array<int>, named_types array<string>,
     declared_places array<int>, extra_places map<string, int>"""
 
@@ -47,7 +47,6 @@ def _layout(file: TraceFile) -> tuple:
     return (
         file.file_id,
         len(file.columns),
-        "\n".join(file.columns),
         [position for _, position in by_minute] or None,
         minute_at,
         list(named.values()),
@@ -73,12 +72,15 @@ def _reduced(fields: Column) -> Column:
     def text_at(position: Column) -> Column:
         return F.when(F.get(fields, position) != "", F.get(fields, position))
 
+    def cell(at: Column) -> Column:
+        minute = F.col("minute_at")[at]
+        return F.struct(at.alias("at"), text_at(at).alias("text"), minute.alias("minute"))
+
     positions = F.filter("minute_positions", lambda at: ~F.get(fields, at).eqNullSafe("0"))
-    cells = F.transform(positions, lambda at: F.struct(at.alias("at"), text_at(at).alias("text")))
     return F.struct(
         (F.size(fields) > F.col("width")).alias("too_long"),
         F.transform("named_positions", text_at).alias("named"),
-        cells.alias("cells"),
+        F.transform(positions, cell).alias("cells"),
     )
 
 
@@ -91,7 +93,8 @@ def _leftmost_unfit_field() -> Column:
         return F.when(text.isNotNull() & is_unfit, field)
 
     minutes = F.filter("cells", lambda c: c.text.isNotNull() & parse_bigint(c.text).isNull())
-    return F.least(F.array_min(F.transform("named", if_unfit)), F.array_min(minutes))
+    first_minute = F.array_min(minutes).dropFields("minute")
+    return F.least(F.array_min(F.transform("named", if_unfit)), first_minute)
 
 
 def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
@@ -110,15 +113,20 @@ def parse_lines(lines: DataFrame, files: Sequence[TraceFile]) -> DataFrame:
     )
 
     def count(cell: Column) -> Column:
-        minute = F.col("minute_at")[cell.at]
-        return F.struct(minute.alias("minute"), cell.text.try_cast("bigint").alias("calls"))
+        return F.struct(cell.minute.alias("minute"), cell.text.try_cast("bigint").alias("calls"))
 
     extras = F.transform_values("extra_places", lambda name, place: F.col("named")[place])
+    headers = local_frame(
+        lines.sparkSession,
+        ((file.file_id, "\n".join(file.columns)) for file in files),
+        "unfit_file bigint, header string",
+    )
     return (
         with_layouts(lines, files)
         .select("*", F.inline_outer(F.transform(F.array(csv_fields(F.col("line_text"))), _reduced)))
         .withColumn("unfit", computed_once(F.when(~F.col("too_long"), _leftmost_unfit_field())))
-        .withColumn("reason", reason)
+        .withColumns({"reason": reason, "unfit_file": F.when(unfit.isNotNull(), F.col("file_id"))})
+        .join(F.broadcast(headers), "unfit_file", "left")
         .select(
             "file_id",
             "line_id",
