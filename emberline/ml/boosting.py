@@ -12,8 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import math
-import random
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count, islice, pairwise
@@ -22,12 +21,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
-from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree, leaf_position
+from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
 from emberline.operators.sampling import SEED
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
@@ -35,6 +34,7 @@ from emberline.trace import FEATURES
 _MIN_CURVATURE = 1e-6
 _MAX_PARTITION_ROWS = 500_000
 _ROUNDS_PER_CHECKPOINT = 5
+_PLACES = {name: place for place, name in enumerate(FEATURES)}
 
 # MLlib looks for split points among this many rows squared, which is enough to meet every bin.
 _MLLIB_BINS = 1024
@@ -129,26 +129,50 @@ def _rounds(
 ) -> Iterator[Tree]:
     """Tree after tree, each fitted to the errors of `start` and of all trees before it."""
     bounds = _bin_bounds(rows, n_rows, settings)
-    bins = [f"{_bin_of(name, bounds[name])} AS {name}_bin" for name in FEATURES]
+    bins = F.expr(f"array({', '.join(_bin_of(name, bounds[name]) for name in FEATURES)})")
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = (
+    stored = checkpoint(
         rows.repartition(max(n_cores, n_rows // _MAX_PARTITION_ROWS), "hashfunction")
         .sortWithinPartitions("hashfunction")
-        .selectExpr("hashfunction", "label", "weight", *FEATURES, *bins)
-        .withColumn("margin", start.margin())
+        .select(
+            "hashfunction",
+            "label",
+            "weight",
+            F.array(*FEATURES).cast("array<double>").alias("values"),
+            array_to_vector(bins).alias("bins"),
+            start.margin().alias("margin"),
+        )
     )
     target, curvature = loss(F.col("label"), F.col("margin"))
-    errors = {"target": target, "curvature": F.col("weight") * curvature}
-    for done in count():
-        if done % _ROUNDS_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
-        examples = rows.withColumns(errors)
-        tree = _fit_tree(examples, len(start) + done + 1, bounds, settings)
+    errors = target.alias("target"), (F.col("weight") * curvature).alias("curvature")
+    current, recent = stored, []
+    for tree_no in count(len(start) + 1):
+        examples = current.select("*", *errors)
+        tree = _fit_tree(examples.where(is_sampled(settings, tree_no)), tree_no, bounds, settings)
         if settings.refit_on_all_rows:
-            tree = _refit(tree, examples, settings.learning_rate)
+            tree = _refit(tree, examples, settings)
         yield tree
-        values = F.expr(f"array({', '.join(f'{node.leaf_value or 0.0!r}D' for node in tree)})")
-        rows = rows.withColumn("margin", F.col("margin") + values[leaf_position(tree)])
+
+        recent.append(tree)
+        added = F.expr(f"margin + {_sum_of_leaves(recent, settings.max_depth)}")
+        current = stored.withColumn("margin", added)
+        if len(recent) == _ROUNDS_PER_CHECKPOINT:
+            stored = current = checkpoint(current)
+            recent = []
+
+
+def _sum_of_leaves(trees: Sequence[Tree], depth: int) -> str:
+    """SQL for what a few trees add to a row's margin.
+
+    The trees are data to it, not code, so a round neither plans nor compiles a large expression.
+    """
+    nodes = [[node._asdict() | {"feature": _PLACES.get(node.feature)} for node in t] for t in trees]
+    fields = "feature int, threshold double, left_node int, right_node int, leaf_value double"
+    return f"""aggregate(
+        from_json('{json.dumps(nodes)}', 'array<array<struct<{fields}>>>'), 0D,
+        (total, tree) -> total + tree[aggregate(sequence(1, {depth}), 0, (n, level) -> nvl(
+            IF(values[tree[n].feature] <= tree[n].threshold, tree[n].left_node, tree[n].right_node),
+            n))].leaf_value)"""
 
 
 def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, list[float]]:
@@ -174,31 +198,30 @@ def _bin_of(feature: str, bounds: list[float], first: int = 0) -> str:
 
 
 def _fit_tree(
-    examples: DataFrame, tree_no: int, bounds: dict[str, list[float]], settings: Settings
+    sample: DataFrame, tree_no: int, bounds: dict[str, list[float]], settings: Settings
 ) -> Tree:
-    n_features = max(1, round(settings.feature_share * len(FEATURES)))
-    features = random.Random(f"{settings.seed} {tree_no}").sample(FEATURES, n_features)
-    bins = F.expr(f"array({', '.join(f'double({name}_bin)' for name in features)})")
-    sample = examples.where(is_sampled(settings, tree_no)).select(
-        array_to_vector(bins).alias("features"), "target", "curvature"
-    )
-    learner = DecisionTreeRegressor(
+    # Unlike MLlib's single tree, a forest of one can draw the features that a split may use.
+    learner = RandomForestRegressor(
+        featuresCol="bins",
         labelCol="target",
         weightCol="curvature",
+        numTrees=1,
+        bootstrap=False,
+        featureSubsetStrategy=str(float(settings.feature_share)),
         maxDepth=min(settings.max_leaves - 1, settings.max_depth),
         maxBins=_MLLIB_BINS,
         minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
+        seed=hash((settings.seed, tree_no)) % 2**31,
     )
     try:
         # Only the JVM side of a model shows gains and inner values.
-        root = learner.fit(sample)._java_obj.rootNode()
+        root = learner.fit(sample)._java_obj.trees()[0].rootNode()
     except IllegalArgumentException:
         if not sample.isEmpty():
             raise
         return (Node(leaf_value=0.0),)
-    nodes = json.loads(_json_writer(examples.sparkSession).writeValueAsString(root))
-    return _as_tree(nodes, [(name, bounds[name]) for name in features], settings)
+    nodes = json.loads(_json_writer(sample.sparkSession).writeValueAsString(root))
+    return _as_tree(nodes, bounds, settings)
 
 
 @lru_cache(maxsize=1)
@@ -206,7 +229,7 @@ def _json_writer(spark: SparkSession):
     return spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
 
 
-def _as_tree(root: dict, features: list[tuple[str, list[float]]], settings: Settings) -> Tree:
+def _as_tree(root: dict, bounds: dict[str, list[float]], settings: Settings) -> Tree:
     """Keep the most gainful splits, from the root down, until there are `max_leaves` leaves."""
     tree, splittable = [], []
 
@@ -221,10 +244,10 @@ def _as_tree(root: dict, features: list[tuple[str, list[float]]], settings: Sett
     add_leaf(root)
     while splittable and len(tree) < 2 * settings.max_leaves - 1:
         loss, position, node = heapq.heappop(splittable)
-        feature, bounds = features[node["split"]["featureIndex"]]
+        feature = FEATURES[node["split"]["featureIndex"]]
         tree[position] = Node(
             feature=feature,
-            threshold=bounds[int(node["split"]["threshold"])],
+            threshold=bounds[feature][int(node["split"]["threshold"])],
             gain=-loss,
             left_node=add_leaf(node["leftChild"]),
             right_node=add_leaf(node["rightChild"]),
@@ -232,11 +255,11 @@ def _as_tree(root: dict, features: list[tuple[str, list[float]]], settings: Sett
     return tuple(tree)
 
 
-def _refit(tree: Tree, examples: DataFrame, rate: float) -> Tree:
+def _refit(tree: Tree, examples: DataFrame, settings: Settings) -> Tree:
     """The same splits, with the leaf values and gains that all rows give them."""
-    per_leaf = examples.groupBy(leaf_position(tree)).agg(
-        F.expr("sum(target * curvature)"), F.sum("curvature")
-    )
+    numbered = [node._replace(leaf_value=position) for position, node in enumerate(tree)]
+    leaf = F.expr(f"int({_sum_of_leaves([numbered], settings.max_depth)})")
+    per_leaf = examples.groupBy(leaf).agg(F.expr("sum(target * curvature)"), F.sum("curvature"))
     sums = {position: np.array(own) for position, *own in per_leaf.collect()}
 
     def score(position: int) -> float:
@@ -250,7 +273,8 @@ def _refit(tree: Tree, examples: DataFrame, rate: float) -> Tree:
             gain = score(node.left_node) + score(node.right_node) - score(position)
             nodes[position] = node._replace(gain=max(gain, 0.0))
         else:
-            nodes[position] = Node(leaf_value=rate * float(np.divide(*sums[position])))
+            step = float(np.divide(*sums[position]))
+            nodes[position] = Node(leaf_value=settings.learning_rate * step)
     return tuple(nodes)
 
 

@@ -139,19 +139,6 @@ class BoostedTrees:
         return scored.withColumn("will_be_invoked", F.col("probability") >= threshold)
 
 
-def leaf_position(tree: Tree) -> Column:
-    """Where a row ends in one tree. For a single tree, plain comparisons are the fastest way."""
-
-    def below(position: int) -> str:
-        node = tree[position]
-        if node.feature is None:
-            return str(position)
-        left, right = below(node.left_node), below(node.right_node)
-        return f"IF({node.feature} <= {node.threshold!r}D, {left}, {right})"
-
-    return F.expr(below(0))
-
-
 @lru_cache(maxsize=MAX_TREES // _TREES_PER_LOOKUP + 1)
 def _exit_lookup(trees: Sequence[Tree]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Tables that find a row's leaf in many trees at once (Lucchese et al., "QuickScorer", 2015).

@@ -1,16 +1,17 @@
-"""The model queries with their real settings, judged on functions that they did not learn from."""
+"""The model queries, judged on functions that they did not learn from."""
 
 from __future__ import annotations
 
 import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs import training
-from emberline.ml.boosting import Settings
+from emberline.ml.boosting import Settings, boost
 from emberline.ml.logistic import LogisticModel
 from emberline.ml.trees import BoostedTrees, ModelNotFoundError, Node
 from emberline.operators.features import Period, feature_matrix
@@ -44,6 +45,17 @@ def run(spark, data_dir, table, monkeypatch):
     return lambda query: query(spark, data_dir)
 
 
+@pytest.fixture
+def fewer_trees(monkeypatch) -> int:
+    """For queries that repeat the fit of `train_single_fit`, which is tested in full."""
+
+    def briefly(examples, settings, *more, **options):
+        return boost(examples, replace(settings, max_trees=20), *more, **options)
+
+    monkeypatch.setattr(training, "boost", briefly)
+    return 20
+
+
 def with_features(result, matrix):
     missing = [name for name in FEATURES if name not in result.columns]
     joined = result.join(matrix.select("hashfunction", *missing), "hashfunction").toPandas()
@@ -89,7 +101,8 @@ def test_every_published_tree_can_be_audited_from_the_features(spark, run, matri
     published = sorted(run(queries.publish_boosted_model).collect())
     functions = matrix.toPandas()
     labels = functions.label.to_numpy()
-    weights, margins = np.bincount(labels).max() / np.bincount(labels)[labels], np.zeros(len(labels))
+    weights = np.bincount(labels).max() / np.bincount(labels)[labels]
+    margins = np.zeros(len(labels))
 
     def audit(tree: list[Node], position: int, reach: np.ndarray, p: np.ndarray) -> float:
         node = tree[position]
@@ -172,25 +185,25 @@ def test_recalibrating_keeps_the_ranking_and_mends_the_probabilities(run, matrix
     assert after < before
 
 
-def test_serving_a_fresh_model(run, data, table):
+def test_serving_a_fresh_model(run, data, table, fewer_trees):
     requests = valid_requests(data.requests())
     answers = run(queries.serve_trained_model).join(requests, "request_id").toPandas()
     assert len(answers) == requests.count()
-    assert set(answers.n_trees) == {100}
+    assert set(answers.n_trees) == {fewer_trees}
     by_recency = answers.groupby(answers.recent_invocations > 0).probability.mean()
     assert by_recency[True] > by_recency[False]
     assert table("model").notes["features"] == list(FEATURES)
     assert table("rejects").read().count() > 0
 
 
-def test_cross_validation(run, matrix):
+def test_cross_validation(run, matrix, fewer_trees):
     predictions = with_features(run(queries.cross_validate_model), matrix)
     assert all(beats_recent_calls(fold) for _, fold in predictions.groupby("fold"))
     sizes = predictions.groupby(["label", "fold"]).size().unstack()
     assert list(sizes) == [1, 2, 3] and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
 
 
-def test_tuning_keeps_the_best_of_four(run, matrix, table):
+def test_tuning_keeps_the_best_of_four(run, matrix, table, fewer_trees):
     trials = run(queries.tune_model).toPandas()
     (best,) = trials[trials.is_best].itertuples()
     assert len(trials) == 4 and best.validation_auc == trials.validation_auc.max()
@@ -204,7 +217,7 @@ def test_tuning_keeps_the_best_of_four(run, matrix, table):
         assert auc(own.probability, own.label) == pytest.approx(trial.validation_auc)
 
 
-def test_backtesting(run):
+def test_backtesting(run, fewer_trees):
     assert beats_recent_calls(run(queries.backtest_model).toPandas())
 
 
@@ -218,7 +231,7 @@ def test_a_backtest_cannot_see_the_future(data):
         training.backtest(data.series(), past=Period(2, 7, horizon_days=4))
 
 
-def test_the_forecast_beats_the_naive_one(run, matrix, table):
+def test_the_forecast_beats_the_naive_one(run, matrix, table, fewer_trees):
     forecasts = with_features(run(queries.forecast_call_volume), matrix)
     assert np.isfinite(forecasts.predicted_calls).all() and forecasts.predicted_calls.min() >= 0
     assert np.allclose(forecasts.naive_calls, forecasts.recent_invocations * 4 / 3)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emberline.ml import metrics
 from emberline.ml.boosting import Settings, boost, double_threshold, is_sampled
+from emberline.ml.explanations import explain
 from emberline.ml.trees import BoostedTrees, Node, Tree
 from emberline.operators.features import feature_matrix
 from emberline.operators.sampling import with_strangers
@@ -179,3 +180,32 @@ def test_shuffling_a_feature_costs_what_scoring_the_shuffled_rows_shows(spark, a
     for name, *figures in found:
         shuffled = auc_of([row | {name: row["stranger"][name]} for row in paired])
         assert figures == pytest.approx([shuffled, auc_of(paired) - shuffled])
+
+
+def test_contributions_equal_following_every_path(spark, awkward_dir):
+    matrix = feature_matrix(Dataset(spark, awkward_dir).series())
+    model = BoostedTrees(tuple(random_tree(random.Random(n), n) for n in (1, 2, 9, 40, 64)))
+    functions = matrix.toPandas().sort_values("hashfunction")
+    credits, margins = {name: np.zeros(len(functions)) for name in FEATURES}, 0
+
+    def follow(tree: Tree, position: int, reach: np.ndarray, ends: np.ndarray) -> None:
+        if (node := tree[position]).feature:
+            left = functions[node.feature].to_numpy() <= node.threshold
+            for child, own in ((node.left_node, reach & left), (node.right_node, reach & ~left)):
+                if own.any():
+                    credits[node.feature][own] += ends[own].mean() - ends[reach].mean()
+                    follow(tree, child, own, ends)
+
+    for tree in model.trees:
+        ends = np.array([tree[leaf_of(tree, row)].leaf_value for _, row in functions.iterrows()])
+        follow(tree, 0, np.ones(len(ends), bool), ends)
+        margins += ends
+
+    found = explain(matrix, model).toPandas().sort_values("hashfunction").groupby("feature")
+    for name in FEATURES:
+        own = found.get_group(name)
+        np.testing.assert_allclose(own.contribution, credits[name], atol=1e-12)
+        np.testing.assert_allclose(own.feature_value, functions[name])
+        np.testing.assert_allclose(own.baseline + sum(credits.values()), margins, atol=1e-12)
+        np.testing.assert_allclose(own.probability, 1 / (1 + np.exp(-margins)))
+    assert explain(matrix.limit(0), model).isEmpty()
