@@ -76,4 +76,5 @@ def demand_beside_latency(store: TraceStore) -> DataFrame:
                 GROUP BY hashapp, hashfunction
             ) USING (hashapp, hashfunction)"""
 
-    return query_store(store.spark, store.table.path, " UNION ALL ".join(map(question, days or [1])))
+    sql = " UNION ALL ".join(map(question, days or [1]))
+    return query_store(store.spark, store.table.path, sql)

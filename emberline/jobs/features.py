@@ -25,8 +25,8 @@ def refresh_totals(series: DataFrame, state: Table, stamps: Stamps | None = None
     a maximum cannot be taken back.
     """
     merged, has_totals = state.notes.get("arrival_days", []), state.exists
-    seen = dict(state.notes.get("source_stamps", ()))
-    if stamps is not None and (stale := [day for day in merged if stamps.get(day) != seen.get(day)]):
+    stamps, seen = stamps or {}, dict(state.notes.get("source_stamps", ()))
+    if stale := [day for day in merged if stamps.get(day) != seen.get(day)]:
         log.warning("Days %s have changed since they were merged; starting over.", stale)
         merged, has_totals = [], False
 
@@ -40,7 +40,7 @@ def refresh_totals(series: DataFrame, state: Table, stamps: Stamps | None = None
         totals = rows.groupBy("hashfunction").agg(
             *features.merged_totals(), F.max("last_arrival_day").alias("last_arrival_day")
         )
-        state.replace(totals, arrival_days=merged + batches, source_stamps=[*(stamps or {}).items()])
+        state.replace(totals, arrival_days=merged + batches, source_stamps=list(stamps.items()))
         log.info("Merged the batches of days %s into %s.", batches, state.path)
     return state.read()
 

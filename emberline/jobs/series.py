@@ -82,7 +82,7 @@ def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
 def merge_daily_batches(series: DataFrame, totals: Table, stamps: Stamps | None = None) -> None:
     """`merge_series_rows` for each `arrival_day` of `series`, whose rows must all be there.
 
-    A series whose days can be written again has `stamps`, and its changed days replace their totals.
+    A series whose days can be written again has `stamps`; its changed days replace their totals.
     """
     if stamps is not None:
         by_day = series.withColumn("day", F.col("arrival_day"))

@@ -4,9 +4,9 @@ Day rows come in two layouts, and everything here takes either. Wide rows have a
 named `minute_N` or `N`. Sparse rows, as the trace store keeps them, have one array `counts` with
 the `minute` and `calls` of each count that is not 0, in order; an unknown count is null.
 
-Wide rows are unpivoted as eight blocks of columns, each with its own pruned scan. The code that Spark
-generates for 1,440 columns at once is too large to run well. The blocks share one small piece of
-code, which reads a count in about a third of the time. A block of only zeros, which is the usual
+Wide rows are unpivoted as eight blocks of columns, each with its own pruned scan. The code that
+Spark generates for 1,440 columns at once is too large to run well. The blocks share one small piece
+of code, which reads a count in about a third of the time. A block of only zeros, which is the usual
 case, is never taken apart into its minutes. What concerns a whole row is worked out within it.
 """
 
@@ -47,7 +47,7 @@ def _blocks(invocations: DataFrame) -> dict[int, str]:
     found = _minute_columns(invocations)
 
     def counts(first: int) -> str:
-        return ", ".join(found.get(minute, "NULL") for minute in range(first, first + BLOCK_MINUTES))
+        return ", ".join(found.get(first + offset, "NULL") for offset in range(BLOCK_MINUTES))
 
     firsts = range(1, MINUTES_PER_DAY + 1, BLOCK_MINUTES)
     return {first: f"CAST(array({counts(first)}) AS array<bigint>)" for first in firsts}

@@ -71,7 +71,7 @@ def minute_spans(series: DataFrame) -> DataFrame:
 
 
 def hour_spans(spans: DataFrame) -> DataFrame:
-    """One span per function and hour. It keeps all that the features and the label are made from."""
+    """One span per function and hour. It keeps all that the features and the label need."""
     start = (trace_hour_of(F.col("start_minute")) - 1) * MINUTES_PER_HOUR + 1
     return spans.groupBy("hashfunction", "day", start.alias("start_minute")).agg(
         F.lit(MINUTES_PER_HOUR).alias("span_minutes"),

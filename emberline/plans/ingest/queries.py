@@ -95,7 +95,7 @@ def upsert_duration_corrections(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def propagate_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build day tables, series and features from the first deliveries, then apply the later ones."""
+    """Build day tables, series and features from the first deliveries, then apply the rest."""
     delivered = Dataset(spark, data_dir).deliveries()
     output = Dataset(spark, new_folder(spark, "redeliveries"))
     end_to_end.files_to_features(delivered.first_of_each_table(), output)

@@ -134,7 +134,7 @@ def _file_id(entry: files.FileEntry) -> int:
 
 
 def _readable_path(spark: SparkSession, folder: str, file: TraceFile) -> str:
-    """Spark's readers pass over names that start with `_` or `.`, so such a file is read as a copy."""
+    """Spark passes over names that start with `_` or `.`, so such a file is read as a copy."""
     path = f"{folder}/{file.file_name}"
     if not file.file_name.startswith(("_", ".")):
         return path

@@ -95,7 +95,7 @@ class TraceStore:
         return rows.select("day", *csv_lines.family_columns(family, self.files))
 
     def read_table(self, table_name: str) -> DataFrame:
-        """The rows of the files with this name, of a family or not, under their own column names."""
+        """The rows of the files with this name, of a family or not, with their own columns."""
         own = [file for file in self.files if file.table_name == table_name]
         if not own:
             raise KeyError(f"No table {table_name!r} is stored at {self.table.path}.")

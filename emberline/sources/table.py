@@ -110,7 +110,7 @@ class Table:
         partition_by: Sequence[str] = (),
         **notes,
     ) -> None:
-        """Insert or replace rows by `key`, and take out those of `removed` that they do not replace.
+        """Insert or replace rows by `key`, and take out the other keys of `removed`.
 
         Only the changes are written, and `read` takes each key's newest; other readers see them all
         until `compact` has run. Call that every so often, before reading what is to be changed.
@@ -120,8 +120,8 @@ class Table:
         self._commit(rows, partition_by, [], key, notes)
 
     def compact(self, min_writes: int = 2) -> None:
-        """Rewrite in few files each partition that holds the files of at least `min_writes` writes."""
-        due = [name for name, own in self._state["folders"].items() if own["n_writes"] >= min_writes]
+        """Rewrite in few files each partition that has had at least `min_writes` writes."""
+        due = [n for n, own in self._state["folders"].items() if own["n_writes"] >= min_writes]
         if due:
             partition_by = self._state["partition_by"]
             rows = self._read(due).hint("rebalance", *partition_by)

@@ -83,7 +83,7 @@ def maintain_warm_sessions(
     """Keep the warm sessions, stored by the day on which they end.
 
     A row can only change the sessions of its own function that come within `keep_alive` of it.
-    Those are taken out and written again, merged with the new rows; no other is shuffled or written.
+    Only those are shuffled, merged with the new rows and written again.
     """
     key = ["hashfunction", "start_minute", "end_minute"]
 
@@ -96,9 +96,10 @@ def maintain_warm_sessions(
         arrived = batch.rows.groupBy("hashfunction").agg(minutes).persist()
 
         def touched(stored: DataFrame) -> DataFrame:
-            (first_day,) = arrived.select(day_of(F.min(F.array_min("minutes")) - keep_alive)).first()
-            recent = stored.where(F.col("end_day") >= first_day)
-            return lookup_join(recent, arrived, ["hashfunction"]).where(F.exists("minutes", is_near))
+            first_day = day_of(F.min(F.array_min("minutes")) - keep_alive)
+            recent = stored.where(F.col("end_day") >= arrived.select(first_day).first()[0])
+            beside_minutes = lookup_join(recent, arrived, ["hashfunction"])
+            return beside_minutes.where(F.exists("minutes", is_near))
 
         try:
             earlier = sessions.read(touched) if sessions.exists else None

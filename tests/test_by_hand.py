@@ -102,9 +102,9 @@ def test_a_gap_as_long_as_the_keep_alive_is_no_cold_start(spark):
 
 def test_calendars_and_cohorts_include_quiet_days(spark):
     day = 1440
-    calls = series(spark, back=once_at(12 * day, 12 * day, 13 * day + 1), gone=once_at(11 * day + 1))
-    calendar = activity.function_daily_activity(calls).where("hashfunction = 'back'")
-    assert rows(calendar.drop("hashfunction")) == [(12, 2, 1, 1, 0), (13, 0, 0, 1, 1), (14, 1, 1, 2, 0)]
+    calls = series(spark, f=once_at(12 * day, 12 * day, 13 * day + 1), g=once_at(11 * day + 1))
+    calendar = [row[1:] for row in rows(activity.function_daily_activity(calls)) if row[0] == "f"]
+    assert calendar == [(12, 2, 1, 1, 0), (13, 0, 0, 1, 1), (14, 1, 1, 2, 0)]
     assert rows(activity.function_retention(calls)) == [
         (12, 12, 2, 2, 2, 1),
         (12, 13, 2, 0, 1, 0),
@@ -114,7 +114,8 @@ def test_calendars_and_cohorts_include_quiet_days(spark):
 
 def test_a_late_row_counts_in_features_only_once_it_has_arrived(spark):
     given = [("f", 1, 1, 1), ("f", 3, 2, 7), ("f", 5, 10 * 1440 + 1, 99)]
-    calls = frame(spark, "minute_series", "hashfunction invocations global_minute arrival_day", given)
+    columns = "hashfunction invocations global_minute arrival_day"
+    calls = frame(spark, "minute_series", columns, given)
     known = features_as_known(calls, [6, 7])
     assert rows(known, "cutoff_day", "total_invocations", "label") == [(6, 1, 0), (7, 4, 1)]
     completeness = rows(activity.arrival_completeness(calls))
@@ -124,8 +125,10 @@ def test_a_late_row_counts_in_features_only_once_it_has_arrived(spark):
 def test_of_equally_busy_minutes_the_earlier_is_the_peak(spark):
     given = [(2, "a", "f", {3: 4, 5: 1, 9: 1, 10: -5}), (2, "a", None, {5: 3})]
     days = day_rows(spark, [*given, (2, "b", "f", {3: 1, 5: 1, 7: 1}), (2, None, "f", {7: 99})])
-    assert rows(demand.app_demand_peaks(days)) == [("a", 9, 3, 4, 1443, 4 / 3), ("b", 3, 3, 1, 1443, 1)]
-    noisy = demand.noisy_neighbours(days, readings(spark, [(2, "a", 10), (2, "a", 30)]), n_minutes=3)
+    peaks = rows(demand.app_demand_peaks(days))
+    assert peaks == [("a", 9, 3, 4, 1443, 4 / 3), ("b", 3, 3, 1, 1443, 1)]
+    held = readings(spark, [(2, "a", 10), (2, "a", 30)])
+    noisy = demand.noisy_neighbours(days, held, n_minutes=3)
     assert rows(noisy) == [(2, "a", 8, 8 / 11, 9 / 12, 1.5), (2, "b", 3, 3 / 11, 3 / 12, None)]
 
 
@@ -207,7 +210,8 @@ def test_calibration_bins_close_at_their_lower_edge(spark):
 def test_quality_is_measured_within_each_segment(spark):
     given = [(1, 1, 0.75), (1, 1, 0.25), (1, 0, 0.25), (1, 0, 0.25), (2, 1, 0.125)]
     scores = local_frame(spark, given, "days_active int, label int, probability double")
-    found = metrics.quality_by(scores.selectExpr("*", "probability > 0.5 will_be_invoked"), "days_active")
+    scores = scores.selectExpr("*", "probability >= 0.5 AS will_be_invoked")
+    found = metrics.quality_by(scores, "days_active")
     assert rows(found) == [(1, 4, 0.5, 0.375, 1, 0.5, 2 / 3, 0.75), (2, 1, 1, 0.125, 0, 0, 0, None)]
 
 

@@ -39,7 +39,8 @@ def test_totals_follow_a_redelivery(spark, tmp_path, table, options, calls):
 
 
 def test_replaced_calls_count_nowhere_however_often_the_job_stops(spark, tmp_path, stop_at_commit):
-    days = [(1, "f,9\ngone,1"), (2, "f,2"), (3, "f,1"), (12, "f,1"), (1, "f,1\nf,x"), (3, ""), (12, "")]
+    days = [(1, "f,9\ngone,1"), (2, "f,2"), (3, "f,1"), (12, "f,1")]
+    days += [(1, "f,1\nf,x"), (3, ""), (12, "")]
     files = [(csv_name(INVOCATIONS, day), f"HashFunction,1\n{lines}") for day, lines in days]
     delivered = deliveries(spark, files)
     series, features = (str(tmp_path / f"{name}.parquet") for name in ("minute_series", "features"))

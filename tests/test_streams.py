@@ -113,15 +113,16 @@ def test_one_late_row_writes_only_the_session_that_it_changes(session, tmp_path,
     data = Dataset(session, str(tmp_path))
 
     def arrive(**functions: list[tuple]) -> set[Path]:
-        made_up.series(session, **functions).write.mode("append").parquet(data.path("minute_series"))
+        arrived = made_up.series(session, **functions)
+        arrived.write.mode("append").parquet(data.path("minute_series"))
         series.maintain_warm_sessions(data.stream("minute_series"), table()).awaitTermination()
         return files_of(table().path)
 
     before = arrive(f=[(5, 1), (100, 1), (3000, 1)], g=[(5, 1), (3000, 1)])
     after = arrive(f=[(7, 1)])
     written = [row for file in after - before for row in pq.read_table(file).to_pylist()]
-    assert before < after
-    assert sorted((row["hashfunction"], row["end_minute"]) for row in written) == [("f", 5), ("f", 7)]
+    changed = sorted((row["hashfunction"], row["end_minute"]) for row in written)
+    assert before < after and changed == [("f", 5), ("f", 7)]
     assert rows(table().read().where("hashfunction = 'f'"), "end_minute") == [(7,), (100,), (3000,)]
 
 
