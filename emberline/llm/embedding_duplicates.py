@@ -74,7 +74,7 @@ def cells_for_recall(
 ) -> int:
     """How many cells a walk must visit, tried on sample vectors and partners at the threshold.
 
-    A partner is turned towards another sample vector, and so in a direction that the data varies in.
+    A partner is turned towards another sample vector, in a direction that the data varies in.
     """
     random = np.random.default_rng(seed)
     vectors, towards = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]

@@ -101,7 +101,7 @@ def cells_for_recall(index: VectorIndex, k: int, target_recall: float) -> int:
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, n_cells: int) -> DataFrame:
-    """Rerank the entries of each query's `n_cells` nearest cells, or of more if they are too few."""
+    """Rerank the entries of each query's `n_cells` nearest cells, or of more if need be."""
     grid, cell_sizes = index.grid, index.cell_sizes
 
     def filled_cells(walk: Iterator[int]) -> Iterator[int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.shapes import let
 from emberline.llm.steps import settle
 from emberline.llm.urls import canonical_url
 from emberline.llm.warc import header_value, parse_records
@@ -56,6 +57,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ).where("n_full IS NOT NULL")
 
     is_usable = F.col("outcome").isin("resolved", "unverified")
+    source = F.when(is_usable, F.col("original.capture")).otherwise(F.col("capture"))
     decided = settle(
         _with_latest_original(captures.distinct())
         .withColumn("outcome", _outcome())
@@ -64,13 +66,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.col("original.record_id").alias("original_id"),
             F.col("original.captured_at").alias("original_captured_at"),
             F.when(is_usable, _merged_headers()).alias("headers"),
-            F.when(is_usable, F.col("original.capture")).otherwise(F.col("capture")).alias("source"),
+            source.alias("source"),
         )
     )
     # Payloads join last and move once. An unresolved revisit looks for its own digest and finds
     # none, which spreads such rows better than a null would.
     payloads = parsed.where("record_type = 'response'").selectExpr("capture AS source", "payload")
-    return skew_join(decided, payloads.dropDuplicates(["source"]), ["source"], "left").drop("source")
+    distinct = payloads.dropDuplicates(["source"])
+    return skew_join(decided, distinct, ["source"], "left").drop("source")
 
 
 def _with_latest_original(captures: DataFrame) -> DataFrame:
@@ -83,8 +86,9 @@ def _with_latest_original(captures: DataFrame) -> DataFrame:
     order = ["captured_at", "n_full", "record_id", "capture"]
     numbered = settle(running_totals(captures.where(is_placed), ["url"], order, ["n_full"]))
     original = F.struct("record_id", "captured_at", "capture", "payload_digest", "http_head")
-    originals = numbered.where("n_full = 1").select("url", "n_full_so_far", original.alias("original"))
-    joined = skew_join(numbered.where("n_full = 0"), originals, ["url", "n_full_so_far"], "left")
+    version = ["url", "n_full_so_far"]
+    originals = numbered.where("n_full = 1").select(*version, original.alias("original"))
+    joined = skew_join(numbered.where("n_full = 0"), originals, version, "left")
     unplaced = captures.where(~is_placed).where("n_full = 0")
     return joined.unionByName(unplaced, allowMissingColumns=True)
 
@@ -126,5 +130,4 @@ def _merged_headers() -> Column:
 
         return F.concat(F.filter(lines("original.http_head"), stays), updates)
 
-    # Passing the updates through a lambda has them extracted once, not once for each line.
-    return F.transform(F.array(F.regexp_extract_all("http_head", updatable, 1)), merged_with)[0]
+    return let(F.regexp_extract_all("http_head", updatable, 1), merged_with)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from emberline.llm.steps import settle, use_small_batches
 
+MASK = "<REDACTED>"
+
 
 class Kind(NamedTuple):
     """The candidate is the pattern's group, or else the whole match, if it has `min_length`."""
@@ -108,7 +110,7 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     )
 
 
-def redact_secrets(documents: DataFrame, mask: str = "<REDACTED>", reach: int = 200) -> DataFrame:
+def redact_secrets(documents: DataFrame, mask: str = MASK, reach: int = 200) -> DataFrame:
     """All rows and columns, with `mask` in `text` for each stretch that `find_secrets` reports.
 
     Overlapping spans become one mask. Only texts that hold a candidate are shuffled; the others,

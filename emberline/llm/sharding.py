@@ -69,13 +69,13 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Store `assign_shards` in a new folder as `shard=N`, in slot order, and open what was stored."""
+    """Store `assign_shards` in a new folder as `shard=N`, in slot order, and read it back."""
     sharded.write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(escape_glob(folder))
 
 
 def _point(key: Column, key_side: int, tie: Column, tie_side: int) -> Column:
-    """A place in the order. Sides of -1 and 1 lie just before and after all rows with that value."""
+    """A place in the order. Sides of -1 and 1 lie just before and after a value's rows."""
     sides = F.lit(key_side).alias("key_side"), F.lit(tie_side).alias("tie_side")
     return F.struct(key.alias("key"), sides[0], tie.alias("tie"), sides[1])
 

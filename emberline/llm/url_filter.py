@@ -57,9 +57,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     blocks any URL of its class, crawled or not, which `blocked_alias` then names. A page that a
     rule allows stays allowed. `alias_class` is the first canonical URL of the class.
 
-    A URL that is null or has no `://` has an empty host and path, and is allowed. Null HTML declares
-    nothing, and rules or redirects with a null field are ignored. Every row gets its verdict,
-    repeated or not. Other columns are ignored, and an empty table gives an empty result.
+    A URL that is null or has no `://` has an empty host and path, and is allowed. Null HTML
+    declares nothing, and long HTML is searched whole. Rules or redirects with a null field are
+    ignored. Every row gets its verdict, repeated or not. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     rule_book = _by_host(rules)
     links = declared_aliases(pages)

@@ -25,23 +25,23 @@ def languages(spark):
 
 
 @given(st.text("abc ", min_size=1, max_size=60), st.text("abcd ", min_size=1, max_size=60))
-def test_the_automaton_counts_the_phrases_of_a_greedy_search(reference, text):
+def test_the_automaton_counts_the_phrases_of_a_greedy_search(exemplar, text):
     n_phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         n_phrases, start = n_phrases + 1, end
     lane = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert Automaton.of(reference.encode()).count_phrases(lane) == [n_phrases]
+    assert Automaton.of(exemplar.encode()).count_phrases(lane) == [n_phrases]
 
 
 def test_odd_texts_get_defined_answers(spark, languages):
     rng = random.Random(2)
     mostly_south = prose(rng, 20_000) + "\n" + prose(rng, 400_000, "south")
     texts = [None, "", "123 -- !?", prose(rng, 9, "east").upper(), mostly_south]
-    table = with_clashes(documents(spark, [*enumerate(texts), (3, texts[3]), (None, "skvin")]), "score")
-    identified = identify_languages(table, languages)
+    table = documents(spark, [*enumerate(texts), (3, texts[3]), (None, "skvin")])
+    identified = identify_languages(with_clashes(table, "score"), languages)
     found = rows(identified, "doc_id", "lang_pred", "score")
     assert sorted(languages) == sorted(SYLLABLES)
     assert [row[1] for row in found] == ["und"] * 3 + ["east", "east", "south", "north"]

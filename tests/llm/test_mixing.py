@@ -44,7 +44,8 @@ def test_the_weights_reach_the_entropy_and_the_draws_their_quotas(corpus):
     assert (repeats.max() - repeats.min()).max() <= 1 and repeats.max()["small"] > 3
     first_half = drawn[drawn.position < 0.5].groupby("source").n_tokens.sum()
     assert (first_half / sources.n_tokens.sum()).between(0.35, 0.65).all()
-    orders = drawn[drawn.source == "none"].sort_values(["position", "doc_id"]).groupby("epoch").doc_id
+    unnamed = drawn[drawn.source == "none"]
+    orders = unnamed.sort_values(["position", "doc_id"]).groupby("epoch").doc_id
     assert list(orders.get_group(0)) != list(orders.get_group(1))
 
 

@@ -95,7 +95,8 @@ def test_segmentations_vary_by_seed_and_id_alone_and_decode_losslessly(spark, vo
 def test_decoding_ids_that_no_text_gave(spark, vocabulary):
     lists = [[1, 264, 2], [3 + 0xE2], [264, None], [32_000], [-1], None]
     table = local_frame(spark, enumerate(lists), "n int, ids array<int>")
-    assert [t for _, t in rows(table, "n", decode("ids", vocabulary))] == ["a", "\ufffd"] + [None] * 4
+    decoded = [text for _, text in rows(table, "n", decode("ids", vocabulary))]
+    assert decoded == ["a", "\ufffd"] + [None] * 4
     assert encode(documents(spark, []), vocabulary).collect() == []
 
 

@@ -51,5 +51,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, vocabulary):
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    nothing = documents(spark, []).withColumn("n_chars", F.length("text"))
+    nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

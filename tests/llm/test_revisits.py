@@ -39,7 +39,8 @@ def archive(spark, records: list[bytes | None]):
 
 def test_outcomes_headers_and_payloads(spark):
     a, b, body = "http://a.test/", "http://b.test/", b"\xff\x00\r\n\r\n\xe2" * 400_000
-    stored = 'etag: "1"\r\nSet-Cookie: x\r\nSet-Cookie: y\r\nVary: p,\r\n q\r\nContent-Length: 9\r\n'
+    stored = 'etag: "1"\r\nSet-Cookie: x\r\nSet-Cookie: y\r\n'
+    stored += "Vary: p,\r\n q\r\nContent-Length: 9\r\n"
     update = 'ETag: W/"1"\r\nContent-Length: 0\r\nExpires: soon\r\nSet-Cookie: z\r\n'
     records = [
         *[response("old", a, 1, 'ETag: "0"\r\n'), response("new", a, 5, stored, body)] * 2,

@@ -15,7 +15,6 @@ def test_a_hot_key_is_cut_into_small_tiles_that_hold_each_pair_once(large):
         tiles[row.k, row.tile][row.is_member].append(row.id)
 
     met = Counter(pair for sides in tiles.values() for pair in product(*sides))
-    everyone = given.collect()
-    pairs = product(everyone, everyone)
-    assert met == Counter((a.id, b.id) for a, b in pairs if a.k == b.k and b.is_member > a.is_member)
+    pairs = product(given.where("NOT is_member").collect(), given.where("is_member").collect())
+    assert met == Counter((a.id, b.id) for a, b in pairs if a.k == b.k)
     assert max(len(side) for sides in tiles.values() for side in sides) < 75

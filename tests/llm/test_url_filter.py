@@ -61,7 +61,7 @@ def test_blocks_spread_to_aliases_but_not_over_an_explicit_allow(spark, rules):
         ("http://mirror.test/a", filler + '<LINK href="//bad.test/a" rel="canonical">', "block"),
         ("http://mirror.test/b/", "<meta http-equiv=refresh content='0; URL=../a#x'>", "block"),
         ("http://bad.test/ok", "<link rel=canonical href=/a>", "allow"),
-        ("http://bad.test/old", "<link rel=canonical href='http://new.test/?a=1&amp;b=2'>", "block"),
+        ("http://bad.test/x", "<link rel=canonical href='http://new.test/?a=1&amp;b=2'>", "block"),
         ("http://new.test?a=1&b=2", "", "block"),
         ("http://quiet.test/", "<!-- <link rel=canonical href=http://bad.test/> -->", "allow"),
         ("http://self.test/", "<link rel=canonical href=/><a href=http://bad.test/>", "allow"),
