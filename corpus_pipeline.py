@@ -36,8 +36,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count `n_chars` anew. Every row stays, and a null text stays null."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, and correct `n_chars` for that. Every row stays, null texts too."""
+    n_chars = F.when(F.col("text").contains(secrets.MASK), F.length("text"))
+    return secrets.redact_secrets(docs).withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
