@@ -17,6 +17,7 @@ read from it must be used before they are replaced.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -59,7 +60,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The partitions that hold rows, such as `day=4`. An unpartitioned table has only `.`."""
+        """The partitions that hold rows, such as `day=4`. The table's own folder has no name."""
         return sorted(self._state["folders"])
 
     def stamps(self, column: str, **fixed: str) -> dict[str, list[str]]:
@@ -132,6 +133,9 @@ class Table:
         if not is_table and files.has_data(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other data; give the table its own folder.")
 
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/{folder}".rstrip("/")
+
     def _newest_state(self) -> dict:
         if newest := files.last_matching(self.spark, self.path, "_versions/*.json"):
             return json.loads(files.first_line(self.spark, newest))
@@ -140,7 +144,7 @@ class Table:
     def _read(self, folders, narrow=lambda rows: rows) -> DataFrame:
         schema, key = StructType.fromJson(self._state["schema"]), self._state["key"]
         stored = StructType([*schema]).add(_REMOVED, "boolean") if key else schema
-        paths = [files.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        paths = [files.escape_glob(self._path_of(folder)) for folder in folders]
         rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
         if key and paths:
             newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"), _REMOVED)
@@ -162,7 +166,7 @@ class Table:
 
         pattern = "/".join(f"{column}=*" for column in partition_by)
         folders = {name: own for name, own in before["folders"].items() if name not in replaced}
-        for name in files.matching(self.spark, staging, pattern) if pattern else ["."]:
+        for name in files.matching(self.spark, staging, pattern) if pattern else [""]:
             n_writes = folders[name]["n_writes"] if name in folders else 0
             folders[name] = {"write": write, "n_writes": n_writes + 1}
         state = {
@@ -188,9 +192,9 @@ class Table:
         """Make the files agree with the newest version. It may be stopped and done again."""
         spark, write = self.spark, self._state["write"]
         for folder in self._state["replaced"]:
-            for name in files.matching(spark, f"{self.path}/{folder}", f"{_ANY_WRITE}-part-*"):
+            for name in files.matching(spark, self._path_of(folder), f"{_ANY_WRITE}-part-*"):
                 if (writer := name[: len(write)]) < write:
-                    self._retire(f"{folder}/{name}", writer)
+                    self._retire(posixpath.join(folder, name), writer)
 
         parts = "/".join([*(f"{column}=*" for column in self._state["partition_by"]), "part-*"])
         moves = {}

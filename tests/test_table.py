@@ -116,6 +116,12 @@ def test_paths_may_hold_spaces_and_pattern_characters(table, make):
     assert rows(table("odd [1] {a,b}").read()) == [(1, "a")]
 
 
+def test_a_path_may_be_a_uri(spark, tmp_path, make):
+    for name in "ab":
+        tables.Table(spark, f"file:{tmp_path}/").replace(make((1, name)))
+        assert rows(tables.Table(spark, f"file:{tmp_path}").read()) == [(1, name)]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     drawn = spark.range(5).withColumn("draw", F.uuid())
     assert all("/stage-" in path for path in stage(drawn).inputFiles())
