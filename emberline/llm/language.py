@@ -1,8 +1,8 @@
 """Language identification by cross-parsing.
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. The
 fewer phrases it needs, the lower its cross entropy under that language (Ziv and Merhav, "A Measure
-of Relative Entropy Between Individual Sequences", 1993). A suffix automaton of the reference finds
+of Relative Entropy Between Individual Sequences", 1993). A suffix automaton of the exemplar finds
 the phrases in one step per byte.
 """
 
@@ -37,16 +37,16 @@ _PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "doubl
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of a reference text. An edge is (state, byte, next state)."""
+    """The suffix automaton of an exemplar text. An edge is (state, byte, next state)."""
 
     n_bytes: int
     edges: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> Automaton:
+    def of(cls, exemplar: bytes) -> Automaton:
         """The online construction of Blumer et al. (1985). State 0 is the start."""
         moves, links, depths, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in exemplar:
             state, last = last, len(moves)
             moves.append({})
             links.append(0)
@@ -67,11 +67,11 @@ class Automaton(NamedTuple):
                     moves[state][byte] = clone
                     state = links[state]
         edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        return cls(len(reference), np.array(edges, np.int32))
+        return cls(len(exemplar), np.array(edges, np.int32))
 
     @property
     def bits_per_phrase(self) -> float:
-        """A phrase is named by its place in the reference, or else spelled out as one byte."""
+        """A phrase is named by its place in the exemplar, or else spelled out as one byte."""
         return math.log2(self.n_bytes + 256)
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
@@ -117,12 +117,12 @@ def letters_of(texts: pa.Array) -> Ragged:
 
 
 def learn_languages(
-    documents: DataFrame, texts_per_language: int = 1000, reference_bytes: int = 64_000
+    documents: DataFrame, texts_per_language: int = 1000, exemplar_bytes: int = 64_000
 ) -> dict[str, Automaton]:
     """An automaton for each value of `lang`, from a bounded sample of its `text`s.
 
     The sample is the `texts_per_language` distinct texts with the least hashes. Distinct passages
-    of them make up a reference of at most `reference_bytes`; passages found under several labels
+    of them make up an exemplar of at most `exemplar_bytes`; passages found under several labels
     are boilerplate and come last. Rows without a label or a letter teach nothing, and neither row
     order nor copies change the result. More than `MAX_LANGUAGES` labels are an error.
     """
@@ -144,11 +144,11 @@ def learn_languages(
         .selectExpr("passage", "size(labels) AS n_labels", "explode(labels) AS lang")
     )
     order = ["n_labels", F.xxhash64("passage")]
-    chosen = top_per_group(passages, ["lang"], order, math.ceil(reference_bytes / 64))
+    chosen = top_per_group(passages, ["lang"], order, math.ceil(exemplar_bytes / 64))
 
     def build(own: pa.Table) -> pa.Table:
         letters = letters_of(in_one_piece(own.sort_by("rank")["passage"]))
-        n_bytes, edges = Automaton.of(letters.values[:reference_bytes].tobytes())
+        n_bytes, edges = Automaton.of(letters.values[:exemplar_bytes].tobytes())
         return pa.table({"lang": own["lang"][:1], "n_bytes": [n_bytes], "edges": [edges.tobytes()]})
 
     built = chosen.groupBy("lang").applyInArrow(build, "lang string, n_bytes long, edges binary")
