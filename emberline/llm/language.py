@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.shapes import computed_once
 from emberline.llm.ragged import Ragged, chunks, in_one_piece, offsets_of
-from emberline.llm.steps import unused_name, use_small_batches
+from emberline.llm.steps import release_memory, settle, unused_name, use_small_batches
 from emberline.operators.ranking import top_per_group
 from emberline.session import collect_bounded, local_frame
 
@@ -173,11 +174,12 @@ def identify_languages(documents: DataFrame, languages: dict[str, Automaton]) ->
     def predict(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy() + LANE_BYTES
         parts = [_predict(texts[rows], languages) for rows in chunks(sizes, _CHUNK_BYTES)]
+        release_memory()
         return pa.concat_arrays(parts)
 
     text, found = F.make_valid_utf8("text"), unused_name(documents, "prediction")
     return (
-        documents.withColumn(found, predict(text))
+        documents.withColumn(found, computed_once(predict(text)))
         .withColumns({name: F.col(found)[name] for name in _PREDICTION})
         .drop(found)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.ragged import Ragged, chunks, offsets_of
-from emberline.llm.steps import use_small_batches
+from emberline.llm.steps import release_memory, unused_name, use_small_batches
 from emberline.llm.vocabulary import NO_PIECE, Vocabulary
 
 # Runs up to this length take their turns side by side; a longer one gets a heap of its own.
@@ -38,28 +38,38 @@ _STRIDE, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Add the `token_ids` of each whole `text`, without a shuffle.
+    """Add each whole `text`'s `token_ids`, `n_tokens`, and whether decoding them `is_lossless`.
 
     A candidate merge is skipped with probability `dropout`, by a hash of `seed`, `doc_id`, its
     place and its piece; pass another seed for another epoch. Of equally good candidates the
     leftmost goes first. Without dropout the ids are SentencePiece's own, except that a literal
     U+2581 is spelled in bytes, since it would otherwise come back as a space.
 
-    A null text gives null and an empty one no ids. Repeated rows get equal ids, and a null id is a
-    key like any other. An existing `token_ids` is replaced; all other columns and rows are kept.
+    Nothing is shuffled. A null text gives null ids and an empty one none. Repeated rows get equal
+    ids, and a null `doc_id` is a key like any other. Columns of the three added names are replaced;
+    all other columns and all rows are kept.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must lie between 0 and 1.")
     use_small_batches(documents.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary, dropout)
+    @F.arrow_udf("token_ids array<int>, is_lossless boolean")
+    def encode_and_verify(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder, spellings = Encoder(vocabulary, dropout), pa.array(vocabulary.spellings)
         for texts, keys in batches:
-            yield encoder.encode(texts, keys.to_numpy().view(np.uint64))
+            ids = encoder.encode(texts, keys.to_numpy().view(np.uint64))
+            is_lossless = pc.equal(_spell(ids, spellings), texts.cast(pa.binary())).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, is_lossless], ["token_ids", "is_lossless"])
+        release_memory()
 
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    return documents.withColumn("token_ids", token_ids(F.make_valid_utf8("text"), key))
+    key, name = F.xxhash64(F.lit(seed), "doc_id"), unused_name(documents, "encoded")
+    added = {
+        "token_ids": F.col(name).token_ids,
+        "n_tokens": F.array_size(F.col(name).token_ids).cast("long"),
+        "is_lossless": F.col(name).is_lossless,
+    }
+    encoded = documents.withColumn(name, encode_and_verify(F.make_valid_utf8("text"), key))
+    return encoded.withColumns(added).drop(name)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -72,18 +82,22 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(spellings, pa.binary())
-        for lists in batches:
-            ids = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
-            pieces = table.take(pc.if_else(is_known, ids, None))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            rows = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-            yield pc.replace_substring_regex(pc.binary_join(rows, b""), "^ ", "")
+        table = pa.array(spellings)
+        return (_spell(lists, table) for lists in batches)
 
     return F.make_valid_utf8(spell(token_ids).cast("string"))
 
 
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, without the space that encoding puts before a text."""
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    pieces = spellings.take(pc.if_else(is_known, ids, None))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    rows = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
+    return pc.replace_substring_regex(pc.binary_join(rows, b""), "^ ", "")
+
+
 class Encoder:
     """Encodes batches of texts. A run is a stretch of characters that no merge can leave."""
 

@@ -105,14 +105,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropout_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens with a tenth of the merges skipped, and whether they decode to it."""
-    vocabulary = default_vocabulary()
-    encoded = pieces.encode(read_table(spark, folder, "documents"), vocabulary, dropout=0.1)
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("is_lossless"),
-    )
+    encoded = pieces.encode(read_table(spark, folder, "documents"), default_vocabulary(), 0.1)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "is_lossless")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

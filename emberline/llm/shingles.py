@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.ragged import Ragged, in_one_piece, joined_ranges, offsets_of
-from emberline.llm.steps import part_count, settle
+from emberline.llm.steps import numbered_groups, part_count, release_memory, settle
 
 BATCH_BYTES = 6 << 20
 
@@ -31,6 +31,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     A-Z are lower-cased, and ASCII white space separates words. A shorter text is one shingle.
     """
     words = _word_hashes(texts)
+    release_memory()
     # Zeros after each text complete the shingle of a short one.
     gap = width - 1
     starts = offsets_of(words.lengths + gap)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from emberline.session import stage
 
@@ -27,9 +28,15 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, unless the session has chosen a size of its own."""
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size of its own."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
+def release_memory() -> None:
+    """In a task: hand freed memory back. Python workers live on, and would each keep theirs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def shuffle_width(spark: SparkSession) -> int:
