@@ -51,12 +51,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has null tokens. Columns with the names of the three new ones are replaced.
     """
-    vocabulary = default_vocabulary()
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "is_lossless": pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text")),
-    }
-    return pieces.encode(docs, vocabulary, dropout=0.1).withColumns(checks).drop("text")
+    return pieces.encode(docs, default_vocabulary(), dropout=0.1).drop("text")
 
 
 STAGES = [
