@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
+from emberline.functions.shapes import computed_once
 from emberline.llm.steps import settle, shuffle_width, unused_name
 from emberline.session import checkpoint, collect_bounded
 from emberline.sources.files import escape_glob
@@ -57,8 +58,9 @@ def assign_shards(
     places = _place_ranges(ranges, n_shards, n_tasks).toDF(number, place)
     task = unused_name(rows, "task")
     within_range = Window.partitionBy("shard", task, number).orderBy(at)
+    # The generator keeps Spark from searching in-memory rows before it has parsed the splitters.
     return (
-        rows.withColumn(at, point)
+        rows.withColumn(at, computed_once(point))
         .withColumn(number, _range_of(F.col(at), splitters, points))
         .join(F.broadcast(places), number)
         .withColumns({"shard": F.col(place).shard, task: F.col(place).task})
