@@ -130,10 +130,7 @@ def learn_languages(
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
     )
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
-    cuts = collect_bounded(drawn.groupBy("lang").max("draw"), MAX_LANGUAGES, "languages")
-    last_draws = local_frame(documents.sparkSession, cuts, "lang string, last_draw long")
+    last_draws = _last_draws(labelled, texts_per_language)
     in_passages = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
     passages = (
         labelled.join(F.broadcast(last_draws), "lang")
@@ -159,6 +156,18 @@ def learn_languages(
     }
 
 
+def _last_draws(labelled: DataFrame, n_texts: int) -> DataFrame:
+    """For each `lang`, the greatest of its `n_texts` least distinct hashes."""
+    draws = settle(labelled.select("lang", "draw").distinct())
+    counts = collect_bounded(draws.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    sizes = local_frame(labelled.sparkSession, counts, "lang string, n_draws long")
+    # Hashes are spread evenly, so only the lowest few need to meet to be ranked.
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_draws") <= 1.5 * n_texts + 20
+    low = draws.join(F.broadcast(sizes), "lang").where(is_low)
+    drawn = top_per_group(low, ["lang"], ["draw"], n_texts)
+    return drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"))
+
+
 def identify_languages(documents: DataFrame, languages: dict[str, Automaton]) -> DataFrame:
     """Add the language that parses each whole `text` in the fewest bits, without a shuffle.
 
