@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from emberline.functions.text import quoted
 from emberline.session import collect_bounded, local_frame
 
+# A key is hot if it has more rows than one task should, or than its even share of all rows.
 ROWS_PER_TASK = 200_000
+MIN_SHARE = 100
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 # A hot key is broadcast as 17 bytes. Beyond this many, a join fails rather than leave one unsplit.
@@ -55,19 +58,25 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     both_sides: bool = False,
+    one_partner: bool = False,
 ) -> DataFrame:
     """An inner or left `shuffle_join` that spreads each hot key over many tasks.
 
     A hot key's rows are dealt out to several salts, and its partners are copied to each of them.
     Keys may be hot in `left`, or with `both_sides` in either side or only through their product.
     Adaptive execution would miss most of these: it goes by input size, and does not split a join
-    next to an aggregate. Finding the keys reads them once more, so pass tables or checkpoints.
+    next to an aggregate. Finding the keys reads them twice more, so pass tables or checkpoints.
+    With `one_partner`, rows of `right` that share a key are copies, and only one is kept.
     """
     if how not in ("inner", "left") or (both_sides and how != "inner"):
         raise ValueError("Only an inner join, or the left side of a left join, can be split.")
+
+    def join(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        return shuffle_join(one, other.dropDuplicates(on) if one_partner else other, on, how)
+
     hot = _hot_keys(left, right if both_sides else None, keys)
     if hot is None:
-        return shuffle_join(left, right, keys, how)
+        return join(left, right, list(keys))
 
     def salted(rows: DataFrame, is_split: Column) -> DataFrame:
         n_salts = F.coalesce("_salts", F.lit(1))
@@ -78,7 +87,7 @@ def skew_join(
         return marked.withColumn("_salt", F.explode(salts)).drop(*hot.columns)
 
     sides = salted(left, F.col("_split_left")), salted(right, ~F.col("_split_left"))
-    return shuffle_join(*sides, [*keys, "_salt"], how).drop("_salt")
+    return join(*sides, [*keys, "_salt"]).drop("_salt")
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
@@ -101,6 +110,8 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
     if right is not None:
         rows, n_right = rows.union(right.select(key, F.lit(False))), F.count("*") - n_left
     n_tasks = F.greatest(n_left, F.lit(1)) / ROWS_PER_TASK * F.greatest(n_right, F.lit(1))
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = F.greatest(n_tasks, F.count("*") / max(rows.count() / n_partitions, MIN_SHARE))
     hot = (
         rows.groupBy("_key")
         .agg(F.ceil(n_tasks).alias("_salts"), (n_left >= n_right).alias("_split_left"))
