@@ -72,8 +72,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # Payloads join last and move once. An unresolved revisit looks for its own digest and finds
     # none, which spreads such rows better than a null would.
     payloads = parsed.where("record_type = 'response'").selectExpr("capture AS source", "payload")
-    distinct = payloads.dropDuplicates(["source"])
-    return skew_join(decided, distinct, ["source"], "left").drop("source")
+    return skew_join(decided, payloads, ["source"], "left", one_partner=True).drop("source")
 
 
 def _with_latest_original(captures: DataFrame) -> DataFrame:
