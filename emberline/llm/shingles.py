@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.llm.ragged import Ragged, in_one_piece, joined_ranges, offsets_of
@@ -20,7 +20,7 @@ BATCH_BYTES = 6 << 20
 _ROW_OVERHEAD_BYTES = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 
-_COUNTS = "batch long, bucket long, keys binary, counts binary"
+_COUNTS = "batch int, bucket int, keys binary, counts binary"
 _SETS = """id long, n_shingles long, fingerprint binary, n_shared long, shared binary,
     prefix array<long>, least_hash long, list_entries double, subset_entries double"""
 
@@ -79,8 +79,9 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     # Counting looks at 32 bits within a bucket. Shingles that collide there only seem less rare.
     key_mask = (1 << 31 + n_batches.bit_length()) - 1
 
-    def batches():
-        return texts.withColumn("batch", F.pmod(F.xxhash64("id"), n_batches)).groupBy("batch")
+    def batches() -> GroupedData:
+        number = F.pmod(F.xxhash64("id"), n_batches).cast("int")
+        return numbered_groups(texts.withColumn("batch", number), "batch")
 
     def count(batch: pa.Table) -> pa.Table:
         sets = shingle_sets(_one_text_per_id(batch)[1], width)
@@ -91,8 +92,9 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         sets = shingle_sets(own_texts, width)
         return _by_rarity(ids, sets, _look_up(sets.values & key_mask, totals), threshold)
 
-    totals = batches().applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(_add_up, _COUNTS)
-    return settle(batches().cogroup(totals.groupBy("batch")).applyInArrow(order, _SETS))
+    buckets = numbered_groups(batches().applyInArrow(count, _COUNTS), "bucket")
+    totals = numbered_groups(buckets.applyInArrow(_add_up, _COUNTS), "batch")
+    return settle(batches().cogroup(totals).applyInArrow(order, _SETS))
 
 
 def _one_text_per_id(batch: pa.Table) -> tuple[pa.Array, pa.Array]:
@@ -107,8 +109,8 @@ def _counts_by_bucket(keys: np.ndarray, batch: int) -> pa.Table:
     offsets = np.append(starts, len(keys))
     return pa.table(
         {
-            "batch": np.full(len(starts), batch),
-            "bucket": keys[starts] >> 32,
+            "batch": np.full(len(starts), batch, np.int32),
+            "bucket": (keys[starts] >> 32).astype(np.int32),
             "keys": Ragged(keys.astype(np.uint32), offsets).to_bytes(),
             "counts": Ragged(counts.astype(np.float32), offsets).to_bytes(),
         }
@@ -133,7 +135,8 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 
 def _look_up(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
     low_bits = Ragged.from_bytes(totals["keys"], np.uint32)
-    shared_keys = np.repeat(totals["bucket"].to_numpy() << 32, low_bits.lengths) | low_bits.values
+    high_bits = totals["bucket"].to_numpy().astype(np.int64) << 32
+    shared_keys = np.repeat(high_bits, low_bits.lengths) | low_bits.values
     counts = np.append(Ragged.from_bytes(totals["counts"], np.float32).values, np.float32(1))
     return counts[pd.Index(shared_keys).get_indexer(keys)]
 

@@ -48,6 +48,11 @@ def part_count(spark: SparkSession, total: int | None, per_part: int) -> int:
     return max(shuffle_width(spark), math.ceil((total or 0) / per_part))
 
 
+def numbered_groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive integers, dealt out in turn. Hashing would pile some up."""
+    return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
