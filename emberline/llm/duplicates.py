@@ -1,7 +1,7 @@
 """From the links that tiles find to groups of duplicates.
 
-Items with equal fingerprints are exact copies. Only the one with the smallest id is compared with
-anything, and it stands for all of them.
+Items with equal fingerprints are copies: they link with each other, and with the same other items.
+Only the one with the smallest id is compared with anything, and it stands for all of them.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.duplicates import LINK_SUMMARY, copy_classes, summarise_links, with_groups
 from emberline.llm.ragged import Ragged, joined_ranges, offsets_of
-from emberline.llm.shingles import ordered_sets
+from emberline.llm.shingles import is_similar, ordered_sets
 from emberline.llm.steps import part_count, settle
 from emberline.llm.tiles import sides_of, with_tiles
 from emberline.operators.joins import shuffle_join, skew_join
@@ -197,16 +197,12 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         is_smaller = (sizes[found] < size) | ((sizes[found] == size) & (ids[found] < ids[visitor]))
         found = found[is_smaller]
         most = np.minimum(n_shared[found], n_shared[visitor])
-        found = found[_is_similar(most, size + sizes[found], threshold)]
+        found = found[is_similar(most, size + sizes[found], threshold)]
 
         in_visitor[sets.row(visitor)] = True
         is_common = in_visitor[sets.values[joined_ranges(sets.offsets[found], n_shared[found])]]
         in_visitor[sets.row(visitor)] = False
         overlaps = np.add.reduceat(is_common, offsets_of(n_shared[found])[:-1], dtype=np.int64)
-        right.append(found[_is_similar(overlaps, size + sizes[found], threshold)])
+        right.append(found[is_similar(overlaps, size + sizes[found], threshold)])
         left.append(np.full(len(right[-1]), visitor))
     return summarise_links(tile, left, right)
-
-
-def _is_similar(overlaps: np.ndarray, size_sums: np.ndarray, threshold: Fraction) -> np.ndarray:
-    return overlaps * threshold.denominator >= (size_sums - overlaps) * threshold.numerator

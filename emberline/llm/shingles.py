@@ -61,6 +61,11 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return found.where(found.values != xxhash.xxh3_64_intdigest(b""))
 
 
+def is_similar(overlaps: np.ndarray, size_sums: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether pairs of sets reach a Jaccard of `threshold`, in integer arithmetic."""
+    return overlaps * threshold.denominator >= (size_sums - overlaps) * threshold.numerator
+
+
 def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One stored row per `doc_id`: its set's size and fingerprint, and what a join needs of it.
 
@@ -68,6 +73,9 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     first, and is null where they are too few to reach `threshold`, as for most documents. Any set
     that is similar enough holds two values of `prefix`, the start of that list.
 
+    Similar sets of one size that differ only in unshared shingles, such as a template filled with
+    serial numbers, link with exactly the same sets. They get one fingerprint, as copies do.
+
     Texts are dealt into batches. A batch sends one count per distinct shingle to the bucket that
     adds them up, so even a shingle that every document holds makes no hot key.
     """
@@ -161,7 +169,11 @@ def _by_rarity(ids: pa.Array, sets: Ragged, counts: np.ndarray, threshold: Fract
         # Takes shingles to be independent among the documents that hold the most common one.
         subset_entries[n] = (scanned.sum() ** 2 - scanned @ scanned) / 2 / frequencies[-1]
 
-    fingerprints = [xxhash.xxh3_128_digest(sets.row(n).tobytes()) for n in range(len(ids))]
+    links_with_its_like = is_similar(shared.lengths, 2 * sets.lengths, threshold)
+    fingerprints = [
+        xxhash.xxh3_128_digest((shared if links_with_its_like[n] else sets).row(n).tobytes(), size)
+        for n, size in enumerate(sets.lengths.tolist())
+    ]
     return pa.table(
         {
             "id": ids,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from emberline.llm import jaccard, queries
+from emberline.llm.shingles import ordered_sets
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, groups_of, keeps_clashes, run_sql, with_clashes, words
 
@@ -56,6 +57,18 @@ def test_any_boundary_finds_what_comparing_all_pairs_finds(
     assert found == compare_all_pairs(texts, width, threshold)
 
 
+def test_a_template_with_serial_numbers_is_compared_once_and_its_links_are_counted(spark):
+    template = " ".join(f"w{n}" for n in range(40))
+    texts = {n: f"{template} serial{n}" for n in range(60)}
+    # These link with the bare template but not with each other, so none may stand for the rest.
+    texts |= {n: f"{template} a{n} b{n} c{n}" for n in range(60, 65)} | {65: template}
+    table = documents(spark, texts.items())
+    assert ordered_sets(table, 3, Fraction(9, 10)).select("fingerprint").distinct().count() == 7
+    groups = jaccard.jaccard_groups(table, 3, 0.9)
+    found = rows(groups, "doc_id", "n_shingles", "n_links", "component_id")
+    assert found == compare_all_pairs(texts, 3, 0.9)
+
+
 def test_the_boundary_lies_where_subsets_stop_paying():
     size_class = Row("largest", "subset_cost", "list_cost")
     costs = [size_class(4, 1, 5), size_class(8, 6, 5), size_class(16, 1, 9), size_class(32, 50, 9)]
