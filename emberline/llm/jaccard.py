@@ -185,7 +185,8 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     hashes = Ragged.from_bytes(tile["shared"], np.int64)
     numbers, vocabulary = pd.factorize(hashes.values)
-    sets, n_shared = Ragged(numbers, hashes.offsets), hashes.lengths
+    edits = _edits_from_majority(Ragged(numbers, hashes.offsets))
+    n_shared, n_edits = hashes.lengths, edits.lengths
     in_visitor = np.zeros(len(vocabulary), bool)
 
     left, right = [], []
@@ -199,10 +200,31 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         most = np.minimum(n_shared[found], n_shared[visitor])
         found = found[is_similar(most, size + sizes[found], threshold)]
 
-        in_visitor[sets.row(visitor)] = True
-        is_common = in_visitor[sets.values[joined_ranges(sets.offsets[found], n_shared[found])]]
-        in_visitor[sets.row(visitor)] = False
-        overlaps = np.add.reduceat(is_common, offsets_of(n_shared[found])[:-1], dtype=np.int64)
+        in_visitor[edits.row(visitor)] = True
+        is_common = in_visitor[edits.values[joined_ranges(edits.offsets[found], n_edits[found])]]
+        in_visitor[edits.row(visitor)] = False
+        n_common = np.diff(np.searchsorted(np.flatnonzero(is_common), offsets_of(n_edits[found])))
+        n_different = n_edits[visitor] + n_edits[found] - 2 * n_common
+        overlaps = (n_shared[visitor] + n_shared[found] - n_different) // 2
         right.append(found[is_similar(overlaps, size + sizes[found], threshold)])
         left.append(np.full(len(right[-1]), visitor))
     return summarise_links(tile, left, right)
+
+
+def _edits_from_majority(sets: Ragged) -> Ragged:
+    """What each set of small numbers holds that most sets lack, and lacks that most sets hold.
+
+    Two sets differ exactly where their edits do. Near copies have few edits however long they are,
+    and all edits together never outnumber the values.
+    """
+    n_sets, owners = len(sets.lengths), sets.owners
+    is_usual = 2 * np.bincount(sets.values) > n_sets
+    usual, follows = np.flatnonzero(is_usual), is_usual[sets.values]
+    lacks = np.ones((n_sets, len(usual)), bool)
+    lacks[owners[follows], np.searchsorted(usual, sets.values[follows])] = False
+    lacking, lacked = np.nonzero(lacks)
+
+    editors = np.concatenate([owners[~follows], lacking])
+    edits = np.concatenate([sets.values[~follows], usual[lacked]])
+    lengths = np.bincount(editors, minlength=n_sets)
+    return Ragged(edits[np.argsort(editors, kind="stable")], offsets_of(lengths))
