@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm import multi_index
+from emberline.llm import cones, multi_index
 from emberline.llm.duplicates import LINK_SUMMARY, copy_classes, summarise_links, with_groups
 from emberline.llm.multi_index import Grid, matrix_of, meetings
 from emberline.llm.steps import settle
@@ -34,7 +34,8 @@ def embedding_groups(
     smallest id reached through links) and `kept` (it has that id). The codebooks are fitted on at
     most `sample_size` vectors, and every vector is indexed. Each visits as many of its nearest
     cells as find `target_recall` of the pairs that only just reach the threshold; closer pairs are
-    found more often. Every link is verified in double precision, and exact copies always link.
+    found more often. Exact copies always link. Every other link is verified in double precision:
+    pair by pair, or for a very large and tight group by each vector's angle to the group's axis.
 
     A vector links with nothing if it is null or zero, has a null or non-finite component, has no
     label, or is not of the commonest length. Rows without an id are left out, and rows that share
@@ -62,7 +63,8 @@ def embedding_groups(
         sample = _directions(multi_index.draw_sample(classes, n_rows, sample_size, seed)["vector"])
         grid = multi_index.fit_grid(sample, largest_label, seed)
         n_cells = cells_for_recall(grid, sample, threshold, target_recall, seed)
-        summaries = _link(classes.drop("fingerprint"), grid, n_cells, threshold)
+        axes = cones.find_axes(sample, threshold, multi_index.TILE_ROWS / n_rows)
+        summaries = _link(classes.drop("fingerprint"), grid, n_cells, axes, threshold)
     else:
         summaries = local_frame(embeddings.sparkSession, [], LINK_SUMMARY)
     groups = with_groups(rows.select("id", "fingerprint"), classes, summaries)
@@ -95,7 +97,9 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _link(vectors: DataFrame, grid: Grid, n_cells: int, threshold: float) -> DataFrame:
+def _link(
+    vectors: DataFrame, grid: Grid, n_cells: int, axes: np.ndarray, threshold: float
+) -> DataFrame:
     """Of two vectors in different cells, the one in the lower cell looks for the other."""
 
     def own_and_higher(walk: Iterator[int]) -> list[int]:
@@ -114,7 +118,13 @@ def _link(vectors: DataFrame, grid: Grid, n_cells: int, threshold: float) -> Dat
             right.append(members[other])
         return summarise_links(tile, left, right)
 
+    @F.arrow_udf("int")
+    def cone_of(batch: pa.Array) -> pa.Array:
+        return pa.array(cones.cones_of(_directions(batch), axes, threshold))
+
     visits = multi_index.visited_cells(grid, own_and_higher, _directions)
-    placed = settle(vectors.withColumn("visits", visits).withColumn("cell", F.col("visits")[0][0]))
-    tiles = multi_index.slab_tiles(grid, placed.drop("visits"), placed, "label")
-    return tiles.applyInArrow(verify, LINK_SUMMARY)
+    routed = vectors.withColumns({"visits": visits, "cone": cone_of("vector")})
+    placed = settle(routed.withColumn("cell", F.col("visits")[0][0]))
+    rows = cones.across_cones(multi_index.in_slabs(grid, placed.drop("visits"), placed))
+    verified = multi_index.slab_tiles(rows, "label", "cone").applyInArrow(verify, LINK_SUMMARY)
+    return verified.union(cones.links_within(placed))

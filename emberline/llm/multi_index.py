@@ -141,14 +141,18 @@ def visited_cells(
     return visit("vector")
 
 
-def slab_tiles(grid: Grid, members: DataFrame, visitors: DataFrame, *keys: str) -> GroupedData:
-    """Bring members, which have a `cell`, and visitors, which have `visits`, together in tiles."""
+def in_slabs(grid: Grid, members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Members in the `slab` of their `cell`, and visitors once in each slab of their `visits`."""
     visiting = visitors.withColumn("cells", F.explode("visits")).drop("visits")
     rows = members.withColumn("is_member", F.lit(True)).unionByName(
         visiting.withColumn("is_member", F.lit(False)), allowMissingColumns=True
     )
     cell = F.when(F.col("is_member"), F.col("cell")).otherwise(F.col("cells")[0])
-    rows = rows.withColumn("slab", F.floor(cell / grid.cells_per_slab))
+    return rows.withColumn("slab", F.floor(cell / grid.cells_per_slab))
+
+
+def slab_tiles(rows: DataFrame, *keys: str) -> GroupedData:
+    """Bring members and visitors of `in_slabs` that agree in `keys` together in bounded tiles."""
     return with_tiles(rows, [*keys, "slab"], F.lit(1), TILE_ROWS).groupBy(*keys, "slab", "tile")
 
 

@@ -124,7 +124,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, n_cells: int) -> Data
 
     asked = _usable_vectors(queries).where(F.size("vector") == grid.dimension)
     routed = settle(asked.withColumn("visits", multi_index.visited_cells(grid, filled_cells)))
-    tiles = multi_index.slab_tiles(grid, index.entries, routed)
+    tiles = multi_index.slab_tiles(multi_index.in_slabs(grid, index.entries, routed))
     return _ranked(tiles.applyInArrow(rerank, _MATCHES), k)
 
 

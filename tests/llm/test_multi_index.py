@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from emberline.llm import multi_index, neighbours, queries
+from emberline.llm import embedding_duplicates, multi_index, neighbours, queries
 from emberline.llm.embedding_duplicates import embedding_groups
 from emberline.llm.neighbours import nearest_neighbours
 from emberline.session import local_frame
@@ -49,6 +49,34 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch, n_hot, nois
     assert (truth[found[:, 1], 1] == truth[:, 1]).all()
 
 
+def test_large_tight_groups_are_counted_exactly_without_meeting_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "TILE_ROWS", 200)
+    rng = np.random.default_rng(5)
+    # Two groups so far apart that only some of their pairs link, and a few stragglers around them.
+    centres = np.zeros((2, 16))
+    centres[:, :2] = [[1, 0], [0.93, math.sqrt(1 - 0.93**2)]]
+    tight = centres[np.arange(1500) % 10 // 8] + rng.normal(scale=0.005, size=(1500, 16))
+    vectors = np.r_[tight, tight[:40], centres[0] + rng.normal(scale=0.1, size=(20, 16))]
+    labels = rng.integers(2, size=len(vectors))
+
+    monkeypatch.setattr(embedding_duplicates, "cells_for_recall", lambda grid, *_: grid.side**2)
+    met, slab_tiles = [], multi_index.slab_tiles
+
+    def recording(placed, *keys):
+        met.extend(placed.where("id < 1500").select("id", "cone", "is_member").distinct().collect())
+        return slab_tiles(placed, *keys)
+
+    monkeypatch.setattr(multi_index, "slab_tiles", recording)
+    groups = embedding_groups(table_of(spark, vectors, labels.tolist()))
+
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = np.triu((directions @ directions.T >= 0.93) & (labels[:, None] == labels), 1)
+    truth = groups_of(range(len(vectors)), np.argwhere(is_link).tolist())
+    assert rows(groups, "vec_id", "n_links", "component_id") == [(n, *truth[n]) for n in truth]
+    homes, visits = ({row[:2] for row in met if row.is_member == side} for side in (True, False))
+    assert len(homes) == 1500 and not homes & visits
+
+
 def test_odd_vectors_link_with_nothing_and_chains_form_one_group(spark):
     chain = [(n, [math.cos(n / 3), math.sin(n / 3)], 1) for n in range(4)]
     odd = [(n, vector, 1) for n, vector in enumerate(UNUSABLE * 2, 10)]
