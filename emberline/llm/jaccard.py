@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from emberline.llm.crowds import with_crowds
 from emberline.llm.duplicates import LINK_SUMMARY, copy_classes, summarise_links, with_groups
 from emberline.llm.ragged import Ragged, joined_ranges, offsets_of
 from emberline.llm.shingles import is_similar, ordered_sets
@@ -36,7 +37,11 @@ _SET_OVERHEAD = 250
 
 
 def jaccard_groups(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group documents whose sets of `width`-word shingles reach a Jaccard of `threshold`.
 
@@ -45,6 +50,9 @@ def jaccard_groups(
     missed; shingles are compared by 64-bit hashes. Sets of up to `boundary` shingles count as
     small. That changes only the cost, and by default the cheapest boundary is taken.
 
+    Counting links means comparing every pair of distinct near copies. Without `count_links` there
+    is no `n_links` and the groups are the same, but pairs within a large group are skipped.
+
     A text of fewer words is one shingle. A null or wordless text has an empty set and links with
     nothing, and a long one is read whole. Rows without an id are left out. Rows that share an id
     are one document, with the text that sorts last. Other columns are ignored, and an empty table
@@ -54,30 +62,39 @@ def jaccard_groups(
         raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1].")
     exact = Fraction(threshold).limit_denominator(10**6)
     sets = ordered_sets(documents, width, exact)
-    shared_by_copies = "n_shingles", "n_shared", "least_hash", "list_entries", "subset_entries"
+    shared_by_copies = "n_shingles", "n_shared", "least_hashes", "list_entries", "subset_entries"
     classes = settle(copy_classes(sets, "prefix", *shared_by_copies))
 
     contenders = classes.where(F.col("prefix").isNotNull())
+    if count_links:
+        contenders = contenders.withColumn("crowd", F.lit(None).cast("long"))
+    else:
+        contenders = with_crowds(contenders, sets, exact)
     size_classes = _costs_by_size(contenders)
     boundary = cheapest_boundary(size_classes) if boundary is None else boundary
     n_shingles = sum(size_class.weight for size_class in size_classes)
     n_blocks = part_count(documents.sparkSession, n_shingles, TILE_SHINGLES // 2)
     # Similar sets mostly have the same least hash, so a set finds its partners in few blocks.
+    by_hash = F.pmod(F.xxhash64(F.col("least_hashes")[0]), n_blocks)
     signed = _with_signatures(contenders, exact, max(boundary, math.floor(1 / exact))).withColumn(
-        "block", F.pmod(F.xxhash64("least_hash"), n_blocks)
+        "block", F.coalesce(_block_of_crowd(), by_hash)
     )
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, exact)
 
-    summaries = _tiles(signed, sets).groupBy("block", "tile").applyInArrow(link, LINK_SUMMARY)
-    groups = with_groups(sets.select("id", "n_shingles", "fingerprint"), classes, summaries)
-    return groups.withColumnRenamed("id", "doc_id")
+    tiles = _tiles(signed, sets, exact).groupBy("block", "tile")
+    summaries = tiles.applyInArrow(link, LINK_SUMMARY)
+    in_crowds = contenders.selectExpr("id", "crowd AS root", "1L AS n_links").dropna()
+    items = sets.select("id", "n_shingles", "fingerprint")
+    groups = with_groups(items, classes, summaries.union(in_crowds))
+    return (groups if count_links else groups.drop("n_links")).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the `jaccard_groups`, the document with the smallest id, once and unchanged."""
-    kept = jaccard_groups(documents, width, threshold).where("kept").select("doc_id")
+    groups = jaccard_groups(documents, width, threshold, count_links=False)
+    kept = groups.where("kept").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     numbered = shuffle_join(rows, kept, ["doc_id"], "left_semi").withColumn("copy_no", copy_no)
@@ -140,20 +157,28 @@ def _subsets(values: Column) -> Column:
     return F.flatten(F.transform(values, with_earlier))
 
 
-def _tiles(signed: DataFrame, sets: DataFrame) -> DataFrame:
+def _block_of_crowd() -> Column:
+    """A crowd has a block to itself, which its own sets need not visit. Null outside crowds."""
+    return F.when(F.col("crowd").isNotNull(), F.xxhash64("crowd"))
+
+
+def _tiles(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set as a member of its block, and once as a visitor of each block with a candidate."""
     rank = F.struct("n_shingles", "id")
     directory = (
         signed.select(F.explode("posted").alias("signature"), "block", rank.alias("rank"))
         .groupBy("signature", "block")
-        .agg(F.min("rank").alias("smallest"))
+        .agg(F.min("rank").alias("smallest"), F.max("rank.n_shingles").alias("largest"))
     )
     sought = signed.select(
-        F.explode("sought").alias("signature"), "id", "n_shingles", "n_shared", "hits_needed"
+        F.explode("sought").alias("signature"),
+        _block_of_crowd().alias("own_block"),
+        *("id", "n_shingles", "n_shared", "hits_needed"),
     )
     visitors = (
         skew_join(sought, directory, ["signature"])
-        .where(F.col("smallest") < rank)
+        .where((F.col("smallest") < rank) & ~F.col("block").eqNullSafe(F.col("own_block")))
+        .where(f"largest * {threshold.denominator} >= n_shingles * {threshold.numerator}")
         .groupBy("block", "id", "n_shared", "hits_needed")
         .count()
         .where("count >= hits_needed")

@@ -17,12 +17,15 @@ from emberline.llm.steps import numbered_groups, part_count, release_memory, set
 
 BATCH_BYTES = 6 << 20
 
+# An edit may remove a set's least hash, but near copies nearly always keep one of the first few.
+N_LEAST_HASHES = 3
+
 _ROW_OVERHEAD_BYTES = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 
 _COUNTS = "batch int, bucket int, keys binary, counts binary"
 _SETS = """id long, n_shingles long, fingerprint binary, n_shared long, shared binary,
-    prefix array<long>, least_hash long, list_entries double, subset_entries double"""
+    prefix array<long>, least_hashes array<long>, list_entries double, subset_entries double"""
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -155,13 +158,12 @@ def _by_rarity(ids: pa.Array, sets: Ragged, counts: np.ndarray, threshold: Fract
     least_overlap = -(-sets.lengths * threshold.numerator // threshold.denominator)
     spare = shared.lengths - least_overlap
 
-    lists, prefixes = [None] * len(ids), [None] * len(ids)
-    least_hash = np.zeros(len(ids), np.int64)
+    lists, prefixes, least_hashes = ([None] * len(ids) for _ in range(3))
     list_entries, subset_entries = np.zeros((2, len(ids)))
     for n in np.flatnonzero((spare >= 0) & (sets.lengths > 0)):
         order = np.argsort(shared_counts.row(n), kind="stable")
         hashes, frequencies = shared.row(n)[order], shared_counts.row(n)[order]
-        lists[n], least_hash[n] = hashes.tobytes(), hashes.min()
+        lists[n], least_hashes[n] = hashes.tobytes(), shared.row(n)[:N_LEAST_HASHES]
         # All sets end in a 0, so that sets of one shingle have two values in common too.
         prefixes[n] = np.append(hashes, 0)[: spare[n] + 2]
         scanned = frequencies[: spare[n] + 2]
@@ -182,7 +184,7 @@ def _by_rarity(ids: pa.Array, sets: Ragged, counts: np.ndarray, threshold: Fract
             "n_shared": shared.lengths,
             "shared": pa.array(lists, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            "least_hash": least_hash,
+            "least_hashes": pa.array(least_hashes, pa.list_(pa.int64())),
             "list_entries": list_entries,
             "subset_entries": subset_entries,
         }

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import Row
 
-from emberline.llm import jaccard, queries
+from emberline.llm import crowds, jaccard, queries
 from emberline.llm.shingles import ordered_sets
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, groups_of, keeps_clashes, run_sql, with_clashes, words
@@ -69,6 +69,41 @@ def test_a_template_with_serial_numbers_is_compared_once_and_its_links_are_count
     assert found == compare_all_pairs(texts, 3, 0.9)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (1, 0.5)])
+def test_skipping_pairs_within_crowds_changes_no_group(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(crowds, "CROWD_SIZE", 2)
+    texts = families(width + 10)
+    table = documents(spark, texts.items())
+    groups = jaccard.jaccard_groups(table, width, threshold, count_links=False)
+    expected = [(n, size, root) for n, size, _, root in compare_all_pairs(texts, width, threshold)]
+    assert "n_links" not in groups.columns
+    assert rows(groups, "doc_id", "n_shingles", "component_id") == expected
+
+
+def test_a_large_group_of_distinct_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, original = random.Random(4), [f"w{n}" for n in range(200)]
+    texts = {}
+    for doc_id in range(3000):
+        edited = list(original)
+        for at in rng.sample(range(len(edited)), 2):
+            edited[at] = rng.choice("abc")
+        texts[doc_id] = " ".join(edited)
+    # This one is too far from most of the group, and reaches it through document 7.
+    texts[3000] = " ".join([texts[7], *(f"tail{n}" for n in range(48))])
+    texts[3001] = " ".join(original[:100])
+
+    n_visits, with_tiles = [], jaccard.with_tiles
+
+    def counting(places, *arguments):
+        n_visits.append(places.where("NOT is_member").count())
+        return with_tiles(places, *arguments)
+
+    monkeypatch.setattr(jaccard, "with_tiles", counting)
+    kept = jaccard.drop_near_duplicates(documents(spark, texts.items()))
+    assert rows(kept, "doc_id") == [(0,), (3001,)]
+    assert 0 < sum(n_visits) < 30
+
+
 def test_the_boundary_lies_where_subsets_stop_paying():
     size_class = Row("largest", "subset_cost", "list_cost")
     costs = [size_class(4, 1, 5), size_class(8, 6, 5), size_class(16, 1, 9), size_class(32, 50, 9)]
