@@ -41,7 +41,10 @@ def plain_sql(name: str) -> str:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its strong secrets by kind, a digest of their spans, and all reported spans."""
+    """Per document: its strong secrets by kind, a digest of their spans, and all reported spans.
+
+    A strong secret's span is its whole match, so that of an assignment begins with the name.
+    """
     documents = read_table(spark, folder, "documents")
     kind_no = F.array_position(F.lit([kind.name for kind in secrets.KINDS]), F.col("kind"))
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
@@ -53,6 +56,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     strong = [kind.name for kind in secrets.KINDS if not kind.is_weak]
     found = (
         secrets.find_secrets(documents)
+        .withColumn("start", F.expr("IF(is_weak, start, match_start)"))
         .groupBy("doc_id")
         .agg(
             *(F.count_if(F.col("kind") == name).alias(name) for name in strong),

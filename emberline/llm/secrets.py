@@ -75,25 +75,25 @@ COMPLEMENTS = {
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*\n|\n\[[^\]\n]*\][ \t\r]*(?=\n)")
 _PATTERNS = [re.compile(kind.pattern, re.ASCII) for kind in KINDS]
 _ANY_SECRET = "|".join(k.pattern for k in KINDS if k.role in ("password", "key") or not k.is_weak)
-_PART = pa.struct(
-    {"start": pa.int32(), "kind_no": pa.int32(), "end": pa.int32(), "scope": pa.int32()}
-)
+_PART_FIELDS = ("start", "kind_no", "end", "scope", "match_start")
+_PART = pa.struct(dict.fromkeys(_PART_FIELDS, pa.int32()))
 
 
 def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     """One row per reported span: `doc_id`, `text_hash`, `kind`, `start`, `end` and its links.
 
-    A span covers a value, not the name that it is assigned to. Offsets count code points, and `end`
-    is exclusive. Two parts are linked if they complement each other, share a scope and are at most
-    `reach` characters apart. `linked_kinds` names the kinds a span is linked to; a span that
-    `is_weak` is reported only if there is one.
+    A span covers a value; its whole match, with the name that it is assigned to, begins at
+    `match_start`. Offsets count code points, and `end` is exclusive. Two parts are linked if they
+    complement each other, share a scope and are at most `reach` characters apart. `linked_kinds`
+    names the kinds a span is linked to; a span that `is_weak` is reported only if there is one.
 
     Null and empty texts have no spans, and long ones are read whole. Repeated rows are reported
     once. `text_hash` tells apart texts whose ids are equal or null. Other columns are ignored, and
     an empty table gives an empty result.
     """
     use_small_batches(documents.sparkSession)
-    candidates = F.arrow_udf(_candidates, "array<struct<start:int,kind_no:int,end:int,scope:int>>")
+    fields = ", ".join(f"{name}: int" for name in _PART_FIELDS)
+    candidates = F.arrow_udf(_candidates, f"array<struct<{fields}>>")
     found = documents.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"),
         F.inline_outer(candidates(F.make_valid_utf8("text"))),
@@ -103,10 +103,10 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     )
     return (
         _interval_join(parts, reach)
-        .groupBy("document", "kind", "start", "end", "is_weak")
+        .groupBy("document", "kind", "start", "end", "is_weak", "match_start")
         .agg(F.sort_array(F.collect_set("linked_kind")).alias("linked_kinds"))
         .where("NOT is_weak OR size(linked_kinds) > 0")
-        .select("document.*", "kind", "start", "end", "is_weak", "linked_kinds")
+        .select("document.*", "kind", "start", "end", "is_weak", "linked_kinds", "match_start")
     )
 
 
@@ -179,7 +179,7 @@ def _candidates(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(_PART))
 
 
-def _parts_of(text: str) -> list[tuple[int, int, int, int]]:
+def _parts_of(text: str) -> list[tuple[int, ...]]:
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
     parts, seen = [], set()
     for kind_no, (kind, pattern) in enumerate(zip(KINDS, _PATTERNS)):
@@ -190,7 +190,7 @@ def _parts_of(text: str) -> list[tuple[int, int, int, int]]:
             if kind.is_weak and (span in seen or _is_plain_word(kind, text[start:end])):
                 continue
             seen.add(span)
-            parts.append((start, kind_no, end, bisect_right(breaks, start)))
+            parts.append((start, kind_no, end, bisect_right(breaks, start), match.start()))
     return parts
 
 

@@ -1,4 +1,4 @@
--- Each document's strong secrets by kind, and the digest of their spans.
+-- Each document's strong secrets by kind, and the digest of their whole matches' spans.
 WITH kinds(kind_no, kind, pattern, min_length) AS (
     VALUES
         (1, 'assign', '(?:[pP][aA][sS][sS][wW](?:[oO][rR])?[dD]|[sS][eE][cC][rR][eE][tT]'
@@ -9,16 +9,18 @@ WITH kinds(kind_no, kind, pattern, min_length) AS (
 ), stretches AS (
     -- A stretch runs from the end of one match to the end of the next.
     SELECT doc_id, kind_no, kind, min_length, generate_subscripts(whole, 1) AS number,
-        length(unnest(whole)) AS covered, length(unnest(value)) AS width
+        length(unnest(whole)) AS covered, length(unnest(matched)) AS width,
+        length(unnest(value)) AS value_width
     FROM (
         SELECT *, regexp_extract_all(text, '(?s).*?(' || pattern || ')', 0) AS whole,
+            regexp_extract_all(text, pattern, 0) AS matched,
             regexp_extract_all(text, pattern, 1) AS value
         FROM documents, kinds
     )
 ), spans AS (
     SELECT *, sum(covered) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
     FROM stretches
-    QUALIFY width >= min_length
+    QUALIFY value_width >= min_length
 )
 SELECT doc_id,
     count(*) FILTER (kind = 'assign') AS n_assign,

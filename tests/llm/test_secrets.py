@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -83,6 +84,16 @@ def test_an_empty_table(spark, scan):
     assert scan(documents(spark, [])).collect() == []
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ['🙂 Token = "0123456789abcdef"', "password=elevenchars", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    assert rows(queries.secret_spans(spark, str(tmp_path)).drop("n_linked")) == [
+        (0, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans),
+        *((number, 0, 0, 0, sha256().hexdigest(), "") for number in (1, 2)),
+    ]
+
+
 def test_the_query_agrees_with_its_sql(spark, data_dir):
     found = queries.secret_spans(spark, data_dir).drop("spans", "n_linked")
     assert_same_rows(found, run_sql("strong_secret_spans", "documents", data_dir))
