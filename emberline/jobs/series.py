@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.jobs.days import Stamps, follow_days
 from emberline.jobs.ingest import report_absent_days
 from emberline.operators import sketches
+from emberline.operators.packing import in_stored_order
 from emberline.operators.series import (
     distinct_days,
     hour_spans,
@@ -76,7 +77,12 @@ def merge_series_rows(rows: DataFrame, batch: str, totals: Table) -> None:
         return
     days = distinct_days(identified(rows)) if totals.exists else []
     earlier = totals.read().where(F.col("day").isin(days)) if days else None
-    totals.replace_partitions(minute_totals(rows, earlier), "day", days, batches=[*merged, batch])
+    current = _stored_totals(rows, earlier)
+    totals.replace_partitions(current, "day", days, batches=[*merged, batch])
+
+
+def _stored_totals(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    return in_stored_order(minute_totals(rows, earlier), "day", "global_minute")
 
 
 def merge_daily_batches(series: DataFrame, totals: Table, stamps: Stamps | None = None) -> None:
@@ -86,7 +92,7 @@ def merge_daily_batches(series: DataFrame, totals: Table, stamps: Stamps | None
     """
     if stamps is not None:
         by_day = series.withColumn("day", F.col("arrival_day"))
-        follow_days(stamps, lambda is_changed: minute_totals(by_day.where(is_changed)), totals)
+        follow_days(stamps, lambda is_changed: _stored_totals(by_day.where(is_changed)), totals)
         return
     for day in distinct_days(series, "arrival_day"):
         merge_series_rows(series.where(F.col("arrival_day") == day), f"day {day}", totals)

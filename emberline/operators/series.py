@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions import bitsets, minute_sets
 from emberline.functions.grid import day_of, minute_of_day, trace_hour_of
 from emberline.operators.minutes import busy_cells
+from emberline.operators.packing import merge_by_function
 from emberline.operators.ranking import running_totals
 from emberline.session import collect_bounded, local_frame
 from emberline.trace import MAX_DAYS, MINUTES_PER_HOUR, TRACE_DAYS
@@ -53,7 +54,8 @@ def minute_totals(series: DataFrame, earlier: DataFrame | None = None) -> DataFr
     )
     if earlier is not None:
         rows = rows.unionByName(earlier)
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+    totals = merge_by_function(rows, ["global_minute"], dict.fromkeys(sums, "sum"), per=["day"])
+    return totals.select(*keys, *sums)
 
 
 def minute_spans(series: DataFrame) -> DataFrame:
