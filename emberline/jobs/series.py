@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.jobs.days import Stamps, follow_days
 from emberline.jobs.ingest import report_absent_days
 from emberline.operators import sketches
-from emberline.operators.packing import in_stored_order
+from emberline.operators.packing import cluster_by_function, in_stored_order
 from emberline.operators.series import (
     distinct_days,
     hour_spans,
@@ -100,7 +100,8 @@ def merge_daily_batches(series: DataFrame, totals: Table, stamps: Stamps | None
 
 def store_spans(series: DataFrame, spans: Table) -> None:
     """Store a series by day as spans of one minute, ready for `age_days`."""
-    spans.replace(minute_spans(series).hint("rebalance", "day"), ["day"])
+    minutes = cluster_by_function(minute_spans(series), per=["day"])
+    spans.replace(in_stored_order(minutes, "day", "start_minute"), ["day"])
 
 
 def age_days(spans: Table, last_day: int) -> DataFrame:
@@ -112,7 +113,7 @@ def age_days(spans: Table, last_day: int) -> DataFrame:
     if days:
         n_before = spans.read().count()
         hours = hour_spans(spans.read().where(F.col("day").isin(days)))
-        spans.replace_partitions(hours.hint("rebalance", "day"), "day", days)
+        spans.replace_partitions(in_stored_order(hours, "day", "start_minute"), "day", days)
         log.info("Aged days %s: %d rows have become %d.", days, n_before, spans.read().count())
     return spans.read()
 

@@ -75,11 +75,14 @@ def minute_spans(series: DataFrame) -> DataFrame:
 def hour_spans(spans: DataFrame) -> DataFrame:
     """One span per function and hour. It keeps all that the features and the label need."""
     start = (trace_hour_of(F.col("start_minute")) - 1) * MINUTES_PER_HOUR + 1
-    return spans.groupBy("hashfunction", "day", start.alias("start_minute")).agg(
+    merges = {"invocations": "sum", "n_rows": "sum", "max_invocations": "max"}
+    by_hour = spans.withColumn("start_minute", start)
+    return merge_by_function(by_hour, ["start_minute"], merges, per=["day"]).select(
+        "hashfunction",
+        "day",
+        "start_minute",
         F.lit(MINUTES_PER_HOUR).alias("span_minutes"),
-        F.sum("invocations").alias("invocations"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max("max_invocations").alias("max_invocations"),
+        *merges,
     )
 
 

@@ -44,3 +44,10 @@ def test_merged_minutes_are_stored_in_runs_of_ids(interleaved, table):
     for day in (2, 3):
         jobs.merge_series_rows(interleaved.where(f"arrival_day = {day}"), str(day), table())
         assert_runs_of_ids(table().path, "global_minute")
+
+
+def test_spans_are_stored_in_runs_of_ids(interleaved, table):
+    jobs.store_spans(interleaved, table())
+    assert_same_rows(table().read(), series.minute_spans(interleaved))
+    jobs.age_days(table(), 1)
+    assert_runs_of_ids(table().path, "start_minute")
