@@ -19,6 +19,7 @@ from emberline.operators.features import STANDARD_PERIOD
 from emberline.operators.joins import shuffle_join, skew_join
 from emberline.operators.latency import latencies
 from emberline.operators.minutes import busy_cells, sum_of_minutes
+from emberline.operators.packing import merge_by_function
 from emberline.operators.ranking import top, top_per_group
 from emberline.session import checkpoint, local_frame
 from emberline.trace import FUNCTION_DAY, MINUTES_PER_DAY, TRACE_MINUTES
@@ -257,7 +258,8 @@ def warm_sessions(
     in_order = Window.partitionBy("hashfunction").orderBy("first")
     wait = F.col("first") - F.lag("last").over(in_order)
     return (
-        rows.groupBy("hashfunction", period_of(F.col("first"), width))
+        merge_by_function(rows, list(slot), {"invocations": "sum"})
+        .groupBy("hashfunction", period_of(F.col("first"), width))
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),

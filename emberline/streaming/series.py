@@ -10,6 +10,7 @@ from emberline.functions.grid import day_of, trace_hour_of
 from emberline.operators.cold_starts import KEEP_ALIVE_MINUTES, warm_sessions
 from emberline.operators.features import feature_matrix
 from emberline.operators.joins import lookup_join, stack
+from emberline.operators.packing import in_stored_order
 from emberline.sources.table import Table
 from emberline.streaming.runner import Batch, keep_compact, start, start_upserts
 
@@ -105,6 +106,7 @@ def maintain_warm_sessions(
             earlier = sessions.read(touched) if sessions.exists else None
             merged = warm_sessions(batch.rows, earlier, keep_alive)
             merged = merged.withColumn("end_day", day_of(F.col("end_minute")))
+            merged = in_stored_order(merged, "end_day", "start_minute")
             outdated = earlier and earlier.select(*key, "end_day")
             sessions.upsert(merged, key, outdated, ["end_day"], **batch.note)
         finally:

@@ -51,3 +51,9 @@ def test_spans_are_stored_in_runs_of_ids(interleaved, table):
     assert_same_rows(table().read(), series.minute_spans(interleaved))
     jobs.age_days(table(), 1)
     assert_runs_of_ids(table().path, "start_minute")
+
+
+def test_warm_sessions_need_one_shuffle(interleaved):
+    sessions = warm_sessions(interleaved)
+    assert shuffles(sessions) == 1
+    assert rows(sessions, F.sum("calls")) == rows(interleaved.dropna(), F.sum("invocations"))
