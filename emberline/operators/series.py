@@ -14,6 +14,7 @@ from emberline.session import collect_bounded, local_frame
 from emberline.trace import MAX_DAYS, MINUTES_PER_HOUR, TRACE_DAYS
 
 WHOLE_TRACE = 0
+SPIKE_TASK_ROWS = 400_000
 
 
 def sparse_series(invocations: DataFrame) -> DataFrame:
@@ -215,10 +216,11 @@ def demand_spikes(
     before = Window.partitionBy("hashfunction").orderBy("global_minute").rangeBetween(-lookback, -1)
     calls = F.col("calls")
     # Summing each minute first leaves a function at most one row per minute of the trace.
+    minutes = merge_by_function(
+        identified(series), ["global_minute"], {"invocations": "sum"}, task_rows=SPIKE_TASK_ROWS
+    )
     return (
-        identified(series)
-        .groupBy("hashfunction", "global_minute")
-        .agg(F.sum("invocations").alias("calls"))
+        minutes.withColumnRenamed("invocations", "calls")
         .withColumns(
             {
                 "previous_peak": F.coalesce(F.max(calls).over(before), F.lit(0)),

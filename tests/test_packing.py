@@ -57,3 +57,11 @@ def test_warm_sessions_need_one_shuffle(interleaved):
     sessions = warm_sessions(interleaved)
     assert shuffles(sessions) == 1
     assert rows(sessions, F.sum("calls")) == rows(interleaved.dropna(), F.sum("invocations"))
+
+
+def test_spikes_are_sought_by_more_tasks_as_the_rows_grow(interleaved, monkeypatch):
+    expected = rows(series.demand_spikes(interleaved))
+    monkeypatch.setattr(series, "SPIKE_TASK_ROWS", 1000)
+    spikes = series.demand_spikes(interleaved)
+    assert shuffles(spikes) == 1 and spikes.rdd.getNumPartitions() == 30
+    assert rows(spikes) == expected != []
