@@ -1,8 +1,9 @@
-"""Gradient boosting that can continue an existing model, with MLlib growing the trees.
+"""Gradient boosting that can continue an existing model.
 
-MLlib's own boosting cannot start from a model, stop on AUC or limit leaves. So each round here has
-MLlib grow one regression tree towards the Newton step of the loss that all earlier trees have left
-(Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000).
+MLlib's own boosting cannot start from a model, stop on AUC or limit leaves, and its single trees
+read and bin all rows anew for every fit. So rows are binned once here, and each round grows one
+regression tree towards the Newton step of the loss that all earlier trees have left (Friedman,
+Hastie and Tibshirani, "Additive Logistic Regression", 2000).
 
 Rows stay on the executors throughout, each with its margin, to which a round adds only its tree.
 """
@@ -10,21 +11,18 @@ Rows stay on the executors throughout, each with its margin, to which a round ad
 from __future__ import annotations
 
 import heapq
-import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import count, islice, pairwise
+from itertools import batched, islice, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions import bitsets
+from emberline.ml.histograms import BINS, MAX_BINS, Branch, bin_words, grow_tree
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
 from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
 from emberline.operators.sampling import SEED
@@ -36,9 +34,6 @@ _MAX_PARTITION_ROWS = 500_000
 _ROUNDS_PER_CHECKPOINT = 5
 _PLACES = {name: place for place, name in enumerate(FEATURES)}
 
-# MLlib looks for split points among this many rows squared, which is enough to meet every bin.
-_MLLIB_BINS = 1024
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -66,8 +61,10 @@ class Settings:
             raise ValueError(f"max_leaves must lie between 2 and {MAX_LEAVES}.")
         if not 0 < self.learning_rate <= 1 or min(self.max_trees, self.max_depth) < 1:
             raise ValueError("learning_rate must lie in (0, 1], and sizes must be positive.")
-        if not 2 <= self.max_bins <= _MLLIB_BINS:
-            raise ValueError(f"max_bins must lie between 2 and {_MLLIB_BINS}.")
+        if not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}.")
+        if not 0 < self.feature_share <= 1 or self.min_leaf_rows < 1:
+            raise ValueError("feature_share must lie in (0, 1], and a leaf needs at least one row.")
 
 
 # A loss gives the target and the weight with which a tree's leaf means are Newton steps.
@@ -106,7 +103,7 @@ def boost(
         return Boosted(BoostedTrees((*start.trees, (Node(leaf_value=0.0),))), [])
     trees = _rounds(rows, n_rows, settings, start, loss)
     if validation is None:
-        return Boosted(BoostedTrees((*start.trees, *islice(trees, settings.max_trees))), [])
+        return Boosted(BoostedTrees((*start.trees, *trees)), [])
 
     model, aucs = start, []
     # No AUC is needed until enough trees have been grown for a stop to be possible.
@@ -119,60 +116,98 @@ def boost(
 
 def is_sampled(settings: Settings, tree_no: int) -> Column:
     """Whether a tree learns from a row. Only the seed, the tree and the function's id decide."""
-    # In an array, the numbers are not compiled in, and all rounds share their generated code.
-    draw = F.expr(f"xxhash64(array({settings.seed}L, {tree_no}L), hashfunction)")
-    return draw / 2.0**64 + 0.5 <= settings.row_share
+    return F.expr(_sample_test(settings, tree_no))
+
+
+def _sample_test(settings: Settings, tree_no: int) -> str:
+    draw = f"xxhash64(array({settings.seed}L, {tree_no}L), hashfunction)"
+    return f"{draw} * {2.0**-64!r}D + 0.5D <= {float(settings.row_share)!r}D"
+
+
+def _sample_flags(settings: Settings, tree_nos: Sequence[int]) -> Iterator[str]:
+    """SQL for the columns `sampled_N`, which hold a bit per tree and take the place of the id."""
+    for word, own in enumerate(batched(tree_nos, bitsets.CAPACITY)):
+        tests = (_sample_test(settings, tree_no) for tree_no in own)
+        bits = (f"shiftleft(bigint({test}), {bit})" for bit, test in enumerate(tests))
+        yield f"{' | '.join(bits)} AS sampled_{word}"
 
 
 def _rounds(
     rows: DataFrame, n_rows: int, settings: Settings, start: BoostedTrees, loss: Loss
 ) -> Iterator[Tree]:
-    """Tree after tree, each fitted to the errors of `start` and of all trees before it."""
-    bounds = _bin_bounds(rows, n_rows, settings)
-    bins = F.expr(f"array({', '.join(_bin_of(name, bounds[name]) for name in FEATURES)})")
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    """`max_trees` trees, each fitted to the errors of `start` and of all trees before it."""
+    spark, bounds = rows.sparkSession, _bin_bounds(rows, n_rows, settings)
+    tree_nos = range(len(start) + 1, len(start) + settings.max_trees + 1)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_partitions = n_cores * math.ceil(n_rows / n_cores / _MAX_PARTITION_ROWS)
     stored = checkpoint(
-        rows.repartition(max(n_cores, n_rows // _MAX_PARTITION_ROWS), "hashfunction")
+        rows.repartition(n_partitions, "hashfunction")
         .sortWithinPartitions("hashfunction")
-        .select(
-            "hashfunction",
+        .withColumn("margin", start.margin())
+        .selectExpr(
             "label",
             "weight",
-            F.array(*FEATURES).cast("array<double>").alias("values"),
-            array_to_vector(bins).alias("bins"),
-            start.margin().alias("margin"),
+            "margin",
+            *bin_words([_bin_of(name, bounds[name]) for name in FEATURES]),
+            *_sample_flags(settings, tree_nos),
         )
     )
     target, curvature = loss(F.col("label"), F.col("margin"))
     errors = target.alias("target"), (F.col("weight") * curvature).alias("curvature")
     current, recent = stored, []
-    for tree_no in count(len(start) + 1):
+    for n_grown, tree_no in enumerate(tree_nos):
+        if len(recent) == _ROUNDS_PER_CHECKPOINT:
+            stored = current = checkpoint(current)
+            recent = []
         examples = current.select("*", *errors)
-        tree = _fit_tree(examples.where(is_sampled(settings, tree_no)), tree_no, bounds, settings)
+        word, bit = divmod(n_grown, bitsets.CAPACITY)
+        root = grow_tree(
+            examples,
+            flag=(f"sampled_{word}", bit),
+            feature_draws=_feature_draws(spark, settings, tree_no),
+            n_bins=settings.max_bins,
+            max_depth=min(settings.max_leaves - 1, settings.max_depth),
+            min_leaf_rows=settings.min_leaf_rows,
+        )
+        tree = _as_tree(root, bounds, settings)
         if settings.refit_on_all_rows:
-            tree = _refit(tree, examples, settings)
+            tree = _refit(tree, examples, bounds, settings)
         yield tree
 
-        recent.append(tree)
-        added = F.expr(f"margin + {_sum_of_leaves(recent, settings.max_depth)}")
-        current = stored.withColumn("margin", added)
-        if len(recent) == _ROUNDS_PER_CHECKPOINT:
-            stored = current = checkpoint(current)
-            recent = []
+        recent.append(_leaf_value(tree, bounds))
+        current = stored.withColumn("margin", F.expr(f"margin + ({' + '.join(recent)})"))
 
 
-def _sum_of_leaves(trees: Sequence[Tree], depth: int) -> str:
-    """SQL for what a few trees add to a row's margin.
+def _leaf_value(tree: Tree, bounds: dict[str, list[float]]) -> str:
+    """SQL for the value of the leaf that a binned row reaches.
 
-    The trees are data to it, not code, so a round neither plans nor compiles a large expression.
+    Each bin has a bit set of the leaves that it can reach, and a row's bins share exactly one.
+    The tree is data to this expression, so all rounds run the same few pieces of generated code.
     """
-    nodes = [[node._asdict() | {"feature": _PLACES.get(node.feature)} for node in t] for t in trees]
-    fields = "feature int, threshold double, left_node int, right_node int, leaf_value double"
-    return f"""aggregate(
-        from_json('{json.dumps(nodes)}', 'array<array<struct<{fields}>>>'), 0D,
-        (total, tree) -> total + tree[aggregate(sequence(1, {depth}), 0, (n, level) -> nvl(
-            IF(values[tree[n].feature] <= tree[n].threshold, tree[n].left_node, tree[n].right_node),
-            n))].leaf_value)"""
+    numbers = np.arange(max(map(len, bounds.values())) + 1)
+    reachable, values = np.zeros((len(FEATURES), len(numbers)), np.uint64), []
+
+    def visit(node: Node, is_open: np.ndarray) -> None:
+        if node.feature:
+            place = _PLACES[node.feature]
+            goes_left = numbers <= bounds[node.feature].index(node.threshold)
+            for child, side in ((node.left_node, goes_left), (node.right_node, ~goes_left)):
+                narrowed = is_open.copy()
+                narrowed[place] &= side
+                visit(tree[child], narrowed)
+        else:
+            reachable[is_open] |= np.uint64(1 << len(values))
+            values.append(node.leaf_value)
+
+    def array(items: list, kind: str) -> str:
+        return f"cast(split('{' '.join(map(repr, items))}', ' ') AS array<{kind}>)"
+
+    visit(tree[0], np.ones(reachable.shape, bool))
+    sets = zip(reachable.view(np.int64).tolist(), BINS)
+    shared = " & ".join(f"{array(leaves, 'bigint')}[{number}]" for leaves, number in sets)
+    # The last leaf has the sign bit, from which nothing can be subtracted.
+    leaf = f"coalesce(bit_count(try_subtract({shared}, 1L)), {MAX_LEAVES - 1})"
+    return f"{array(values, 'double')}[{leaf}]"
 
 
 def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, list[float]]:
@@ -197,68 +232,51 @@ def _bin_of(feature: str, bounds: list[float], first: int = 0) -> str:
     return f"IF({feature} <= {bounds[half]!r}D, {lower}, {upper})"
 
 
-def _fit_tree(
-    sample: DataFrame, tree_no: int, bounds: dict[str, list[float]], settings: Settings
-) -> Tree:
-    # Unlike MLlib's single tree, a forest of one can draw the features that a split may use.
-    learner = RandomForestRegressor(
-        featuresCol="bins",
-        labelCol="target",
-        weightCol="curvature",
-        numTrees=1,
-        bootstrap=False,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxDepth=min(settings.max_leaves - 1, settings.max_depth),
-        maxBins=_MLLIB_BINS,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=hash((settings.seed, tree_no)) % 2**31,
-    )
-    try:
-        # Only the JVM side of a model shows gains and inner values.
-        root = learner.fit(sample)._java_obj.trees()[0].rootNode()
-    except IllegalArgumentException:
-        if not sample.isEmpty():
-            raise
-        return (Node(leaf_value=0.0),)
-    nodes = json.loads(_json_writer(sample.sparkSession).writeValueAsString(root))
-    return _as_tree(nodes, bounds, settings)
-
-
-@lru_cache(maxsize=1)
-def _json_writer(spark: SparkSession):
-    return spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
-
+def _feature_draws(spark: SparkSession, settings: Settings, tree_no: int) -> Iterator[list[int]]:
+    """For node after node, a reservoir sample of the features that its split may use.
 
-def _as_tree(root: dict, bounds: dict[str, list[float]], settings: Settings) -> Tree:
+    The random numbers are the JVM's, so a seed picks what it picks in an MLlib forest.
+    """
+    n_kept = math.ceil(settings.feature_share * len(FEATURES))
+    others = ", ".join(map(str, range(n_kept, len(FEATURES))))
+    if not others:
+        yield from repeat(list(range(n_kept)))
+    seeds = getattr(spark._jvm, "java.util.Random")(hash((settings.seed, tree_no)) % 2**31)
+    while True:
+        draws = ", ".join(f"rand({seeds.nextLong()}L)" for _ in range(MAX_LEAVES))
+        samples = [list(range(n_kept)) for _ in range(MAX_LEAVES)]
+        for feature, own in spark.sql(f"SELECT *, array({draws}) FROM VALUES {others}").collect():
+            for kept, draw in zip(samples, own):
+                if (place := int(draw * (feature + 1))) < n_kept:
+                    kept[place] = feature
+        yield from samples
+
+
+def _as_tree(root: Branch, bounds: dict[str, list[float]], settings: Settings) -> Tree:
     """Keep the most gainful splits, from the root down, until there are `max_leaves` leaves."""
     tree, splittable = [], []
 
-    def add_leaf(node: dict) -> int:
-        weight = node["impurityStats"]["stats"][0]
-        if "split" in node:
-            heapq.heappush(splittable, (-node["gain"] * weight, len(tree), node))
-        step = node["prediction"] if weight > 0 else 0.0
-        tree.append(Node(leaf_value=settings.learning_rate * step))
+    def add_leaf(node: Branch) -> int:
+        if node.children:
+            heapq.heappush(splittable, (-node.gain, len(tree), node))
+        tree.append(Node(leaf_value=settings.learning_rate * node.mean))
         return len(tree) - 1
 
     add_leaf(root)
     while splittable and len(tree) < 2 * settings.max_leaves - 1:
-        loss, position, node = heapq.heappop(splittable)
-        feature = FEATURES[node["split"]["featureIndex"]]
-        tree[position] = Node(
-            feature=feature,
-            threshold=bounds[feature][int(node["split"]["threshold"])],
-            gain=-loss,
-            left_node=add_leaf(node["leftChild"]),
-            right_node=add_leaf(node["rightChild"]),
-        )
+        _, position, node = heapq.heappop(splittable)
+        feature = FEATURES[node.feature]
+        left, right = map(add_leaf, node.children)
+        tree[position] = Node(feature, bounds[feature][node.cut], node.gain, left, right)
     return tuple(tree)
 
 
-def _refit(tree: Tree, examples: DataFrame, settings: Settings) -> Tree:
+def _refit(
+    tree: Tree, examples: DataFrame, bounds: dict[str, list[float]], settings: Settings
+) -> Tree:
     """The same splits, with the leaf values and gains that all rows give them."""
-    numbered = [node._replace(leaf_value=position) for position, node in enumerate(tree)]
-    leaf = F.expr(f"int({_sum_of_leaves([numbered], settings.max_depth)})")
+    numbered = tuple(node._replace(leaf_value=position) for position, node in enumerate(tree))
+    leaf = F.expr(f"int({_leaf_value(numbered, bounds)})")
     per_leaf = examples.groupBy(leaf).agg(F.expr("sum(target * curvature)"), F.sum("curvature"))
     sums = {position: np.array(own) for position, *own in per_leaf.collect()}
 
