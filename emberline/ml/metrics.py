@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ CLASS_NAMES = ("Not invoked (0)", "Invoked (1)")
 CURVE_PERIOD = 25
 PATIENCE = 50
 
+# A curve's scores are sorted in slices of about this many, cut at the quantiles of a sample.
+_SLICE_ROWS = 250_000
+_SAMPLE_ROWS_PER_SLICE = 50
+
 
 def label_counts(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """The number of `positives` and `negatives` among the rows with equal `keys`."""
@@ -84,12 +91,66 @@ def auc_beside_features(matrix: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def auc_by_size(matrix: DataFrame, model: BoostedTrees, sizes: Sequence[int]) -> DataFrame:
     """The `auc` of the first `round` trees, for each of `sizes`, from one pass over the rows."""
-    counts = label_counts(matrix, *FEATURES).select(
-        F.posexplode(model.margins(sizes)).alias("index", "score"), "positives", "negatives"
+    slices = _wins_within_slices(checkpoint(label_counts(matrix, *FEATURES)), model.margins(sizes))
+    below = Window.partitionBy("index").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.coalesce(F.sum("negatives").over(below), F.lit(0.0))
+    found = (
+        slices.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
+        .groupBy("index")
+        .agg(F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("auc"))
     )
     points = local_frame(matrix.sparkSession, enumerate(sizes), "index int, round int")
-    found = F.broadcast(_auc_of_counts(counts, "index"))
-    return points.join(found, "index", "left").select("round", "auc")
+    return points.join(F.broadcast(found), "index", "left").select("round", "auc")
+
+
+def _wins_within_slices(counts: DataFrame, scores: Column) -> DataFrame:
+    """For each `index` of the array `scores` and slice of its values: label counts and pairs won.
+
+    A batch's scores cross the shuffle as one array per index and slice, not as a row each. The
+    sample only balances the slices; every row counts, wherever they are cut.
+    """
+    n_rows = counts.count()
+    n_slices, cuts = math.ceil(n_rows / _SLICE_ROWS), None
+    if n_slices > 1:
+        is_drawn = F.pmod(F.xxhash64(*FEATURES), n_rows) < n_slices * _SAMPLE_ROWS_PER_SLICE
+        if sample := [own for (own,) in counts.where(is_drawn).select(scores).collect()]:
+            cuts = np.sort(sample, axis=0)[np.arange(1, n_slices) * len(sample) // n_slices].T
+    labels = ("positives", "negatives")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sizes = {name: batch[name].to_numpy() for name in labels}
+            by_index = batch["scores"].flatten().to_numpy().reshape(len(batch), -1).T
+            for index, own in enumerate(by_index):
+                order = own.argsort()
+                inner = [] if cuts is None else own[order].searchsorted(cuts[index])
+                offsets = np.array([0, *inner, len(own)], np.int32)
+                numbers = np.arange(len(offsets) - 1, dtype=np.int32)
+                arrays = {
+                    name: pa.ListArray.from_arrays(offsets, values[order])
+                    for name, values in ({"scores": own} | sizes).items()
+                }
+                keys = {"index": np.full_like(numbers, index), SLICE: numbers}
+                yield pa.record_batch(keys | arrays).filter(np.diff(offsets) > 0)
+
+    def count_wins(packs: pa.Table) -> pa.Table:
+        own, *sizes = (packs[n].combine_chunks().flatten().to_numpy() for n in ("scores", *labels))
+        ranks = np.unique(own, return_inverse=True)[1]
+        positives, negatives = (np.bincount(ranks, size) for size in sizes)
+        wins = positives * (negatives.cumsum() - negatives / 2)
+        sums = dict(zip((*labels, "wins"), ([v.sum()] for v in (positives, negatives, wins))))
+        return pa.table({key: packs[key][:1] for key in ("index", SLICE)} | sums)
+
+    keys = f"index int, {SLICE} int"
+    arrays = "scores array<double>, positives array<bigint>, negatives array<bigint>"
+    n_tasks = max(n_slices, counts.sparkSession.sparkContext.defaultParallelism)
+    return (
+        counts.repartition(n_tasks, *FEATURES)
+        .select(scores.alias("scores"), *labels)
+        .mapInArrow(pack, f"{keys}, {arrays}")
+        .groupBy("index", SLICE)
+        .applyInArrow(count_wins, f"{keys}, positives double, negatives double, wins double")
+    )
 
 
 def validation_curve(

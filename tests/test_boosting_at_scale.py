@@ -42,3 +42,14 @@ def test_a_tree_predicts_what_that_of_mllib_does(functions):
     )
     found, wanted = zip(*rows(forest.fit(vectors).transform(vectors), model.margin(), "prediction"))
     assert found == pytest.approx(wanted)
+
+
+def test_a_curve_in_many_slices_is_exact_without_a_row_per_score(functions, monkeypatch):
+    model = boost(functions, Settings(max_trees=3, max_depth=3)).model
+    few, sizes = functions.where("id < 3000"), [1, 2, 3]
+    assert "posexplode" not in physical_plan(metrics.auc_by_size(few, model, sizes))
+
+    monkeypatch.setattr(metrics, "_SLICE_ROWS", 400)
+    margins, labels = zip(*rows(few, model.margins(sizes), "label"))
+    expected = [auc(scores, labels) for scores in zip(*margins)]
+    assert metrics.auc_per_tree(few, model) == pytest.approx(expected, abs=1e-12)
