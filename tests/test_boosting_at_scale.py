@@ -53,3 +53,16 @@ def test_a_curve_in_many_slices_is_exact_without_a_row_per_score(functions, monk
     margins, labels = zip(*rows(few, model.margins(sizes), "label"))
     expected = [auc(scores, labels) for scores in zip(*margins)]
     assert metrics.auc_per_tree(few, model) == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_stored_rows_of_a_fold_are_a_few_numbers(functions, monkeypatch):
+    stored = []
+
+    def noting(frame):
+        stored.append([kind for _, kind in frame.dtypes])
+        return checkpoint(frame)
+
+    monkeypatch.setattr(boosting, "checkpoint", noting)
+    training.cross_validate(functions, Settings(max_trees=1, max_depth=1))
+    assert len(stored) == 3
+    assert all(len(kinds) <= 7 and {*kinds} <= {"int", "bigint", "double"} for kinds in stored)
