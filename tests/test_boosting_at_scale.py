@@ -66,3 +66,14 @@ def test_the_stored_rows_of_a_fold_are_a_few_numbers(functions, monkeypatch):
     training.cross_validate(functions, Settings(max_trees=1, max_depth=1))
     assert len(stored) == 3
     assert all(len(kinds) <= 7 and {*kinds} <= {"int", "bigint", "double"} for kinds in stored)
+
+
+def test_refitting_finds_each_of_64_leaves_from_the_bins(functions):
+    halves = sum((F.col(name) > 9).cast("int") * 2**n for n, name in enumerate(FEATURES[:6]))
+    settings = Settings(max_trees=1, max_leaves=64, row_share=1.0, feature_share=1.0)
+    plain, refitted = (
+        boost(functions.withColumn("label", halves), own, loss=boosting.squared_loss).model.trees[0]
+        for own in (settings, replace(settings, refit_on_all_rows=True))
+    )
+    assert len(plain) == 127
+    assert [node.leaf_value for node in refitted] == pytest.approx([n.leaf_value for n in plain])
