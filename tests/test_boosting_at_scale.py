@@ -26,6 +26,16 @@ def functions(spark):
     return checkpoint(spark.range(20_000, numPartitions=1).withColumns(noise).withColumns(others))
 
 
+def jobs_of(spark, work) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def test_a_tree_predicts_what_that_of_mllib_does(functions):
     settings = Settings(max_trees=1, max_leaves=64, row_share=1.0, learning_rate=1.0)
     model = boost(functions, settings, loss=boosting.squared_loss).model
@@ -44,6 +54,14 @@ def test_a_tree_predicts_what_that_of_mllib_does(functions):
     assert found == pytest.approx(wanted)
 
 
+def test_a_tree_takes_one_job_for_each_level(spark, functions):
+    one, three = (
+        jobs_of(spark, lambda n=n: boost(functions, Settings(max_trees=n, max_depth=3)))
+        for n in (1, 3)
+    )
+    assert three - one <= 2 * 3 + 1
+
+
 def test_a_curve_in_many_slices_is_exact_without_a_row_per_score(functions, monkeypatch):
     model = boost(functions, Settings(max_trees=3, max_depth=3)).model
     few, sizes = functions.where("id < 3000"), [1, 2, 3]
