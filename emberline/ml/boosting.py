@@ -5,35 +5,53 @@ read and bin all rows anew for every fit. So rows are binned once here, and each
 regression tree towards the Newton step of the loss that all earlier trees have left (Friedman,
 Hastie and Tibshirani, "Additive Logistic Regression", 2000).
 
-Rows stay on the executors throughout, each with its margin, to which a round adds only its tree.
+Rows stay on the executors throughout, as blocks with their margins, to which a round adds its tree.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched, islice, pairwise, repeat
+from functools import partial, reduce
+from itertools import islice, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions import bitsets
-from emberline.ml.histograms import BINS, MAX_BINS, Branch, bin_words, grow_tree
+from emberline.ml import blocks
+from emberline.ml.blocks import MAX_BINS, STEP_ROWS, Block
+from emberline.ml.histograms import Branch, grow_tree
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
 from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
 from emberline.operators.sampling import SEED
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
 
+# Tasks carry these functions with them, so executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MIN_CURVATURE = 1e-6
 _MAX_PARTITION_ROWS = 500_000
-_ROUNDS_PER_CHECKPOINT = 5
+_ROUNDS_PER_CACHE = 5
+_ROUNDS_PER_CHECKPOINT = 25
 _PLACES = {name: place for place, name in enumerate(FEATURES)}
 
+_LN2_HIGH, _LN2_LOW = 0.6931471803691238, 1.9082149292705877e-10
+_EXP_TERMS = (
+    4.1381367970572385e-08,
+    -1.6533902205465252e-06,
+    6.613756321437934e-05,
+    -0.0027777777777015593,
+    0.16666666666666602,
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -68,17 +86,36 @@ class Settings:
 
 
 # A loss gives the target and the weight with which a tree's leaf means are Newton steps.
-Loss = Callable[[Column, Column], tuple[Column, Column]]
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | float]]
+
+# For each feature and bin, a bit set of the leaves of a tree that it can reach; and their values.
+_Lookup = tuple[np.ndarray, np.ndarray]
 
 
-def log_loss(label: Column, margin: Column) -> tuple[Column, Column]:
-    p = 1 / (1 + F.exp(-margin))
-    curvature = F.greatest(p * (1 - p), F.lit(_MIN_CURVATURE))
+def log_loss(label: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    p = 1 / (1 + _exp(-margin))
+    curvature = np.maximum(p * (1 - p), _MIN_CURVATURE)
     return (label - p) / curvature, curvature
 
 
-def squared_loss(label: Column, margin: Column) -> tuple[Column, Column]:
-    return label - margin, F.lit(1.0)
+def squared_loss(label: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, float]:
+    return label - margin, 1.0
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """e to the power of `x`, rounded as by Spark's `exp`.
+
+    The last bit of NumPy's own depends on the processor, and that bit decides tied splits.
+    """
+    # Beyond these bounds the result is 0 or infinite already.
+    x = x.clip(-750, 750)
+    doublings = np.rint(x / math.log(2))
+    high, low = x - doublings * _LN2_HIGH, doublings * _LN2_LOW
+    rest = high - low
+    square = rest * rest
+    series = rest - square * reduce(lambda total, term: total * square + term, _EXP_TERMS)
+    with np.errstate(over="ignore"):
+        return np.ldexp(1 - (low - rest * series / (2 - series) - high), doublings.astype(np.intc))
 
 
 class Boosted(NamedTuple):
@@ -101,40 +138,28 @@ def boost(
     n_rows = rows.count()
     if not n_rows:
         return Boosted(BoostedTrees((*start.trees, (Node(leaf_value=0.0),))), [])
-    trees = _rounds(rows, n_rows, settings, start, loss)
-    if validation is None:
-        return Boosted(BoostedTrees((*start.trees, *trees)), [])
-
-    model, aucs = start, []
-    # No AUC is needed until enough trees have been grown for a stop to be possible.
-    while (due := min(stopping_point(aucs, settings.patience).due, settings.max_trees)) > len(aucs):
-        model = BoostedTrees((*model.trees, *islice(trees, due - len(aucs))))
-        aucs += auc_per_tree(validation, model, skip=len(start) + len(aucs))
+    with closing(_rounds(rows, n_rows, settings, start, loss)) as trees:
+        if validation is None:
+            return Boosted(BoostedTrees((*start.trees, *trees)), [])
+
+        model, aucs, most = start, [], settings.max_trees
+        # No AUC is needed until enough trees have been grown for a stop to be possible.
+        while (due := min(stopping_point(aucs, settings.patience).due, most)) > len(aucs):
+            model = BoostedTrees((*model.trees, *islice(trees, due - len(aucs))))
+            aucs += auc_per_tree(validation, model, skip=len(start) + len(aucs))
     best, due = stopping_point(aucs, settings.patience)
     return Boosted(BoostedTrees(model.trees[: len(start) + best]), aucs[:due])
 
 
 def is_sampled(settings: Settings, tree_no: int) -> Column:
     """Whether a tree learns from a row. Only the seed, the tree and the function's id decide."""
-    return F.expr(_sample_test(settings, tree_no))
-
-
-def _sample_test(settings: Settings, tree_no: int) -> str:
     draw = f"xxhash64(array({settings.seed}L, {tree_no}L), hashfunction)"
-    return f"{draw} * {2.0**-64!r}D + 0.5D <= {float(settings.row_share)!r}D"
-
-
-def _sample_flags(settings: Settings, tree_nos: Sequence[int]) -> Iterator[str]:
-    """SQL for the columns `sampled_N`, which hold a bit per tree and take the place of the id."""
-    for word, own in enumerate(batched(tree_nos, bitsets.CAPACITY)):
-        tests = (_sample_test(settings, tree_no) for tree_no in own)
-        bits = (f"shiftleft(bigint({test}), {bit})" for bit, test in enumerate(tests))
-        yield f"{' | '.join(bits)} AS sampled_{word}"
+    return F.expr(f"{draw} * {2.0**-64!r}D + 0.5D <= {float(settings.row_share)!r}D")
 
 
 def _rounds(
     rows: DataFrame, n_rows: int, settings: Settings, start: BoostedTrees, loss: Loss
-) -> Iterator[Tree]:
+) -> Generator[Tree]:
     """`max_trees` trees, each fitted to the errors of `start` and of all trees before it."""
     spark, bounds = rows.sparkSession, _bin_bounds(rows, n_rows, settings)
     tree_nos = range(len(start) + 1, len(start) + settings.max_trees + 1)
@@ -143,47 +168,82 @@ def _rounds(
     stored = checkpoint(
         rows.repartition(n_partitions, "hashfunction")
         .sortWithinPartitions("hashfunction")
-        .withColumn("margin", start.margin())
-        .selectExpr(
-            "label",
-            "weight",
-            "margin",
-            *bin_words([_bin_of(name, bounds[name]) for name in FEATURES]),
-            *_sample_flags(settings, tree_nos),
+        .select(
+            F.col("label").cast("double"),
+            F.col("weight").cast("double"),
+            start.margin().alias("margin"),
+            *blocks.bin_words(bounds),
+            *blocks.flag_words([is_sampled(settings, tree_no) for tree_no in tree_nos]),
         )
     )
-    target, curvature = loss(F.col("label"), F.col("margin"))
-    errors = target.alias("target"), (F.col("weight") * curvature).alias("curvature")
-    current, recent = stored, []
-    for n_grown, tree_no in enumerate(tree_nos):
-        if len(recent) == _ROUNDS_PER_CHECKPOINT:
-            stored = current = checkpoint(current)
-            recent = []
-        examples = current.select("*", *errors)
-        word, bit = divmod(n_grown, bitsets.CAPACITY)
-        root = grow_tree(
-            examples,
-            flag=(f"sampled_{word}", bit),
-            feature_draws=_feature_draws(spark, settings, tree_no),
-            n_bins=settings.max_bins,
-            max_depth=min(settings.max_leaves - 1, settings.max_depth),
-            min_leaf_rows=settings.min_leaf_rows,
-        )
-        tree = _as_tree(root, bounds, settings)
-        if settings.refit_on_all_rows:
-            tree = _refit(tree, examples, bounds, settings)
-        yield tree
-
-        recent.append(_leaf_value(tree, bounds))
-        current = stored.withColumn("margin", F.expr(f"margin + ({' + '.join(recent)})"))
-
-
-def _leaf_value(tree: Tree, bounds: dict[str, list[float]]) -> str:
-    """SQL for the value of the leaf that a binned row reaches.
-
-    Each bin has a bit set of the leaves that it can reach, and a row's bins share exactly one.
-    The tree is data to this expression, so all rounds run the same few pieces of generated code.
-    """
+    held, recent = [blocks.cached(blocks.to_blocks(stored))], ()
+    try:
+        for n_grown, tree_no in enumerate(tree_nos):
+            if len(recent) == _ROUNDS_PER_CACHE:
+                held.append(blocks.cached(held[-1].map(partial(_advanced, recent))))
+                recent = ()
+                if n_grown % _ROUNDS_PER_CHECKPOINT == 0:
+                    held[-1].checkpoint()
+            root = grow_tree(
+                held[-1].map(partial(_examples, recent, loss, blocks.flag_of(n_grown))),
+                feature_draws=_feature_draws(spark, settings, tree_no),
+                n_bins=settings.max_bins,
+                max_depth=min(settings.max_leaves - 1, settings.max_depth),
+                min_leaf_rows=settings.min_leaf_rows,
+            )
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            tree = _as_tree(root, bounds, settings)
+            if settings.refit_on_all_rows:
+                examples = held[-1].map(partial(_examples, recent, loss, None))
+                tree = _refit(tree, examples, bounds, settings)
+            yield tree
+            recent += (_lookup(tree, bounds),)
+    finally:
+        for own in held:
+            own.unpersist()
+
+
+def _in_steps(work: Callable[[Block], Block], block: Block) -> Block:
+    """The result of `work` on a block, from so few rows at a time that they stay in the cache."""
+    steps = (slice(n, n + STEP_ROWS) for n in range(0, block["bins"].shape[1], STEP_ROWS))
+    parts = [work({name: own[..., step] for name, own in block.items()}) for step in steps]
+    return {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
+
+
+def _advanced(trees: Sequence[_Lookup], block: Block) -> Block:
+    """The block with `trees` added to its margins."""
+    return block | _in_steps(lambda rows: {"margin": _margins(trees, rows)}, block)
+
+
+def _examples(
+    trees: Sequence[_Lookup], loss: Loss, flag: tuple[str, int] | None, block: Block
+) -> Block:
+    """What is left to learn after `trees`: from the rows whose `flag` is set, or else from all."""
+
+    def errors(rows: Block) -> Block:
+        if flag:
+            chosen = np.flatnonzero((rows[flag[0]] >> flag[1]) & 1 == 1)
+            rows = {n: rows[n].take(chosen, -1) for n in ("bins", "label", "weight", "margin")}
+        target, curvature = loss(rows["label"], _margins(trees, rows))
+        return {"bins": rows["bins"], "target": target, "curvature": rows["weight"] * curvature}
+
+    return _in_steps(errors, block)
+
+
+def _margins(trees: Sequence[_Lookup], rows: Block) -> np.ndarray:
+    bins = rows["bins"].astype(np.intp)
+    return rows["margin"] + sum(_leaf_values(tree, bins) for tree in trees)
+
+
+def _leaf_values(tree: _Lookup, bins: np.ndarray) -> np.ndarray:
+    """The value of each row's leaf, which is the only one that all its bins can reach."""
+    reachable, values = tree
+    shared = reduce(np.bitwise_and, map(np.take, reachable, bins))
+    return values.take(np.bitwise_count(shared - 1))
+
+
+def _lookup(tree: Tree, bounds: dict[str, list[float]]) -> _Lookup:
     numbers = np.arange(max(map(len, bounds.values())) + 1)
     reachable, values = np.zeros((len(FEATURES), len(numbers)), np.uint64), []
 
@@ -199,15 +259,8 @@ def _leaf_value(tree: Tree, bounds: dict[str, list[float]]) -> str:
             reachable[is_open] |= np.uint64(1 << len(values))
             values.append(node.leaf_value)
 
-    def array(items: list, kind: str) -> str:
-        return f"cast(split('{' '.join(map(repr, items))}', ' ') AS array<{kind}>)"
-
     visit(tree[0], np.ones(reachable.shape, bool))
-    sets = zip(reachable.view(np.int64).tolist(), BINS)
-    shared = " & ".join(f"{array(leaves, 'bigint')}[{number}]" for leaves, number in sets)
-    # The last leaf has the sign bit, from which nothing can be subtracted.
-    leaf = f"coalesce(bit_count(try_subtract({shared}, 1L)), {MAX_LEAVES - 1})"
-    return f"{array(values, 'double')}[{leaf}]"
+    return reachable, np.array(values)
 
 
 def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, list[float]]:
@@ -222,16 +275,6 @@ def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, l
     }
 
 
-def _bin_of(feature: str, bounds: list[float], first: int = 0) -> str:
-    """SQL for the number of `bounds` that lie below a feature's value."""
-    if not bounds:
-        return str(first)
-    half = len(bounds) // 2
-    lower = _bin_of(feature, bounds[:half], first)
-    upper = _bin_of(feature, bounds[half + 1 :], first + half + 1)
-    return f"IF({feature} <= {bounds[half]!r}D, {lower}, {upper})"
-
-
 def _feature_draws(spark: SparkSession, settings: Settings, tree_no: int) -> Iterator[list[int]]:
     """For node after node, a reservoir sample of the features that its split may use.
 
@@ -271,14 +314,17 @@ def _as_tree(root: Branch, bounds: dict[str, list[float]], settings: Settings) -
     return tuple(tree)
 
 
-def _refit(
-    tree: Tree, examples: DataFrame, bounds: dict[str, list[float]], settings: Settings
-) -> Tree:
+def _refit(tree: Tree, examples: RDD, bounds: dict[str, list[float]], settings: Settings) -> Tree:
     """The same splits, with the leaf values and gains that all rows give them."""
     numbered = tuple(node._replace(leaf_value=position) for position, node in enumerate(tree))
-    leaf = F.expr(f"int({_leaf_value(numbered, bounds)})")
-    per_leaf = examples.groupBy(leaf).agg(F.expr("sum(target * curvature)"), F.sum("curvature"))
-    sums = {position: np.array(own) for position, *own in per_leaf.collect()}
+    lookup, n_nodes = _lookup(numbered, bounds), len(tree)
+
+    def sums_of(block: Block) -> np.ndarray:
+        leaf = _in_steps(lambda rows: {"leaf": _leaf_values(lookup, rows["bins"])}, block)["leaf"]
+        measures = block["target"] * block["curvature"], block["curvature"]
+        return np.column_stack([np.bincount(leaf, measure, n_nodes) for measure in measures])
+
+    sums = blocks.sum_over(examples, sums_of)
 
     def score(position: int) -> float:
         gradient, curvature = sums[position].tolist()

@@ -7,32 +7,16 @@ the driver, and their size depends on the numbers of nodes and bins alone.
 from __future__ import annotations
 
 import gc
-import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD
 
+from emberline.ml.blocks import STEP_ROWS, Block, cached, sum_over
 from emberline.trace import FEATURES
 
-# A row's bin numbers are bit fields of a few bigints, which keeps its stored copies small.
-_BIN_BITS, _BINS_PER_WORD = 10, 6
-MAX_BINS = 2**_BIN_BITS
-_FIELDS = [
-    (f"bins_{place // _BINS_PER_WORD}", place % _BINS_PER_WORD * _BIN_BITS)
-    for place in range(len(FEATURES))
-]
-_WORDS = sorted({word for word, _ in _FIELDS})
-
-# SQL for each feature's bin number, over the columns of `bin_words`.
-BINS = [f"int(shiftright({word}, {shift}) & {MAX_BINS - 1})" for word, shift in _FIELDS]
-
-# The working arrays of this many rows stay within the processor's cache.
-_STEP_ROWS = 8000
 _FEW_OBJECTS = 1000
 
 
@@ -54,28 +38,18 @@ class Branch:
         return float(self.sums[1] / self.sums[0]) if self.sums[0] > 0 else 0.0
 
 
-def bin_words(bins: Sequence[str]) -> list[str]:
-    """SQL for the columns that hold the given bin number of each feature."""
-    parts = {word: [] for word in _WORDS}
-    for number, (word, shift) in zip(bins, _FIELDS, strict=True):
-        parts[word].append(f"shiftleft(bigint({number}), {shift})")
-    return [f"{' | '.join(fields)} AS {word}" for word, fields in parts.items()]
-
-
 def grow_tree(
-    examples: DataFrame,
-    flag: tuple[str, int],
+    examples: RDD,
     feature_draws: Iterator[list[int]],
     n_bins: int,
     max_depth: int,
     min_leaf_rows: int,
 ) -> Branch:
-    """The root of a tree for `target`, weighted by `curvature`, from rows with `bin_words`.
+    """The root of a tree for `target`, weighted by `curvature`, from blocks with these and `bins`.
 
-    It learns from the rows whose `flag`, a column and a bit of it, is set. Each node may split on
-    the features of the next of `feature_draws`.
+    Each node may split on the features of the next of `feature_draws`.
     """
-    blocks = _blocks(examples, *flag, n_bins).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = cached(examples)
     root = Branch(np.zeros(4))
     level, routes = [root], []
     try:
@@ -93,39 +67,20 @@ def grow_tree(
     return _pruned(root)
 
 
-def _blocks(examples: DataFrame, flags: str, bit: int, n_bins: int) -> RDD:
-    """Per partition, the bins, targets and weights of its flagged rows, as three buffers."""
-    fields, bin_type = _FIELDS, np.min_scalar_type(n_bins - 1)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [batch.filter((batch[flags].to_numpy() >> bit) & 1 == 1) for batch in batches]
-        if kept:
-            table = pa.Table.from_batches(kept).combine_chunks()
-            bins = ((table[word].to_numpy() >> shift) & (MAX_BINS - 1) for word, shift in fields)
-            block = {name: [table[name].to_numpy().tobytes()] for name in ("target", "curvature")}
-            flat = b"".join(numbers.astype(bin_type).tobytes() for numbers in bins)
-            yield pa.record_batch({"bins": [flat], **block})
-
-    narrow = examples.select(flags, *_WORDS, "target", "curvature")
-    blocks = narrow.mapInArrow(pack, "bins binary, target binary, curvature binary").rdd
-    # Bytes that Python has pickled load much faster than those that the JVM has.
-    return blocks.map(tuple)
-
-
 def _sums_per_bin(blocks: RDD, routes: list[np.ndarray], n_nodes: int, n_bins: int) -> np.ndarray:
     """The four sums of a `Branch` by node, feature and bin, for the nodes that `routes` lead to."""
-    n_features, bin_type = len(FEATURES), np.min_scalar_type(n_bins - 1)
+    n_features = len(FEATURES)
 
-    def add_block(total: np.ndarray | float, block: Sequence[bytes]) -> np.ndarray:
+    def sums_of(block: Block) -> np.ndarray:
         # A worker collects garbage after every task, and walking its modules outlasts a short one.
         if gc.get_freeze_count() < _FEW_OBJECTS:
             gc.freeze()
-        bins, (targets, weights) = np.frombuffer(block[0], bin_type), map(np.frombuffer, block[1:])
+        bins, targets, weights = block["bins"].ravel(), block["target"], block["curvature"]
         n_rows = len(targets)
         # A complex number carries two sums through one pass.
         sums = np.zeros((2, n_features, (n_nodes + 1) * n_bins), complex)
-        for first in range(0, n_rows, _STEP_ROWS):
-            step = slice(first, first + _STEP_ROWS)
+        for first in range(0, n_rows, STEP_ROWS):
+            step = slice(first, first + STEP_ROWS)
             target, weight = targets[step], weights[step]
             rows, node = np.arange(first, first + len(target)), np.zeros(len(target), np.intp)
             for features, cuts, *sides in routes:
@@ -137,13 +92,9 @@ def _sums_per_bin(blocks: RDD, routes: list[np.ndarray], n_nodes: int, n_bins: i
                 for own, measure in zip(sums, measures):
                     np.add.at(own[feature], cells, measure)
         pairs = sums.reshape(2, n_features, -1, n_bins).swapaxes(1, 2)[:, :n_nodes]
-        return total + np.array([part for pair in pairs for part in (pair.real, pair.imag)])
+        return np.array([part for pair in pairs for part in (pair.real, pair.imag)])
 
-    depth = 1 + int(math.log(blocks.getNumPartitions() or 1, 128))
-    total = blocks.treeAggregate(0.0, add_block, np.add, depth)
-    if not np.isfinite(total).all():
-        raise ValueError("Labels and weights must be finite numbers.")
-    return np.broadcast_to(total, (4, n_nodes, n_features, n_bins))
+    return np.broadcast_to(sum_over(blocks, sums_of), (4, n_nodes, n_features, n_bins))
 
 
 def _variance(sums: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
@@ -95,3 +96,26 @@ def test_refitting_finds_each_of_64_leaves_from_the_bins(functions):
     )
     assert len(plain) == 127
     assert [node.leaf_value for node in refitted] == pytest.approx([n.leaf_value for n in plain])
+
+
+def test_a_fold_hands_its_rows_to_numpy_once_and_leaves_none_cached(spark, functions, monkeypatch):
+    handed, hand_over = [], type(functions).mapInArrow
+
+    def noting(frame, *arguments):
+        handed.append(frame)
+        return hand_over(frame, *arguments)
+
+    monkeypatch.setattr(type(functions), "mapInArrow", noting)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    training.cross_validate(functions, Settings(max_trees=6, max_depth=1))
+    assert len(handed) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_the_loss_equals_that_worked_out_by_spark_to_the_last_bit(functions):
+    p = 1 / (1 + F.exp(-F.col("margin")))
+    curvature = F.greatest(p * (1 - p), F.lit(1e-6))
+    spread = functions.withColumn("margin", F.randn(7) * F.pow(10, F.col("id") % 6 - 2))
+    columns = "label", "margin", (F.col("label") - p) / curvature, curvature
+    labels, margins, *expected = np.array(rows(spread, *columns)).T
+    np.testing.assert_array_equal(boosting.log_loss(labels, margins), expected)
