@@ -119,3 +119,12 @@ def test_the_loss_equals_that_worked_out_by_spark_to_the_last_bit(functions):
     columns = "label", "margin", (F.col("label") - p) / curvature, curvature
     labels, margins, *expected = np.array(rows(spread, *columns)).T
     np.testing.assert_array_equal(boosting.log_loss(labels, margins), expected)
+
+
+def test_refitting_a_published_tree_takes_one_job(spark, functions):
+    settings = Settings(max_trees=2, max_depth=1)
+    plain, refitted = (
+        jobs_of(spark, lambda own=own: boost(functions, own))
+        for own in (settings, replace(settings, refit_on_all_rows=True))
+    )
+    assert refitted - plain == settings.max_trees
