@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import replace
 
@@ -17,6 +18,7 @@ from emberline.ml.boosting import Settings, boost
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
 from tests.compare import auc, physical_plan, rows
+from tests.conftest import Stopped
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +130,18 @@ def test_refitting_a_published_tree_takes_one_job(spark, functions):
         for own in (settings, replace(settings, refit_on_all_rows=True))
     )
     assert refitted - plain == settings.max_trees
+
+
+def test_rows_are_prepared_for_100_trees_by_code_that_the_jvm_compiles(
+    functions, monkeypatch, capsys
+):
+    def explaining(frame):
+        checkpoint(frame)
+        frame.explain("codegen")
+        raise Stopped
+
+    monkeypatch.setattr(boosting, "checkpoint", explaining)
+    with pytest.raises(Stopped):
+        boost(functions, Settings(max_trees=100))
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
