@@ -1,4 +1,4 @@
-"""Binned training rows, cached on the executors as one block of flat arrays for each partition.
+"""Binned training rows, cached on the executors as blocks of flat arrays.
 
 Handing rows from Spark to NumPy costs many times more than a round of boosting on them, so it is
 done once. Every later step maps whole blocks.
@@ -30,10 +30,18 @@ MAX_BINS = 2**_BIN_BITS
 
 # The working arrays of this many rows stay within the processor's cache.
 STEP_ROWS = 8000
+# A task takes its blocks one by one, so each reuses the memory of those before it.
+BLOCK_ROWS = 64_000
+
+# Up to this many forks, testing every row at each is quicker than parting the rows.
+_FEW_FORKS = 255
 
 # An array per column. That of `bins` has a line for each feature.
 Block = dict[str, np.ndarray]
 
+# A `fork` or the number of an end. The narrower the ends' type, the quicker a route is followed.
+Route = tuple | np.unsignedinteger
+
 
 def bin_words(bounds: dict[str, list[float]]) -> Iterator[Column]:
     """The columns `bins_N`, which tell how many of its `bounds` lie below each feature's value."""
@@ -74,11 +82,12 @@ def flag_of(number: int) -> tuple[str, int]:
 
 
 def to_blocks(rows: DataFrame) -> RDD:
-    """A `Block` for each partition that has rows, from `bin_words` and other numeric columns."""
+    """Blocks of up to `BLOCK_ROWS` rows, in order, from `bin_words` and other numeric columns."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if kept := list(batches):
-            table = pa.Table.from_batches(kept)
+        kept = list(batches)
+        for first in range(0, sum(map(len, kept)), BLOCK_ROWS):
+            table = pa.Table.from_batches(kept).slice(first, BLOCK_ROWS)
             block, bins = {name: table[name].to_numpy() for name in table.column_names}, []
             for word, names in enumerate(batched(FEATURES, _BINS_PER_WORD)):
                 fields = block.pop(f"bins_{word}")
@@ -89,14 +98,46 @@ def to_blocks(rows: DataFrame) -> RDD:
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def fork(feature: int, cut: int, left: Route, right: Route) -> Route:
+    """The route that sends the bins of `feature` up to `cut` left, and the others right."""
+    n_forks = 1 + sum(side[-1] for side in (left, right) if isinstance(side, tuple))
+    return feature, cut, left, right, n_forks
+
+
+def follow(route: Route, bins: np.ndarray) -> np.ndarray:
+    """The end of `route` that each row reaches.
+
+    A fork compares a whole line of bins, of which the processor takes dozens at once. That is much
+    quicker than fetching one bin after the other for each row.
+    """
+    return np.broadcast_to(_ends(route, bins), bins.shape[1])
+
+
+def _ends(route: Route, bins: np.ndarray) -> np.ndarray | np.unsignedinteger:
+    if not isinstance(route, tuple):
+        return route
+    feature, cut, *sides, n_forks = route
+    goes_right = bins[feature] > cut
+    if n_forks <= _FEW_FORKS:
+        left, right = [_ends(side, bins) for side in sides]
+        # Unlike `np.where`, this does not branch for each row.
+        return left ^ (goes_right.view(np.uint8) * (left ^ right))
+    ends = np.empty(len(goes_right), np.uint32)
+    for side, chosen in zip(sides, (~goes_right, goes_right)):
+        rows = np.flatnonzero(chosen)
+        ends[rows] = _ends(side, bins.take(rows, axis=1))
+    return ends
+
+
 def cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def sum_over(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray | float:
-    """The total of each block's `measure`, or 0 if there is no block."""
+def sum_over(blocks: RDD, measure: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray | float:
+    """The total of `measure` on the blocks of each partition, or 0 if there is no partition."""
     depth = 1 + int(math.log(blocks.getNumPartitions() or 1, 128))
-    total = blocks.treeAggregate(0.0, lambda so_far, block: so_far + measure(block), np.add, depth)
+    parts = blocks.mapPartitions(lambda own: [measure(own)])
+    total = parts.treeAggregate(0.0, np.add, np.add, depth)
     if not np.isfinite(total).all():
         raise ValueError("Labels and weights must be finite numbers.")
     return total

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.ml import blocks
-from emberline.ml.blocks import MAX_BINS, STEP_ROWS, Block
+from emberline.ml.blocks import MAX_BINS, STEP_ROWS, Block, Route, follow, fork
 from emberline.ml.histograms import Branch, grow_tree
 from emberline.ml.metrics import PATIENCE, auc_per_tree, stopping_point
 from emberline.ml.trees import MAX_LEAVES, BoostedTrees, Node, Tree
@@ -88,8 +88,8 @@ class Settings:
 # A loss gives the target and the weight with which a tree's leaf means are Newton steps.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | float]]
 
-# For each feature and bin, a bit set of the leaves of a tree that it can reach; and their values.
-_Lookup = tuple[np.ndarray, np.ndarray]
+# The route to the position of each leaf of a tree, and the values at those positions.
+_Lookup = tuple[Route, np.ndarray]
 
 
 def log_loss(label: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +213,8 @@ def _in_steps(work: Callable[[Block], Block], block: Block) -> Block:
 
 def _advanced(trees: Sequence[_Lookup], block: Block) -> Block:
     """The block with `trees` added to its margins."""
-    return block | _in_steps(lambda rows: {"margin": _margins(trees, rows)}, block)
+    reached = (values.take(follow(route, block["bins"])) for route, values in trees)
+    return block | {"margin": block["margin"] + sum(reached)}
 
 
 def _examples(
@@ -225,42 +226,22 @@ def _examples(
         if flag:
             chosen = np.flatnonzero((rows[flag[0]] >> flag[1]) & 1 == 1)
             rows = {n: rows[n].take(chosen, -1) for n in ("bins", "label", "weight", "margin")}
-        target, curvature = loss(rows["label"], _margins(trees, rows))
+        target, curvature = loss(rows["label"], rows["margin"])
         return {"bins": rows["bins"], "target": target, "curvature": rows["weight"] * curvature}
 
-    return _in_steps(errors, block)
-
-
-def _margins(trees: Sequence[_Lookup], rows: Block) -> np.ndarray:
-    bins = rows["bins"].astype(np.intp)
-    return rows["margin"] + sum(_leaf_values(tree, bins) for tree in trees)
-
-
-def _leaf_values(tree: _Lookup, bins: np.ndarray) -> np.ndarray:
-    """The value of each row's leaf, which is the only one that all its bins can reach."""
-    reachable, values = tree
-    shared = reduce(np.bitwise_and, map(np.take, reachable, bins))
-    return values.take(np.bitwise_count(shared - 1))
+    return _in_steps(errors, _advanced(trees, block))
 
 
 def _lookup(tree: Tree, bounds: dict[str, list[float]]) -> _Lookup:
-    numbers = np.arange(max(map(len, bounds.values())) + 1)
-    reachable, values = np.zeros((len(FEATURES), len(numbers)), np.uint64), []
+    def route_from(position: int) -> Route:
+        node = tree[position]
+        if not node.feature:
+            return np.uint8(position)
+        cut = bounds[node.feature].index(node.threshold)
+        sides = map(route_from, (node.left_node, node.right_node))
+        return fork(_PLACES[node.feature], cut, *sides)
 
-    def visit(node: Node, is_open: np.ndarray) -> None:
-        if node.feature:
-            place = _PLACES[node.feature]
-            goes_left = numbers <= bounds[node.feature].index(node.threshold)
-            for child, side in ((node.left_node, goes_left), (node.right_node, ~goes_left)):
-                narrowed = is_open.copy()
-                narrowed[place] &= side
-                visit(tree[child], narrowed)
-        else:
-            reachable[is_open] |= np.uint64(1 << len(values))
-            values.append(node.leaf_value)
-
-    visit(tree[0], np.ones(reachable.shape, bool))
-    return reachable, np.array(values)
+    return route_from(0), np.array([node.leaf_value or 0.0 for node in tree])
 
 
 def _bin_bounds(rows: DataFrame, n_rows: int, settings: Settings) -> dict[str, list[float]]:
@@ -316,13 +297,15 @@ def _as_tree(root: Branch, bounds: dict[str, list[float]], settings: Settings) -
 
 def _refit(tree: Tree, examples: RDD, bounds: dict[str, list[float]], settings: Settings) -> Tree:
     """The same splits, with the leaf values and gains that all rows give them."""
-    numbered = tuple(node._replace(leaf_value=position) for position, node in enumerate(tree))
-    lookup, n_nodes = _lookup(numbered, bounds), len(tree)
-
-    def sums_of(block: Block) -> np.ndarray:
-        leaf = _in_steps(lambda rows: {"leaf": _leaf_values(lookup, rows["bins"])}, block)["leaf"]
-        measures = block["target"] * block["curvature"], block["curvature"]
-        return np.column_stack([np.bincount(leaf, measure, n_nodes) for measure in measures])
+    (route, _), n_nodes = _lookup(tree, bounds), len(tree)
+
+    def sums_of(partition: Iterator[Block]) -> np.ndarray:
+        gradients, curvatures = np.zeros((2, n_nodes))
+        for block in partition:
+            leaf = follow(route, block["bins"]).astype(np.intp)
+            np.add.at(gradients, leaf, block["target"] * block["curvature"])
+            np.add.at(curvatures, leaf, block["curvature"])
+        return np.column_stack([gradients, curvatures])
 
     sums = blocks.sum_over(examples, sums_of)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import RDD
 
-from emberline.ml.blocks import STEP_ROWS, Block, cached, sum_over
+from emberline.ml.blocks import STEP_ROWS, Block, Route, cached, follow, fork, sum_over
 from emberline.trace import FEATURES
 
 _FEW_OBJECTS = 1000
@@ -51,46 +51,43 @@ def grow_tree(
     """
     blocks = cached(examples)
     root = Branch(np.zeros(4))
-    level, routes = [root], []
+    level, depth = [root], 0
     try:
-        while level and len(routes) < max_depth:
-            sums = _sums_per_bin(blocks, routes, len(level), n_bins)
+        while level and depth < max_depth:
+            sums = _sums_per_bin(blocks, _route_to(level, root), len(level), n_bins)
             allowed = np.array([next(feature_draws) for _ in level])
-            if not routes:
+            if not depth:
                 filled = [np.flatnonzero(n_rows) for n_rows in sums[3, 0]]
                 root.sums = _total(sums[:, 0], allowed[0], filled)
             _split(level, sums, allowed, filled, min_leaf_rows)
-            level, route = _next_level(level)
-            routes.append(route)
+            level, depth = _next_level(level), depth + 1
     finally:
         blocks.unpersist()
     return _pruned(root)
 
 
-def _sums_per_bin(blocks: RDD, routes: list[np.ndarray], n_nodes: int, n_bins: int) -> np.ndarray:
-    """The four sums of a `Branch` by node, feature and bin, for the nodes that `routes` lead to."""
-    n_features = len(FEATURES)
+def _sums_per_bin(blocks: RDD, route: Route, n_nodes: int, n_bins: int) -> np.ndarray:
+    """The four sums of a `Branch` by node, feature and bin, for the nodes that `route` leads to."""
+    n_features, n_cells = len(FEATURES), (n_nodes + 1) * n_bins
 
-    def sums_of(block: Block) -> np.ndarray:
+    def sums_of(partition: Iterator[Block]) -> np.ndarray:
         # A worker collects garbage after every task, and walking its modules outlasts a short one.
         if gc.get_freeze_count() < _FEW_OBJECTS:
             gc.freeze()
-        bins, targets, weights = block["bins"].ravel(), block["target"], block["curvature"]
-        n_rows = len(targets)
         # A complex number carries two sums through one pass.
-        sums = np.zeros((2, n_features, (n_nodes + 1) * n_bins), complex)
-        for first in range(0, n_rows, STEP_ROWS):
-            step = slice(first, first + STEP_ROWS)
-            target, weight = targets[step], weights[step]
-            rows, node = np.arange(first, first + len(target)), np.zeros(len(target), np.intp)
-            for features, cuts, *sides in routes:
-                goes_right = bins.take((features * n_rows).take(node) + rows) > cuts.take(node)
-                node = np.column_stack(sides).take(2 * node + goes_right)
-            measures = (weight + 1j * (weight * target), weight * target * target + 1j)
-            by_feature = node * n_bins + bins.reshape(n_features, n_rows)[:, step]
-            for feature, cells in enumerate(by_feature):
-                for own, measure in zip(sums, measures):
-                    np.add.at(own[feature], cells, measure)
+        sums, room = np.zeros((2, n_features, n_cells), complex), np.full((2, STEP_ROWS), 1j)
+        for block in partition:
+            first_cells = follow(route, block["bins"]).astype(np.min_scalar_type(n_cells)) * n_bins
+            for first in range(0, len(first_cells), STEP_ROWS):
+                step = slice(first, first + STEP_ROWS)
+                target, weight = block["target"][step], block["curvature"][step]
+                weighted, measures = weight * target, room[:, : len(target)]
+                measures[0].real, measures[0].imag = weight, weighted
+                measures[1].real = weighted * target
+                for feature, narrow in enumerate(first_cells[step] + block["bins"][:, step]):
+                    cells = narrow.astype(np.intp)
+                    np.add.at(sums[0, feature], cells, measures[0])
+                    np.add.at(sums[1, feature], cells, measures[1])
         pairs = sums.reshape(2, n_features, -1, n_bins).swapaxes(1, 2)[:, :n_nodes]
         return np.array([part for pair in pairs for part in (pair.real, pair.imag)])
 
@@ -136,21 +133,23 @@ def _split(
             node.children = tuple(Branch(side[:, n, feature, cut]) for side in (left, right))
 
 
-def _next_level(level: list[Branch]) -> tuple[list[Branch], np.ndarray]:
-    """The children whose targets still vary, and each node's feature, cut and children's places.
-
-    Rows that have reached a leaf stay in one more place, after the last node.
-    """
+def _next_level(level: list[Branch]) -> list[Branch]:
+    """The children whose targets still vary."""
     children = [child for node in level for child in node.children]
-    mixed = [c for c in reversed(children) if abs(_variance(c.sums)) >= sys.float_info.epsilon]
-    places = {id(child): place for place, child in enumerate(mixed)}
-    route = np.full((4, len(level) + 1), len(mixed))
-    route[:2] = 0
-    for n, node in enumerate(level):
+    return [c for c in reversed(children) if abs(_variance(c.sums)) >= sys.float_info.epsilon]
+
+
+def _route_to(level: list[Branch], root: Branch) -> Route:
+    """The route to each node's place in `level`. Leaves share one more place, after the last."""
+    places = {id(node): place for place, node in enumerate(level)}
+    end = np.min_scalar_type(len(level)).type
+
+    def route_from(node: Branch) -> Route:
         if node.children:
-            sides = (places.get(id(child), len(mixed)) for child in node.children)
-            route[:, n] = node.feature, node.cut, *sides
-    return mixed, route
+            return fork(node.feature, node.cut, *map(route_from, node.children))
+        return end(places.get(id(node), len(level)))
+
+    return route_from(root)
 
 
 def _pruned(node: Branch) -> Branch:

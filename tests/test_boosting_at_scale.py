@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from emberline.jobs import training
-from emberline.ml import boosting, metrics
+from emberline.ml import blocks, boosting, metrics
 from emberline.ml.boosting import Settings, boost
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
@@ -145,3 +145,43 @@ def test_rows_are_prepared_for_100_trees_by_code_that_the_jvm_compiles(
         boost(functions, Settings(max_trees=100))
     # The JVM only interprets a method of more than 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 10])
+@pytest.mark.parametrize("n_bins", [64, 1024])
+def test_following_a_route_equals_walking_it_row_by_row(depth, n_bins):
+    rng, end = np.random.default_rng(depth), np.min_scalar_type(2**depth).type
+    bins = rng.integers(n_bins, size=(len(FEATURES), 500)).astype(np.min_scalar_type(n_bins))
+    tests = rng.integers([len(FEATURES), n_bins], size=(2**depth, 2)).tolist()
+
+    def route_from(node: int) -> blocks.Route:
+        if node >= len(tests):
+            return end(node - len(tests))
+        return blocks.fork(*tests[node], route_from(2 * node), route_from(2 * node + 1))
+
+    def walk(row: list[int], node: int = 1) -> int:
+        while node < len(tests):
+            feature, cut = tests[node]
+            node = 2 * node + (row[feature] > cut)
+        return node - len(tests)
+
+    assert blocks.follow(route_from(1), bins).tolist() == list(map(walk, bins.T.tolist()))
+    assert blocks.follow(route_from(1), bins[:, :0]).tolist() == []
+
+
+def test_a_model_published_from_small_blocks_is_the_same_to_the_last_bit(
+    functions, table, monkeypatch
+):
+    sizes, to_blocks = [], blocks.to_blocks
+
+    def noting(frame):
+        found = to_blocks(frame)
+        sizes.extend(found.map(lambda block: len(block["label"])).collect())
+        return found
+
+    settings = Settings(max_trees=7, max_depth=3)
+    whole = sorted(training.publish_model(functions, table("whole").path, settings).collect())
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 150, raising=False)
+    monkeypatch.setattr(blocks, "to_blocks", noting)
+    assert sorted(training.publish_model(functions, table().path, settings).collect()) == whole
+    assert (max(sizes), sum(sizes)) == (150, functions.count())
