@@ -91,7 +91,8 @@ def _balanced(rows: DataFrame, balance: Balance | None = None) -> DataFrame:
 
 
 def _evaluate(model: BoostedTrees, rows: DataFrame) -> dict:
-    spark, scored = rows.sparkSession, model.score(rows)
+    spark = rows.sparkSession
+    scored = checkpoint(model.score(rows).select("label", "probability", "will_be_invoked"))
     importance = metrics.feature_importance(model.to_frame(spark))
     measures = {
         "validation_auc": lambda: metrics.roc_auc(scored),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from emberline.jobs import training
 from emberline.ml import blocks, boosting, metrics
 from emberline.ml.boosting import Settings, boost
+from emberline.ml.trees import BoostedTrees
 from emberline.session import checkpoint
 from emberline.trace import FEATURES
 from tests.compare import auc, physical_plan, rows
@@ -185,3 +186,20 @@ def test_a_model_published_from_small_blocks_is_the_same_to_the_last_bit(
     monkeypatch.setattr(blocks, "to_blocks", noting)
     assert sorted(training.publish_model(functions, table().path, settings).collect()) == whole
     assert (max(sizes), sum(sizes)) == (150, functions.count())
+
+
+def test_the_report_of_a_single_fit_scores_each_held_out_function_once(
+    spark, functions, table, monkeypatch
+):
+    n_scored, from_leaves = spark.sparkContext.accumulator(0), BoostedTrees.from_leaves
+
+    def noting(model, combine, item_type):
+        def counting(n_rows, exits):
+            n_scored.add(n_rows)
+            return combine(n_rows, exits)
+
+        return from_leaves(model, counting, item_type)
+
+    monkeypatch.setattr(BoostedTrees, "from_leaves", noting)
+    training.train_at_once(functions, table().path, Settings(max_trees=1, max_depth=1))
+    assert n_scored.value == functions.count() // 5
