Keep the state of stream_hourly_demand by function and day

Symptom: stream_hourly_demand shuffled 213 MB for a series of 0.04 GB (13.9 million rows).
Evidence: 209 MB of that fed the state store: 3,686,555 rows, one per function and hour, each with the long function id.
Fix: Keep one state row per function and day that tells when each of its hours was first seen, so an id travels once a day. Counts stay exact and nothing is broadcast. Spark refuses checkpoints of the earlier layout, so start such a stream into a new table.
Effect: at 1 GB of input CPU 879 -> 709 s, shuffle 2.31 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 5652 -> 2790 s, shuffle 13.86 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 185 MB; with hot keys, at 1 GB of input CPU 858 -> 667 s, shuffle 2.08 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.grid import day_of, trace_hour_of
+from emberline.functions.grid import day_of, hour_of_day, trace_hour_of
 from emberline.operators.cold_starts import KEEP_ALIVE_MINUTES, warm_sessions
 from emberline.operators.features import feature_matrix
 from emberline.operators.joins import lookup_join, stack
 from emberline.operators.packing import in_stored_order
 from emberline.sources.table import Table
 from emberline.streaming.runner import Batch, keep_compact, start, start_upserts
+from emberline.trace import HOURS_PER_DAY
 
 
 def maintain_features(series: DataFrame, matrix: Table, every: str | None = None) -> StreamingQuery:
@@ -28,8 +29,8 @@ def maintain_hourly_demand(
 ) -> StreamingQuery:
     """Upsert the calls, busiest minute and exact number of busy functions of each touched hour.
 
-    An hour keeps its calls by minute. The functions already counted for it are keys in the state
-    store, so a batch looks up only its own pairs, after each task has combined its repeats.
+    An hour keeps its calls by minute. The hours already counted for a function are in the state
+    store by day, so a batch looks up only its own functions and days.
     """
 
     def write(batch: Batch) -> None:
@@ -38,16 +39,34 @@ def maintain_hourly_demand(
         hours.upsert(_changed_hours(batch.rows, earlier), ["trace_hour"], **batch.note)
 
     rows = series.withColumn("trace_hour", trace_hour_of(F.col("global_minute")))
+    changes = stack(rows.select("trace_hour", "global_minute", "invocations"), _newly_busy(rows))
+    return start(changes, hours, write, "update", every)
+
+
+def _newly_busy(series: DataFrame) -> DataFrame:
+    """A row for each function and `trace_hour`, in the first batch that has the two together.
+
+    The long id is most of what is shuffled and kept, so the hours of a day share one row, which
+    tells when each of them was first seen.
+    """
+    minute, hour = F.col("global_minute"), F.col("hour")
     # The clock stands still within a batch, also when that is replayed.
-    newly_busy = (
-        rows.where(F.col("hashfunction").isNotNull())
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy("trace_hour", "hashfunction")
-        .agg((F.min("seen_at") == F.max("seen_at")).cast("int").alias("functions"))
-        .drop("hashfunction")
+    sightings = series.where(F.col("hashfunction").isNotNull()).select(
+        "hashfunction",
+        day_of(minute).alias("day"),
+        # Rows without a minute have no day either, and so count for the null hour.
+        F.coalesce(hour_of_day(minute), F.lit(0)).alias("hour"),
+        F.current_timestamp().alias("seen_at"),
+    )
+    first_seen = (F.min(F.when(hour == h, F.col("seen_at"))) for h in range(HOURS_PER_DAY))
+    trace_hour = (F.col("day") - 1) * HOURS_PER_DAY + hour + 1
+    return (
+        sightings.groupBy("day", "hashfunction")
+        .agg(F.array(*first_seen).alias("hours"), F.max("seen_at").alias("last_seen"))
+        .select("day", "last_seen", F.posexplode("hours").alias("hour", "first_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+        .select(trace_hour.alias("trace_hour"), F.lit(1).alias("functions"))
     )
-    changes = stack(rows.select("trace_hour", "global_minute", "invocations"), newly_busy)
-    return start(changes, hours, write, "update", every)
 
 
 def _changed_hours(changes: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -92,6 +92,36 @@ def test_the_series_survives_replayed_batches_and_feeds_the_features(
     assert_same_rows(table().read(), feature_matrix(result))
 
 
+def test_the_hours_of_a_function_and_day_share_one_state_row(session, tmp_path, table):
+    data = Dataset(session, str(tmp_path))
+    two_days = made_up.series(session, f=[(60 * hour, 1) for hour in range(1, 49)])
+    two_days.write.parquet(data.path("minute_series"))
+    query = series.maintain_hourly_demand(data.stream("minute_series"), table())
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    found = rows(table().read(), "trace_hour", "active_functions")
+    assert found == [(hour, 1) for hour in range(1, 49)]
+
+
+def test_a_function_counts_once_an_hour_whatever_comes_later(session, tmp_path, table):
+    data = Dataset(session, str(tmp_path))
+
+    def arrive(*given: tuple) -> list[tuple]:
+        columns = "hashfunction global_minute invocations"
+        arrived = made_up.frame(session, "minute_series", columns, list(given))
+        arrived.write.mode("append").parquet(data.path("minute_series"))
+        series.maintain_hourly_demand(data.stream("minute_series"), table()).awaitTermination()
+        return rows(table().read(), "trace_hour", "calls", "peak_minute_calls", "active_functions")
+
+    assert arrive() == []
+    first = arrive(("f", 61, 1), ("f", 61, 1), (None, 1440, 4), ("f", 0, 1), ("f", None, 0))
+    assert first == [(0, 1, 1, 1), (2, 2, 2, 1), (24, 4, 4, 0), (None, 0, 0, 1)]
+    second = arrive(("f", 60, 3), ("", 1440, 1), ("f", None, 0))
+    assert second == [(0, 1, 1, 1), (1, 3, 3, 1), (2, 2, 2, 1), (24, 5, 5, 1), (None, 0, 0, 1)]
+    third = arrive(("f", 1, 1), ("f", 120, 7), ("f", 1439, 1), ("f", -59, 1))
+    assert third == [(0, 2, 1, 1), (1, 4, 3, 1), (2, 9, 7, 1), (24, 6, 5, 2), (None, 0, 0, 1)]
+
+
 def test_a_late_row_joins_two_sessions_and_old_days_stay_untouched(session, tmp_path, table):
     data = Dataset(session, str(tmp_path))
 
