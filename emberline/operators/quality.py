@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from emberline.functions.numbers import sum_where
+from emberline.functions.text import quoted
 from emberline.operators.joins import stack
 from emberline.operators.minutes import cells, other_columns, sparse_rows
 from emberline.session import local_frame
@@ -54,22 +55,41 @@ def _sparse_with_measure_flags(invocations: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """A short value that tells rows apart by these columns: the SHA-256 of their JSON.
+
+    As in grouping, nulls are equal, and so are 0.0 and -0.0. Text goes in as bytes, since JSON
+    would repair broken UTF-8. Types that the trace lacks, which JSON might round, stay as they are.
+    """
+    hashed, kept = [], []
+    for name, kind in rows.dtypes:
+        column = F.col(quoted(name))
+        if kind == "string":
+            hashed.append(column.cast("binary").alias(name))
+        elif kind == "double":
+            hashed.append(F.when(column == 0, 0.0).otherwise(column).alias(name))
+        elif kind in ("int", "bigint", "array<struct<minute:int,calls:bigint>>"):
+            hashed.append(column)
+        else:
+            kept.append(column)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*hashed)), 256))
+    return F.struct(digest, *kept) if kept else digest
+
+
 def _quality(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table's figures by day. Rows are judged where they are read; only fingerprints move on."""
     is_complete = ~F.col("null_measure") & ~_any_null(rows.drop("negative").columns)
-    null_key = _any_null(key)
-    return (
-        rows.groupBy(*(f"`{column}`" for column in rows.columns))
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.lit(name).alias("table_name"), "day")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            sum_where(null_key, "copies").alias("n_null_key"),
-            (sum_where(~null_key, "copies") - F.count_distinct(*key)).alias("n_repeated_keys"),
-            F.sum(F.col("copies") - 1).alias("n_repeated_rows"),
-            sum_where(F.col("null_measure"), "copies").alias("n_null_measure"),
-            sum_where(F.col("negative"), "copies").alias("n_negative"),
-            sum_where(is_complete, "copies").alias("n_complete"),
-        )
+    null_key, one = _any_null(key), F.lit(1)
+    n_keys = F.count_distinct(F.when(~null_key, _fingerprint(rows.select(*key))))
+    n_distinct = F.count_distinct(_fingerprint(rows.drop("null_measure", "negative")))
+    return rows.groupBy(F.lit(name).alias("table_name"), "day").agg(
+        F.count("*").alias("n_rows"),
+        sum_where(null_key, one).alias("n_null_key"),
+        (sum_where(~null_key, one) - n_keys).alias("n_repeated_keys"),
+        (F.count("*") - n_distinct).alias("n_repeated_rows"),
+        sum_where(F.col("null_measure"), one).alias("n_null_measure"),
+        sum_where(F.col("negative"), one).alias("n_negative"),
+        sum_where(is_complete, one).alias("n_complete"),
     )
 
 
